@@ -1,0 +1,27 @@
+"""Linear least squares in one aggregation."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def least_squares(rows: DataFrame, features: Sequence[Column], label: Column) -> list[float]:
+    """The weights, without an intercept, that best predict ``label``. Only sums of products are fetched.
+
+    Features that are constant zero or repeat one another get the smallest weights that fit.
+    """
+    terms = [column.cast("double") for column in (*features, label)]
+    upper = np.triu_indices(len(terms))
+    products = np.zeros((len(terms), len(terms)))
+    sums = rows.agg(*[F.sum(terms[i] * terms[j]) for i, j in zip(*upper)]).first()
+    products[upper] = products.T[upper] = [total or 0.0 for total in sums]
+    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=None)[0].tolist()
+
+
+def weighted_sum(features: Sequence[Column], weights: Sequence[float]) -> Column:
+    """The prediction that ``weights`` make from ``features``."""
+    return sum((weight * feature for feature, weight in zip(features, weights, strict=True)), F.lit(0.0))

@@ -1,0 +1,8 @@
+SELECT seq,
+       CAST(CAST(md5('click' || seq) AS UUID) AS VARCHAR) AS click_id,
+       1 + CAST('0x' || left(md5('user' || seq), 8) AS BIGINT) % 100 AS user_id,
+       ['/', '/search', '/offers', '/product', '/reviews', '/basket', '/checkout', '/account', '/orders', '/help'][
+           1 + CAST('0x' || left(md5('page' || seq), 8) AS BIGINT) % 10
+       ] AS url,
+       event_time, arrival_time, partition_no
+FROM click_events

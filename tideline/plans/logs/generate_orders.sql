@@ -1,0 +1,7 @@
+SELECT seq,
+       CAST(CAST(md5('order' || seq) AS UUID) AS VARCHAR) AS order_id,
+       3000 + CAST('0x' || left(md5('customer' || seq), 8) AS BIGINT) % 501 AS customer_id,
+       CAST(1000 + CAST('0x' || left(md5('product' || seq), 8) AS BIGINT) % 101 AS VARCHAR) AS product_id,
+       (1000 + CAST('0x' || left(md5('price' || seq), 8) AS BIGINT) % 9001) / 100 AS price,
+       event_time, arrival_time, partition_no
+FROM order_events

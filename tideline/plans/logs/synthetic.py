@@ -1,0 +1,19 @@
+"""Load-test traffic: the timing of the real streams, with none of their content."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tideline.sources.datasets import read_table
+from tideline.sources.generators import with_click_payload, with_order_payload
+from tideline.sources.schemas import CLICKS, ORDERS
+
+
+def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One made-up order for every real arrival, keeping its rushes, outages and disorder."""
+    return with_order_payload(read_table(spark, data_dir, ORDERS))
+
+
+def generate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One made-up click for every real arrival, keeping its rushes, outages and disorder."""
+    return with_click_payload(read_table(spark, data_dir, CLICKS))
