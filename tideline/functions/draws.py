@@ -6,6 +6,8 @@ retried, a stream restarts or the input is split differently.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ def random_integer(identity: Column, bound: int, salt: str = "") -> Column:
 
 def random_uuid(identity: Column, salt: str = "") -> Column:
     """128 drawn bits, written as a UUID."""
-    return F.regexp_replace(_digest(identity, salt), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    digest = _digest(identity, salt)
+    groups = [F.substring(digest, start + 1, end - start) for start, end in pairwise((0, 8, 12, 16, 20, 32))]
+    return F.concat_ws("-", *groups)
 
 
 def jitter(time: Column | str, identity: Column, max_seconds: int) -> Column:

@@ -6,6 +6,7 @@ Everything is computed from the epoch, so no result depends on the session time
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -38,6 +39,11 @@ def positive_millis(duration: Duration) -> int:
     return millis
 
 
+def each_duration(durations: Iterable[Duration]) -> Column:
+    """Repeat the row once for each distinct duration, which this column gives in milliseconds."""
+    return F.explode(F.lit(sorted(set(map(to_millis, durations)))).cast("array<long>"))
+
+
 def floor_time(time: Column | str, width: Duration) -> Column:
     """Start of the half-open, epoch-aligned span of ``width`` that holds ``time``."""
     millis = F.unix_millis(time)

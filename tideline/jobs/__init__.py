@@ -1 +1 @@
-"""Batch jobs that take input tables and an output folder, and can be run again safely."""
+"""Jobs that take input tables or streams and an output folder, and can be run again safely."""

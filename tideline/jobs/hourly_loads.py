@@ -17,7 +17,7 @@ from tideline.functions.times import instant, period_number, to_millis
 from tideline.operators.dedup import latest_per_key, newer_than_stored
 from tideline.operators.filters import require
 from tideline.operators.windows import aggregate_open_windows
-from tideline.sources.replay import Loads
+from tideline.sources.loads import Loads
 from tideline.sources.tables import KeyedTable
 
 _HOUR = "1 hour"
@@ -62,11 +62,11 @@ class LatestOrders(LoadedTable):
 
     def _changed_rows(self, orders: DataFrame, load_time: Column) -> DataFrame:
         candidates = latest_per_key(orders.select(*self.INPUT), self.table.keys)
-        return newer_than_stored(candidates, self.table.lookup(candidates), self.table.keys).withColumns(
+        return newer_than_stored(self.table.with_stored(candidates)).withColumns(
             {
-                "first_load": F.coalesce("replaced.first_load", load_time),
+                "first_load": F.coalesce("stored.first_load", load_time),
                 "last_load": load_time,
-                "version_no": F.zeroifnull("replaced.version_no") + 1,
+                "version_no": F.zeroifnull("stored.version_no") + 1,
             }
         )
 
@@ -85,15 +85,17 @@ class MinuteTotals(LoadedTable):
             "product_id string, window_start timestamp, order_count bigint, revenue double, "
             "first_count bigint, corrections bigint, last_load timestamp"
         )
-        self.table = KeyedTable(spark, path, ["product_id", "window_start"], schema, period_number("window_start", _HOUR))
+        event_hour = period_number("window_start", _HOUR)
+        self.table = KeyedTable(spark, path, ["product_id", "window_start"], schema, segment=event_hour)
 
     def _changed_rows(self, orders: DataFrame, load_time: Column) -> DataFrame:
-        added = aggregate_open_windows(orders, "1 minute", ["product_id"], order_count=F.count("*"), revenue=F.sum("price"))
-        both = added.unionByName(self.table.lookup(added), allowMissingColumns=True)
-        return both.groupBy(*self.table.keys).agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-            F.coalesce(F.max("first_count"), F.sum("order_count")).alias("first_count"),
-            F.zeroifnull(F.max("corrections") + 1).alias("corrections"),
-            load_time.alias("last_load"),
+        added = aggregate_open_windows(orders, "1 minute", ["product_id"], orders=F.count("*"), sales=F.sum("price"))
+        return self.table.with_stored(added).withColumns(
+            {
+                "order_count": F.zeroifnull("stored.order_count") + F.col("orders"),
+                "revenue": F.coalesce(F.col("stored.revenue") + F.col("sales"), "stored.revenue", "sales"),
+                "first_count": F.coalesce("stored.first_count", "orders"),
+                "corrections": F.zeroifnull(F.col("stored.corrections") + 1),
+                "last_load": load_time,
+            }
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tideline.operators.offsets import POSITION
 from tideline.operators.scans import position
 from tideline.operators.slicing import slice_events
-from tideline.sources.records import VALID, decode, encode, validate
+from tideline.sources.records import VALID, encode, route, validate
 from tideline.sources.schemas import EventSource
 from tideline.sources.scratch import materialize, scratch_scope
 from tideline.sources.tables import write_snapshot
@@ -22,10 +22,11 @@ def publish_table(rows: DataFrame, source: EventSource, partitions: Sequence[int
 
     ``seq`` is stored beside each record. A partition is numbered by many tasks, however hot it is.
     """
-    records = encode(rows, source, partitions, keep=["seq"])
-    numbered = slice_events(records, ["seq"], ["partition_no"]).scan(place=position())
-    topic = FileTopic(path, source.topic, records.schema)
-    topic.write(numbered.withColumn("log_offset", F.col("place") - 1), mode="errorifexists")
+    routed = rows.withColumn("partition_no", route(source, partitions))
+    numbered = slice_events(routed, ["seq"], ["partition_no"]).scan(place=position())
+    records = encode(numbered, source, partitions, keep=["seq", "place"])
+    topic = FileTopic(path, source.topic, records.drop("place").schema)
+    topic.write(records.withColumn("log_offset", F.col("place") - 1), mode="errorifexists")
     return topic
 
 
@@ -34,10 +35,12 @@ def load_strictly(log: DataFrame, source: EventSource, output_dir: str) -> tuple
 
     Valid records are decoded. The others keep their position and raw bytes, with a ``verdict``.
     """
+    is_valid = F.col("verdict") == VALID
+    rejected_bytes = {name: F.when(~is_valid, F.col(name)) for name in ("record_key", "record_value")}
+    typed = ["partition_no", "log_offset", *source.payload.names, F.col("record_time").alias("event_time")]
     with scratch_scope():
-        judged = materialize(validate(log.dropDuplicates(POSITION), source), "verdicts")
-        is_valid = F.col("verdict") == VALID
+        judged = materialize(validate(log.dropDuplicates(POSITION), source).withColumns(rejected_bytes), "verdicts")
         return (
-            write_snapshot(decode(judged.where(is_valid), source), f"{output_dir}/valid"),
-            write_snapshot(judged.where(~is_valid), f"{output_dir}/quarantine"),
+            write_snapshot(judged.where(is_valid).select(*typed), f"{output_dir}/valid"),
+            write_snapshot(judged.where(~is_valid).select(*log.columns, "verdict"), f"{output_dir}/quarantine"),
         )

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.jobs.together import run_together
 from tideline.operators.changes import row_changes, window_changes
 from tideline.operators.dedup import first_per_key, latest_per_key
 from tideline.operators.filters import require
@@ -49,7 +50,8 @@ def price_changes(orders: DataFrame) -> DataFrame:
 
 def _one_per_customer(orders: DataFrame, pick: Callable[..., DataFrame]) -> DataFrame:
     timed = require(orders, "event_time").select("customer_id", "seq", "order_id", "product_id", "price", "event_time")
-    return pick(timed, ["customer_id"]).withColumns({"order_time": F.col("event_time"), "row_num": F.lit(1).cast("long")})
+    winners = pick(timed, ["customer_id"])
+    return winners.withColumns({"order_time": F.col("event_time"), "row_num": F.lit(1).cast("long")})
 
 
 def first_orders(orders: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ def write_order_analytics(orders: DataFrame, output_dir: str) -> DataFrame:
     ``output_name`` with the ``row_count`` found in its written table.
     """
     checked = check_schema(orders, ORDERS.schema, ORDERS.name)
-    summaries = []
-    for name, analyse in ANALYSES.items():
-        written = write_snapshot(analyse(checked), f"{output_dir}/{name}")
-        summaries.append(written.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")))
-    return reduce(DataFrame.union, summaries)
+
+    def write(name: str) -> DataFrame:
+        written = write_snapshot(ANALYSES[name](checked), f"{output_dir}/{name}")
+        return written.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, run_together(orders.sparkSession, write, ANALYSES))

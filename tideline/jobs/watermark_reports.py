@@ -9,22 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, instant, minus
+from tideline.jobs.together import run_together
 from tideline.operators.lateness import late_counts, split_late
-from tideline.operators.ordering import SORT_RANGE, sort_into_ranges
+from tideline.operators.ordering import with_sort_position
 from tideline.operators.watermarks import with_watermark
 from tideline.sources.schemas import EventSource, check_schema
+from tideline.sources.scratch import scratch_scope
 from tideline.sources.tables import write_snapshot
 
 
 def write_sorted(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a table in one total event-time order, with ``sort_position``, and return that table."""
-    return write_snapshot(sort_into_ranges(rows), path, [SORT_RANGE])
+    return write_snapshot(with_sort_position(rows), path)
 
 
 def write_late_split(rows: DataFrame, delay: Duration, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write every row to one of the tables ``on_time`` and ``late`` under ``output_dir``, and return both."""
-    on_time, late = split_late(with_watermark(rows, delay))
-    return write_snapshot(on_time, f"{output_dir}/on_time"), write_snapshot(late, f"{output_dir}/late")
+    with scratch_scope():
+        on_time, late = split_late(with_watermark(rows, delay))
+        return write_snapshot(on_time, f"{output_dir}/on_time"), write_snapshot(late, f"{output_dir}/late")
 
 
 def write_watermark_reports(inputs: Sequence[tuple[EventSource, DataFrame]], output_dir: str) -> DataFrame:
@@ -34,11 +37,15 @@ def write_watermark_reports(inputs: Sequence[tuple[EventSource, DataFrame]], out
     final watermark, in event-time order. Every input is checked before anything is written. A rerun
     replaces the tables.
     """
+    if not inputs or len({source.name for source, _ in inputs}) < len(inputs):
+        raise ValueError("expected one or more sources with different names")
     checked = [(source, check_schema(rows, source.schema, source.name)) for source, rows in inputs]
-    return reduce(DataFrame.union, [_report(source, rows, f"{output_dir}/{source.name}") for source, rows in checked])
+    spark = inputs[0][1].sparkSession
+    return reduce(DataFrame.union, run_together(spark, lambda named: _report(*named, output_dir), checked))
 
 
-def _report(source: EventSource, rows: DataFrame, folder: str) -> DataFrame:
+def _report(source: EventSource, rows: DataFrame, output_dir: str) -> DataFrame:
+    folder = f"{output_dir}/{source.name}"
     tagged = write_snapshot(with_watermark(rows, source.delay), f"{folder}/tagged")
     final = instant(tagged.agg(F.unix_millis(minus(F.max("event_time"), source.delay))).first()[0])
     is_released = F.col("event_time") <= final

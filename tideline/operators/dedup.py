@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import join_null_safe
 from tideline.operators.ordering import EVENT_ORDER
+from tideline.operators.scans import running_max
+from tideline.operators.slicing import slice_events
 
 
 def _winners(
@@ -45,13 +46,17 @@ def drop_resends(rows: DataFrame, identity: str, order: Sequence[str] = EVENT_OR
     return first_per_key(grouped, [identity, "_own_group"], order, **extras).drop("_own_group")
 
 
-def newer_than_stored(
-    candidates: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
-) -> DataFrame:
-    """The candidates whose key is new or that beat its stored row, which they get as the struct ``replaced``.
+def newer_than_stored(candidates: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Those rows of ``KeyedTable.with_stored`` whose key is new or that beat its stored row."""
+    stored_order = F.struct(*[f"stored.{name}" for name in order])
+    return candidates.where(F.isnull("stored") | (F.struct(*order) > stored_order))
+
+
+def latest_revisions(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The rows that were their key's :func:`latest_per_key` when they arrived, which is all that it ever showed.
 
-    Both inputs are tables with one row per key.
+    ``replaced`` holds the ``order`` columns of the row that had to give way, and is null for a key's first.
     """
-    paired = join_null_safe(candidates, stored.select(*keys, F.struct(*stored.columns).alias("replaced")), keys, "left")
-    stored_order = F.struct(*[F.col("replaced")[name].alias(name) for name in order])
-    return paired.where(F.isnull("replaced") | (F.struct(*order) > stored_order))
+    rank = F.struct(*order)
+    arrived = slice_events(rows, ["seq"], keys).scan(replaced=running_max(rank, inclusive=False))
+    return arrived.where(F.isnull("replaced") | (rank > F.col("replaced")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tideline.functions.times import (
     Duration,
     add_millis,
+    each_duration,
     floor_time,
     millis_between,
     minus,
@@ -23,7 +24,7 @@ from tideline.functions.times import (
     to_millis,
 )
 from tideline.operators.filters import require
-from tideline.operators.scans import running_sum
+from tideline.operators.scans import running_sum, total
 from tideline.operators.slicing import slice_series
 from tideline.operators.watermarks import (
     TICK,
@@ -50,7 +51,8 @@ def count_late(tagged: DataFrame) -> DataFrame:
 
 def split_late(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The on-time rows, and the late rows with ``late_ms``, their distance below ``wm``."""
-    return tagged.where(~is_late()), tagged.where(is_late()).withColumn("late_ms", millis_between("event_time", "wm"))
+    late = is_late()
+    return tagged.where(~late), tagged.where(late).withColumn("late_ms", millis_between("event_time", "wm"))
 
 
 def running_late_totals(rows: DataFrame, delay: Duration, tick: Duration = TICK) -> DataFrame:
@@ -103,24 +105,22 @@ def late_shares(rows: DataFrame, delays: Sequence[Duration], ticks: Sequence[Dur
     return shares.withColumn("late_percent", 100 * F.col("late_events") / F.col("total_events"))
 
 
-def smallest_delays(rows: DataFrame, targets_per_mille: Sequence[int], tick: Duration = TICK) -> DataFrame:
+def smallest_delays(
+    rows: DataFrame, targets_per_mille: Sequence[int], keys: Sequence[str] = (), tick: Duration = TICK
+) -> DataFrame:
     """For each target, the smallest ``delay_ms`` that keeps that many thousandths of the rows on time.
 
-    The answer is exact. It is read off a histogram of the delay that each row needs.
+    The answer is exact. It is read off a histogram of the delay that each row needs. Rows that differ
+    in ``keys`` belong to separate logs, which are all advised in the same two passes.
     """
-    marked = with_high_marks(require(rows, "event_time"), tick)
+    marked = with_high_marks(require(rows, "event_time"), tick, keys)
     needed = F.greatest(millis_between("event_time", "high_mark") + 1, F.lit(0))
-    histogram = materialize(marked.groupBy(needed.alias("delay_ms")).count(), "needed-delays")
-    covered = slice_series(histogram, "delay_ms").scan(on_time=running_sum("count"))
-    candidates = covered.withColumns(
-        {
-            "event_count": histogram.agg(F.sum("count")).scalar(),
-            "target_per_mille": F.explode(F.lit(list(targets_per_mille)).cast("array<long>")),
-        }
-    )
+    histogram = marked.groupBy(*keys, needed.alias("delay_ms")).count()
+    covered = slice_series(histogram, "delay_ms", keys).scan(on_time=running_sum("count"), event_count=total("count"))
     return (
-        candidates.where(F.col("on_time") * 1000 >= F.col("target_per_mille") * F.col("event_count"))
-        .groupBy("target_per_mille", "event_count")
+        covered.withColumn("target_per_mille", F.explode(F.lit(list(targets_per_mille)).cast("array<long>")))
+        .where("on_time * 1000 >= target_per_mille * event_count")
+        .groupBy(*keys, "target_per_mille", "event_count")
         .agg(F.min("delay_ms").alias("delay_ms"), (F.col("event_count") - F.min("on_time")).alias("late_events"))
     )
 
@@ -146,8 +146,7 @@ def fast_clock_victims(rows: DataFrame, delay: Duration, tolerance: Duration, ti
 def close_latency(rows: DataFrame, size: Duration, delay: Duration, tick: Duration = TICK) -> DataFrame:
     """When the watermark closed each tumbling window, and how long after its end; null if still open."""
     windows = materialize(assign_windows(rows, tumble(size)).select(*BOUNDS).distinct(), "windows")
-    marks = high_marks(rows, tick, inclusive=True)
-    closed = first_tick_reaching(windows.withColumn("target", plus("window_end", delay)), marks)
+    closed = first_tick_reaching(windows.withColumn("target", plus("window_end", delay)), rows, tick)
     closed_at = plus("reached_in", tick)
     return closed.select(
         *BOUNDS, closed_at.alias("closed_at"), millis_between("window_end", closed_at).alias("latency_ms")
@@ -158,25 +157,12 @@ def waiting_rows(rows: DataFrame, delays: Sequence[Duration], tick: Duration = T
     """For each ``delay_ms`` and tick, how many rows an event-time sort is ``waiting`` with at its end.
 
     A row joins the queue in its own tick and leaves in the first tick whose watermark covers it, so
-    the queue's length is a running sum of joins and leaves.
+    the queue's length is a running sum of joins and leaves. Both are added up before the shuffle.
     """
-    timed = require(rows, "event_time")
-    marks = high_marks(timed, tick, inclusive=True)
-    each_delay = F.explode(F.lit(sorted({to_millis(delay) for delay in delays})).cast("array<long>"))
-    target = add_millis("event_time", F.col("delay_ms"))
-    queued = (
-        with_tick(timed, tick)
-        .join(marks, "tick_start")
-        .withColumn("delay_ms", each_delay)
-        .select("delay_ms", "tick_start", target.alias("target"), (target > F.col("high_mark")).alias("waits"))
-    )
-    both_ways = queued.groupingSets([["delay_ms", "tick_start"], ["delay_ms", "target"]], "delay_ms", "tick_start", "target")
-    counts = materialize(both_ways.agg(F.count_if("waits").alias("change")), "queue-changes")
-
-    joins = counts.dropna(subset="tick_start").drop("target")
-    due = counts.where(F.col("target").isNotNull() & (F.col("change") > 0)).drop("tick_start")
-    leaves = first_tick_reaching(due, marks).select(
-        "delay_ms", F.col("reached_in").alias("tick_start"), (-F.col("change")).alias("change")
-    )
-    net = joins.unionByName(leaves.dropna()).groupBy("delay_ms", "tick_start").agg(F.sum("change").alias("change"))
+    timed = require(rows, "event_time").select("event_time", "arrival_time")
+    queued = with_tick(timed, tick).withColumn("delay_ms", each_duration(delays))
+    stays = first_tick_reaching(queued.withColumn("target", add_millis("event_time", F.col("delay_ms"))), timed, tick)
+    leaves_in = "if(reached_in < tick_start, tick_start, reached_in)"
+    changes = stays.selectExpr("delay_ms", f"stack(2, tick_start, 1, {leaves_in}, -1) AS (tick_start, change)")
+    net = changes.dropna().groupBy("delay_ms", "tick_start").agg(F.sum("change").alias("change"))
     return slice_series(net, "tick_start", ["delay_ms"]).scan(waiting=running_sum("change")).drop("change")

@@ -7,93 +7,93 @@ from pyspark.sql import functions as F
 
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER
-from tideline.operators.regression import least_squares, weighted_sum
 from tideline.operators.scans import following
 from tideline.operators.slicing import slice_events
 from tideline.sources.scratch import materialize
 
-_STEPS_PER_JOB = 8
-_LINKS_PER_LANE = 1_000_000
+_STEPS_PER_JOB = 7
+_FINEST_TOLERANCE = 1e-12
 
 
 def with_next_click(clicks: DataFrame) -> DataFrame:
     """Clicks with a user, page and time, each with the ``next_url`` and ``next_time`` of that user, if any."""
     used = require(clicks, "user_id", "url", "event_time").select("seq", "user_id", "url", "event_time")
-    paired = slice_events(used, EVENT_ORDER, ["user_id"]).scan(after=following(F.struct("url", "event_time")))
-    return paired.select(
-        *used.columns, F.col("after.url").alias("next_url"), F.col("after.event_time").alias("next_time")
+    return slice_events(used, EVENT_ORDER, ["user_id"]).scan(
+        next_url=following("url"), next_time=following("event_time")
     )
 
 
-def page_rank(steps: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(
+    steps: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, links_per_lane: int = 1_000_000
+) -> DataFrame:
     """The PageRank ``score`` of every ``url`` of :func:`with_next_click`, each move weighing the same.
 
-    Start one visitor on every page and let each follow moves, stopping with probability
-    ``1 - damping`` or on a page without moves. A page's score is its share of all ``visits``.
-    ``pending`` holds the visits not counted yet, and its largest value bounds the relative error of
-    every page, so the loop ends once that is below ``tolerance``.
+    One visitor jumps to every page, so a page's ``arrivals`` are 1 plus what other pages pass on.
+    That is iterated until no page changes by more than ``tolerance`` of its own value. Lineage is
+    cut by a written table every few steps.
     """
-    if not 0 < damping < 1 or tolerance <= 0:
-        raise ValueError(f"expected 0 < damping < 1 and tolerance > 0, got {damping} and {tolerance}")
-    pages, links = _number_graph(steps, damping)
-    state = pages.select("page", "lanes", F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending"))
-    error = 1.0
-    while error > tolerance:
-        state, error = _advance(state, links)
-    total = state.agg(F.sum("visits")).scalar()
-    return pages.join(state, "page").select("url", (F.col("visits") / total).alias("score"))
-
-
-def _number_graph(steps: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """Pages with numbers in place of URLs, and their weighted links.
-
-    A page with very many links has them spread over several lanes, which join separately. Every
-    page also gets a link that ``stays``, along which its own columns travel from step to step.
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must be between 0 and 1, got {damping}")
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance}")
+    moves = materialize(steps.groupBy("url", "next_url").agg(F.count("*").alias("moves")), "moves")
+    pages = materialize(_pages(moves, damping, links_per_lane), "pages")
+    links = materialize(_links(moves, pages), "links")
+
+    state = pages.select("page", "lanes", "jumping", F.col("clicks").alias("arrivals"), F.lit(0).alias("before"))
+    while True:
+        # Scaling so that as many visitors jump away as land removes the error that fades most slowly.
+        change, scale = state.selectExpr("max(abs(1 - before / arrivals))", "1 / avg(arrivals * jumping)").first()
+        if change is None or change <= tolerance:
+            break
+        state = materialize(_follow_links(state.withColumn("arrivals", F.col("arrivals") * scale), links), "arrivals")
+
+    visits = pages.join(state, "page").selectExpr("url", "arrivals * stay AS visits")
+    return visits.select("url", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+
+
+def _pages(moves: DataFrame, damping: float, links_per_lane: int) -> DataFrame:
+    """One row per ``url``, with a ``page`` number and what becomes of a visitor who arrives there.
+
+    Reloads are summed in closed form, since iterating them is what makes PageRank slow to settle:
+    an arrival gives ``stay`` visits. It then leaves by each other move with the chance ``per_move``,
+    or by ``jumping``. A page with very many links has them in several ``lanes``, which join separately.
     """
-    moves = materialize(steps.groupBy("url", "next_url").count(), "moves")
-    exits = moves.groupBy("url").agg(
-        F.sum(F.when(F.col("next_url").isNotNull(), F.col("count"))).alias("exits"),
-        F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes"),
+    totals = moves.groupBy("url").agg(
+        F.sum("moves").alias("clicks"),
+        F.expr("sum(moves) FILTER (WHERE next_url IS NOT NULL)").alias("exits"),
+        F.expr("sum(if(next_url = url, moves, 0))").alias("reloads"),
+        F.ceil(F.count("*") / links_per_lane).alias("lanes"),
     )
-    pages = materialize(exits.withColumn("page", F.monotonically_increasing_id()), "pages")
-    targets = pages.select(F.col("url").alias("next_url"), F.col("page").alias("target"))
-    weighted = (
-        moves.join(pages, "url")
-        .join(targets, "next_url")
-        .select(
-            "page",
-            F.pmod(F.xxhash64("target"), F.col("lanes")).alias("lane"),
-            "target",
-            (damping * F.col("count") / F.col("exits")).alias("share"),
-            F.lit(False).alias("stays"),
-        )
+    exits, reloads = F.col("exits"), F.col("reloads")
+    per_move = damping / (exits - damping * reloads)
+    return totals.withColumns(
+        {
+            "page": F.monotonically_increasing_id(),
+            "per_move": per_move,
+            "stay": 1 + F.zeroifnull(per_move * reloads),
+            "jumping": 1 - F.zeroifnull(per_move * (exits - reloads)),
+        }
     )
-    staying = pages.select("page", F.lit(0), "page", F.lit(0.0), F.lit(True))
-    return pages, materialize(weighted.union(staying), "links")
 
 
-def _advance(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
-    """Follow the pending visits for several steps; return the new state and its largest pending value.
+def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``share`` of a page's arrivals that goes on to each ``target``.
 
-    Counting each step once always converges, but slowly where pages form a trap. A least-squares
-    weighting of the steps usually leaves far less pending, and the better of the two is kept.
+    Every page also has a link to itself with no share, along which its own columns reach the next step.
     """
-    names = ["pending", *[f"step_{number}" for number in range(1, _STEPS_PER_JOB + 1)]]
-    for source, arriving in zip(names, names[1:]):
-        kept = [F.max(F.when(F.col("stays"), F.col(name))).alias(name) for name in state.columns if name != "page"]
-        state = (
-            state.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            .join(links, ["page", "lane"])
-            .groupBy(F.col("target").alias("page"))
-            .agg(*kept, F.sum(F.col("share") * F.col(source)).alias(arriving))
-        )
-    state = materialize(state, "visits")
-
-    flows = [F.col(name) for name in names]
-    settled = [before - after for before, after in zip(flows, flows[1:])]
-    options = [[1.0] * _STEPS_PER_JOB, least_squares(state, settled, flows[0])]
-    left = [flows[0] - weighted_sum(settled, weights) for weights in options]
-    sizes = state.agg(*[F.struct(F.zeroifnull(F.sum(F.abs(rest))), F.max(F.abs(rest))) for rest in left]).first()
-    best = min(range(len(options)), key=lambda option: sizes[option][0])
-    visits = F.col("visits") + weighted_sum(flows[:-1], options[best])
-    return state.select("page", "lanes", visits.alias("visits"), left[best].alias("pending")), sizes[best][1] or 0.0
+    targets = pages.selectExpr("url AS next_url", "page AS target")
+    onward = moves.where("url != next_url").join(pages, "url").join(targets, "next_url")
+    weighted = onward.selectExpr("page", "pmod(xxhash64(target), lanes) AS lane", "target", "moves * per_move AS share")
+    return weighted.unionByName(pages.selectExpr("page", "0L AS lane", "page AS target", "0D AS share"))
+
+
+def _follow_links(state: DataFrame, links: DataFrame) -> DataFrame:
+    each_lane = F.expr("explode(sequence(0, lanes - 1))")
+    target = F.col("target").alias("page")
+    own_columns = {"lanes": "lanes", "jumping": "jumping", "before": "arrivals"}
+    kept = [F.expr(f"max({column}) FILTER (WHERE page = target)").alias(name) for name, column in own_columns.items()]
+    arrivals = F.expr("1 + sum(arrivals * share)").alias("arrivals")
+    for _ in range(_STEPS_PER_JOB):
+        state = state.withColumn("lane", each_lane).join(links, ["page", "lane"]).groupBy(target).agg(*kept, arrivals)
+    return state

@@ -8,40 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.scans import position
-from tideline.operators.slicing import SLICE, slice_events
+from tideline.operators.slicing import slice_events
 
 EVENT_ORDER = ("event_time", "seq")
-SORT_RANGE = "sort_range"
+
+# The bits of monotonically_increasing_id that count the rows of one task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 class UnsupportedStreamSort(ValueError):
     """A stream was to be sorted by something that gives no point at which a row can be released."""
 
 
-def sort_into_ranges(rows: DataFrame, order: Sequence[str] = EVENT_ORDER, first_position: int = 1) -> DataFrame:
-    """Number all rows by ``order`` as ``sort_position``, ready to be written as an ordered table.
+def with_sort_position(rows: DataFrame, order: Sequence[str] = EVENT_ORDER, first_position: int = 1) -> DataFrame:
+    """Add ``sort_position``, which numbers all rows of a table by ``order``, in a single shuffle.
 
-    ``order`` must be unique; nulls come first. Written with one folder per ``SORT_RANGE``, the
-    folders in name order and the rows in each file are in position order, after a single shuffle.
+    ``order`` must be unique; nulls come first. Each task sorts and numbers one slice, so writing the
+    result gives an ordered table: its files in name order, and the rows in each, are in position order.
     """
     if rows.isStreaming:
         raise UnsupportedStreamSort(
             f"cannot sort a stream by {', '.join(order)}: a full sort needs bounded input. "
             "Streams can be sorted by event time only, with tideline.streaming.ordered.sort_stream"
         )
-    numbered = slice_events(rows, order).scan_keeping_slices(sort_position=position())
-    laid_out = numbered.withColumns(
-        {
-            "sort_position": F.col("sort_position") + (first_position - 1),
-            SORT_RANGE: F.lpad(F.col(SLICE).cast("string"), 5, "0"),
-        }
-    )
-    return laid_out.drop(SLICE).sortWithinPartitions(SORT_RANGE, "sort_position")
-
-
-def with_sort_position(rows: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Add ``sort_position``, which counts all rows of a table from 1 by ``order``."""
-    return sort_into_ranges(rows, order).drop(SORT_RANGE)
+    sliced = slice_events(rows, order)
+    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    placed = sliced.spread().sortWithinPartitions(*order).withColumn("_place", place)
+    counted = sliced.join_carries(placed, sliced.carries({"_earlier": position()}))
+    sort_position = first_position + F.zeroifnull("_earlier") + F.col("_place")
+    return counted.select(*rows.columns, sort_position.alias("sort_position"))
 
 
 def first_arrivals(rows: DataFrame, count: int, arrival: str = "seq") -> DataFrame:

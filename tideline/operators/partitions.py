@@ -1,16 +1,19 @@
 """Event-time progress across the partitions of a topic.
 
 A topic is only as far along as its slowest partition, so one empty partition blocks it for ever
-unless an idle timeout takes that partition out of the count. ``partitions`` is always a table of
-the declared ``partition_no`` values, empty ones too; rows of other partitions are ignored.
+unless an idle timeout takes that partition out of the count. Progress is looked at in *checks*: one
+at the end of every interval of ``arrival_time`` that holds a row, seeing only earlier arrivals.
 
-Rows are first reduced to one per partition and tick, so a hot partition costs no more than a busy one.
+Rows are first reduced to one per partition and check, so a hot partition costs no more than a busy one.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from tideline.functions.times import (
     Duration,
     add_millis,
+    each_duration,
     floor_time,
     instant,
     millis_between,
@@ -27,100 +31,121 @@ from tideline.functions.times import (
     to_millis,
 )
 from tideline.operators.scans import following, remaining_min, running_max
-from tideline.operators.slicing import slice_series
-from tideline.operators.watermarks import TICK
+from tideline.operators.slicing import SlicedRows, slice_series
+from tideline.operators.watermarks import TICK, is_late
 from tideline.sources.scratch import materialize
 
 CHECK_INTERVAL = "1 second"
 
-# Epoch milliseconds later than any tick.
+# Epoch milliseconds later than any check.
 _END_OF_TIME = 2**53
 
 
-def check_time(interval: Duration = CHECK_INTERVAL, arrival: Column | str = "arrival_time") -> Column:
-    """The first check that sees an arrival: the end of the interval in which it falls."""
-    return plus(floor_time(arrival, interval), interval)
+class Standing(NamedTuple):
+    """When a partition was last heard from and how far it has come, in epoch milliseconds."""
 
+    partition_no: int
+    last_arrival: int
+    max_event_time: int | None = None
 
-def partition_progress(
-    rows: DataFrame,
-    partitions: DataFrame,
-    interval: Duration = CHECK_INTERVAL,
-    earlier: DataFrame | None = None,
-    start: int | None = None,
-) -> DataFrame:
-    """One row per partition and ``check_time``, with its first and last arrival and ``max_event_time``.
 
-    Observation begins at ``start`` (epoch milliseconds) or else with the first arrival overall, and
-    every partition gets that moment as a mark with no ``row_count``. To continue an observation,
-    pass its :func:`latest_progress` as ``earlier``.
+def opening_standings(partitions: Sequence[int], start: int | None) -> list[Standing]:
+    """Every partition silent since ``start``; none if observation has not begun."""
+    return [] if start is None else [Standing(number, start) for number in sorted(set(partitions))]
+
+
+@dataclass(frozen=True)
+class PartitionProgress:
+    """An observed stretch of a topic. Build it with :func:`observe_partitions`.
+
+    ``rows`` have the ``check_time`` that first sees them, ``arrivals`` has one row per partition and
+    check, and ``opening`` says where the partitions stood before.
     """
-    arrivals = (
-        rows.groupBy("partition_no", check_time(interval).alias("check_time"))
-        .agg(
-            F.min("arrival_time").alias("first_arrival"),
-            F.max("arrival_time").alias("last_arrival"),
-            F.max("event_time").alias("max_event_time"),
-            F.count("*").alias("row_count"),
+
+    rows: DataFrame
+    arrivals: DataFrame
+    opening: Sequence[Standing]
+    interval: Duration
+
+    def opening_steps(self) -> DataFrame:
+        """``opening`` as rows like those of ``arrivals``, placed before any check that has rows."""
+        listed = json.dumps([standing._asdict() for standing in self.opening])
+        fields = ", ".join(f"{name} bigint" for name in Standing._fields)
+        one_row = self.rows.sparkSession.range(1, numPartitions=1)
+        heard = F.timestamp_millis("last_arrival")
+        return one_row.select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>"))).select(
+            "partition_no",
+            floor_time(heard, self.interval).alias("check_time"),
+            heard.alias("last_arrival"),
+            F.timestamp_millis("max_event_time").alias("max_event_time"),
         )
-        .join(partitions, "partition_no", "left_semi")
+
+    def steps(self) -> DataFrame:
+        """Each partition's opening row, which alone has no ``first_arrival``, and its arrivals."""
+        return self.arrivals.unionByName(self.opening_steps(), allowMissingColumns=True)
+
+    def standings(self) -> list[Standing]:
+        """Where each declared partition stands at the end."""
+        latest = [F.unix_millis(F.max(time)) for time in ("last_arrival", "max_event_time")]
+        return sorted(Standing(*row) for row in self.steps().groupBy("partition_no").agg(*latest).collect())
+
+
+def observe_partitions(
+    rows: DataFrame, partitions: Sequence[int], interval: Duration = CHECK_INTERVAL, earlier: Sequence[Standing] = ()
+) -> PartitionProgress:
+    """Follow the declared ``partitions``, empty ones too, from the first arrival on. Rows of others are ignored.
+
+    To continue an observation, pass its standings as ``earlier``. The clock never runs backwards: a
+    row stamped before the last arrival seen then counts as arriving at that moment.
+    """
+    clock = max((standing.last_arrival for standing in earlier), default=None)
+    arrival = F.greatest("arrival_time", instant(clock))
+    declared = rows.where(F.col("partition_no").isin(list(partitions)))
+    checked = declared.withColumn("check_time", plus(floor_time(arrival, interval), interval))
+    arrivals = checked.groupBy("partition_no", "check_time").agg(
+        F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"),
+        F.max("event_time").alias("max_event_time"),
     )
     arrivals = materialize(arrivals, "arrivals")
-    beginning = arrivals.agg(F.min("first_arrival")).scalar() if start is None else instant(start)
-    marks = partitions.select("partition_no", beginning.alias("last_arrival"))
-    if earlier is not None:
-        marks = earlier.unionByName(marks.join(earlier, "partition_no", "left_anti"), allowMissingColumns=True)
-    marks = marks.dropna(subset="last_arrival").withColumns(
-        {"check_time": check_time(interval, "last_arrival"), "first_arrival": F.col("last_arrival")}
-    )
-    merged = (
-        arrivals.unionByName(marks, allowMissingColumns=True)
-        .groupBy("partition_no", "check_time")
-        .agg(
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-            F.max("max_event_time").alias("max_event_time"),
-            F.sum("row_count").alias("row_count"),
-        )
-    )
-    return materialize(merged, "partition-progress")
+    opening = earlier or opening_standings(partitions, arrivals.agg(F.unix_millis(F.min("first_arrival"))).first()[0])
+    return PartitionProgress(checked, arrivals, opening, interval)
 
 
-def latest_progress(progress: DataFrame) -> DataFrame:
-    """Where each partition stands at the end of a :func:`partition_progress` table."""
-    return progress.groupBy("partition_no").agg(
-        F.max("last_arrival").alias("last_arrival"), F.max("max_event_time").alias("max_event_time")
-    )
+def _by_partition(steps: DataFrame) -> SlicedRows:
+    return slice_series(steps, "check_time", ["partition_no"])
+
 
+def _has_rows() -> Column:
+    return F.isnotnull("first_arrival")
 
-def _slowest_by_check(progress: DataFrame) -> DataFrame:
+
+def _slowest_by_check(progress: PartitionProgress) -> DataFrame:
     """Per check, the slowest partition ``before`` and ``after`` it, and the ``fastest`` time before it.
 
     No table of all checks by all partitions is needed. Label each row with the time that its
     partition had reached before it. Those labels only rise, so the lowest label from a check onwards
     is the lowest current time of any partition. A closing row per partition labels its last time.
     """
-    closing = progress.select("partition_no", instant(_END_OF_TIME).alias("check_time")).distinct()
-    steps = progress.unionByName(closing, allowMissingColumns=True)
-    labelled = slice_series(steps, "check_time", ["partition_no"]).scan(
-        reached=running_max("max_event_time", inclusive=False)
-    )
+    closing = progress.opening_steps().select("partition_no", instant(_END_OF_TIME).alias("check_time"))
+    steps = progress.steps().unionByName(closing, allowMissingColumns=True)
+    labelled = _by_partition(steps).scan(reached=running_max("max_event_time", inclusive=False))
     checks = labelled.groupBy("check_time").agg(
         F.min(F.struct("reached", "partition_no")).alias("lowest"),
         F.max("max_event_time").alias("highest"),
-        F.sum("row_count").alias("row_count"),
+        F.bool_or(_has_rows()).alias("has_rows"),
     )
     scanned = slice_series(materialize(checks, "checks"), "check_time").scan(
         before=remaining_min("lowest"),
         after=remaining_min("lowest", inclusive=False),
         fastest=running_max("highest", inclusive=False),
     )
-    return scanned.dropna(subset="row_count")
+    return scanned.where("has_rows")
 
 
-def slowest_partitions(rows: DataFrame, partitions: DataFrame, delay: Duration, tick: Duration = TICK) -> DataFrame:
+def slowest_partitions(rows: DataFrame, partitions: Sequence[int], delay: Duration, tick: Duration = TICK) -> DataFrame:
     """Per tick: the topic's ``wm``, the ``slowest_partition`` and its ``skew_ms`` behind the fastest."""
-    return _slowest_by_check(partition_progress(rows, partitions, tick)).select(
+    return _slowest_by_check(observe_partitions(rows, partitions, tick)).select(
         minus("check_time", tick).alias("tick_start"),
         minus("before.reached", delay).alias("wm"),
         F.col("before.partition_no").alias("slowest_partition"),
@@ -128,92 +153,101 @@ def slowest_partitions(rows: DataFrame, partitions: DataFrame, delay: Duration,
     )
 
 
-def _candidates_never_idle(progress: DataFrame) -> DataFrame:
+def _candidates_never_idle(progress: PartitionProgress) -> DataFrame:
     """Per check, the lowest event time reached by any partition."""
-    zero = F.lit(0).cast("long")
-    return _slowest_by_check(progress).select(
-        zero.alias("timeout_ms"), "check_time", zero.alias("idle_partitions"), F.col("after.reached").alias("candidate")
-    )
+    checks = _slowest_by_check(progress)
+    return checks.selectExpr("0L AS timeout_ms", "check_time", "0L AS idle_partitions", "after.reached AS candidate")
 
 
-def _candidates_with_idleness(progress: DataFrame, timeouts_ms: list[int], interval: Duration) -> DataFrame:
+def _candidates_with_idleness(progress: PartitionProgress, timeouts: Sequence[Duration]) -> DataFrame:
     """Per timeout and check, the lowest event time reached by a partition that is not idle.
 
     Each row speaks for its partition until the partition's next row or its timeout, whichever comes
     first. The work is thus bounded by the time that partitions are active, not by their traffic.
     """
-    step = positive_millis(interval)
-    spans = slice_series(progress, "check_time", ["partition_no"]).scan(
+    spans = _by_partition(progress.steps()).scan(
         reached=running_max("max_event_time"), next_check=following("check_time")
     )
     own_check = F.unix_millis("check_time")
     idle_from = F.unix_millis("last_arrival") + F.col("timeout_ms")
     last_check = F.greatest(own_check, F.least(F.unix_millis("next_check"), idle_from) - 1)
-    votes = spans.withColumn("timeout_ms", F.explode(F.lit(timeouts_ms).cast("array<long>"))).withColumn(
-        "check", F.explode(F.sequence(own_check, last_check, F.lit(step)))
-    )
+    each_check = F.explode(F.sequence(own_check, last_check, F.lit(positive_millis(progress.interval))))
+    votes = spans.withColumn("timeout_ms", each_duration(timeouts)).withColumn("check", each_check)
     is_active = F.col("check") < idle_from
     tallies = votes.groupBy("timeout_ms", "check").agg(
         F.count_if(is_active).alias("active"),
-        F.bool_or(is_active & F.col("reached").isNull()).alias("is_blocked"),
+        F.bool_or(is_active & F.isnull("reached")).alias("is_blocked"),
         F.min(F.when(is_active, F.col("reached"))).alias("lowest"),
-        F.bool_or((F.col("check") == own_check) & F.col("row_count").isNotNull()).alias("has_rows"),
+        F.bool_or((F.col("check") == own_check) & _has_rows()).alias("has_rows"),
     )
-    partition_count = progress.agg(F.count_distinct("partition_no")).scalar()
     return tallies.where("has_rows").select(
         "timeout_ms",
         F.timestamp_millis("check").alias("check_time"),
-        (partition_count - F.col("active")).alias("idle_partitions"),
+        (len(progress.opening) - F.col("active")).alias("idle_partitions"),
         F.when(~F.col("is_blocked"), F.col("lowest")).alias("candidate"),
     )
 
 
-def watermark_checks(
-    progress: DataFrame, delay: Duration, timeouts: Sequence[Duration], interval: Duration = CHECK_INTERVAL
-) -> DataFrame:
-    """The topic's watermark at every check that sees new rows, under each idle timeout (0 is off).
+def watermark_checks(progress: PartitionProgress, delay: Duration, timeouts: Sequence[Duration]) -> DataFrame:
+    """The topic's watermark at every check, under each idle timeout (0 is off).
 
     Columns: ``timeout_ms``, ``check_time``, ``idle_partitions``, and ``previous_wm`` and ``wm``, the
     watermark before and after the check. It never falls, even when a slow partition resumes.
     """
-    timeouts_ms = {to_millis(timeout) for timeout in timeouts}
-    parts = [_candidates_never_idle(progress)] if 0 in timeouts_ms else []
-    if positive := sorted(timeouts_ms - {0}):
-        parts.append(_candidates_with_idleness(progress, positive, interval))
+    positive = [timeout for timeout in timeouts if to_millis(timeout)]
+    parts = [_candidates_with_idleness(progress, positive)] if positive else []
+    if len(positive) < len(timeouts):
+        parts.append(_candidates_never_idle(progress))
     candidates = materialize(reduce(DataFrame.unionByName, parts), "candidates")
     offered = minus("candidate", delay)
     checks = slice_series(candidates, "check_time", ["timeout_ms"]).scan(
-        previous_wm=running_max(offered, inclusive=False), wm=running_max(offered)
+        previous_wm=running_max(offered, inclusive=False)
     )
-    return checks.drop("candidate")
+    return checks.withColumn("wm", F.greatest("previous_wm", offered)).drop("candidate")
 
 
 def with_topic_watermark(
-    rows: DataFrame, progress: DataFrame, delay: Duration, idle_timeout: Duration, interval: Duration = CHECK_INTERVAL
+    progress: PartitionProgress, delay: Duration, idle_timeout: Duration
 ) -> tuple[DataFrame, int | None]:
-    """Rows of the observed partitions with ``wm`` on arrival, and the final watermark in epoch milliseconds."""
-    checks = materialize(watermark_checks(progress, delay, [idle_timeout], interval), "watermark-checks")
-    observed = materialize(progress.select("partition_no").distinct(), "partitions")
-    tagged = (
-        rows.join(observed, "partition_no", "left_semi")
-        .withColumn("check_time", check_time(interval))
-        .join(checks.select("check_time", F.col("previous_wm").alias("wm")), "check_time")
+    """The observed rows with their ``wm`` on arrival, and the final watermark in epoch milliseconds."""
+    checks = materialize(watermark_checks(progress, delay, [idle_timeout]), "watermark-checks")
+    tagged = progress.rows.join(checks.select("check_time", F.col("previous_wm").alias("wm")), "check_time")
+    return tagged.drop("check_time"), checks.agg(F.unix_millis(F.max("wm"))).first()[0]
+
+
+def timeout_outcomes(progress: PartitionProgress, delay: Duration, timeouts: Sequence[Duration]) -> DataFrame:
+    """Per ``timeout_ms``: when an event-time sort gets its first watermark, and what becomes of the timed rows.
+
+    A row is late, released by the ``final_watermark``, or still held. A short timeout starts the
+    output sooner, but makes the rows of a partition that was only pausing late.
+    """
+    checks = materialize(watermark_checks(progress, delay, timeouts), "watermark-checks")
+    courses = checks.groupBy("timeout_ms").agg(
+        F.min(F.when(F.isnotnull("wm"), F.col("check_time"))).alias("unblocked_at"),
+        F.max("wm").alias("final_watermark"),
+    )
+    # There is one course per timeout.
+    judged = progress.rows.join(checks, "check_time").join(F.broadcast(courses), "timeout_ms")
+    late, due = is_late("previous_wm"), is_late("final_watermark")
+    return judged.groupBy(*courses.columns).agg(
+        F.count_if(late).alias("late_events"),
+        F.count_if(due & ~late).alias("released_events"),
+        F.count_if(F.isnotnull("event_time") & ~due).alias("held_events"),
     )
-    return tagged.select(*rows.columns, "wm"), checks.agg(F.unix_millis(F.max("wm"))).first()[0]
 
 
-def idle_periods(progress: DataFrame, timeouts: Sequence[Duration], now: int | None = None) -> DataFrame:
+def idle_periods(progress: PartitionProgress, timeouts: Sequence[Duration], now: int | None = None) -> DataFrame:
     """One row per ``timeout_ms``, partition and silence of at least that length.
 
     ``idle_from`` is when the timeout ran out and ``idle_until`` the arrival that ended the silence,
-    null if none has. Observation ends at the last arrival, or at ``now`` (epoch milliseconds) if that
-    is later. The interval of ``progress`` must not be longer than the shortest timeout.
+    null if none has. Observation ends at ``now`` (epoch milliseconds), or else with the last arrival.
     """
-    silences = slice_series(progress, "check_time", ["partition_no"]).scan(idle_until=following("first_arrival"))
-    end = F.greatest(progress.agg(F.max("last_arrival")).scalar(), instant(now))
-    each_timeout = F.explode(F.lit(sorted({positive_millis(timeout) for timeout in timeouts})).cast("array<long>"))
+    if min(map(to_millis, timeouts)) < to_millis(progress.interval):
+        raise ValueError(f"cannot see silences shorter than the check interval ({progress.interval})")
+    silences = _by_partition(progress.steps()).scan(idle_until=following("first_arrival"))
+    end = progress.arrivals.agg(F.max("last_arrival")).scalar() if now is None else instant(now)
     return (
-        silences.withColumn("timeout_ms", each_timeout)
+        silences.withColumn("timeout_ms", each_duration(timeouts))
         .withColumn("idle_from", add_millis("last_arrival", F.col("timeout_ms")))
         .where(F.col("idle_from") <= F.coalesce("idle_until", end))
         .select("timeout_ms", "partition_no", "idle_from", "idle_until")

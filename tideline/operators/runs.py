@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.functions.times import Duration, floor_time, plus
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER
-from tideline.operators.scans import counting_on, following, previous, so_far
+from tideline.operators.scans import following, previous, running_sum, so_far
 from tideline.operators.slicing import slice_events
 from tideline.sources.scratch import materialize
 
@@ -36,8 +36,8 @@ def value_runs(
     Columns: the keys, ``run_no`` from 1, ``row_count``, and the structs ``first``, ``last`` and
     ``next`` (the row after the run, or null), each holding the order columns and ``value``.
 
-    Each slice reduces its rows to pieces of runs. Pieces that meet at a cut get the same run number
-    and are merged, so even a single run may be larger than a task.
+    Each slice reduces its rows to pieces of runs. Pieces that meet at a cut get the same run number,
+    and only those are shuffled again to be merged. So even a single run may be larger than a task.
     """
     sliced = slice_events(rows.select(*keys, *order, value), order, keys)
     row = F.struct(*order, value)
@@ -48,10 +48,16 @@ def value_runs(
         .groupBy(*sliced.group, "piece_no")
         .agg(*_extent(row), F.max_by("_after", row).alias("next"))
     )
-    numbered = replace(sliced, rows=materialize(pieces, "run-pieces"), order=["piece_no"]).scan(
-        run_no=counting_on(lambda _: F.col("piece_no"), F.max("piece_no"))
-    )
-    return numbered.groupBy(*keys, "run_no").agg(*_merged_extent(), F.max_by("next", "last").alias("next"))
+    pieces = replace(sliced, rows=materialize(pieces, "run-pieces"), order=["piece_no"])
+    starts = pieces.carries({"earlier_runs": running_sum((F.col("piece_no") > 0).cast("long"))})
+    run_no = F.zeroifnull("earlier_runs") + F.col("piece_no")
+    numbered = pieces.join_carries(pieces.rows, starts).withColumn("run_no", run_no)
+
+    goes_on = F.coalesce(continues(F.col("last")[value], F.col("next")[value]), F.lit(False))
+    is_part = (F.col("piece_no") == 0) | goes_on
+    merged = numbered.where(is_part).groupBy(*keys, "run_no")
+    runs = merged.agg(*_merged_extent(), F.max_by("next", "last").alias("next"))
+    return runs.union(numbered.where(~is_part).select(*runs.columns))
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], gap: Duration, describe: Sequence[str] = ()) -> DataFrame:

@@ -18,18 +18,18 @@ class Ordering:
     """Window specifications over one group of rows, in both directions."""
 
     def __init__(self, group: Sequence[str], order: Sequence[str]):
-        self._grouped = Window.partitionBy(*group)
+        self.whole = Window.partitionBy(*group)
         self._order = order
 
     @property
     def forward(self) -> WindowSpec:
         """First row first."""
-        return self._grouped.orderBy(*self._order)
+        return self.whole.orderBy(*self._order)
 
     @property
     def backward(self) -> WindowSpec:
         """Last row first. A growing frame over this is linear, where a shrinking one is quadratic."""
-        return self._grouped.orderBy(*[F.desc(name) for name in self._order])
+        return self.whole.orderBy(*[F.desc(name) for name in self._order])
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def last_known(value: Column) -> Scan:
     )
 
 
-def counting_on(within: Callable[[Ordering], Column], slice_total: Column) -> Scan:
+def _counting_on(within: Callable[[Ordering], Column], slice_total: Column) -> Scan:
     """A count that restarts in every slice, continued from the totals of the earlier slices."""
     return Scan(
         within=within,
@@ -95,12 +95,22 @@ def counting_on(within: Callable[[Ordering], Column], slice_total: Column) -> Sc
 
 def position() -> Scan:
     """The row's place, counted from 1 in 64 bits."""
-    return counting_on(lambda rows: F.row_number().over(rows.forward), F.count("*"))
+    return _counting_on(lambda rows: F.row_number().over(rows.forward), F.count("*"))
 
 
 def running_sum(value: Column | str) -> Scan:
     """The sum of ``value`` up to and including this row, null counting 0."""
-    return counting_on(lambda rows: F.sum(value).over(so_far(rows.forward)), F.sum(value))
+    return _counting_on(lambda rows: F.sum(value).over(so_far(rows.forward)), F.sum(value))
+
+
+def total(value: Column | str) -> Scan:
+    """The sum of ``value`` over the whole sequence, null counting 0."""
+    return Scan(
+        within=lambda rows: F.sum(value).over(rows.whole),
+        summary=lambda sort_key: F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(slices.whole),
+        combine=lambda own, carried: F.coalesce(carried, own, F.lit(0)),
+    )
 
 
 def running_max(value: Column | str, inclusive: bool = True) -> Scan:

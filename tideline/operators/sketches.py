@@ -17,9 +17,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def distinct_estimate(column: str, precision: int = 14) -> Measure:
     """Distinct non-null values per window, with a standard error of ``1.04 / sqrt(2 ** precision)``."""
-    return Measure(
-        F.hll_sketch_agg(column, precision), lambda sketches: F.hll_sketch_estimate(F.hll_union_agg(sketches))
-    )
+    return Measure(F.hll_sketch_agg(column, precision), F.hll_union_agg, F.hll_sketch_estimate)
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str], share: float, slack: float) -> DataFrame:

@@ -28,9 +28,9 @@ MAX_ROWS_SETTING = "spark.tideline.slice.maxRows"
 
 _DEFAULT_MIN_ROWS = 2_000
 _DEFAULT_MAX_ROWS = 2_000_000
-_MAX_LEVELS = 16
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+_MAX_SLICES = 65_536
+_SAMPLES_PER_SLICE = 256
+_MAX_SAMPLES = 32 * _MAX_SLICES
 _SERIES_SLICE_MILLIS = 600_000
 _KEY_HASH = "_key_hash"
 _SORT_KEY = "_sort_key"
@@ -40,14 +40,12 @@ _SORT_KEY = "_sort_key"
 class SlicedRows:
     """Rows with a ``SLICE`` number that, within a key, never falls along ``order``.
 
-    ``order`` must be unique within a key; nulls sort first. ``is_cut`` is known for sampled cuts
-    only. It selects the keys that a cut passes through, which are fewer than the slices.
+    ``order`` must be unique within a key; nulls sort first.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: Column | None = None
 
     @property
     def group(self) -> list[str]:
@@ -64,34 +62,53 @@ class SlicedRows:
         """The slices of one key, in order."""
         return Ordering(self.keys, [SLICE])
 
+    def spread(self) -> DataFrame:
+        """The rows, ready for windows over :attr:`within_slice`."""
+        return self.rows
+
     def cut_rows(self) -> DataFrame:
         """Rows of the keys that may span slices. No other key inherits anything."""
-        return self.rows if self.is_cut is None else self.rows.where(self.is_cut)
+        return self.rows
 
     def join_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         """Give ``rows`` the columns of ``carries``, which has one row per group of :meth:`cut_rows`."""
-        if self.is_cut is not None:
-            # At most two cut keys meet in a slice, and there are at most 2 ** _MAX_LEVELS slices.
-            carries = F.broadcast(carries)
         return join_null_safe(rows, carries, self.group, "left")
 
+    def carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """What each group of :meth:`cut_rows` inherits, with one column per scan."""
+        sort_key = F.struct(*self.order)
+        summaries = [scan.summary(sort_key).alias(name) for name, scan in scans.items()]
+        inherited = {name: scan.carry(F.col(name), self.across_slices) for name, scan in scans.items()}
+        return self.cut_rows().groupBy(*self.group).agg(*summaries).withColumns(inherited)
+
     def scan(self, **scans: Scan) -> DataFrame:
         """The rows with one more column per scan."""
         return self.scan_keeping_slices(**scans).drop(SLICE)
 
     def scan_keeping_slices(self, **scans: Scan) -> DataFrame:
         """Like :meth:`scan`, for callers that go on working per slice without another shuffle."""
-        sort_key = F.struct(*self.order)
-        summaries = (
-            self.cut_rows().groupBy(*self.group).agg(*[s.summary(sort_key).alias(name) for name, s in scans.items()])
-        )
-        carried = {name: f"_carried_{name}" for name in scans}
-        carries = summaries.select(
-            *self.group, *[s.carry(F.col(name), self.across_slices).alias(carried[name]) for name, s in scans.items()]
-        )
-        local = self.rows.withColumns({name: s.within(self.within_slice) for name, s in scans.items()})
-        combined = {name: s.combine(F.col(name), F.col(carried[name])) for name, s in scans.items()}
-        return self.join_carries(local, carries).withColumns(combined).drop(*carried.values())
+        carried = {f"_carried_{name}": scan for name, scan in scans.items()}
+        local = self.spread().withColumns({name: scan.within(self.within_slice) for name, scan in scans.items()})
+        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        return self.join_carries(local, self.carries(carried)).withColumns(combined).drop(*carried)
+
+
+@dataclass(frozen=True)
+class _EvenSlices(SlicedRows):
+    """``count`` slices of about equal size, one per task. ``is_cut`` selects the keys that a cut passes through."""
+
+    count: int
+    is_cut: Column
+
+    def spread(self) -> DataFrame:
+        return self.rows.repartitionById(self.count, SLICE)
+
+    def cut_rows(self) -> DataFrame:
+        return self.rows.where(self.is_cut)
+
+    def join_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        # At most two cut keys meet in a slice, so there are at most 2 * _MAX_SLICES carries.
+        return super().join_carries(rows, F.broadcast(carries))
 
 
 def slice_series(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> SlicedRows:
@@ -100,56 +117,57 @@ def slice_series(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> Sliced
     The calendar bounds both levels, whatever the traffic: a slice holds 600 seconds or 3,000 ticks
     of a key, and a year has 52,560 slices. No job runs until the result is used.
     """
-    is_instant = isinstance(rows.schema[time].dataType, T.TimestampType)
-    millis = F.unix_millis(time) if is_instant else F.col(time)
-    return SlicedRows(rows.withColumn(SLICE, millis - F.pmod(millis, F.lit(_SERIES_SLICE_MILLIS))), keys, [time])
+    millis = F.unix_millis(time) if _is_instant(rows, time) else F.col(time)
+    return SlicedRows(rows.withColumn(SLICE, F.floor(millis / _SERIES_SLICE_MILLIS)), keys, [time])
 
 
 def slice_events(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SlicedRows:
     """Cut raw rows into slices of about equal size, through hot keys and tied times alike.
 
     The cuts are quantiles of a sample of the sort key, which costs two narrow passes over ``rows``.
-    They enter the plan as literals, so a retried task puts every row into the same slice again. The
-    sample decides only how even the slices are, never the result.
+    The sample decides only how even the slices are, never the result. Unlike the bounds of
+    ``repartitionByRange``, the cuts are literals in the plan. Every branch of the plan and every
+    retried task therefore agrees on a row's slice, and the rows need not be saved in between.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-    keyed = rows.withColumn(_SORT_KEY, F.struct(key_hash.alias(_KEY_HASH), *order))
-    row_count = rows.count()
-    levels = _levels(rows.sparkSession, row_count)
-    cuts = _sample_cuts(keyed, row_count, 2**levels)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    place = [F.unix_micros(name).alias(name) if _is_instant(rows, name) else name for name in order]
+    keyed = rows.withColumns({_SORT_KEY: F.struct(key_hash.alias(_KEY_HASH), *place), SLICE: F.lit(0)})
+    cuts = _sample_cuts(keyed.select(_SORT_KEY))
+    sliced = _count_cuts_below(keyed, [text for _, text in cuts]).drop(_SORT_KEY)
+    return _EvenSlices(sliced, keys, order, len(cuts) + 1, key_hash.isin(sorted({cut_key for cut_key, _ in cuts})))
 
-    sliced = keyed.withColumn(SLICE, F.lit(0))
-    cut_type = T.ArrayType(keyed.schema[_SORT_KEY].dataType)
-    # A binary search, unrolled: each level compares with one cut and adds one bit to the slice number.
-    for level in range(levels if cuts else 0):
-        stride = 2 ** (levels - level)
-        candidates = ",".join(text for _, text in cuts[stride // 2 - 1 :: stride])
-        cut = F.get(F.from_json(F.lit(f"[{candidates}]"), cut_type), F.col(SLICE))
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) * 2 + (F.col(_SORT_KEY) >= cut).cast("int"))
 
-    is_cut = key_hash.isin(sorted({cut_hash for cut_hash, _ in cuts}))
-    return SlicedRows(sliced.drop(_SORT_KEY), keys, order, is_cut)
+def _is_instant(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, T.TimestampType)
 
 
-def _levels(spark: SparkSession, row_count: int) -> int:
-    """Log2 of the slice count: enough to keep every task busy and every slice small."""
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    """Enough slices to keep every shuffle task busy and every slice small."""
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
-    for_tasks = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(row_count / max_rows, min(for_tasks, row_count / min_rows), 1)
-    return min(math.ceil(math.log2(wanted)), _MAX_LEVELS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(row_count / max_rows, min(tasks, row_count / min_rows), 1)
+    return min(math.ceil(wanted), _MAX_SLICES)
 
 
-def _sample_cuts(keyed: DataFrame, row_count: int, slices: int) -> list[tuple[int, str]]:
-    """The key hash and JSON text of ``slices - 1`` evenly spaced sort keys, ascending."""
+def _sample_cuts(sort_keys: DataFrame) -> list[tuple[int, str]]:
+    """The key hash and JSON text of the sort keys at which the second and later slices begin."""
+    row_count = sort_keys.count()
+    slices = _slice_count(sort_keys.sparkSession, row_count)
     if slices == 1:
         return []
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    sample = keyed.select(_SORT_KEY).sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
+    fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
+    sample = sort_keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
+    evenly_spaced = f"transform(sequence(1, {slices - 1}), n -> keys[int(n / {slices} * size(keys))])"
+    cuts = sample.where("size(keys) > 0").selectExpr(f"explode({evenly_spaced}) AS cut")
+    return [tuple(row) for row in cuts.selectExpr(f"cut.{_KEY_HASH}", "to_json(cut)").collect()]
 
-    def cut(number: Column) -> Column:
-        sort_key = F.get("keys", (number / slices * F.size("keys")).cast("int"))
-        return F.struct(sort_key[_KEY_HASH], F.to_json(sort_key))
 
-    cuts = sample.where(F.size("keys") > 0).select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), cut)))
-    return [tuple(row) for row in cuts.collect()]
+def _count_cuts_below(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Set ``SLICE`` by binary search: each step compares the sort key with one cut and yields one bit."""
+    cut_type = T.ArrayType(keyed.schema[_SORT_KEY].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        candidates = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{candidates}]"), cut_type), SLICE)
+        keyed = keyed.withColumn("_cut", cut).withColumn(SLICE, F.expr(f"2 * {SLICE} + if({_SORT_KEY} >= _cut, 1, 0)"))
+    return keyed.drop("_cut")

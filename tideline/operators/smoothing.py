@@ -41,38 +41,21 @@ def _accumulate(ordered: DataFrame) -> DataFrame:
     return ordered.mapInArrow(accumulate, ordered.schema.toNullable()).drop(_KEEP)
 
 
-def _smooth_each_slice(sliced: SlicedRows, rows: DataFrame, value: str, alpha: float) -> DataFrame:
-    """Add ``_LEVEL``, the average within each slice, going on from the level in the column ``_start``."""
-    window = sliced.within_slice.forward
-    is_first = F.row_number().over(window) == 1
-    terms = rows.withColumns(
-        {
-            _KEEP: F.when(is_first, 0.0).otherwise(1 - alpha),
-            _LEVEL: alpha * F.col(value) + F.when(is_first, (1 - alpha) * F.col("_start")).otherwise(0.0),
-            "_low": F.least(F.min(value).over(so_far(window)), "_start"),
-            "_high": F.greatest(F.max(value).over(so_far(window)), "_start"),
-        }
-    )
-    levels = _accumulate(terms.sortWithinPartitions(*sliced.group, *sliced.order))
-    # Rounding must not take an average outside the range of what it averages.
-    return levels.withColumn(_LEVEL, F.least(F.greatest(_LEVEL, "_low"), "_high")).drop("_start", "_low", "_high")
-
-
 def _starting_levels(sliced: SlicedRows, value: str, alpha: float) -> DataFrame:
     """For each slice of a cut key, ``_start``: the level at the end of the slice before, if any.
 
     A slice of n rows turns a level x into ``(1 - alpha) ** n * x`` plus the level that it reaches
     from 0. That is the same recurrence again, with one row per slice.
     """
-    sort_key = F.struct(*sliced.order)
-    narrow = sliced.cut_rows().select(*sliced.group, *sliced.order, value, F.lit(0.0).alias("_start"))
+    keep = F.lit(1 - alpha)
     effects = (
-        _smooth_each_slice(sliced, narrow, value, alpha)
+        sliced.cut_rows()
+        .withColumn("_age", F.row_number().over(sliced.within_slice.backward) - 1)
         .groupBy(*sliced.group)
         .agg(
-            F.pow(F.lit(1 - alpha), F.count("*")).alias("decay"),
-            F.min_by(value, sort_key).alias("opening"),
-            F.max_by(_LEVEL, sort_key).alias("from_zero"),
+            F.pow(keep, F.count("*")).alias("decay"),
+            F.max_by(value, "_age").alias("opening"),
+            F.sum(alpha * F.col(value) * F.pow(keep, "_age")).alias("from_zero"),
         )
     )
     slices = sliced.across_slices.forward
@@ -97,6 +80,22 @@ def exponential_average(
     if not 0 < alpha <= 1:
         raise ValueError(f"alpha must be above 0 and at most 1, got {alpha}")
     sliced = slice_events(require(rows, value), order, keys)
-    started = sliced.join_carries(sliced.rows, _starting_levels(sliced, value, alpha))
-    smoothed = _smooth_each_slice(sliced, started.withColumn("_start", F.coalesce("_start", value)), value, alpha)
-    return smoothed.drop(SLICE).withColumnRenamed(_LEVEL, f"smoothed_{value}")
+    window = sliced.within_slice.forward
+    ranged = sliced.spread().withColumns(
+        {
+            "_is_first": F.row_number().over(window) == 1,
+            "_low": F.min(value).over(so_far(window)),
+            "_high": F.max(value).over(so_far(window)),
+        }
+    )
+    is_first, start = F.col("_is_first"), F.coalesce("_start", value)
+    terms = sliced.join_carries(ranged, _starting_levels(sliced, value, alpha)).withColumns(
+        {
+            _KEEP: F.when(is_first, 0.0).otherwise(1 - alpha),
+            _LEVEL: alpha * F.col(value) + F.when(is_first, (1 - alpha) * start).otherwise(0.0),
+        }
+    )
+    levels = _accumulate(terms.sortWithinPartitions(*sliced.group, *order))
+    # Rounding must not take an average outside the range of what it averages.
+    smoothed = F.least(F.greatest(_LEVEL, F.least("_low", "_start")), F.greatest("_high", "_start"))
+    return levels.select(*rows.columns, smoothed.alias(f"smoothed_{value}"))

@@ -10,6 +10,8 @@ back to the rows is a broadcast if it is measured to be small and a skew-aware s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +33,24 @@ def is_late(watermark: Column | str = "wm", time: Column | str = "event_time") -
     return F.coalesce(F.unix_millis(time) <= F.unix_millis(watermark), F.lit(False))
 
 
-def high_marks(rows: DataFrame, tick: Duration = TICK, inclusive: bool = False, **times: Column) -> DataFrame:
+def high_marks(
+    rows: DataFrame, tick: Duration = TICK, keys: Sequence[str] = (), inclusive: bool = False, **times: Column
+) -> DataFrame:
     """One row per tick, with the latest of each of ``times`` in all earlier ticks.
 
     ``times`` defaults to ``high_mark=event_time``. With ``inclusive`` the tick's own rows count too,
-    which gives the value at the tick's end.
+    which gives the value at the tick's end. Rows that differ in ``keys`` belong to separate logs.
     """
     times = times or {"high_mark": F.col("event_time")}
-    latest = with_tick(rows, tick).groupBy("tick_start").agg(*[F.max(time).alias(name) for name, time in times.items()])
-    marks = slice_series(latest, "tick_start").scan(**{name: running_max(name, inclusive) for name in times})
-    return materialize(marks, "high-marks")
+    maxima = [F.max(time).alias(name) for name, time in times.items()]
+    ticks = with_tick(rows, tick).groupBy(*keys, "tick_start").agg(*maxima)
+    return slice_series(ticks, "tick_start", keys).scan(**{name: running_max(name, inclusive) for name in times})
 
 
-def with_high_marks(rows: DataFrame, tick: Duration = TICK, **times: Column) -> DataFrame:
-    """Give every row its ``tick_start`` and the :func:`high_marks` in force when it arrived."""
-    return with_tick(rows, tick).join(high_marks(rows, tick, **times), "tick_start")
+def with_high_marks(rows: DataFrame, tick: Duration = TICK, keys: Sequence[str] = (), **times: Column) -> DataFrame:
+    """Give every row its ``tick_start`` and the :func:`high_marks` in force then. ``keys`` must not be null."""
+    marks = materialize(high_marks(rows, tick, keys, **times), "high-marks")
+    return with_tick(rows, tick).join(marks, [*keys, "tick_start"])
 
 
 def with_watermark(rows: DataFrame, delay: Duration, tick: Duration = TICK) -> DataFrame:
@@ -64,14 +69,25 @@ def watermark_by_tick(rows: DataFrame, delay: Duration, tick: Duration = TICK) -
     return slice_series(materialize(ticks, "ticks"), "tick_start").scan(wm=watermark)
 
 
-def first_tick_reaching(targets: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add ``reached_in``: the first tick at whose end the high mark is at or past the row's ``target``.
+def first_tick_reaching(targets: DataFrame, log: DataFrame, tick: Duration = TICK) -> DataFrame:
+    """Add ``reached_in``: the first tick in which ``log`` has an event at or past the row's ``target``, if any.
 
-    ``marks`` are inclusive :func:`high_marks`. Targets and marks are merged on one time axis and
-    scanned once, so no target is paired with more than one tick. Null if it is never reached.
+    Only the latest event of a tick can matter. Those are filed by their second of event time, at
+    most one per millisecond, together with the first tick to go beyond that second. Each row then
+    needs a lookup of its target's second, and the rows themselves are never sorted.
     """
-    steps = marks.select(F.col("high_mark").alias("target"), "tick_start").dropna()
-    axis = steps.unionByName(targets.select("target"), allowMissingColumns=True)
-    points = axis.groupBy("target").agg(F.min("tick_start").alias("tick_start"))
-    reached = slice_series(points, "target").scan(reached_in=remaining_min("tick_start"))
-    return targets.join(reached.select("target", "reached_in"), "target", "left")
+    peaks = with_tick(log, tick).groupBy("tick_start").agg(F.max("event_time").alias("peak"))
+    firsts = peaks.groupBy("peak").agg(F.min("tick_start").alias("tick_start")).dropna()
+    filed = firsts.select(floor_time("peak", "1 second").alias("_second"), F.struct("tick_start", "peak").alias("step"))
+    asking = targets.withColumn("_second", floor_time("target", "1 second"))
+    seconds = (
+        filed.unionByName(asking.select("_second").distinct(), allowMissingColumns=True)
+        .groupBy("_second")
+        .agg(F.sort_array(F.collect_list("step")).alias("_steps"))
+    )
+    beyond = remaining_min(F.get("_steps", 0)["tick_start"], inclusive=False)
+    index = materialize(slice_series(seconds, "_second").scan(_beyond=beyond), "peaks")
+
+    within = F.get(F.filter("_steps", lambda step: step["peak"] >= F.col("target")), 0)["tick_start"]
+    reached_in = F.least(within, "_beyond").alias("reached_in")
+    return asking.join(index, "_second", "left").select(*targets.columns, reached_in)

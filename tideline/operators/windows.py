@@ -58,10 +58,11 @@ def cumulate(size: Duration, step: Duration) -> Windows:
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate that can be computed on parts of a window (``partial``) and then merged."""
+    """An aggregate that is computed on parts of a window (``partial``), merged, and then given its ``finish``."""
 
     partial: Column
     merge: Callable[[str], Column] = F.sum
+    finish: Callable[[str], Column] = F.col
 
 
 def window_time(window_end: Column | str = "window_end") -> Column:
@@ -123,7 +124,8 @@ def aggregate_panes(
     partials = {name: measure.partial for name, measure in measures.items()}
     panes = aggregate_open_windows(rows, windows.pane, keys, time, **partials).withColumnRenamed("window_start", time)
     merged = {name: measure.merge(name) for name, measure in measures.items()}
-    return aggregate_windows(panes, windows, keys, time, **merged)
+    finished = {name: measure.finish(name) for name, measure in measures.items()}
+    return aggregate_windows(panes, windows, keys, time, **merged).withColumns(finished)
 
 
 def top_per_window(totals: DataFrame, count: int, ranking: Sequence[Column], rank: str = "rank") -> DataFrame:

@@ -15,7 +15,8 @@ from tideline.sources.tables import AppendTable
 
 def copy_first_clicks(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
     """A new table holding the first 500 clicks to arrive, all under partition key 1."""
-    chosen = first_arrivals(read_table(spark, data_dir, CLICKS), count).withColumn("partition_key", F.lit(1).cast("long"))
+    clicks = read_table(spark, data_dir, CLICKS)
+    chosen = first_arrivals(clicks, count).withColumn("partition_key", F.lit(1).cast("long"))
     table = AppendTable(spark, scratch_path(spark, "first-clicks"))
     table.append(0, chosen.select("seq", *KEYED_CLICKS.payload.names, "event_time"))
     return table.read()

@@ -20,7 +20,7 @@ from tideline.sources.schemas import (
     EventSource,
 )
 from tideline.sources.scratch import scratch_path
-from tideline.streaming.dedup import ingest_topic
+from tideline.streaming.logs import ingest_topic
 
 
 def _ingest(source: EventSource, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def ingest_shifted_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order records that fit their schema, quarantine the others, and list the verdict on each."""
-    valid, quarantine = load_strictly(read_table(spark, data_dir, TOPIC_LOG), ORDERS, scratch_path(spark, "strict-load"))
+    log = read_table(spark, data_dir, TOPIC_LOG)
+    valid, quarantine = load_strictly(log, ORDERS, scratch_path(spark, "strict-load"))
     columns = ["partition_no", "log_offset", "verdict"]
     return valid.withColumn("verdict", F.lit(VALID)).select(*columns).union(quarantine.select(*columns))
 

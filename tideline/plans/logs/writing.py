@@ -12,11 +12,12 @@ from tideline.jobs.logs import publish_table
 from tideline.operators.lateness import late_counts
 from tideline.operators.offsets import POSITION
 from tideline.operators.watermarks import with_watermark
-from tideline.sources.datasets import partition_numbers, read_stream, read_table, table_path
+from tideline.sources.datasets import declared_partitions, read_stream, read_table, table_path
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_LOG, EventSource
 from tideline.sources.scratch import materialize, scratch_path
-from tideline.sources.topics import FileTopic, Topic, relay
+from tideline.sources.topics import FileTopic, Topic
+from tideline.streaming.logs import publish_stream, relay
 
 _MAX_SHIFT_SECONDS = 5
 
@@ -29,16 +30,16 @@ def _shifted(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("event_time", jitter("event_time", F.col("seq"), _MAX_SHIFT_SECONDS))
 
 
-def _publish_stream(stream: DataFrame, source: EventSource, partitions: Sequence[int]) -> DataFrame:
+def _publish_and_read(stream: DataFrame, source: EventSource, partitions: Sequence[int]) -> DataFrame:
     folder = scratch_path(stream.sparkSession, "publish")
-    records = FileTopic(f"{folder}/log", source.topic).write_stream(encode(stream, source, partitions), folder).drain()
+    records = publish_stream(stream, folder, source, FileTopic(f"{folder}/log", source.topic), partitions).drain()
     decoded = decode(records, source, keep=[_key_text()])
     return decoded.select("log_offset", *decoded.drop("log_offset").columns)
 
 
 def publish_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored orders as JSON records keyed by order id, with offsets counted per partition."""
-    partitions = partition_numbers(spark, data_dir, ORDERS)
+    partitions = declared_partitions(spark, data_dir, ORDERS)
     topic = publish_table(read_table(spark, data_dir, ORDERS), ORDERS, partitions, scratch_path(spark, "order-log"))
     decoded = decode(topic.read(spark), ORDERS, keep=["seq", _key_text()])
     return decoded.select("seq", *decoded.drop("seq").columns)
@@ -46,18 +47,19 @@ def publish_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the click stream as JSON records keyed by user, so that a user stays in one partition."""
-    return _publish_stream(read_stream(spark, data_dir, CLICKS), CLICKS, partition_numbers(spark, data_dir, CLICKS))
+    return _publish_and_read(read_stream(spark, data_dir, CLICKS), CLICKS, declared_partitions(spark, data_dir, CLICKS))
 
 
 def copy_clicks_to_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the click stream to a two-partition log under one constant key, which leaves a partition empty."""
     keyed = read_stream(spark, data_dir, CLICKS).withColumn("partition_key", F.lit(1))
-    return _publish_stream(keyed, KEYED_CLICKS, [0, 1])
+    return _publish_and_read(keyed, KEYED_CLICKS, [0, 1])
 
 
 def shift_clicks_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the click stream to a log with every time moved forward 0 to 5 seconds, the same on each run."""
-    return _publish_stream(_shifted(read_stream(spark, data_dir, CLICKS)), SHIFTED_CLICKS, [0]).drop("partition_no", "record_key")
+    shifted = _shifted(read_stream(spark, data_dir, CLICKS))
+    return _publish_and_read(shifted, SHIFTED_CLICKS, [0]).drop("partition_no", "record_key")
 
 
 def shift_and_count_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +82,5 @@ def relay_broker_topic(
     folder = scratch_path(spark, "relay")
     source = source or FileTopic(table_path(data_dir, TOPIC_LOG), CLICKS.topic)
     target = target or FileTopic(f"{folder}/log", f"{source.name}_copy")
-    relayed = relay(spark, source, target, folder, start).drain()
+    relayed = relay(spark, folder, source, target, start).drain()
     return relayed.dropDuplicates(POSITION).withColumnRenamed("record_time", "event_time")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.jobs.order_analytics import first_orders, latest_orders
+from tideline.operators.dedup import latest_revisions
+from tideline.operators.filters import require
 from tideline.sources.datasets import read_table
 from tideline.sources.schemas import ORDERS
 
@@ -30,3 +32,10 @@ def first_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recent order by event time."""
     return latest_orders(read_table(spark, data_dir, ORDERS))
+
+
+def latest_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that a live table of each customer's latest order went through, with the order it took back."""
+    orders = require(read_table(spark, data_dir, ORDERS), "event_time")
+    changes = latest_revisions(orders, ["customer_id"])
+    return changes.select("seq", *ORDERS.payload.names, "event_time", F.col("replaced.seq").alias("replaced_seq"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.jobs.hourly_loads import LatestOrders, MinuteTotals
 from tideline.jobs.order_analytics import write_order_analytics
 from tideline.sources.datasets import read_table, table_path
-from tideline.sources.replay import Loads
+from tideline.sources.loads import Loads
 from tideline.sources.schemas import ORDERS
 from tideline.sources.scratch import scratch_path
 
@@ -20,7 +20,8 @@ def _load_by_hour(kind: type[LatestOrders | MinuteTotals], spark: SparkSession,
 
 def run_order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight standard order analyses and count the rows of each table."""
-    return write_order_analytics(spark.read.parquet(table_path(data_dir, ORDERS)), scratch_path(spark, "order-analytics"))
+    orders = spark.read.parquet(table_path(data_dir, ORDERS))
+    return write_order_analytics(orders, scratch_path(spark, "order-analytics"))
 
 
 def merge_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, floor_time
 from tideline.sources.datasets import declared_partitions, read_stream, read_table
-from tideline.sources.replay import Replay
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_PARTITIONS
 from tideline.sources.scratch import scratch_path
 from tideline.streaming.ordered import copy_first_arrivals, sort_partitioned_stream, sort_stream
 from tideline.streaming.partitions import alert_on_idle_partitions, track_partition_watermarks
-from tideline.streaming.watermarks import publish_late_totals, tag_with_watermark
+from tideline.streaming.replay import Replay
+from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark
 
 _CLICK = ("user_id", "url", "event_time")
 
@@ -30,11 +30,14 @@ def stream_event_time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain().select("seq", "sort_position", *_CLICK)
 
 
-def stream_sort_with_idle_timeout(spark: SparkSession, data_dir: str, idle_timeout: Duration = "60 seconds") -> DataFrame:
+def stream_sort_with_idle_timeout(
+    spark: SparkSession, data_dir: str, idle_timeout: Duration = "60 seconds"
+) -> DataFrame:
     """The keyed click stream in event-time order, not waiting for a partition that has been silent for a minute."""
     clicks = read_stream(spark, data_dir, KEYED_CLICKS).drop("partition_key")
     partitions = declared_partitions(spark, data_dir, KEYED_CLICKS)
-    job = sort_partitioned_stream(clicks, scratch_path(spark, "sorted-clicks"), partitions, KEYED_CLICKS.delay, idle_timeout)
+    folder = scratch_path(spark, "sorted-clicks")
+    job = sort_partitioned_stream(clicks, folder, KEYED_CLICKS.delay, partitions, idle_timeout)
     return job.drain().select("seq", "sort_position", *_CLICK, "wm")
 
 
@@ -54,6 +57,13 @@ def stream_late_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(floor_time("first_arrival", "1 hour").alias("batch_hour"), "total_events", "late_events")
 
 
+def stream_on_time_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the disordered clicks hour by hour, passing on those in time and diverting the rest to a late table."""
+    folder = scratch_path(spark, "on-time-clicks")
+    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS), f"{folder}/input")
+    return replay.play(divert_late_rows(replay.stream.drop("arrival_time"), folder, SHIFTED_CLICKS.delay))
+
+
 def stream_partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every partition's progress in the three partitioned topics, marking each topic's slowest."""
     streams = [(source, read_stream(spark, data_dir, source)) for source in (ORDERS, CLICKS, KEYED_CLICKS)]

@@ -4,43 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.jobs.order_analytics import first_orders, latest_orders, prices
-from tideline.operators.filters import require
+from tideline.jobs import shop_streams
 from tideline.sources.datasets import read_stream
 from tideline.sources.schemas import ORDERS
 from tideline.sources.scratch import scratch_path
-from tideline.streaming.dedup import append_first_copies
-from tideline.streaming.ordered import stream_row_changes
-from tideline.streaming.retractions import total_latest_rows
-from tideline.streaming.sinks import upsert_to_table
 
 
 def stream_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's price against its product's previous one, appended as the watermark passes the order."""
-    orders = prices(read_stream(spark, data_dir, ORDERS))
-    return stream_row_changes(orders, scratch_path(spark, "price-changes"), ORDERS.delay, "price", ["product_id"]).drain()
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.price_changes(orders, scratch_path(spark, "price-changes")).drain()
 
 
 def stream_first_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each customer's earliest order, corrected when an earlier one turns up late."""
-    winners = first_orders(read_stream(spark, data_dir, ORDERS))
-    return upsert_to_table(winners, scratch_path(spark, "first-orders"), ["customer_id"]).drain()
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.first_orders(orders, scratch_path(spark, "first-orders")).drain()
 
 
 def stream_latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each customer's most recent order, which a late older one does not replace."""
-    winners = latest_orders(read_stream(spark, data_dir, ORDERS))
-    return upsert_to_table(winners, scratch_path(spark, "latest-orders"), ["customer_id"]).drain()
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.latest_orders(orders, scratch_path(spark, "latest-orders")).drain()
 
 
 def stream_customers_by_latest_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue by the product of their latest order, moving a customer who orders again."""
-    orders = require(read_stream(spark, data_dir, ORDERS), "customer_id", "event_time")
-    job = total_latest_rows(orders, scratch_path(spark, "latest-products"), "customer_id", "product_id", "price")
-    return job.drain().withColumnsRenamed({"row_count": "customer_count", "total": "revenue"})
+    orders = read_stream(spark, data_dir, ORDERS)
+    totals = shop_streams.latest_products(orders, scratch_path(spark, "latest-products")).drain()
+    return totals.selectExpr("product_id", "row_count AS customer_count", "total AS revenue")
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that holds the first copy of every order from an at-least-once stream."""
-    orders = read_stream(spark, data_dir, ORDERS).select("seq", *ORDERS.payload.names, "event_time")
-    return append_first_copies(orders, scratch_path(spark, "first-copies"), "order_id").drain()
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.unique_orders(orders, scratch_path(spark, "unique-orders")).drain()

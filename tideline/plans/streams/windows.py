@@ -5,86 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import period_number
-from tideline.jobs.order_analytics import (
-    COUNT_WINDOW,
-    GROWING_MINUTES,
-    MINUTES,
-    MOVING_MINUTES,
-    second_counts,
-    window_counts,
-)
-from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows
+from tideline.jobs import shop_streams
 from tideline.sources.datasets import read_stream, read_table
-from tideline.sources.replay import Replay
-from tideline.sources.schemas import CLICKS, ORDERS, TOPIC_LOG, EventSource
+from tideline.sources.schemas import CLICKS, ORDERS, TOPIC_LOG
 from tideline.sources.scratch import scratch_path
-from tideline.streaming.dedup import watermarked_events
-from tideline.streaming.ordered import stream_window_changes
-from tideline.streaming.sinks import append_to_table, upsert_to_table
-from tideline.streaming.watermarks import WindowsWithLateOutput, declare_watermark
-
-
-def _watermarked(spark: SparkSession, data_dir: str, source: EventSource) -> DataFrame:
-    return declare_watermark(read_stream(spark, data_dir, source), source.delay)
-
-
-def _append_closed(windows: DataFrame) -> DataFrame:
-    return append_to_table(windows, scratch_path(windows.sparkSession, "closed-windows")).drain()
+from tideline.streaming.logs import watermarked_events
+from tideline.streaming.replay import Replay
 
 
 def stream_window_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per five-second window, appended once when the watermark closes it."""
-    return _append_closed(window_counts(_watermarked(spark, data_dir, ORDERS)))
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.final_counts(orders, scratch_path(spark, "final-counts")).drain()
 
 
 def stream_window_count_updating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per five-second window, in a table that any order revises, however late."""
-    counts = aggregate_open_windows(read_stream(spark, data_dir, ORDERS), COUNT_WINDOW, order_count=F.count("*"))
-    day = period_number("window_start", "1 day")
-    return upsert_to_table(counts, scratch_path(spark, "open-windows"), ["window_start"], segment=day).drain()
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.updating_counts(orders, scratch_path(spark, "updating-counts")).drain()
 
 
 def stream_hop_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's clicks over the last minute, appended every 15 seconds of event time."""
-    clicks = _watermarked(spark, data_dir, CLICKS)
-    return _append_closed(aggregate_windows(clicks, MOVING_MINUTES, ["url"], click_count=F.count("*")))
+    clicks = read_stream(spark, data_dir, CLICKS)
+    return shop_streams.page_counts(clicks, scratch_path(spark, "page-counts")).drain()
 
 
 def stream_cumulate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue so far in the minute, appended as each 15-second step closes."""
-    orders = _watermarked(spark, data_dir, ORDERS)
-    return _append_closed(aggregate_windows(orders, GROWING_MINUTES, order_count=F.count("*"), revenue=F.sum("price")))
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.cumulated_revenue(orders, scratch_path(spark, "cumulated-revenue")).drain()
 
 
 def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, orders, revenue and orders per click, appended once both streams have passed the minute.
-
-    A union closes windows by the lower of its watermarks, with no join state to keep.
-    """
-    clicks = _watermarked(spark, data_dir, CLICKS).select("event_time", F.lit(True).alias("is_click"))
-    orders = _watermarked(spark, data_dir, ORDERS).select("event_time", F.lit(False).alias("is_click"), "price")
-    minutes = aggregate_windows(
-        orders.unionByName(clicks, allowMissingColumns=True),
-        MINUTES,
-        click_count=F.count_if("is_click"),
-        order_count=F.count_if(~F.col("is_click")),
-        revenue=F.sum("price"),
-    )
-    return _append_closed(minutes.drop("window_end").withColumn("orders_per_click", F.try_divide("order_count", "click_count")))
+    """Clicks, orders, revenue and orders per click, appended once both streams have passed the minute."""
+    clicks, orders = read_stream(spark, data_dir, CLICKS), read_stream(spark, data_dir, ORDERS)
+    return shop_streams.conversion(clicks, orders, scratch_path(spark, "conversion")).drain()
 
 
 def stream_orders_per_second_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw order records to orders per second and their change, appended as each second closes."""
-    seconds = second_counts(watermarked_events(read_stream(spark, data_dir, TOPIC_LOG), ORDERS))
-    return stream_window_changes(seconds, scratch_path(spark, "count-changes"), "order_count", "previous_count").drain()
+    orders = watermarked_events(read_stream(spark, data_dir, TOPIC_LOG), ORDERS)
+    return shop_streams.count_changes(orders, scratch_path(spark, "count-changes")).drain()
 
 
 def stream_windows_with_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay orders hour by hour into final five-second counts, and show per window what went to the late table."""
     folder = scratch_path(spark, "late-output")
     replay = Replay(read_table(spark, data_dir, ORDERS), f"{folder}/input")
-    windows = WindowsWithLateOutput(replay.stream, folder, COUNT_WINDOW, ORDERS.delay, order_count=Measure(F.count("*")))
+    windows = shop_streams.counts_with_late_output(replay.stream, folder)
     closed = replay.play(windows.job)
     still_open = windows.open.read().withColumn("is_open", F.lit(True))
     diverted = windows.late.read().select("window_start", F.lit(True).alias("is_diverted"))

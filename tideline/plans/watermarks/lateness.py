@@ -63,13 +63,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stream, the shortest delay that keeps 90%, 99%, 99.9% and all of its events on time."""
-    advice = [
-        smallest_delays(read_table(spark, data_dir, source), [900, 990, 999, 1000]).select(
-            F.lit(name).alias("source_name"), "*"
-        )
+    logs = [
+        read_table(spark, data_dir, source).select(F.lit(name).alias("source_name"), "event_time", "arrival_time")
         for name, source in EVENT_SOURCES.items()
     ]
-    return reduce(DataFrame.union, advice)
+    return smallest_delays(reduce(DataFrame.union, logs), [900, 990, 999, 1000], keys=["source_name"])
 
 
 def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +91,6 @@ def sort_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_watermark_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tagged and the sorted rows of all three click sources, and sum each source up."""
-    inputs = [(source, spark.read.parquet(table_path(data_dir, source))) for source in (CLICKS, KEYED_CLICKS, SHIFTED_CLICKS)]
+    sources = (CLICKS, KEYED_CLICKS, SHIFTED_CLICKS)
+    inputs = [(source, spark.read.parquet(table_path(data_dir, source))) for source in sources]
     return write_watermark_reports(inputs, scratch_path(spark, "watermark-reports"))

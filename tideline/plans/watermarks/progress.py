@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tideline.functions.times import Duration, instant, whole_seconds
 from tideline.operators.ordering import with_sort_position
 from tideline.operators.partitions import (
+    PartitionProgress,
     idle_periods,
-    partition_progress,
+    observe_partitions,
     slowest_partitions,
+    timeout_outcomes,
     watermark_checks,
     with_topic_watermark,
 )
@@ -18,9 +20,17 @@ from tideline.operators.watermarks import watermark_by_tick, with_watermark
 from tideline.sources.datasets import declared_partitions, read_table
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS
 
+_TIMEOUTS = ("10 seconds", "60 seconds")
+_NO_TIMEOUT = "0 seconds"
 
-def _keyed_click_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return partition_progress(read_table(spark, data_dir, KEYED_CLICKS), declared_partitions(spark, data_dir, KEYED_CLICKS))
+
+def _keyed_click_progress(spark: SparkSession, data_dir: str) -> PartitionProgress:
+    partitions = declared_partitions(spark, data_dir, KEYED_CLICKS)
+    return observe_partitions(read_table(spark, data_dir, KEYED_CLICKS), partitions)
+
+
+def _by_timeout_seconds(rows: DataFrame) -> DataFrame:
+    return rows.select(whole_seconds("timeout_ms").alias("timeout_seconds"), "*").drop("timeout_ms")
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +40,8 @@ def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the watermark that a live reader had when it arrived."""
-    return with_watermark(read_table(spark, data_dir, CLICKS), CLICKS.delay).select("seq", "user_id", "url", "event_time", "wm")
+    tagged = with_watermark(read_table(spark, data_dir, CLICKS), CLICKS.delay)
+    return tagged.select("seq", "user_id", "url", "event_time", "wm")
 
 
 def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +52,23 @@ def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_partition_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each partition of the keyed clicks counted as idle, under timeouts of 10 and 60 seconds."""
-    periods = idle_periods(_keyed_click_progress(spark, data_dir), ["10 seconds", "60 seconds"])
-    return periods.select(whole_seconds("timeout_ms").alias("timeout_seconds"), "partition_no", "idle_from", "idle_until")
+    return _by_timeout_seconds(idle_periods(_keyed_click_progress(spark, data_dir), _TIMEOUTS))
 
 
 def idle_timeout_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed clicks' watermark, second by second, with no idle timeout and with 10 and 60 seconds."""
-    timeouts = ["0 seconds", "10 seconds", "60 seconds"]
-    checks = watermark_checks(_keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, timeouts)
-    return checks.select(whole_seconds("timeout_ms").alias("timeout_seconds"), "check_time", "idle_partitions", "wm")
+    checks = watermark_checks(_keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, [_NO_TIMEOUT, *_TIMEOUTS])
+    return _by_timeout_seconds(checks.drop("previous_wm"))
+
+
+def idle_timeout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing an idle timeout: when a sort of the keyed clicks gets going, and how many it loses or holds."""
+    progress = _keyed_click_progress(spark, data_dir)
+    return _by_timeout_seconds(timeout_outcomes(progress, KEYED_CLICKS.delay, [_NO_TIMEOUT, *_TIMEOUTS]))
 
 
 def sort_with_watermark(spark: SparkSession, data_dir: str, idle_timeout: Duration = "10 seconds") -> DataFrame:
     """The keyed clicks that the final watermark has passed, in order, each with its watermark on arrival."""
-    clicks = read_table(spark, data_dir, KEYED_CLICKS)
-    tagged, final = with_topic_watermark(clicks, _keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, idle_timeout)
+    tagged, final = with_topic_watermark(_keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, idle_timeout)
     released = with_sort_position(tagged.where(F.col("event_time") <= instant(final)))
     return released.select("seq", "sort_position", "user_id", "url", "event_time", "wm")

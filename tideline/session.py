@@ -6,7 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streaming state lives on disk, not on the executors' heaps. Streaming jobs fill these in if they are unset.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SETTINGS = {
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +23,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column costs several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

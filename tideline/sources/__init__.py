@@ -1 +1 @@
-"""Where events come from and results go: declared tables, topics, replays and result tables."""
+"""Where events come from and results go: declared tables, topics, scratch space and result tables."""

@@ -59,18 +59,14 @@ def stream_files(
     if not job_files.exists(_BACKLOG):
         present = spark.read.schema(schema).parquet(path).inputFiles()
         job_files.write_json(_BACKLOG, [re.sub(_URI_SCHEME, "", name) for name in present])
-    return stream.where(~F.regexp_replace("_metadata.file_path", _URI_SCHEME, "").isin(job_files.read_json(_BACKLOG)))
+    file = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "")
+    return stream.where(~file.isin(job_files.read_json(_BACKLOG)))
 
 
-def declared_partitions(spark: SparkSession, data_dir: str, source: EventSource) -> DataFrame:
-    """One row per ``partition_no`` declared for the source's topic, whether or not it holds records."""
-    declared = read_table(spark, data_dir, TOPIC_PARTITIONS)
-    return declared.where(F.col("topic") == source.topic).select("partition_no").distinct()
-
-
-def partition_numbers(spark: SparkSession, data_dir: str, source: EventSource) -> list[int]:
-    """The declared partitions as a list to route records by. It is configuration, and does not grow with traffic."""
-    return sorted(row.partition_no for row in declared_partitions(spark, data_dir, source).collect())
+def declared_partitions(spark: SparkSession, data_dir: str, source: EventSource) -> list[int]:
+    """The partitions of the source's topic, empty ones too. They are configuration, and do not grow with traffic."""
+    declared = read_table(spark, data_dir, TOPIC_PARTITIONS).where(F.col("topic") == source.topic)
+    return sorted({row.partition_no for row in declared.collect()})
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -14,7 +15,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -55,7 +56,7 @@ class Files:
 
     def write_json(self, name: str, value: Any) -> None:
         """Create a small JSON file. Readers see all of it or nothing."""
-        draft = f".draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(json.dumps(value).encode())

@@ -26,15 +26,17 @@ PAGES = ("/", "/search", "/offers", "/product", "/reviews", "/basket", "/checkou
 
 def steady_arrivals(spark: SparkSession, count: int, start: datetime, rate: float = RATE) -> DataFrame:
     """A table of ``count`` evenly spaced arrivals from ``start``, ``rate`` per second."""
-    arrival = add_millis(F.lit(start), F.floor(F.col("id") * 1000 / rate))
-    return spark.range(count).select(F.col("id").alias("seq"), arrival.alias("event_time"), arrival.alias("arrival_time"))
+    return _arrivals(spark.range(count), "id", add_millis(F.lit(start), F.floor(F.col("id") * 1000 / rate)))
 
 
 def live_arrivals(spark: SparkSession, rate: int = RATE) -> DataFrame:
     """An endless stream of ``rate`` arrivals per second, stamped by the wall clock."""
     beats = spark.readStream.format("rate").option("rowsPerSecond", rate).load()
-    now = floor_time("timestamp", "1 millisecond")
-    return beats.select(F.col("value").alias("seq"), now.alias("event_time"), now.alias("arrival_time"))
+    return _arrivals(beats, "value", floor_time("timestamp", "1 millisecond"))
+
+
+def _arrivals(rows: DataFrame, number: str, time: Column) -> DataFrame:
+    return rows.select(F.col(number).alias("seq"), time.alias("event_time"), time.alias("arrival_time"))
 
 
 def _between(bounds: tuple[int, int], salt: str) -> Column:

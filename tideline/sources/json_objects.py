@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,34 +11,30 @@ _END = "_end_of_record"
 
 # What schema_of_variant reports for the JSON values that each declared type accepts.
 _ACCEPTED_KINDS = {
-    T.StringType(): "STRING",
-    T.BooleanType(): "BOOLEAN",
-    T.LongType(): "BIGINT",
-    T.DoubleType(): "BIGINT|DECIMAL|DOUBLE",
+    T.StringType(): ["STRING"],
+    T.BooleanType(): ["BOOLEAN"],
+    T.LongType(): ["BIGINT"],
+    T.DoubleType(): ["BIGINT", "DECIMAL", "DOUBLE"],
 }
 
 
-def parse_object(value: Column, schema: T.StructType) -> Column:
-    """An array holding the parsed struct if ``value`` is one standard JSON object in UTF-8, else null.
+def with_json_object(rows: DataFrame, name: str, value: str, schema: T.StructType) -> DataFrame:
+    """Add the struct ``name``, parsed from ``value`` if that is one standard JSON object in UTF-8, else null.
 
-    A missing or mistyped field is null and spoils no other. Exploding the array drops damaged
-    records and parses once, where a filter on a struct would make Catalyst parse twice.
+    A missing or mistyped field is null and spoils no other.
 
     ``from_json`` alone cannot tell ``{}`` from broken text and ignores whatever follows the first
     value. So the text is parsed as the first item of a list whose second item is a checksum of the
     text: the parser reaches that item, in that place, only after exactly one well-formed value.
     """
-    text = value.cast("string")
-    checksum = F.xxhash64(text)
+    text = F.col(value).cast("string")
+    checksum = F.xxhash64(value)
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), checksum.cast("string"), F.lit("}]"))
     item_type = T.StructType([*schema.fields, T.StructField(_END, T.LongType())])
-
-    def only_object(items: Column) -> Column:
-        whole = F.get(items, 0).isNotNull() & (F.get(items, 1)[_END] == checksum)
-        return F.when(whole, F.slice(items, 1, 1))
-
-    parsed = F.array(F.from_json(listed, T.ArrayType(item_type), _STANDARD_JSON))
-    return F.when(F.is_valid_utf8(text), F.flatten(F.transform(parsed, only_object)))
+    # Catalyst would parse again for every filter on the result, but it copies nothing out of a generator.
+    items = F.explode(F.array(F.from_json(listed, T.ArrayType(item_type), _STANDARD_JSON)))
+    is_whole = (F.get(name, 1)[_END] == checksum) & F.is_valid_utf8(text)
+    return rows.withColumn(name, items).withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
 def as_variants(schema: T.StructType) -> T.StructType:
@@ -55,4 +51,4 @@ def has_type(variant: Column, declared: T.DataType) -> Column:
     """Whether an untyped field holds ``declared`` as it stands; a quoted number is a string."""
     if declared not in _ACCEPTED_KINDS:
         raise ValueError(f"cannot check JSON fields of type {declared.simpleString()}")
-    return F.schema_of_variant(variant).rlike(f"^({_ACCEPTED_KINDS[declared]})")
+    return F.substring_index(F.schema_of_variant(variant), "(", 1).isin(_ACCEPTED_KINDS[declared])

@@ -1,4 +1,4 @@
-"""Feed a stored table to an incremental job in the order, and the portions, in which it arrived."""
+"""Divide a stored table into the portions in which it arrived."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from tideline.functions.times import Duration, period_number
 from tideline.sources.files import Files
-from tideline.streaming.job import StreamJob
 
 _LOAD = "load"
 _PLAN = "loads.json"
-_INBOX = "inbox"
 
 
 class Loads:
@@ -39,30 +37,3 @@ class Loads:
 
     def _name(self, number: int) -> str:
         return f"{self._staged}/{_LOAD}={number}"
-
-
-class Replay(Loads):
-    """A file stream that gets one load per micro-batch, so that watermarks move as they did live.
-
-    Limiting the files per trigger would need a whole load in one file, written by one task.
-    """
-
-    @property
-    def stream(self) -> DataFrame:
-        """The stream to build the job on."""
-        self._files.make_folder(_INBOX)
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._files.path(_INBOX))
-
-    def play(self, job: StreamJob) -> DataFrame:
-        """Hand the remaining loads to a job on :attr:`stream`, one by one, and return its result.
-
-        The job runs only between deliveries, so it never sees part of a load, on any file system.
-        """
-        remaining = [number for number in self.numbers if self._files.exists(self._name(number))]
-        if not remaining or remaining != self.numbers:
-            job.catch_up()
-        for number in remaining:
-            self._files.rename(self._name(number), f"{_INBOX}/{number}")
-            job.catch_up()
-        return job.result()

@@ -8,69 +8,86 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tideline.functions.json_objects import as_variants, has_type, is_absent, parse_object
+from tideline.sources.json_objects import as_variants, has_type, is_absent, with_json_object
 from tideline.sources.schemas import EventSource
 
 VALID = "ok"
 
+_PAYLOAD = "_payload"
+
+
+def _json_bytes(*fields: str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
 
 def _record_key(source: EventSource) -> Column:
     if source.key is None:
         return F.lit(None).cast("binary")
-    if source.json_key:
-        return F.to_json(F.struct(source.key), {"ignoreNullFields": "false"}).cast("binary")
-    return F.col(source.key).cast("string").cast("binary")
+    return _json_bytes(source.key) if source.json_key else F.col(source.key).cast("string").cast("binary")
 
 
-def encode(rows: DataFrame, source: EventSource, partitions: Sequence[int] = (), keep: Sequence[str] = ()) -> DataFrame:
-    """One log record per row, with the payload as JSON, ``event_time`` as record time and ``seq`` as offset.
+def route(source: EventSource, partitions: Sequence[int]) -> Column:
+    """The one of ``partitions`` (partition 0 if there are none) that a row's record goes to.
 
-    The key alone chooses among ``partitions`` (partition 0 if there are none), so equal keys stay
-    together across batches and restarts. Keyless records are spread evenly. The ``keep`` columns
-    travel beside the record.
+    The key alone decides, so equal keys stay together across batches and restarts. Keyless records
+    are spread evenly.
     """
     choices = sorted(set(partitions)) or [0]
     key = _record_key(source)
     spread = F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
+    return F.get(F.lit(choices), F.pmod(spread, F.lit(len(choices))).cast("int")).cast("long")
+
+
+def encode(rows: DataFrame, source: EventSource, partitions: Sequence[int] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """One log record per row, with the payload as JSON, ``event_time`` as record time and ``seq`` as offset.
+
+    The partition is chosen by :func:`route`. The ``keep`` columns travel beside the record.
+    """
     return rows.select(
         F.lit(source.topic).alias("topic"),
-        F.get(F.lit(choices), F.pmod(spread, F.lit(len(choices))).cast("int")).cast("long").alias("partition_no"),
+        route(source, partitions).alias("partition_no"),
         F.col("seq").alias("log_offset"),
-        key.alias("record_key"),
-        F.to_json(F.struct(*source.payload.names), {"ignoreNullFields": "false"}).cast("binary").alias("record_value"),
+        _record_key(source).alias("record_key"),
+        _json_bytes(*source.payload.names).alias("record_value"),
         F.col("event_time").alias("record_time"),
         *keep,
     )
 
 
+def _parse(records: DataFrame, source: EventSource, schema: T.StructType) -> DataFrame:
+    return with_json_object(records.where(F.col("topic") == source.topic), _PAYLOAD, "record_value", schema)
+
+
 def decode(records: DataFrame, source: EventSource, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The position, ``keep`` columns, payload fields and ``event_time`` of the source's records.
 
     Decoding is tolerant: a value that is not a JSON object gives no row, and a missing or mistyped
     field is null.
     """
-    own = records.where(F.col("topic") == source.topic)
-    parsed = own.withColumn("_payload", F.explode(parse_object(F.col("record_value"), source.payload)))
-    fields = [F.col("_payload")[name].alias(name) for name in source.payload.names]
-    return parsed.select("partition_no", "log_offset", *keep, *fields, F.col("record_time").alias("event_time"))
+    objects = _parse(records, source, source.payload).where(F.isnotnull(_PAYLOAD))
+    fields = [f"{_PAYLOAD}.{name}" for name in source.payload.names]
+    return objects.select("partition_no", "log_offset", *keep, *fields, F.col("record_time").alias("event_time"))
 
 
 def validate(records: DataFrame, source: EventSource) -> DataFrame:
-    """The source's records, unchanged, with a ``verdict`` by the strict reading of its schema.
+    """The source's records with a ``verdict`` by the strict reading of its schema, and the fields of valid ones.
 
     The verdict is the first that applies of ``no_value``, ``not_object``, ``wrong_type``,
     ``missing_field`` and ``no_time``, or else ``ok``.
     """
-    own = records.where(F.col("topic") == source.topic)
-    parsed = own.withColumn("_payload", F.explode_outer(parse_object(F.col("record_value"), as_variants(source.payload))))
-    fields = [(F.col("_payload")[field.name], field.dataType) for field in source.payload]
+    values = {field: F.col(_PAYLOAD)[field.name] for field in source.payload}
+    mistyped = [~is_absent(value) & ~has_type(value, field.dataType) for field, value in values.items()]
     verdict = (
         F.when(F.zeroifnull(F.octet_length("record_value")) == 0, "no_value")
-        .when(F.isnull("_payload"), "not_object")
-        .when(reduce(or_, [~is_absent(value) & ~has_type(value, kind) for value, kind in fields]), "wrong_type")
-        .when(reduce(or_, [is_absent(value) for value, _ in fields]), "missing_field")
+        .when(F.isnull(_PAYLOAD), "not_object")
+        .when(reduce(or_, mistyped), "wrong_type")
+        .when(reduce(or_, map(is_absent, values.values())), "missing_field")
         .when(F.isnull("record_time"), "no_time")
         .otherwise(VALID)
     )
-    return parsed.select(*records.columns, verdict.alias("verdict"))
+    is_valid = F.col("verdict") == VALID
+    fields = [F.when(is_valid, value.try_cast(field.dataType)).alias(field.name) for field, value in values.items()]
+    judged = _parse(records, source, as_variants(source.payload)).withColumn("verdict", verdict)
+    return judged.select(*records.columns, "verdict", *fields)

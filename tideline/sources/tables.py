@@ -1,5 +1,6 @@
 """Parquet result tables that are written in numbered, all-or-nothing versions.
 
+Spark alone can neither upsert into Parquet nor replace it safely, so jobs write through these sinks.
 A version is a micro-batch, an hourly load or a rerun. Its rows go to a fresh folder, and only then
 does a small commit file make them part of the table. So a failed write is never read, nothing is
 overwritten, and writing a version again changes nothing. A commit can carry ``notes``: a few values,
@@ -18,14 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.operators.dedup import latest_per_key
-from tideline.operators.joins import join_null_safe
 from tideline.sources.files import Files, OwnFolder
 
 _COMMITS = "_commits"
 _READABLE_VERSIONS = 3
 _VERSION, _DELETED, _SEGMENT = "_version", "_deleted", "segment"
 
+# For each segment of a keyed table, the version folders that hold a layer of it.
+_Layers = dict[str, list[str]]
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows, in a form that Catalyst removes from any plan."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
 
 class _VersionedTable:
     """The versions that were committed when the table was opened, and those written through it since."""
@@ -34,9 +41,8 @@ class _VersionedTable:
         self._spark = spark
         self._schema = schema
         self._files = Files(spark, path)
-        self._commits = Files(spark, self._files.path(_COMMITS))
         self._written: dict[str, OwnFolder] = {}
-        folders = (name.removesuffix(".json") for name in self._commits.names())
+        folders = (name.removesuffix(".json") for name in self._files.names(_COMMITS))
         self._folders = {int(folder.removeprefix("v").rpartition("-")[0]): folder for folder in folders}
 
     def last_version(self, before: int | None = None) -> int | None:
@@ -53,7 +59,12 @@ class _VersionedTable:
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of the last version; empty if there is none."""
-        return self._last_commit(before).get("notes", {})
+        return self.last_commit(before).get("notes", {})
+
+    def last_commit(self, before: int | None = None) -> dict[str, Any]:
+        """The content of the last version's commit file; empty if there is none."""
+        version = self.last_version(before)
+        return {} if version is None else self._files.read_json(f"{_COMMITS}/{self._folders[version]}.json")
 
     @property
     def schema(self) -> T.StructType:
@@ -62,25 +73,22 @@ class _VersionedTable:
             return self._schema
         if not self._folders:
             raise FileNotFoundError(f"no version has been committed to {self._files.root}")
-        return T.StructType.fromJson(self._last_commit()["schema"])
-
-    def _last_commit(self, before: int | None = None) -> dict[str, Any]:
-        version = self.last_version(before)
-        return {} if version is None else self._commits.read_json(f"{self._folders[version]}.json")
+        return T.StructType.fromJson(self.last_commit()["schema"])
 
-    def _stage(self, version: int, rows: DataFrame, layout: Sequence[str] = ()) -> str:
+    def _stage(self, version: int, rows: DataFrame, *layout: str) -> str:
         folder = self._files.new_folder(f"v{version:012d}")
         self._written[folder.name] = folder
-        rows.write.partitionBy(list(layout)).parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=list(layout) or None)
         return folder.name
 
     def _commit(self, version: int, folder: str, schema: T.StructType, **content: Any) -> None:
-        self._commits.write_json(f"{folder}.json", {"schema": schema.jsonValue(), **content})
+        description = {"kind": type(self).__name__, "schema": schema.jsonValue()}
+        self._files.write_json(f"{_COMMITS}/{folder}.json", description | content)
         self._folders[version] = folder
 
     def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
         if not folders:
-            return self._spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+            return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._files.path, folders))
 
@@ -96,35 +104,31 @@ class _VersionedTable:
 class AppendTable(_VersionedTable):
     """A table that holds the rows of all its versions."""
 
-    def append(self, version: int, rows: DataFrame, layout: Sequence[str] = (), **notes: Any) -> None:
-        """Add ``rows`` as ``version``, in one subfolder per value of the ``layout`` columns, which are not kept.
-
-        A note given as an aggregate ``Column`` is computed from the rows as they were written.
-        """
+    def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` as ``version``. A note given as an aggregate ``Column`` is computed from the written rows."""
         if self.has(version):
             return
-        folder = self._stage(version, rows, layout)
-        schema = rows.drop(*layout).schema
+        folder = self._stage(version, rows)
         if aggregates := [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]:
-            notes |= self._scan([folder], schema).agg(*aggregates).first().asDict()
-        self._commit(version, folder, schema, notes=notes)
+            notes |= self._scan([folder], rows.schema).agg(*aggregates).first().asDict()
+        self._commit(version, folder, rows.schema, notes=notes)
 
     def read(self, versions: Collection[int] | None = None) -> DataFrame:
         """All committed rows, or those of some ``versions``."""
-        chosen = self._folders if versions is None else versions
+        chosen = self.versions() if versions is None else versions
         return self._scan([self._folders[version] for version in chosen], self.schema)
 
 
 class SnapshotTable(_VersionedTable):
     """A table in which every version replaces the one before."""
 
-    def replace(self, rows: DataFrame, version: int | None = None, layout: Sequence[str] = (), **notes: Any) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Make ``rows`` the table's content, as ``version`` or else as the next version."""
         if version is None:
             version = max(self._folders, default=-1) + 1
         if self.has(version):
             return
-        self._commit(version, self._stage(version, rows, layout), rows.drop(*layout).schema, notes=notes)
+        self._commit(version, self._stage(version, rows), rows.schema, notes=notes)
         self._remove_own_folders(keep={self._folders[recent] for recent in self._recent_versions()})
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -133,13 +137,6 @@ class SnapshotTable(_VersionedTable):
         return self._scan([] if version is None else [self._folders[version]], self.schema)
 
 
-def write_snapshot(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> DataFrame:
-    """Replace the content of the :class:`SnapshotTable` at ``path`` and return it as written."""
-    table = SnapshotTable(rows.sparkSession, path)
-    table.replace(rows, layout=layout)
-    return table.read()
-
-
 class KeyedTable(_VersionedTable):
     """A table with one row per key, null included, that is changed by upserts and deletes.
 
@@ -163,54 +160,88 @@ class KeyedTable(_VersionedTable):
         self._segment = segment
         self._max_layers = max_layers
 
-    def upsert(self, version: int, rows: DataFrame, deleted: Column | None = None) -> None:
+    def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Store ``rows``, at most one per key, as ``version``. Rows for which ``deleted`` holds remove their key."""
         if self.has(version):
             return
         if self._folders and version < self.last_version():
             raise ValueError(f"version {version} is older than version {self.last_version()} of {self._files.root}")
         schema = self._schema or rows.schema
-        is_deleted = F.lit(False) if deleted is None else deleted
-        changes = rows.select(*schema.names, F.lit(version).cast("long").alias(_VERSION), is_deleted.alias(_DELETED))
+        changes = rows.withColumns({_VERSION: F.lit(version).cast("long"), _DELETED: F.lit(deleted)})
 
         layers = self._layers()
-        folder = self._add_layer(layers, version, changes)
+        folder = self._add_layer(layers, version, changes.select(*schema.names, _VERSION, _DELETED))
         if crowded := [segment for segment, stack in layers.items() if len(stack) > self._max_layers]:
-            merged = self._newest({segment: layers.pop(segment) for segment in crowded}, schema)
-            self._add_layer(layers, version, merged)
-        self._commit(version, folder, schema, layers=layers)
+            self._add_layer(layers, version, self._newest({segment: layers.pop(segment) for segment in crowded}))
+        self._commit(version, folder, schema, keys=self.keys, layers=layers)
 
         stacks = [stack for recent in self._recent_versions() for stack in self._layers(recent + 1).values()]
         self._remove_own_folders(keep={name for stack in stacks for name in stack})
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._layers(before), self.schema).drop(_VERSION, _DELETED)
+        return self._newest(self._layers(before)).drop(_VERSION, _DELETED)
+
+    def with_stored(self, rows: DataFrame, before: int | None = None, few_keys: bool = False) -> DataFrame:
+        """``rows``, at most one per key, each with the struct ``stored``: its key's current row, or null.
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows of the keys in ``wanted``. Other keys are dropped before layers are compared."""
+        One shuffle both pairs the rows and picks the newest layer. Say ``few_keys`` if the rows touch a
+        small part of the table, as a micro-batch does: other keys are then dropped before that shuffle.
+        """
         layers = self._layers(before)
         if layers and self._segment is not None:
-            touched = {f"{_SEGMENT}={row[0]}" for row in wanted.select(self._segment).distinct().collect()}
+            touched = {f"{_SEGMENT}={row[0]}" for row in rows.select(self._segment).distinct().collect()}
             layers = {segment: stack for segment, stack in layers.items() if segment in touched}
-        return self._newest(layers, self.schema, wanted).drop(_VERSION, _DELETED)
-
-    def _layers(self, before: int | None = None) -> dict[str, list[str]]:
-        """For each segment, the version folders that hold a layer of it."""
-        return self._last_commit(before).get("layers", {})
-
-    def _add_layer(self, layers: dict[str, list[str]], version: int, rows: DataFrame) -> str:
+        if not layers:
+            return rows.withColumn("stored", F.lit(None).cast(self.schema))
+
+        current = F.when(~F.col(_DELETED), F.struct(*self.schema.names))
+        stored = self._scan_layers(layers).select(*self.keys, _VERSION, current.alias("stored"))
+        if few_keys and self.keys:
+            key = F.struct(*self.keys)
+            stored = stored.join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
+        both = rows.select(*self.keys, F.struct("*").alias("_row")).unionByName(stored, allowMissingColumns=True)
+        paired = both.groupBy(*self.keys).agg(
+            F.any_value("_row", True).alias("_row"), F.max_by("stored", _VERSION).alias("stored")
+        )
+        return paired.where(F.isnotnull("_row")).select("_row.*", "stored")
+
+    def _layers(self, before: int | None = None) -> _Layers:
+        return self.last_commit(before).get("layers", {})
+
+    def _add_layer(self, layers: _Layers, version: int, rows: DataFrame) -> str:
         segment = F.lit(0) if self._segment is None else self._segment
-        folder = self._stage(version, rows.withColumn(_SEGMENT, segment), [_SEGMENT])
+        folder = self._stage(version, rows.withColumn(_SEGMENT, segment), _SEGMENT)
         for name in self._files.names(folder):
             layers.setdefault(name, []).append(folder)
         return folder
 
-    def _newest(self, layers: dict[str, list[str]], schema: T.StructType, wanted: DataFrame | None = None) -> DataFrame:
-        stored_schema = T.StructType(list(schema)).add(_VERSION, T.LongType()).add(_DELETED, T.BooleanType())
-        rows = self._scan([f"{name}/{segment}" for segment, stack in layers.items() for name in stack], stored_schema)
-        if wanted is not None and self.keys:
-            rows = join_null_safe(rows, wanted.select(*self.keys), self.keys, "left_semi")
+    def _scan_layers(self, layers: _Layers) -> DataFrame:
+        schema = T.StructType(list(self.schema)).add(_VERSION, T.LongType()).add(_DELETED, T.BooleanType())
+        return self._scan([f"{name}/{segment}" for segment, stack in layers.items() for name in stack], schema)
+
+    def _newest(self, layers: _Layers) -> DataFrame:
+        rows = self._scan_layers(layers)
         if any(len(stack) > 1 for stack in layers.values()):
-            rows = latest_per_key(rows, self.keys, [_VERSION])
+            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
         return rows.where(~F.col(_DELETED))
+
+
+def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the content of the :class:`SnapshotTable` at ``path`` and return it as written."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job wrote, versioned or plain Parquet."""
+    commit = _VersionedTable(spark, path).last_commit()
+    match commit.get("kind"):
+        case AppendTable.__name__:
+            return AppendTable(spark, path).read()
+        case SnapshotTable.__name__:
+            return SnapshotTable(spark, path).read()
+        case KeyedTable.__name__:
+            return KeyedTable(spark, path, commit["keys"]).read()
+    return spark.read.parquet(path)

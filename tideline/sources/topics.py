@@ -12,10 +12,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.sources.datasets import check_start, stream_files
 from tideline.sources.schemas import TOPIC_LOG
-from tideline.streaming.job import StreamJob
 
 TIME_HEADER = "event_time_ms"
 
@@ -34,8 +34,8 @@ class Topic(Protocol):
     def write(self, records: DataFrame) -> None:
         """Append stored records."""
 
-    def write_stream(self, records: DataFrame, folder: str) -> StreamJob:
-        """The job that appends a stream of records, at least once."""
+    def write_stream(self, records: DataFrame) -> DataStreamWriter:
+        """The writer that appends a stream of records, at least once."""
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,8 @@ class FileTopic:
     def write(self, records: DataFrame, mode: str = "append") -> None:
         self._named(records).write.mode(mode).partitionBy("partition_no").parquet(self.path)
 
-    def write_stream(self, records: DataFrame, folder: str) -> StreamJob:
-        return StreamJob(
-            self._named(records),
-            folder,
-            sink=lambda writer: writer.format("parquet").partitionBy("partition_no").option("path", self.path),
-            result=lambda: self.read(records.sparkSession),
-        )
+    def write_stream(self, records: DataFrame) -> DataStreamWriter:
+        return self._named(records).writeStream.format("parquet").partitionBy("partition_no").option("path", self.path)
 
     def _own(self, log: DataFrame) -> DataFrame:
         return log.where(F.col("topic") == self.name).select(*self.schema.names)
@@ -97,13 +92,8 @@ class KafkaTopic:
     def write(self, records: DataFrame) -> None:
         to_kafka(records).write.format("kafka").mode("append").options(**self._options(topic=self.name)).save()
 
-    def write_stream(self, records: DataFrame, folder: str) -> StreamJob:
-        return StreamJob(
-            to_kafka(records),
-            folder,
-            sink=lambda writer: writer.format("kafka").options(**self._options(topic=self.name)),
-            result=lambda: self.read(records.sparkSession),
-        )
+    def write_stream(self, records: DataFrame) -> DataStreamWriter:
+        return to_kafka(records).writeStream.format("kafka").options(**self._options(topic=self.name))
 
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **specific, **self.options}
@@ -140,8 +130,3 @@ def open_topic(address: str) -> Topic:
         raise ValueError(f"expected '<path>#<topic>' or 'kafka://<servers>#<topic>', got {address!r}")
     servers = place.removeprefix("kafka://")
     return FileTopic(place, name) if servers == place else KafkaTopic(servers, name)
-
-
-def relay(spark: SparkSession, source: Topic, target: Topic, folder: str, start: str = "earliest") -> StreamJob:
-    """The job that copies one topic to another, keeping keys, values and times byte for byte."""
-    return target.write_stream(source.read_stream(spark, folder, start), folder)

@@ -6,26 +6,30 @@ ever stored, so a backlog of any size goes straight through, and nothing is grou
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, instant
-from tideline.operators.partitions import with_topic_watermark
+from tideline.operators.filters import require
+from tideline.operators.partitions import Standing, observe_partitions, with_topic_watermark
 from tideline.operators.watermarks import is_late
 from tideline.sources.tables import AppendTable, SnapshotTable
-from tideline.streaming.partitions import SavedProgress
 from tideline.streaming.sinks import late_path
 from tideline.streaming.watermarks import next_watermark
 
+# What a rule remembers between batches. "watermark" is in epoch milliseconds, and missing or None at first.
+Progress = dict[str, Any]
+
 
 class WatermarkRule(Protocol):
-    """Decides how far event time has advanced. Watermarks are epoch milliseconds, ``None`` at first."""
+    """Decides how far event time has advanced."""
 
-    def advance(self, batch: DataFrame, batch_id: int, watermark: int | None) -> tuple[DataFrame, int | None]:
-        """The batch's rows with ``wm``, their watermark on arrival, and the watermark after the batch."""
+    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
+        """The batch's rows with ``wm``, their watermark on arrival, and the progress after the batch."""
 
 
 @dataclass(frozen=True)
@@ -34,13 +38,15 @@ class BoundedDelay:
 
     delay: Duration
 
-    def advance(self, batch: DataFrame, batch_id: int, watermark: int | None) -> tuple[DataFrame, int | None]:
-        return batch.withColumn("wm", instant(watermark)), batch.agg(next_watermark(watermark, self.delay)).first()[0]
+    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
+        watermark = before.get("watermark")
+        reached = batch.agg(next_watermark(watermark, self.delay)).first()[0]
+        return batch.withColumn("wm", instant(watermark)), {"watermark": reached}
 
 
 @dataclass(frozen=True)
 class SlowestPartition:
-    """The watermark follows the slowest declared partition that is not idle.
+    """The watermark follows the slowest of the declared ``partitions`` that is not idle.
 
     It is checked after every second of arrival time, also within a batch, so cutting batches at other
     whole seconds gives the same result. An ``idle_timeout`` of 0 turns idleness off, and an empty
@@ -48,14 +54,17 @@ class SlowestPartition:
     """
 
     delay: Duration
+    partitions: Sequence[int]
     idle_timeout: Duration
-    progress: SavedProgress
 
-    def advance(self, batch: DataFrame, batch_id: int, watermark: int | None) -> tuple[DataFrame, int | None]:
-        progress = self.progress.advance(batch, batch_id)
-        tagged, reached = with_topic_watermark(batch, progress, self.delay, self.idle_timeout)
+    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
+        watermark = before.get("watermark")
+        earlier = [Standing(*saved) for saved in before.get("standings", [])]
+        progress = observe_partitions(batch, self.partitions, earlier=earlier)
+        tagged, reached = with_topic_watermark(progress, self.delay, self.idle_timeout)
         known = [mark for mark in (watermark, reached) if mark is not None]
-        return tagged.withColumn("wm", F.greatest("wm", instant(watermark))), max(known, default=None)
+        after = {"watermark": max(known, default=None), "standings": progress.standings()}
+        return tagged.withColumn("wm", F.greatest("wm", instant(watermark))), after
 
 
 class HoldingBuffer:
@@ -69,9 +78,9 @@ class HoldingBuffer:
 
     def release(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch and return the rows that are now due, with ``wm``. Rows without a time are skipped."""
-        tagged, watermark = self._rule.advance(batch, batch_id, self._held.notes(batch_id).get("watermark"))
-        self._late.append(batch_id, tagged.where(is_late()))
-        waiting = tagged.where(~is_late()).unionByName(self._held.read(batch_id)).dropna(subset="event_time")
-        is_due = is_late(instant(watermark))
-        self._held.replace(waiting.where(~is_due), batch_id, watermark=watermark)
-        return waiting.where(is_due)
+        tagged, progress = self._rule.advance(batch, self._held.notes(batch_id))
+        late, due = is_late(), is_late(instant(progress["watermark"]))
+        self._late.append(batch_id, tagged.where(late))
+        waiting = require(tagged, "event_time").where(~late).unionByName(self._held.read(batch_id))
+        self._held.replace(waiting.where(~due), batch_id, **progress)
+        return waiting.where(due)

@@ -1,69 +1,29 @@
-"""Turn at-least-once streams into tables that hold everything once."""
+"""Turn an at-least-once stream into a table that holds every event once."""
 
 from __future__ import annotations
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.dedup import drop_resends
-from tideline.sources.records import decode
-from tideline.sources.schemas import EventSource
 from tideline.sources.tables import AppendTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, output_path
-from tideline.streaming.watermarks import declare_watermark
-
-_POSITION = ["partition_no", "log_offset"]
-
-
-def ingest_topic(records: DataFrame, folder: str, source: EventSource) -> StreamJob:
-    """Decode a source's log records into a typed table, once per position, skipping damaged ones.
-
-    Copies are recognized however late they come, yet no state is kept per record. Each batch notes
-    the highest offset of every partition so far. A new batch is compared only with the batches that
-    reached its own offsets, which for a log read in order is none or the last.
-    """
-    output = AppendTable(records.sparkSession, output_path(folder), decode(records, source).schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spans = batch.groupBy(F.col("partition_no").cast("string")).agg(F.min("log_offset"), F.max("log_offset")).collect()
-
-        def may_hold_copies(version: int) -> bool:
-            reached = output.notes(version + 1)["heads"]
-            return any(partition in reached and reached[partition] >= low for partition, low, _ in spans)
-
-        rows = decode(batch, source).dropDuplicates(_POSITION)
-        if overlapping := list(takewhile(may_hold_copies, reversed(output.versions()))):
-            rows = rows.join(output.read(overlapping), _POSITION, "left_anti")
-        heads = output.notes(batch_id).get("heads", {})
-        heads |= {partition: max(high, heads.get(partition, high)) for partition, _, high in spans}
-        output.append(batch_id, rows, heads=heads)
-
-    return for_each_batch(records.where(F.col("topic") == source.topic).drop("record_key"), folder, output, process)
-
-
-def watermarked_events(records: DataFrame, source: EventSource) -> DataFrame:
-    """A source's timed events from a stream of log records, once per position, with its declared watermark.
-
-    Copies share their record time, so the state that recognizes them expires with the watermark.
-    """
-    return declare_watermark(decode(records, source), source.delay).dropDuplicates([*_POSITION, "event_time"])
 
 
 def append_first_copies(stream: DataFrame, folder: str, identity: str) -> StreamJob:
     """Append the first copy, by ``seq``, of every event. Rows without an ``identity`` all pass.
 
-    ``dropDuplicates`` would keep any one of the copies within a batch. An aggregate picks the
-    lowest, and its result is appended in the one batch in which the identity is first seen. Copies
-    may be any time apart, so the state store keeps every identity.
+    ``dropDuplicates`` would keep any one of the copies within a batch, and send them all to one task.
+    An aggregate picks the lowest before the shuffle, and its result is appended in the one batch in
+    which the identity is first seen. Copies may be any time apart, so the state keeps every identity.
     """
-    batch_time = F.current_timestamp()
-    firsts = drop_resends(stream, identity, ["seq"], _is_new=F.min(batch_time) == F.max(batch_time))
+    # On a stream this is the batch's start, which Spark saves with the offsets and repeats on a retry.
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    firsts = drop_resends(stamped, identity, ["seq"], _is_new=F.min("_batch") == F.max("_batch"))
     output = AppendTable(stream.sparkSession, output_path(folder), stream.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        output.append(batch_id, batch.where("_is_new").drop("_is_new"))
+        output.append(batch_id, batch.where("_is_new").select(*stream.columns))
 
     return for_each_batch(firsts, folder, output, process, mode="update")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideline.functions.times import Duration, to_millis
-
-# Used where the session does not say otherwise: state lives on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from tideline.session import STATE_SETTINGS
 
 
 class RevisableInput(ValueError):
@@ -26,7 +19,7 @@ class RevisableInput(ValueError):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the moment in which a starting query copies them."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
@@ -44,7 +37,7 @@ class StreamJob:
 
     stream: DataFrame
     folder: str
-    sink: Callable[[DataStreamWriter], DataStreamWriter]
+    sink: Callable[[DataFrame], DataStreamWriter]
     result: Callable[[], DataFrame]
     mode: str = "append"
 
@@ -54,20 +47,22 @@ class StreamJob:
 
     def start(self, interval: Duration | None = None) -> StreamingQuery:
         """Run a batch every ``interval`` until stopped or, without one, until the present input is done."""
-        trigger = {"availableNow": True} if interval is None else {"processingTime": f"{to_millis(interval)} milliseconds"}
-        writer = self.stream.writeStream.outputMode(self.mode).trigger(**trigger)
-        writer = self.sink(writer.option("checkpointLocation", f"{self.folder}/checkpoint"))
+        writer = self.sink(self.stream).outputMode(self.mode).option("checkpointLocation", f"{self.folder}/checkpoint")
+        if interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{to_millis(interval)} milliseconds")
         try:
-            with _default_settings(self.stream.sparkSession, _STATE_SETTINGS):
+            with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
                 return writer.start()
         except AnalysisException as error:
             if self.mode == "append" and (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
-                raise RevisableInput("this job needs append-only input, but rows of its input can be revised") from error
+                raise RevisableInput("this job needs append-only input, but its input rows can be revised") from error
             raise
 
-    def catch_up(self) -> None:
-        """Process all input that is there now, and stop."""
-        query = self.start()
+    def run(self, interval: Duration | None = None) -> None:
+        """:meth:`start` the job and wait for its end. Without an ``interval`` it catches up and stops."""
+        query = self.start(interval)
         try:
             query.awaitTermination()
         finally:
@@ -75,5 +70,5 @@ class StreamJob:
 
     def drain(self) -> DataFrame:
         """Catch up and return the result so far."""
-        self.catch_up()
+        self.run()
         return self.result()

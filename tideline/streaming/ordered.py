@@ -1,8 +1,8 @@
 """Process a stream in order: sort it, compare each row with the one before, or take its first rows.
 
-Spark rejects ``orderBy`` and ``lag`` on streams. Here each batch yields a stretch of event time later
-than the last, the distributed table operators order that stretch, and the position or the last
-row of each key is carried to the next batch.
+Spark rejects ``orderBy`` and ``lag`` on streams, and its keyed state would give all rows of a hot
+key to one task. Here each batch yields a stretch of event time later than the last, the distributed
+table operators order that stretch, and the position or the last row of each key is carried on.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 from tideline.functions.times import Duration
 from tideline.operators.changes import row_changes, window_changes
 from tideline.operators.dedup import latest_per_key
-from tideline.operators.ordering import EVENT_ORDER, SORT_RANGE, UnsupportedStreamSort, first_arrivals, sort_into_ranges
-from tideline.sources.tables import AppendTable, KeyedTable
+from tideline.operators.filters import require
+from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
+from tideline.sources.tables import AppendTable, KeyedTable, empty_table
 from tideline.streaming.buffer import BoundedDelay, HoldingBuffer, SlowestPartition, WatermarkRule
 from tideline.streaming.job import StreamJob
-from tideline.streaming.partitions import SavedProgress
 from tideline.streaming.sinks import for_each_batch, output_path
 
 
@@ -38,13 +38,13 @@ def sort_stream(stream: DataFrame, folder: str, delay: Duration, by: str = "even
 
 
 def sort_partitioned_stream(
-    stream: DataFrame, folder: str, partitions: DataFrame, delay: Duration, idle_timeout: Duration
+    stream: DataFrame, folder: str, delay: Duration, partitions: Sequence[int], idle_timeout: Duration
 ) -> StreamJob:
     """Like :func:`sort_stream`, but waiting for the slowest of the declared ``partitions``.
 
     A partition that has been silent for ``idle_timeout`` is not waited for; 0 turns that off.
     """
-    return _sort(stream, folder, SlowestPartition(delay, idle_timeout, SavedProgress(partitions, folder)))
+    return _sort(stream, folder, SlowestPartition(delay, partitions, idle_timeout))
 
 
 def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:
@@ -54,8 +54,8 @@ def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         written = output.notes(batch_id).get("written", 0)
-        ordered = sort_into_ranges(buffer.release(batch, batch_id), first_position=written + 1)
-        output.append(batch_id, ordered, [SORT_RANGE], written=written + F.count("*"))
+        ordered = with_sort_position(buffer.release(batch, batch_id), first_position=written + 1)
+        output.append(batch_id, ordered, written=written + F.count("*"))
 
     return for_each_batch(stream, folder, output, process)
 
@@ -71,21 +71,24 @@ class _Comparison:
         order: Sequence[str],
         compare: Callable[[DataFrame], DataFrame],
     ):
+        spark = stream.sparkSession
         self._order = order
         self._compare = compare
-        self._last_rows = KeyedTable(stream.sparkSession, f"{folder}/last-rows", keys, stream.schema)
-        schema = compare(self._last_rows.read(before=0)).schema
-        self.output = AppendTable(stream.sparkSession, output_path(folder), schema)
+        self._last_rows = KeyedTable(spark, f"{folder}/last-rows", keys, stream.schema)
+        self.output = AppendTable(spark, output_path(folder), compare(empty_table(spark, stream.schema)).schema)
 
     def process(self, stretch: DataFrame, batch_id: int) -> None:
-        last_rows = latest_per_key(stretch, self._last_rows.keys, self._order).dropna(subset=self._order[0])
-        carried = self._last_rows.lookup(last_rows, before=batch_id).withColumn("_is_carried", F.lit(True))
+        last_rows = require(latest_per_key(stretch, self._last_rows.keys, self._order), *self._order)
+        stored = require(self._last_rows.with_stored(last_rows, batch_id, few_keys=True), "stored")
+        carried = stored.select("stored.*", F.lit(True).alias("_is_carried"))
         compared = self._compare(stretch.unionByName(carried, allowMissingColumns=True))
         self._last_rows.upsert(batch_id, last_rows)
         self.output.append(batch_id, compared.where(F.isnull("_is_carried")).drop("_is_carried"))
 
 
-def stream_row_changes(stream: DataFrame, folder: str, delay: Duration, value: str, keys: Sequence[str] = ()) -> StreamJob:
+def stream_row_changes(
+    stream: DataFrame, folder: str, delay: Duration, value: str, keys: Sequence[str] = ()
+) -> StreamJob:
     """Append the rows with their :func:`row_changes` in event-time order, as the watermark passes them.
 
     The last row of every key is kept for ever. Late rows go to the job's late table.
@@ -99,13 +102,24 @@ def stream_row_changes(stream: DataFrame, folder: str, delay: Duration, value: s
     return for_each_batch(stream, folder, comparison.output, process)
 
 
-def stream_window_changes(closed: DataFrame, folder: str, value: str, before: str, keys: Sequence[str] = ()) -> StreamJob:
+def stream_window_changes(
+    closed: DataFrame, folder: str, value: str, before: str, keys: Sequence[str] = ()
+) -> StreamJob:
     """Append final window results, which have a ``window_time``, with their :func:`window_changes`.
 
     Windows close in time order, so they need no holding.
     """
-    comparison = _Comparison(closed, folder, keys, ["window_time"], lambda rows: window_changes(rows, value, before, keys))
-    return for_each_batch(closed, folder, comparison.output, comparison.process, reuse=True)
+
+    def compare(windows: DataFrame) -> DataFrame:
+        return window_changes(windows, value, before, keys)
+
+    comparison = _Comparison(closed, folder, keys, ["window_time"], compare)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            comparison.process(batch, batch_id)
+
+    return for_each_batch(closed, folder, comparison.output, process, reuse=True)
 
 
 def copy_first_arrivals(stream: DataFrame, folder: str, count: int) -> StreamJob:

@@ -9,30 +9,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.times import Duration, instant, minus, positive_millis, to_millis
+from tideline.functions.times import Duration, instant, minus, to_millis
 from tideline.operators.offsets import PARTITION
-from tideline.operators.partitions import CHECK_INTERVAL, idle_periods, latest_progress, partition_progress
+from tideline.operators.partitions import (
+    CHECK_INTERVAL,
+    Standing,
+    idle_periods,
+    observe_partitions,
+    opening_standings,
+)
 from tideline.sources.schemas import EventSource
-from tideline.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tideline.sources.tables import AppendTable, KeyedTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, output_path
 
-_ALERT = T.StructType().add("partition_no", T.LongType()).add("alert", T.StringType()).add("alert_time", T.TimestampType())
-
-
-class SavedProgress:
-    """Where each of the declared ``partitions`` stands, kept from batch to batch in the job's ``folder``."""
-
-    def __init__(self, partitions: DataFrame, folder: str):
-        self._partitions = partitions
-        self._saved = SnapshotTable(partitions.sparkSession, f"{folder}/partitions")
-
-    def advance(self, batch: DataFrame, batch_id: int, start: int | None = None) -> DataFrame:
-        """The batch's :func:`partition_progress`, going on from the batch before and saved for the next."""
-        earlier = None if self._saved.last_version(batch_id) is None else self._saved.read(batch_id)
-        progress = partition_progress(batch, self._partitions, earlier=earlier, start=start)
-        self._saved.replace(latest_progress(progress), batch_id)
-        return progress
+_ALERT = "partition_no bigint, alert string, alert_time timestamp"
 
 
 def track_partition_watermarks(
@@ -71,7 +62,7 @@ def track_partition_watermarks(
 
 
 def alert_on_idle_partitions(
-    stream: DataFrame, folder: str, partitions: DataFrame, timeout: Duration, heartbeat: DataFrame | None = None
+    stream: DataFrame, folder: str, partitions: Sequence[int], timeout: Duration, heartbeat: DataFrame | None = None
 ) -> StreamJob:
     """Append an ``idle`` alert when a partition has been silent for ``timeout``, and ``resumed`` when it is back.
 
@@ -79,25 +70,28 @@ def alert_on_idle_partitions(
     however it is cut into batches. That clock stops if the whole topic falls silent. To be alerted
     then too, pass a ``heartbeat``: any stream with an ``arrival_time``, such as ``live_arrivals``.
     """
-    if positive_millis(timeout) < to_millis(CHECK_INTERVAL):
+    if to_millis(timeout) < to_millis(CHECK_INTERVAL):
         raise ValueError(f"the timeout must be at least {CHECK_INTERVAL}, got {timeout}")
     arrivals = stream.select("partition_no", "arrival_time", "event_time")
     if heartbeat is not None:
         arrivals = arrivals.unionByName(heartbeat.select("arrival_time"), allowMissingColumns=True)
-    output = AppendTable(stream.sparkSession, output_path(folder), _ALERT)
-    progress = SavedProgress(partitions, folder)
+    output = AppendTable(stream.sparkSession, output_path(folder), T.StructType.fromDDL(_ALERT))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clock = output.notes(batch_id).get("clock")
+        before = output.notes(batch_id)
+        clock = instant(before.get("clock"))
         # A row that was in flight while the clock moved on counts as arriving now.
-        seen = batch.withColumn("arrival_time", F.greatest("arrival_time", instant(clock)))
-        first, last = seen.agg(F.unix_millis(F.min("arrival_time")), F.unix_millis(F.max("arrival_time"))).first()
-        now = clock if last is None else last
-        periods = idle_periods(progress.advance(seen, batch_id, first), [timeout], now)
-        is_new = F.coalesce(F.col("idle_from") > instant(clock), F.lit(True))
-        changes = periods.select(
+        seen = batch.withColumn("arrival_time", F.greatest("arrival_time", clock))
+        first, now = seen.agg(F.unix_millis(F.min("arrival_time")), F.unix_millis(F.max("arrival_time"))).first()
+        if now is None:
+            return
+        earlier = [Standing(*saved) for saved in before.get("standings", [])] or opening_standings(partitions, first)
+        progress = observe_partitions(seen, partitions, earlier=earlier)
+        is_new = F.coalesce(F.col("idle_from") > clock, F.lit(True))
+        changes = idle_periods(progress, [timeout], now).select(
             "partition_no", F.when(is_new, F.col("idle_from")).alias("idle"), F.col("idle_until").alias("resumed")
         )
-        output.append(batch_id, changes.unpivot("partition_no", None, "alert", "alert_time").dropna(), clock=now)
+        alerts = changes.unpivot("partition_no", None, "alert", "alert_time").dropna()
+        output.append(batch_id, alerts, clock=now, standings=progress.standings())
 
     return for_each_batch(arrivals, folder, output, process)

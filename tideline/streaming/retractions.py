@@ -6,12 +6,11 @@ had added. This job does: a replaced row is subtracted from its group and the ne
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.dedup import latest_per_key, newer_than_stored
+from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER
 from tideline.sources.scratch import materialize
 from tideline.sources.tables import KeyedTable
@@ -19,6 +18,7 @@ from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, output_path
 
 _EXACT_AMOUNT, _EXACT_TOTAL = "decimal(24, 10)", "decimal(38, 10)"
+_SUMS = ("row_count", "amount_count", "exact_total", "rest_total")
 
 
 def _contributions(rows: DataFrame, group: str, amount: str, sign: int) -> DataFrame:
@@ -32,38 +32,39 @@ def _contributions(rows: DataFrame, group: str, amount: str, sign: int) -> DataF
     return rows.select(
         group,
         F.lit(sign).cast("long").alias("row_count"),
-        (F.col(amount).isNotNull().cast("long") * sign).alias("amount_count"),
+        (F.isnotnull(amount).cast("long") * sign).alias("amount_count"),
         exact.cast(_EXACT_TOTAL).alias("exact_total"),
         F.zeroifnull(signed - exact.cast("double")).alias("rest_total"),
     )
 
 
 def _add_up(contributions: DataFrame, group: str) -> DataFrame:
-    return contributions.groupBy(group).agg(*[F.sum(name).alias(name) for name in contributions.columns[1:]])
+    sums = contributions.groupBy(group).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    total = F.col("exact_total").cast("double") + F.col("rest_total")
+    return sums.withColumn("total", F.when(F.col("amount_count") > 0, total))
 
 
 def total_latest_rows(stream: DataFrame, folder: str, key: str, group: str, amount: str) -> StreamJob:
     """Keep, per ``group``, the ``row_count`` and the ``total`` ``amount`` of every ``key``'s latest row.
 
     No row is too late to count. Only changed keys and groups are written, and a group whose count
-    falls to 0 is deleted. ``total`` is null if none of the group's rows has an amount.
+    falls to 0 is deleted. ``total`` is null if none of the group's rows has an amount. The table's
+    other columns are the exact parts from which the next batch goes on.
     """
     events = stream.select(key, group, amount, *EVENT_ORDER)
     spark = stream.sparkSession
+    schema = _add_up(_contributions(events, group, amount, 1), group).schema
     winners = KeyedTable(spark, f"{folder}/winners", [key], events.schema)
-    totals = KeyedTable(spark, output_path(folder), [group], _contributions(events, group, amount, 1).schema)
+    totals = KeyedTable(spark, output_path(folder), [group], schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        candidates = latest_per_key(batch, [key])
-        changes = materialize(newer_than_stored(candidates, winners.lookup(candidates, batch_id), [key]), "changes")
-        taken_back = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
-        net = _add_up(_contributions(changes, group, amount, 1).union(_contributions(taken_back, group, amount, -1)), group)
-        revised = _add_up(net.union(totals.lookup(net, batch_id)), group)
+        candidates = winners.with_stored(latest_per_key(batch, [key]), batch_id, few_keys=True)
+        changes = materialize(newer_than_stored(candidates), "changes")
+        added = _contributions(changes, group, amount, 1)
+        taken_back = _contributions(require(changes, "stored").select("stored.*"), group, amount, -1)
+        net = _add_up(added.union(taken_back), group)
+        stored = require(totals.with_stored(net, batch_id, few_keys=True), "stored").select("stored.*")
         winners.upsert(batch_id, changes)
-        totals.upsert(batch_id, revised, deleted=F.col("row_count") == 0)
-
-    def result() -> DataFrame:
-        total = F.when(F.col("amount_count") > 0, F.col("exact_total").cast("double") + F.col("rest_total"))
-        return totals.read().select(group, "row_count", total.alias("total"))
+        totals.upsert(batch_id, _add_up(net.union(stored), group), deleted=F.col("row_count") == 0)
 
-    return replace(for_each_batch(events, folder, totals, process), result=result)
+    return for_each_batch(events, folder, totals, process)

@@ -29,12 +29,14 @@ def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     return StreamJob(
         stream,
         folder,
-        sink=lambda writer: writer.format("parquet").option("path", path),
+        sink=lambda rows: rows.writeStream.format("parquet").option("path", path),
         result=lambda: stream.sparkSession.read.schema(stream.schema).parquet(path),
     )
 
 
-def follow_table(spark: SparkSession, path: str, source: EventSource, folder: str, start: str = "earliest") -> StreamJob:
+def follow_table(
+    spark: SparkSession, path: str, source: EventSource, folder: str, start: str = "earliest"
+) -> StreamJob:
     """Copy a growing event table from its ``earliest`` rows, or from the ``latest`` on, skipping the backlog.
 
     After a stop the job resumes from its own position, whatever has been added since.
@@ -73,4 +75,4 @@ def for_each_batch(
         with scratch_scope():
             process(materialize(batch, "batch") if reuse else batch, batch_id)
 
-    return StreamJob(stream, folder, lambda writer: writer.foreachBatch(run), output.read, mode)
+    return StreamJob(stream, folder, lambda rows: rows.writeStream.foreachBatch(run), output.read, mode)

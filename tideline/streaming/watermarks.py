@@ -8,25 +8,21 @@ batches minus the delay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, instant, to_millis
-from tideline.operators.lateness import late_counts
+from tideline.operators.filters import require
+from tideline.operators.lateness import late_counts, split_late
 from tideline.operators.ordering import first_arrivals
-from tideline.operators.watermarks import is_late
-from tideline.operators.windows import BOUNDS, Measure, assign_windows, tumble
-from tideline.sources.scratch import materialize
-from tideline.sources.tables import AppendTable, SnapshotTable
+from tideline.sources.tables import AppendTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, late_path, output_path
 
 
 def declare_watermark(stream: DataFrame, delay: Duration) -> DataFrame:
     """The timed rows, with Spark's own watermark ``delay`` behind the latest of them, for window aggregates."""
-    return stream.where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{to_millis(delay)} milliseconds")
+    return require(stream, "event_time").withWatermark("event_time", f"{to_millis(delay)} milliseconds")
 
 
 def next_watermark(watermark: int | None, delay: Duration, time: Column | str = "event_time") -> Column:
@@ -49,6 +45,22 @@ def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration) -> Strea
     return for_each_batch(stream, folder, output, process)
 
 
+def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
+    """Append the on-time rows with their ``wm``. The others go to the job's late table, with ``late_ms``."""
+    spark = stream.sparkSession
+    on_time_rows, late_rows = split_late(stream.withColumn("wm", instant(None)))
+    output = AppendTable(spark, output_path(folder), on_time_rows.schema)
+    diverted = AppendTable(spark, late_path(folder), late_rows.schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        watermark = output.notes(batch_id).get("watermark")
+        on_time, late = split_late(batch.withColumn("wm", instant(watermark)))
+        diverted.append(batch_id, late)
+        output.append(batch_id, on_time, watermark=next_watermark(watermark, delay))
+
+    return for_each_batch(stream, folder, output, process)
+
+
 def publish_late_totals(stream: DataFrame, folder: str, delay: Duration, limit: int | None = None) -> StreamJob:
     """Append one row per batch: its ``first_arrival`` and the running ``total_events`` and ``late_events``.
 
@@ -77,50 +89,3 @@ def publish_late_totals(stream: DataFrame, folder: str, delay: Duration, limit:
         output.append(batch_id, published, watermark=watermark, **totals)
 
     return for_each_batch(stream, folder, output, process)
-
-
-class WindowsWithLateOutput:
-    """Final aggregates of tumbling windows, with the rows that miss their window kept in a late table.
-
-    Every timed row ends up in exactly one of three tables: counted in ``closed`` (appended once,
-    when the watermark reaches the window's end), counted in ``open``, or whole in ``late``.
-    """
-
-    def __init__(
-        self,
-        stream: DataFrame,
-        folder: str,
-        size: Duration,
-        delay: Duration,
-        keys: Sequence[str] = (),
-        **measures: Measure,
-    ):
-        self._delay = delay
-        self._group = [*keys, *BOUNDS]
-        self._measures = measures
-        windowed = assign_windows(stream, tumble(size)).drop("window_time")
-        schema = self._aggregate(windowed).drop("latest").schema
-        spark = stream.sparkSession
-        self.late = AppendTable(spark, late_path(folder), windowed.schema)
-        self.open = SnapshotTable(spark, f"{folder}/open", schema)
-        self.closed = AppendTable(spark, output_path(folder), schema)
-        self.job = for_each_batch(windowed, folder, self.closed, self._process)
-
-    def _aggregate(self, rows: DataFrame) -> DataFrame:
-        partials = [measure.partial.alias(name) for name, measure in self._measures.items()]
-        return rows.groupBy(*self._group).agg(*partials, F.max("event_time").alias("latest"))
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        watermark = self.closed.notes(batch_id).get("watermark")
-        was_closed = is_late(instant(watermark), "window_end")
-        self.late.append(batch_id, batch.where(was_closed))
-
-        added = self._aggregate(batch.where(~was_closed))
-        parts = added.unionByName(self.open.read(batch_id), allowMissingColumns=True)
-        merges = [measure.merge(name).alias(name) for name, measure in self._measures.items()]
-        totals = materialize(parts.groupBy(*self._group).agg(*merges, F.max("latest").alias("latest")), "totals")
-        watermark = totals.agg(next_watermark(watermark, self._delay, "latest")).first()[0]
-
-        is_closed = is_late(instant(watermark), "window_end")
-        self.open.replace(totals.where(~is_closed).drop("latest"), batch_id)
-        self.closed.append(batch_id, totals.where(is_closed).drop("latest"), watermark=watermark)
