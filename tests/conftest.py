@@ -1,4 +1,4 @@
-"""One local Spark session for the whole test run."""
+"""One local Spark session, and the built data folders, for the whole test run."""
 
 from __future__ import annotations
 
@@ -7,12 +7,35 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.datasets import awkward_tables, write_tables
+from tideline.operators.slicing import MIN_ROWS_SETTING
 from tideline.session import build_session
 
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs never repay the optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Cut even the smallest tables, so that every ordered test crosses slice borders.
+    MIN_ROWS_SETTING: "1",
+    # Far from UTC and not by whole hours: no result may depend on it.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

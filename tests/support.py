@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -57,9 +62,13 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in exact_first])
 
 
-def values(rows: DataFrame, *columns: str) -> list[tuple]:
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
+def values(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with times in seconds after ``ORIGIN``."""
-    return _tuples((rows.select(*columns) if columns else rows).toArrow())
+    return _tuples(_arrow(rows.select(list(columns)) if columns else rows))
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -72,26 +81,61 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def sql_values(folder: str, sql: str) -> list[tuple]:
-    """Like :func:`values`, for the result of ``sql``."""
-    return _tuples(run_sql(folder, sql))
+def _kinds(table: pa.Table) -> list[str]:
+    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+
 
+def _agree(kind: str, left, right) -> bool:
+    if kind == "double" and None not in (left, right):
+        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
+    return left == right
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Only doubles get any tolerance."""
-    got, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _arrow(actual), _arrow(expected)
+    kinds = _kinds(got)
     assert got.column_names == wanted.column_names
-    kinds = [["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in t.schema.types] for t in (got, wanted)]
-    assert kinds[0] == kinds[1]
+    assert kinds == _kinds(wanted)
     assert got.num_rows == wanted.num_rows
-
-    def agree(kind: str, left, right) -> bool:
-        if kind == "double" and None not in (left, right):
-            return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
-        return left == right
-
     for got_row, wanted_row in zip(_tuples(got), _tuples(wanted), strict=True):
-        assert got_row == wanted_row or all(map(agree, kinds[0], got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        assert got_row == wanted_row or all(map(_agree, kinds, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_ahead(request: pytest.FixtureRequest, work: Callable[..., Any]) -> Iterator[Callable[..., Any]]:
+    """The body of a fixture that starts ``work(**parameters)`` for every selected test that uses it.
+
+    Small Spark jobs mostly wait, so running several at once shortens the suite severalfold. The
+    fixture's value is a function of the same parameters that waits for the result.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(min(os.cpu_count() or 1, 8))
+    running = {case: pool.submit(work, **dict(case)) for case in dict.fromkeys(frozenset(c.items()) for c in cases)}
+    yield lambda **parameters: running[frozenset(parameters.items())].result()
+    pool.shutdown(cancel_futures=True)
 
 
 class Inbox:

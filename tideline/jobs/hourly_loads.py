@@ -8,6 +8,7 @@ goes on with the first load that is not committed.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +19,40 @@ from tideline.operators.dedup import latest_per_key, newer_than_stored
 from tideline.operators.filters import require
 from tideline.operators.windows import aggregate_open_windows
 from tideline.sources.loads import Loads
+from tideline.sources.schemas import ORDERS, check_schema
+from tideline.sources.scratch import scratch_path, scratch_scope
 from tideline.sources.tables import KeyedTable
 
 _HOUR = "1 hour"
 
 
+def _start_of(hour: int) -> Column:
+    return instant(hour * to_millis(_HOUR))
+
+
 class LoadedTable(ABC):
     """A keyed ``table`` and the rule by which a load of orders changes it."""
 
     table: KeyedTable
+    INPUT: ClassVar[tuple[str, ...]]
 
     def apply(self, orders: DataFrame, hour: int) -> None:
         """Merge one load, unless it has been merged before. Loads must come in order."""
         if not self.table.has(hour):
-            self.table.upsert(hour, self._changed_rows(require(orders, "event_time"), instant(hour * to_millis(_HOUR))))
-
-    def apply_all(self, loads: Loads) -> DataFrame:
-        """Merge the hourly ``loads`` that are still to do, and return the table."""
-        for hour in loads.numbers:
-            self.apply(loads.read(hour), hour)
+            self.table.upsert(hour, self._changed_rows(require(orders, "event_time"), _start_of(hour)))
+
+    def apply_all(self, orders: DataFrame) -> DataFrame:
+        """Merge the orders of every hour of arrival after the last one merged, and return the table.
+
+        An hour is merged once, so ``orders`` must hold whole hours.
+        """
+        pending = check_schema(orders, ORDERS.schema, ORDERS.name).select(*self.INPUT, "arrival_time")
+        if (merged := self.table.last_version()) is not None:
+            pending = pending.where(F.col("arrival_time") >= _start_of(merged + 1))
+        with scratch_scope():
+            loads = Loads(pending, scratch_path(orders.sparkSession, "loads"), _HOUR)
+            for hour in loads.numbers:
+                self.apply(loads.read(hour), hour)
         return self.table.read()
 
     @abstractmethod

@@ -37,7 +37,9 @@ class DelayRiskModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, also for null and unseen values."""
         scored = rows.withColumn("risk", F.lit(self.overall_rate))
-        refined = (F.zeroifnull("_delayed") + self.prior_weight * F.col("risk")) / (F.zeroifnull("_seen") + self.prior_weight)
+        seen, delayed = F.zeroifnull("_seen"), F.zeroifnull("_delayed")
+        refined = (delayed + self.prior_weight * F.col("risk")) / (seen + self.prior_weight)
         for level, tally in self.tallies.items():
-            scored = join_null_safe(scored, tally, [level], "left").withColumn("risk", refined).drop("_seen", "_delayed")
+            tallied = join_null_safe(scored, tally, [level], "left")
+            scored = tallied.withColumn("risk", refined).drop("_seen", "_delayed")
         return scored

@@ -6,45 +6,55 @@ missing minute means 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.regression import least_squares, weighted_sum
 from tideline.sources.scratch import materialize
 
 # The spans of history that the model looks at, as minutes back, both ends included.
 _LOOKBACKS = ((1, 1), (2, 4), (5, 12))
+_REACH = _LOOKBACKS[-1][1]
 _OWN = [f"own_{far}" for _, far in _LOOKBACKS]
 _SHOP = [f"shop_{far}" for _, far in _LOOKBACKS]
 
+# Each term of the model is a value of the key times a value that all keys of the minute share.
+_FEATURES = [("share", "1"), *[("share", shop) for shop in _SHOP], *[(own, "1") for own in _OWN]]
+_LABEL = ("count", "1")
 
-def _recent_means(counts: DataFrame, keys: list[str], names: list[str], minutes: range) -> DataFrame:
-    """For those of ``minutes`` with any recent count: the minute's own ``count`` and one mean per lookback."""
-    reach = _LOOKBACKS[-1][1]
-    relevant = counts.where(F.col("minute").between(minutes.start - reach, minutes.stop - 1))
-    aged = relevant.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(reach))))
 
-    def mean(near: int, far: int) -> Column:
-        return F.sum(F.when(F.col("age").between(near, far), F.col("count")).otherwise(0)) / (far - near + 1)
+def _during(counts: DataFrame, minutes: range, lead_in: int = 0) -> DataFrame:
+    return counts.where(F.col("minute").between(minutes.start - lead_in, minutes.stop - 1))
 
-    return (
-        aged.withColumn("minute", F.col("minute") + F.col("age"))
-        .where(F.col("minute").between(minutes.start, minutes.stop - 1))
-        .groupBy(*keys, "minute")
-        .agg(mean(0, 0).alias("count"), *[mean(*span).alias(name) for span, name in zip(_LOOKBACKS, names, strict=True)])
-    )
+
+def _recent_means(counts: DataFrame, keys: list[str], names: list[str], minutes: range) -> DataFrame:
+    """For those of ``minutes`` with any recent count: the minute's own ``count`` and one mean per lookback."""
+    aged = _during(counts, minutes, _REACH).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_REACH))))
+    means = [
+        F.expr(f"sum(if(age BETWEEN {near} AND {far}, count, 0)) / {far - near + 1}").alias(name)
+        for name, (near, far) in zip(["count", *names], [(0, 0), *_LOOKBACKS], strict=True)
+    ]
+    return _during(aged.withColumn("minute", F.expr("minute + age")), minutes).groupBy(*keys, "minute").agg(*means)
 
 
 def _shop_means(counts: DataFrame, minutes: range) -> DataFrame:
     totals = counts.groupBy("minute").agg(F.sum("count").alias("count"))
-    return materialize(_recent_means(totals, [], _SHOP, minutes).drop("count"), "shop-traffic")
+    return _recent_means(totals, [], _SHOP, minutes).drop("count")
 
 
-def _features() -> list[Column]:
-    share = F.zeroifnull("share")
-    return [share, *[share * F.zeroifnull(name) for name in _SHOP], *map(F.zeroifnull, _OWN)]
+def _least_squares(sums: Sequence[float]) -> list[float]:
+    """The best weights, from the summed products of all pairs of features and label. Useless features get 0."""
+    upper = np.triu_indices(len(_FEATURES) + 1)
+    products = np.zeros((len(_FEATURES) + 1,) * 2)
+    products[upper] = products.T[upper] = sums
+    norms = np.sqrt(products.diagonal()[:-1])
+    norms[norms == 0] = 1
+    scaled = np.linalg.lstsq(products[:-1, :-1] / np.outer(norms, norms), products[:-1, -1] / norms, rcond=1e-10)[0]
+    return (scaled / norms).tolist()
 
 
 @dataclass(frozen=True)
@@ -62,30 +72,33 @@ class DemandModel:
     def fit(cls, counts: DataFrame, minutes: range) -> DemandModel:
         """Least squares over every key and every one of ``minutes``, without building that grid.
 
-        A key with no count in a minute or its lookback has only features proportional to its share.
-        All such keys of a minute therefore act as one row whose share is the root of their squares.
+        The fit needs only sums of products. A key with no count in a minute or its lookback adds to
+        just one of them, share times share, and that sum over all keys is the same in every minute.
         """
-        training = counts.where(F.col("minute").between(minutes.start, minutes.stop - 1))
-        totals = training.groupBy("key").agg(F.sum("count").alias("count"))
-        share = F.col("count") / training.agg(F.sum("count")).scalar()
-        shares = materialize(totals.select("key", share.alias("share")), "shares")
-
-        squares = F.sum(F.col("share") ** 2)
-        active = materialize(_recent_means(training, ["key"], _OWN, minutes).join(shares, "key"), "active-keys")
-        quiet_share = F.sqrt(F.greatest(shares.agg(squares).scalar() - F.zeroifnull("squares"), F.lit(0.0)))
-        quiet = (
-            counts.sparkSession.range(minutes.start, minutes.stop)
-            .toDF("minute")
-            .join(active.groupBy("minute").agg(squares.alias("squares")), "minute", "left")
-            .select("minute", quiet_share.alias("share"))
-        )
-        examples = active.unionByName(quiet, allowMissingColumns=True).join(_shop_means(training, minutes), "minute", "left")
-        return cls(shares, least_squares(examples, _features(), F.zeroifnull("count")))
+        training = _during(counts, minutes)
+        totals = materialize(training.groupBy("key").agg(F.sum("count").alias("count")), "key-totals")
+        total, squares = totals.selectExpr("sum(count)", "sum(pow(count, 2)) / pow(sum(count), 2)").first()
+        shares = totals.select("key", (F.col("count") / total).alias("share"))
+        if total is None:
+            return cls(shares, [0.0] * len(_FEATURES))
+
+        active = _recent_means(training, ["key"], _OWN, minutes).join(shares, "key")
+        key_pairs = combinations_with_replacement(["share", *_OWN, "count"], 2)
+        by_minute = active.groupBy("minute").agg(*[F.expr(f"sum({a} * {b}) AS {a}_{b}") for a, b in key_pairs])
+        moments = by_minute.withColumn("share_share", F.lit(squares)).join(_shop_means(training, minutes), "minute")
+        term_pairs = combinations_with_replacement([*_FEATURES, _LABEL], 2)
+        sums = moments.selectExpr(*[f"sum({a}_{b} * {x} * {y})" for (a, x), (b, y) in term_pairs]).first()
+        # Minutes without any recent traffic have no row, and add only to the first sum.
+        return cls(shares, _least_squares([squares * len(minutes), *sums[1:]]))
 
     def forecast(self, counts: DataFrame, minutes: range) -> DataFrame:
         """Every known key's true ``count`` and ``forecast`` for each of ``minutes``, from earlier minutes only."""
-        grid = self.shares.withColumn("minute", F.explode(F.lit(list(minutes)).cast("array<long>")))
+        grid = self.shares.withColumn("minute", F.explode(F.lit(np.array(minutes, dtype=np.int64))))
         own = _recent_means(counts, ["key"], _OWN, minutes)
-        examples = grid.join(own, ["key", "minute"], "left").join(_shop_means(counts, minutes), "minute", "left")
-        forecast = F.greatest(weighted_sum(_features(), self.weights), F.lit(0.0))
-        return examples.select("key", "minute", F.zeroifnull("count").cast("long").alias("count"), forecast.alias("forecast"))
+        # One row for each of the minutes asked for.
+        shop = F.broadcast(_shop_means(counts, minutes))
+        examples = grid.join(own, ["key", "minute"], "left").join(shop, "minute", "left")
+        terms = [weight * F.expr(f"{a} * {x}") for weight, (a, x) in zip(self.weights, _FEATURES, strict=True)]
+        return examples.fillna(0, ["count", *_OWN, *_SHOP]).select(
+            "key", "minute", F.col("count").cast("long"), F.greatest(sum(terms), F.lit(0.0)).alias("forecast")
+        )

@@ -36,8 +36,8 @@ class NextPageModel:
             return pairs.groupBy(*context, "next_url").agg(F.sum("moves").alias("moves"))
 
         def rules(counts: DataFrame, context: str) -> DataFrame:
-            supported = counts.where(F.col("moves") >= min_moves)
-            return materialize(supported.groupBy(context).agg(_commonest_target().alias(f"_after_{context}")), "page-rules")
+            supported = counts.where(F.col("moves") >= min_moves).groupBy(context)
+            return materialize(supported.agg(_commonest_target().alias(f"_after_{context}")), "page-rules")
 
         return cls(
             by_page=rules(pairs, "url"),
@@ -46,7 +46,7 @@ class NextPageModel:
         )
 
     def predict(self, clicks: DataFrame) -> DataFrame:
-        """Add ``predicted_url`` from the click's ``url`` alone. It is null only if there were no moves to learn from."""
+        """Add ``predicted_url`` from the click's ``url`` alone. It is null only if nothing was learnt."""
         matched = clicks.join(self.by_page, "url", "left").withColumn("section", _section())
         guess = F.coalesce("_after_url", "_after_section", F.lit(self.overall))
         return matched.join(self.by_section, "section", "left").select(*clicks.columns, guess.alias("predicted_url"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER
 from tideline.operators.scans import so_far
-from tideline.operators.slicing import SLICE, SlicedRows, slice_events
+from tideline.operators.slicing import SlicedRows, slice_events
 
 _KEEP, _LEVEL = "_keep", "_level"
 

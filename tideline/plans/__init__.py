@@ -1,9 +1,11 @@
 """Ready-made queries over the shop's tables.
 
 A query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that writes tables or
-runs a stream does so in a fresh scratch folder; to choose the folder, or to keep a stream running,
-call the job that it is built on. Where SQL can state a query's result, that statement lies beside
-it as ``<query>.sql``, in DuckDB's dialect, and the tests compare the two.
+runs a stream also takes a ``folder`` to work in, and uses a fresh scratch folder without one. Given
+the same folder again, a stream or an hourly load resumes where it stopped.
+
+Where SQL can state a query's result, that statement lies beside it as ``<query>.sql``, in DuckDB's
+dialect, and the tests compare the two.
 """
 
 from __future__ import annotations

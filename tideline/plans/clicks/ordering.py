@@ -13,19 +13,19 @@ from tideline.sources.scratch import scratch_path
 from tideline.sources.tables import AppendTable
 
 
-def copy_first_clicks(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
+def copy_first_clicks(spark: SparkSession, data_dir: str, folder: str | None = None, count: int = 500) -> DataFrame:
     """A new table holding the first 500 clicks to arrive, all under partition key 1."""
     clicks = read_table(spark, data_dir, CLICKS)
     chosen = first_arrivals(clicks, count).withColumn("partition_key", F.lit(1).cast("long"))
-    table = AppendTable(spark, scratch_path(spark, "first-clicks"))
+    table = AppendTable(spark, folder or scratch_path(spark, "first-clicks"))
     table.append(0, chosen.select("seq", *KEYED_CLICKS.payload.names, "event_time"))
     return table.read()
 
 
-def event_time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_sort(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All clicks, written as a table in one total event-time order; those without a time come first."""
     clicks = read_table(spark, data_dir, CLICKS).select("seq", "user_id", "url", "event_time")
-    ordered = write_sorted(clicks, scratch_path(spark, "sorted-clicks"))
+    ordered = write_sorted(clicks, folder or scratch_path(spark, "sorted-clicks"))
     return ordered.select("seq", "sort_position", "user_id", "url", "event_time")
 
 

@@ -1,5 +1,7 @@
 WITH records AS (
-    SELECT topic, partition_no, log_offset, record_value, record_time, count(*) - 1 AS copies FROM topic_log GROUP BY ALL
+    SELECT topic, partition_no, log_offset, record_value, record_time, count(*) - 1 AS copies
+    FROM topic_log
+    GROUP BY ALL
 ), declared AS (
     SELECT DISTINCT topic, partition_no, true AS listed FROM topic_partitions
 )

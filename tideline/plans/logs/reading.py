@@ -23,34 +23,35 @@ from tideline.sources.scratch import scratch_path
 from tideline.streaming.logs import ingest_topic
 
 
-def _ingest(source: EventSource, spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_topic(read_stream(spark, data_dir, TOPIC_LOG), scratch_path(spark, "ingest"), source).drain()
+def _ingest(source: EventSource, spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    records = read_stream(spark, data_dir, TOPIC_LOG)
+    return ingest_topic(records, folder or scratch_path(spark, "ingest"), source).drain()
 
 
-def ingest_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the order topic into a typed table, once per record and past damaged ones."""
-    return _ingest(ORDERS, spark, data_dir)
+    return _ingest(ORDERS, spark, data_dir, folder)
 
 
-def ingest_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_click_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the click topic into a typed table, once per record and past damaged ones."""
-    return _ingest(CLICKS, spark, data_dir)
+    return _ingest(CLICKS, spark, data_dir, folder)
 
 
-def ingest_keyed_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_keyed_click_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic of clicks with a routing key into a typed table."""
-    return _ingest(KEYED_CLICKS, spark, data_dir)
+    return _ingest(KEYED_CLICKS, spark, data_dir, folder)
 
 
-def ingest_shifted_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_shifted_click_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the topic of disordered clicks into a typed table."""
-    return _ingest(SHIFTED_CLICKS, spark, data_dir)
+    return _ingest(SHIFTED_CLICKS, spark, data_dir, folder)
 
 
-def validate_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_order_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the order records that fit their schema, quarantine the others, and list the verdict on each."""
     log = read_table(spark, data_dir, TOPIC_LOG)
-    valid, quarantine = load_strictly(log, ORDERS, scratch_path(spark, "strict-load"))
+    valid, quarantine = load_strictly(log, ORDERS, folder or scratch_path(spark, "strict-load"))
     columns = ["partition_no", "log_offset", "verdict"]
     return valid.withColumn("verdict", F.lit(VALID)).select(*columns).union(quarantine.select(*columns))
 

@@ -30,56 +30,65 @@ def _shifted(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("event_time", jitter("event_time", F.col("seq"), _MAX_SHIFT_SECONDS))
 
 
-def _publish_and_read(stream: DataFrame, source: EventSource, partitions: Sequence[int]) -> DataFrame:
-    folder = scratch_path(stream.sparkSession, "publish")
+def _publish_and_read(
+    stream: DataFrame, source: EventSource, partitions: Sequence[int], folder: str | None
+) -> DataFrame:
+    folder = folder or scratch_path(stream.sparkSession, "publish")
     records = publish_stream(stream, folder, source, FileTopic(f"{folder}/log", source.topic), partitions).drain()
     decoded = decode(records, source, keep=[_key_text()])
     return decoded.select("log_offset", *decoded.drop("log_offset").columns)
 
 
-def publish_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_order_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the stored orders as JSON records keyed by order id, with offsets counted per partition."""
     partitions = declared_partitions(spark, data_dir, ORDERS)
-    topic = publish_table(read_table(spark, data_dir, ORDERS), ORDERS, partitions, scratch_path(spark, "order-log"))
+    orders = read_table(spark, data_dir, ORDERS)
+    topic = publish_table(orders, ORDERS, partitions, folder or scratch_path(spark, "order-log"))
     decoded = decode(topic.read(spark), ORDERS, keep=["seq", _key_text()])
     return decoded.select("seq", *decoded.drop("seq").columns)
 
 
-def publish_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_click_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the click stream as JSON records keyed by user, so that a user stays in one partition."""
-    return _publish_and_read(read_stream(spark, data_dir, CLICKS), CLICKS, declared_partitions(spark, data_dir, CLICKS))
+    partitions = declared_partitions(spark, data_dir, CLICKS)
+    return _publish_and_read(read_stream(spark, data_dir, CLICKS), CLICKS, partitions, folder)
 
 
-def copy_clicks_to_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_clicks_to_keyed_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copy the click stream to a two-partition log under one constant key, which leaves a partition empty."""
     keyed = read_stream(spark, data_dir, CLICKS).withColumn("partition_key", F.lit(1))
-    return _publish_and_read(keyed, KEYED_CLICKS, [0, 1])
+    return _publish_and_read(keyed, KEYED_CLICKS, [0, 1], folder)
 
 
-def shift_clicks_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_clicks_to_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Copy the click stream to a log with every time moved forward 0 to 5 seconds, the same on each run."""
     shifted = _shifted(read_stream(spark, data_dir, CLICKS))
-    return _publish_and_read(shifted, SHIFTED_CLICKS, [0]).drop("partition_no", "record_key")
+    return _publish_and_read(shifted, SHIFTED_CLICKS, [0], folder).drop("partition_no", "record_key")
 
 
-def shift_and_count_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_and_count_late_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Try a one-second delay against five seconds of disorder: shift, log, read back and count the late."""
     records = encode(_shifted(read_table(spark, data_dir, CLICKS)), SHIFTED_CLICKS, keep=["arrival_time"])
-    topic = FileTopic(scratch_path(spark, "shifted-log"), SHIFTED_CLICKS.topic, records.schema)
-    topic.write(records)
+    topic = FileTopic(folder or scratch_path(spark, "shifted-log"), SHIFTED_CLICKS.topic, records.schema)
+    topic.write(records, mode="errorifexists")
     clicks = decode(topic.read(spark), SHIFTED_CLICKS, keep=["arrival_time"])
     times = materialize(clicks.select("event_time", "arrival_time"), "decoded-times")
     return with_watermark(times, SHIFTED_CLICKS.delay).agg(*late_counts())
 
 
 def relay_broker_topic(
-    spark: SparkSession, data_dir: str, source: Topic | None = None, target: Topic | None = None, start: str = "earliest"
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    source: Topic | None = None,
+    target: Topic | None = None,
+    start: str = "earliest",
 ) -> DataFrame:
     """Relay the click topic to another topic, keeping keys, values and times, and list each record once.
 
     By default this goes from the stored log to a new one. Pass ``KafkaTopic`` ends to use a broker.
     """
-    folder = scratch_path(spark, "relay")
+    folder = folder or scratch_path(spark, "relay")
     source = source or FileTopic(table_path(data_dir, TOPIC_LOG), CLICKS.topic)
     target = target or FileTopic(f"{folder}/log", f"{source.name}_copy")
     relayed = relay(spark, folder, source, target, start).drain()

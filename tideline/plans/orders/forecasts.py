@@ -18,8 +18,8 @@ _MINUTE = "1 minute"
 def forecast_order_counts(spark: SparkSession, data_dir: str, test_minutes: int = 60) -> DataFrame:
     """Each product's true and forecast orders in every minute of the last hour, learnt from the time before."""
     orders = require(read_table(spark, data_dir, ORDERS), "product_id", "event_time")
-    counts = orders.groupBy(F.col("product_id").alias("key"), period_number("event_time", _MINUTE).alias("minute")).count()
-    counts = materialize(counts, "minute-counts")
+    minute = period_number("event_time", _MINUTE).alias("minute")
+    counts = materialize(orders.groupBy(F.col("product_id").alias("key"), minute).count(), "minute-counts")
     first, end = counts.agg(F.zeroifnull(F.min("minute")), F.zeroifnull(F.max("minute") + 1)).first()
     test = range(end - test_minutes, end)
     model = DemandModel.fit(counts, range(min(first, test.start), test.start))

@@ -47,7 +47,7 @@ def product_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.withColumn("close_change", F.col("close_price") - previous_close)
 
 
-def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_intervals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A written history table: which price each product had from when to when."""
     runs = value_runs(_priced_orders(spark, data_dir), ["product_id"], "price", lambda before, price: price == before)
     history = runs.select(
@@ -58,7 +58,7 @@ def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("next.event_time").alias("valid_to"),
         F.col("row_count").alias("order_count"),
     )
-    return write_snapshot(history, scratch_path(spark, "price-history"))
+    return write_snapshot(history, folder or scratch_path(spark, "price-history"))
 
 
 def price_fall_runs(spark: SparkSession, data_dir: str, min_falls: int = 2) -> DataFrame:

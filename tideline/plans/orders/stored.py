@@ -7,28 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.jobs.hourly_loads import LatestOrders, MinuteTotals
 from tideline.jobs.order_analytics import write_order_analytics
 from tideline.sources.datasets import read_table, table_path
-from tideline.sources.loads import Loads
 from tideline.sources.schemas import ORDERS
 from tideline.sources.scratch import scratch_path
 
 
-def _load_by_hour(kind: type[LatestOrders | MinuteTotals], spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = scratch_path(spark, "hourly-loads")
-    loads = Loads(read_table(spark, data_dir, ORDERS).select(*kind.INPUT, "arrival_time"), f"{folder}/input")
-    return kind(spark, f"{folder}/output").apply_all(loads)
-
-
-def run_order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_order_analytics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the eight standard order analyses and count the rows of each table."""
     orders = spark.read.parquet(table_path(data_dir, ORDERS))
-    return write_order_analytics(orders, scratch_path(spark, "order-analytics"))
+    return write_order_analytics(orders, folder or scratch_path(spark, "order-analytics"))
 
 
-def merge_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_latest_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of each customer's latest order, merged from one load per hour of arrival."""
-    return _load_by_hour(LatestOrders, spark, data_dir)
+    stored = LatestOrders(spark, folder or scratch_path(spark, "latest-orders"))
+    return stored.apply_all(read_table(spark, data_dir, ORDERS))
 
 
-def backfill_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_late_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Product totals per minute from hourly loads, with old minutes corrected as late orders come in."""
-    return _load_by_hour(MinuteTotals, spark, data_dir)
+    stored = MinuteTotals(spark, folder or scratch_path(spark, "minute-totals"))
+    return stored.apply_all(read_table(spark, data_dir, ORDERS))

@@ -17,62 +17,66 @@ from tideline.streaming.watermarks import divert_late_rows, publish_late_totals,
 _CLICK = ("user_id", "url", "event_time")
 
 
-def stream_copy_first_clicks(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
+def stream_copy_first_clicks(
+    spark: SparkSession, data_dir: str, folder: str | None = None, count: int = 500
+) -> DataFrame:
     """Copy the first 500 clicks of a stream to a table under partition key 1, and no later ones."""
     clicks = read_stream(spark, data_dir, CLICKS).select("seq", F.lit(1).cast("long").alias("partition_key"), *_CLICK)
-    return copy_first_arrivals(clicks, scratch_path(spark, "first-clicks"), count).drain()
+    return copy_first_arrivals(clicks, folder or scratch_path(spark, "first-clicks"), count).drain()
 
 
-def stream_event_time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_sort(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The click stream in one total event-time order, as far as the watermark has released it."""
     clicks = read_stream(spark, data_dir, CLICKS).select("seq", *_CLICK)
-    job = sort_stream(clicks, scratch_path(spark, "sorted-clicks"), CLICKS.delay)
+    job = sort_stream(clicks, folder or scratch_path(spark, "sorted-clicks"), CLICKS.delay)
     return job.drain().select("seq", "sort_position", *_CLICK)
 
 
 def stream_sort_with_idle_timeout(
-    spark: SparkSession, data_dir: str, idle_timeout: Duration = "60 seconds"
+    spark: SparkSession, data_dir: str, folder: str | None = None, idle_timeout: Duration = "60 seconds"
 ) -> DataFrame:
     """The keyed click stream in event-time order, not waiting for a partition that has been silent for a minute."""
     clicks = read_stream(spark, data_dir, KEYED_CLICKS).drop("partition_key")
     partitions = declared_partitions(spark, data_dir, KEYED_CLICKS)
-    folder = scratch_path(spark, "sorted-clicks")
+    folder = folder or scratch_path(spark, "sorted-clicks")
     job = sort_partitioned_stream(clicks, folder, KEYED_CLICKS.delay, partitions, idle_timeout)
     return job.drain().select("seq", "sort_position", *_CLICK, "wm")
 
 
-def stream_current_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_watermark(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the clicks hour by hour, tagging each with the watermark of its batch."""
-    folder = scratch_path(spark, "tagged-clicks")
+    folder = folder or scratch_path(spark, "tagged-clicks")
     replay = Replay(read_table(spark, data_dir, CLICKS).select("seq", *_CLICK, "arrival_time"), f"{folder}/input")
     clicks = replay.stream.select("seq", *_CLICK, floor_time("arrival_time", "1 hour").alias("batch_hour"))
     return replay.play(tag_with_watermark(clicks, folder, CLICKS.delay))
 
 
-def stream_late_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, publishing the totals of all and of late ones after each."""
-    folder = scratch_path(spark, "late-totals")
+    folder = folder or scratch_path(spark, "late-totals")
     replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select("event_time", "arrival_time"), f"{folder}/input")
     totals = replay.play(publish_late_totals(replay.stream, folder, SHIFTED_CLICKS.delay))
     return totals.select(floor_time("first_arrival", "1 hour").alias("batch_hour"), "total_events", "late_events")
 
 
-def stream_on_time_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_on_time_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, passing on those in time and diverting the rest to a late table."""
-    folder = scratch_path(spark, "on-time-clicks")
+    folder = folder or scratch_path(spark, "on-time-clicks")
     replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS), f"{folder}/input")
     return replay.play(divert_late_rows(replay.stream.drop("arrival_time"), folder, SHIFTED_CLICKS.delay))
 
 
-def stream_partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_partition_watermarks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The live table of every partition's progress in the three partitioned topics, marking each topic's slowest."""
     streams = [(source, read_stream(spark, data_dir, source)) for source in (ORDERS, CLICKS, KEYED_CLICKS)]
     declared = read_table(spark, data_dir, TOPIC_PARTITIONS)
-    return track_partition_watermarks(streams, scratch_path(spark, "partition-watermarks"), declared).drain()
+    return track_partition_watermarks(streams, folder or scratch_path(spark, "partitions"), declared).drain()
 
 
-def stream_idle_partition_alerts(spark: SparkSession, data_dir: str, timeout: Duration = "60 seconds") -> DataFrame:
+def stream_idle_partition_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, timeout: Duration = "60 seconds"
+) -> DataFrame:
     """Alerts from the keyed click stream: a partition has been silent for a minute, or has resumed."""
     clicks = read_stream(spark, data_dir, KEYED_CLICKS)
     partitions = declared_partitions(spark, data_dir, KEYED_CLICKS)
-    return alert_on_idle_partitions(clicks, scratch_path(spark, "idle-alerts"), partitions, timeout).drain()
+    return alert_on_idle_partitions(clicks, folder or scratch_path(spark, "idle-alerts"), partitions, timeout).drain()

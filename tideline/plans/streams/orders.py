@@ -10,32 +10,32 @@ from tideline.sources.schemas import ORDERS
 from tideline.sources.scratch import scratch_path
 
 
-def stream_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each order's price against its product's previous one, appended as the watermark passes the order."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.price_changes(orders, scratch_path(spark, "price-changes")).drain()
+    return shop_streams.price_changes(orders, folder or scratch_path(spark, "price-changes")).drain()
 
 
-def stream_first_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_order_per_customer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of each customer's earliest order, corrected when an earlier one turns up late."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.first_orders(orders, scratch_path(spark, "first-orders")).drain()
+    return shop_streams.first_orders(orders, folder or scratch_path(spark, "first-orders")).drain()
 
 
-def stream_latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_order_per_customer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of each customer's most recent order, which a late older one does not replace."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.latest_orders(orders, scratch_path(spark, "latest-orders")).drain()
+    return shop_streams.latest_orders(orders, folder or scratch_path(spark, "latest-orders")).drain()
 
 
-def stream_customers_by_latest_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customers_by_latest_product(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Customers and revenue by the product of their latest order, moving a customer who orders again."""
     orders = read_stream(spark, data_dir, ORDERS)
-    totals = shop_streams.latest_products(orders, scratch_path(spark, "latest-products")).drain()
+    totals = shop_streams.latest_products(orders, folder or scratch_path(spark, "latest-products")).drain()
     return totals.selectExpr("product_id", "row_count AS customer_count", "total AS revenue")
 
 
-def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table that holds the first copy of every order from an at-least-once stream."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.unique_orders(orders, scratch_path(spark, "unique-orders")).drain()
+    return shop_streams.unique_orders(orders, folder or scratch_path(spark, "unique-orders")).drain()

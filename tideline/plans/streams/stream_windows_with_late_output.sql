@@ -5,7 +5,8 @@ WITH tagged AS (
     ) - INTERVAL 5 SECOND AS wm
     FROM order_events
 ), windowed AS (
-    SELECT time_bucket(INTERVAL 5 SECOND, event_time) AS window_start, window_start + INTERVAL 5 SECOND AS window_end, wm
+    SELECT time_bucket(INTERVAL 5 SECOND, event_time) AS window_start,
+           window_start + INTERVAL 5 SECOND AS window_end, wm
     FROM tagged
     WHERE event_time IS NOT NULL
 )

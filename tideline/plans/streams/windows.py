@@ -13,45 +13,45 @@ from tideline.streaming.logs import watermarked_events
 from tideline.streaming.replay import Replay
 
 
-def stream_window_count_final(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_count_final(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Orders per five-second window, appended once when the watermark closes it."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.final_counts(orders, scratch_path(spark, "final-counts")).drain()
+    return shop_streams.final_counts(orders, folder or scratch_path(spark, "final-counts")).drain()
 
 
-def stream_window_count_updating(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_count_updating(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Orders per five-second window, in a table that any order revises, however late."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.updating_counts(orders, scratch_path(spark, "updating-counts")).drain()
+    return shop_streams.updating_counts(orders, folder or scratch_path(spark, "updating-counts")).drain()
 
 
-def stream_hop_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hop_url_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each page's clicks over the last minute, appended every 15 seconds of event time."""
     clicks = read_stream(spark, data_dir, CLICKS)
-    return shop_streams.page_counts(clicks, scratch_path(spark, "page-counts")).drain()
+    return shop_streams.page_counts(clicks, folder or scratch_path(spark, "page-counts")).drain()
 
 
-def stream_cumulate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cumulate_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Orders and revenue so far in the minute, appended as each 15-second step closes."""
     orders = read_stream(spark, data_dir, ORDERS)
-    return shop_streams.cumulated_revenue(orders, scratch_path(spark, "cumulated-revenue")).drain()
+    return shop_streams.cumulated_revenue(orders, folder or scratch_path(spark, "cumulated-revenue")).drain()
 
 
-def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clicks, orders, revenue and orders per click, appended once both streams have passed the minute."""
     clicks, orders = read_stream(spark, data_dir, CLICKS), read_stream(spark, data_dir, ORDERS)
-    return shop_streams.conversion(clicks, orders, scratch_path(spark, "conversion")).drain()
+    return shop_streams.conversion(clicks, orders, folder or scratch_path(spark, "conversion")).drain()
 
 
-def stream_orders_per_second_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_per_second_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From raw order records to orders per second and their change, appended as each second closes."""
     orders = watermarked_events(read_stream(spark, data_dir, TOPIC_LOG), ORDERS)
-    return shop_streams.count_changes(orders, scratch_path(spark, "count-changes")).drain()
+    return shop_streams.count_changes(orders, folder or scratch_path(spark, "count-changes")).drain()
 
 
-def stream_windows_with_late_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windows_with_late_output(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay orders hour by hour into final five-second counts, and show per window what went to the late table."""
-    folder = scratch_path(spark, "late-output")
+    folder = folder or scratch_path(spark, "late-output")
     replay = Replay(read_table(spark, data_dir, ORDERS), f"{folder}/input")
     windows = shop_streams.counts_with_late_output(replay.stream, folder)
     closed = replay.play(windows.job)

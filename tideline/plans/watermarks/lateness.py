@@ -38,10 +38,10 @@ def late_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_late_totals(read_table(spark, data_dir, SHIFTED_CLICKS), SHIFTED_CLICKS.delay)
 
 
-def split_late_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_late_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the disordered clicks to an on-time and a late table, and return the late one."""
     clicks = read_table(spark, data_dir, SHIFTED_CLICKS)
-    _, late = write_late_split(clicks, SHIFTED_CLICKS.delay, scratch_path(spark, "late-split"))
+    _, late = write_late_split(clicks, SHIFTED_CLICKS.delay, folder or scratch_path(spark, "late-split"))
     return late.drop("arrival_time")
 
 
@@ -89,8 +89,8 @@ def sort_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.max("waiting").alias("peak_waiting"), F.max_by("waiting", "tick_start").alias("last_waiting"))
 
 
-def run_watermark_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_watermark_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the tagged and the sorted rows of all three click sources, and sum each source up."""
     sources = (CLICKS, KEYED_CLICKS, SHIFTED_CLICKS)
     inputs = [(source, spark.read.parquet(table_path(data_dir, source))) for source in sources]
-    return write_watermark_reports(inputs, scratch_path(spark, "watermark-reports"))
+    return write_watermark_reports(inputs, folder or scratch_path(spark, "watermark-reports"))

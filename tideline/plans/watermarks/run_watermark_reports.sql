@@ -1,5 +1,7 @@
 WITH delays (source_name, delay) AS (
-    VALUES ('click_events', INTERVAL 5 SECOND), ('keyed_clicks', INTERVAL 5 SECOND), ('shifted_clicks', INTERVAL 1 SECOND)
+    VALUES ('click_events', INTERVAL 5 SECOND),
+           ('keyed_clicks', INTERVAL 5 SECOND),
+           ('shifted_clicks', INTERVAL 1 SECOND)
 ), sources AS (
     SELECT 'click_events' AS source_name, event_time, arrival_time FROM click_events
     UNION ALL SELECT 'keyed_clicks', event_time, arrival_time FROM keyed_clicks

@@ -70,6 +70,7 @@ def declared_partitions(spark: SparkSession, data_dir: str, source: EventSource)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make every declared table available to ``spark.sql`` under its own name."""
+    """Make the declared tables that the folder holds available to ``spark.sql`` under their own names."""
     for table in TABLES:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+        if Files(spark, table_path(data_dir, table)).exists():
+            read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
