@@ -41,7 +41,7 @@ def _counts_with_late_output(orders: DataFrame, folder: str, delay: str) -> Stre
     return shop_streams.counts_with_late_output(orders, folder, delay).job
 
 
-_JOBS = {
+JOBS = {
     "copy": _Job(append_to_table, ()),
     "sort": _Job(sort_stream),
     "sort-partitioned": _Job(sort_partitioned_stream, ("delay", "partitions", "idle_timeout")),
@@ -76,7 +76,7 @@ def _events(spark: SparkSession, source: EventSource, options: Namespace) -> Dat
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a stream of events. Its result is the table FOLDER/output."""
-    source, job = EVENT_SOURCES[options.source], _JOBS[options.job]
+    source, job = EVENT_SOURCES[options.source], JOBS[options.job]
     given = {**vars(options), "delay": options.delay or source.delay}
     if missing := [f"--{name.replace('_', '-')}" for name in job.settings if given[name] is None]:
         raise ValueError(f"{options.job} needs {' and '.join(missing)}")
@@ -119,7 +119,7 @@ def add_commands(commands) -> None:
     generate = add_command(commands, "generate", _generate)
     copy = add_command(commands, "relay", _relay)
 
-    stream.add_argument("job", choices=_JOBS, metavar="JOB", help=", ".join(_JOBS))
+    stream.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     stream.add_argument("--delay", type=duration, help="watermark delay; by default the source's own")
     stream.add_argument("--idle-timeout", type=duration, help="silence after which a partition counts as idle")
     generate.add_argument("source", choices=_PAYLOADS)

@@ -42,7 +42,7 @@ def _accumulate(ordered: DataFrame) -> DataFrame:
 
 
 def _starting_levels(sliced: SlicedRows, value: str, alpha: float) -> DataFrame:
-    """For each slice of a cut key, ``_start``: the level at the end of the slice before, if any.
+    """For each slice of a cut key: the level (``_start``) and the range of values that earlier slices leave.
 
     A slice of n rows turns a level x into ``(1 - alpha) ** n * x`` plus the level that it reaches
     from 0. That is the same recurrence again, with one row per slice.
@@ -56,17 +56,23 @@ def _starting_levels(sliced: SlicedRows, value: str, alpha: float) -> DataFrame:
             F.pow(keep, F.count("*")).alias("decay"),
             F.max_by(value, "_age").alias("opening"),
             F.sum(alpha * F.col(value) * F.pow(keep, "_age")).alias("from_zero"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
     )
     slices = sliced.across_slices.forward
     is_first = F.row_number().over(slices) == 1
-    terms = effects.select(
+    opening = F.when(is_first, F.col("decay") * F.col("opening")).otherwise(0.0)
+    terms = effects.withColumns(
+        {_KEEP: F.when(is_first, 0.0).otherwise(F.col("decay")), _LEVEL: F.col("from_zero") + opening}
+    )
+    earlier = so_far(slices, inclusive=False)
+    return _accumulate(terms.sortWithinPartitions(*sliced.group)).select(
         *sliced.group,
-        F.when(is_first, 0.0).otherwise(F.col("decay")).alias(_KEEP),
-        (F.col("from_zero") + F.when(is_first, F.col("decay") * F.col("opening")).otherwise(0.0)).alias(_LEVEL),
+        F.lag(_LEVEL).over(slices).alias("_start"),
+        F.min("low").over(earlier).alias("_earlier_low"),
+        F.max("high").over(earlier).alias("_earlier_high"),
     )
-    ends = _accumulate(terms.sortWithinPartitions(*sliced.group))
-    return ends.select(*sliced.group, F.lag(_LEVEL).over(slices).alias("_start"))
 
 
 def exponential_average(
@@ -97,5 +103,5 @@ def exponential_average(
     )
     levels = _accumulate(terms.sortWithinPartitions(*sliced.group, *order))
     # Rounding must not take an average outside the range of what it averages.
-    smoothed = F.least(F.greatest(_LEVEL, F.least("_low", "_start")), F.greatest("_high", "_start"))
+    smoothed = F.least(F.greatest(_LEVEL, F.least("_low", "_earlier_low")), F.greatest("_high", "_earlier_high"))
     return levels.select(*rows.columns, smoothed.alias(f"smoothed_{value}"))

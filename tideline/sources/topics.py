@@ -54,7 +54,9 @@ class FileTopic:
         return self._own(spark.read.schema(self.schema).parquet(self.path))
 
     def read_stream(self, spark: SparkSession, folder: str, start: str = "earliest") -> DataFrame:
-        return self._own(stream_files(spark, self.path, self.schema, start, folder))
+        # A stream that starts on an empty log matches columns by place, and directory columns come last.
+        as_stored = T.StructType(sorted(self.schema, key=lambda column: column.name == "partition_no"))
+        return self._own(stream_files(spark, self.path, as_stored, start, folder))
 
     def write(self, records: DataFrame, mode: str = "append") -> None:
         self._named(records).write.mode(mode).partitionBy("partition_no").parquet(self.path)
