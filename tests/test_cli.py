@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, run_ahead, run_sql, values
+from tests.support import assert_same, at, run_ahead, run_sql, values
 from tideline.cli import main
 from tideline.cli.streams import JOBS
+from tideline.jobs.hourly_loads import MinuteTotals
 from tideline.jobs.order_analytics import ANALYSES
 from tideline.plans import catalog, sql_definition
 from tideline.sources.datasets import read_table, table_path
@@ -91,7 +92,9 @@ def test_watermark_reports_take_a_delay_and_replace_an_earlier_run(spark, awkwar
         assert_same(read_result(spark, f"{tmp_path}/{CLICKS.name}/{table}").select(expected.column_names), expected)
 
 
-def test_merging_the_same_hours_again_changes_nothing(spark, awkward_dir, tmp_path):
+def test_an_unfinished_hour_waits_and_merging_again_changes_nothing(spark, awkward_dir, tmp_path):
+    stored = MinuteTotals(spark, str(tmp_path)).apply_all(read_table(spark, awkward_dir, ORDERS), at(3_599))
+    assert set(values(stored, "last_load")) == {(-3_600,)}
     for _ in range(2):
         run("merge", "minute-totals", "--input", table_path(awkward_dir, ORDERS), "--output", tmp_path)
     assert_same(read_result(spark, str(tmp_path)), stated_result(awkward_dir, "backfill_late_windows"))

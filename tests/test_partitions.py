@@ -74,6 +74,21 @@ def test_after_the_timeout_the_rows_of_a_silent_partition_come_late(spark, inbox
     assert values(read_result(spark, late_path(folder)), "event_time", "wm") == [(1, 4.98)]
 
 
+def test_a_heartbeat_lets_the_timeout_run_out_after_the_last_click(spark, inbox, tmp_path):
+    beats = Inbox(spark, tmp_path / "beats", KEYED_CLICKS.schema)
+    job = sort_partitioned_stream(inbox.stream(), str(tmp_path / "job"), DELAY, [0, 1], "60 seconds", beats.stream())
+    inbox.add(ONE_SIDED)
+    for now, released in [(59.999, 0), (3_600, 250)]:
+        beats.add([{"arrival_time": now}])
+        assert job.drain().count() == released
+
+
+def test_partitions_can_be_added_and_removed_between_observations(spark):
+    earlier = observe_partitions(frame(spark, KEYED_CLICKS.schema, [_click(0, 0), _click(1, 4)]), [0, 1]).standings()
+    later = observe_partitions(frame(spark, KEYED_CLICKS.schema, [_click(0, 20)]), [0, 2], earlier=earlier)
+    assert values(idle_periods(later, ["10 seconds"])) == [(10_000, 0, 10, 20), (10_000, 2, 14, None)]
+
+
 def test_a_heartbeat_raises_alerts_while_the_whole_topic_is_silent(spark, inbox, tmp_path):
     beats = Inbox(spark, tmp_path / "beats", KEYED_CLICKS.schema)
 

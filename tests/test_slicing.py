@@ -15,7 +15,7 @@ from tests.support import frame, settings, values
 from tideline.jobs.watermark_reports import write_sorted
 from tideline.operators import scans
 from tideline.operators.asof import join_latest
-from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, with_sort_position
+from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
 from tideline.operators.runs import sessions, value_runs
 from tideline.operators.slicing import MAX_ROWS_SETTING, slice_events, slice_series
 from tideline.operators.smoothing import exponential_average
@@ -140,6 +140,13 @@ def test_a_stream_cannot_be_sorted_as_a_whole(spark, awkward_dir):
         with_sort_position(read_stream(spark, awkward_dir, CLICKS), ["click_id", "seq"])
 
 
+@pytest.mark.parametrize(("tasks", "count"), [(2, 5), (30, 5), (4, 40), (4, 200), (4, 0)])
+@pytest.mark.parametrize("seq", ["id", "id * 37 % 100"])
+def test_the_first_arrivals_are_found_however_they_lie(spark, tasks, count, seq):
+    rows = spark.range(0, 100, numPartitions=tasks).selectExpr(f"{seq} AS seq")
+    assert values(first_arrivals(rows, count)) == [(number,) for number in range(min(count, 100))]
+
+
 def test_runs_are_whole_even_when_longer_than_a_slice(spark):
     amounts = [1.0] * 70 + [2.0, 1.0, 1.0] + [3.0] * 45 + Random(4).choices([1.0, 2.0], k=60)
     rows = [(seq, "hot" if seq % 9 else None, seq // 4, amount) for seq, amount in enumerate(amounts)]

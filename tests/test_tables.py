@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, values
 from tideline.sources.files import Files
 from tideline.sources.scratch import materialize, scratch_path, scratch_scope
-from tideline.sources.tables import AppendTable, KeyedTable, SnapshotTable, read_result, write_snapshot
+from tideline.sources.tables import AppendTable, KeyedTable, SnapshotTable, open_table, read_result, write_snapshot
 
 
 @pytest.fixture
@@ -54,6 +54,7 @@ def test_a_writer_frees_only_the_versions_that_it_wrote(spark, tmp_path, pairs):
         table.replace(pairs((number, "this run")))
     assert earlier.exists()
     assert len(_data_folders(tmp_path)) == 4
+    assert open_table(spark, str(tmp_path)).unused_folders() == [str(earlier)]
     assert values(table.read(before=5)) == [(4, "this run")]
 
 

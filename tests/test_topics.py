@@ -57,6 +57,7 @@ def test_a_broker_topic_passes_its_start_and_options_to_the_connector(spark):
 
 def test_topics_are_opened_by_address():
     assert open_topic("kafka://a:1,b:2#orders") == KafkaTopic("a:1,b:2", "orders")
+    assert open_topic("kafka://a:1?maxOffsetsPerTrigger=9#orders").options == {"maxOffsetsPerTrigger": "9"}
     assert open_topic("hdfs:///logs/shop#orders") == FileTopic("hdfs:///logs/shop", "orders")
     with pytest.raises(ValueError, match="expected"):
         open_topic("/logs/shop")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import inspect
 from argparse import Namespace
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.cli.arguments import add_command, duration
+from tideline.functions.times import to_millis
 from tideline.jobs.hourly_loads import LatestOrders, MinuteTotals
 from tideline.jobs.logs import load_strictly
 from tideline.jobs.order_analytics import write_order_analytics
@@ -16,7 +18,7 @@ from tideline.jobs.watermark_reports import write_watermark_reports
 from tideline.plans import catalog
 from tideline.sources.datasets import register_views
 from tideline.sources.schemas import EVENT_SOURCES, EventSource
-from tideline.sources.tables import read_result
+from tideline.sources.tables import open_table, read_result
 from tideline.sources.topics import open_topic
 
 _LOADED_TABLES = {"latest-orders": LatestOrders, "minute-totals": MinuteTotals}
@@ -55,6 +57,12 @@ def _read(spark: SparkSession, options: Namespace) -> None:
     _deliver(read_result(spark, options.table), options.output)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List a table's folders of superseded or failed versions, which are safe to delete."""
+    for folder in open_table(spark, options.table).unused_folders():
+        print(folder)
+
+
 def _order_analytics(spark: SparkSession, options: Namespace) -> None:
     """Write the eight standard order analyses, replacing those of an earlier run."""
     write_order_analytics(spark.read.parquet(options.input), options.output).show()
@@ -76,8 +84,10 @@ def _watermark_reports(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge whole hours of arrived orders into a stored table, skipping the hours that it already has."""
-    _LOADED_TABLES[options.table](spark, options.output).apply_all(spark.read.parquet(options.input))
+    """Merge the finished hours of arrived orders into a stored table, skipping those that it already has."""
+    complete_until = datetime.now(UTC) - timedelta(milliseconds=to_millis(options.settle))
+    stored = _LOADED_TABLES[options.table](spark, options.output)
+    stored.apply_all(spark.read.parquet(options.input), complete_until)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
@@ -98,7 +108,8 @@ def add_commands(commands) -> None:
     sql = add_command(commands, "sql", _sql)
     sql.add_argument("statement")
     read = add_command(commands, "read", _read)
-    read.add_argument("table", help="the table's folder")
+    for command in (read, add_command(commands, "unused", _unused)):
+        command.add_argument("table", help="the table's folder")
     for command in (query, sql):
         command.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     for command in (query, sql, read):
@@ -107,6 +118,7 @@ def add_commands(commands) -> None:
     analytics = add_command(commands, "order-analytics", _order_analytics)
     merge = add_command(commands, "merge", _merge)
     merge.add_argument("table", choices=_LOADED_TABLES)
+    merge.add_argument("--settle", type=duration, default="5 minutes", help="time for an order to reach the input")
     for command in (analytics, merge):
         command.add_argument("--input", required=True, help="Parquet table of order events")
 

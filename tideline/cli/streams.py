@@ -44,8 +44,8 @@ def _counts_with_late_output(orders: DataFrame, folder: str, delay: str) -> Stre
 JOBS = {
     "copy": _Job(append_to_table, ()),
     "sort": _Job(sort_stream),
-    "sort-partitioned": _Job(sort_partitioned_stream, ("delay", "partitions", "idle_timeout")),
-    "idle-alerts": _Job(alert_on_idle_partitions, ("partitions", "idle_timeout")),
+    "sort-partitioned": _Job(sort_partitioned_stream, ("delay", "partitions", "idle_timeout", "heartbeat")),
+    "idle-alerts": _Job(alert_on_idle_partitions, ("partitions", "idle_timeout", "heartbeat")),
     "tag-watermark": _Job(tag_with_watermark),
     "divert-late": _Job(divert_late_rows),
     "late-totals": _Job(publish_late_totals),
@@ -80,6 +80,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     given = {**vars(options), "delay": options.delay or source.delay}
     if missing := [f"--{name.replace('_', '-')}" for name in job.settings if given[name] is None]:
         raise ValueError(f"{options.job} needs {' and '.join(missing)}")
+    given["heartbeat"] = live_arrivals(spark, rate=1) if options.heartbeat else None
     settings = [given[name] for name in job.settings]
     job.build(_events(spark, source, options), options.folder, *settings).run(options.every)
 
@@ -122,6 +123,7 @@ def add_commands(commands) -> None:
     stream.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     stream.add_argument("--delay", type=duration, help="watermark delay; by default the source's own")
     stream.add_argument("--idle-timeout", type=duration, help="silence after which a partition counts as idle")
+    stream.add_argument("--heartbeat", action="store_true", help="let idle timeouts run out by the wall clock too")
     generate.add_argument("source", choices=_PAYLOADS)
     generate.add_argument("--rate", type=int, default=RATE, help="events per second")
 

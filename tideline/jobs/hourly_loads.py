@@ -8,13 +8,14 @@ goes on with the first load that is not committed.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.times import instant, period_number, to_millis
+from tideline.functions.times import floor_time, instant, period_number, to_millis
 from tideline.operators.dedup import latest_per_key, newer_than_stored
 from tideline.operators.filters import require
 from tideline.operators.windows import aggregate_open_windows
@@ -41,14 +42,17 @@ class LoadedTable(ABC):
         if not self.table.has(hour):
             self.table.upsert(hour, self._changed_rows(require(orders, "event_time"), _start_of(hour)))
 
-    def apply_all(self, orders: DataFrame) -> DataFrame:
+    def apply_all(self, orders: DataFrame, complete_until: datetime | None = None) -> DataFrame:
         """Merge the orders of every hour of arrival after the last one merged, and return the table.
 
-        An hour is merged once, so ``orders`` must hold whole hours.
+        An hour is merged only once. If ``orders`` is still growing, say up to when it is complete, and
+        the hours that end later are left for another run.
         """
         pending = check_schema(orders, ORDERS.schema, ORDERS.name).select(*self.INPUT, "arrival_time")
         if (merged := self.table.last_version()) is not None:
             pending = pending.where(F.col("arrival_time") >= _start_of(merged + 1))
+        if complete_until is not None:
+            pending = pending.where(F.col("arrival_time") < floor_time(F.lit(complete_until), _HOUR))
         with scratch_scope():
             loads = Loads(pending, scratch_path(orders.sparkSession, "loads"), _HOUR)
             for hour in loads.numbers:

@@ -18,12 +18,14 @@ def join_latest(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     nothing. The two tables are merged into one sequence per key and scanned once, so no pairs of
     rows are ever formed, however busy a key is.
     """
-    candidates = require(right, right_key, "event_time").select(
-        F.col(right_key).alias(left_key), "event_time", "seq", F.struct(*right.columns).alias("_candidate")
-    )
-    merged = left.unionByName(candidates, allowMissingColumns=True).withColumn("_is_left", F.isnull("_candidate"))
+    shared = {right_key: left_key, "event_time": "event_time", "seq": "seq"}
+    carried_as = {name: shared.get(name, f"_right_{name}") for name in right.columns}
+    candidates = require(right, right_key, "event_time").toDF(*carried_as.values())
+    merged = left.withColumn("_is_left", F.lit(True)).unionByName(candidates, allowMissingColumns=True)
+    candidate = F.struct(*[F.col(carried).alias(name) for name, carried in carried_as.items()])
+    # Candidates have a null flag, so they sort before the left rows of the same instant.
     scanned = slice_events(merged, ["event_time", "_is_left", "seq"], [left_key]).scan(
-        match=last_known(F.col("_candidate"))
+        match=last_known(F.when(F.isnull("_is_left"), candidate))
     )
     is_recent = millis_between("match.event_time", "event_time") <= to_millis(within)
     return scanned.where("_is_left").select(*left.columns, F.when(is_recent, F.col("match")).alias("match"))

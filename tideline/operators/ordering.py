@@ -40,5 +40,16 @@ def with_sort_position(rows: DataFrame, order: Sequence[str] = EVENT_ORDER, firs
 
 
 def first_arrivals(rows: DataFrame, count: int, arrival: str = "seq") -> DataFrame:
-    """The first ``count`` stored rows to have arrived. Each task keeps only its own first ``count``."""
-    return rows.orderBy(arrival).limit(count)
+    """The first ``count`` stored rows to have arrived.
+
+    A plain top-k would read every row whole and send ``count`` rows of every task to a single one.
+    So a pass over ``arrival`` alone first finds a bound that at least ``count`` rows stay within.
+    As a filter, it skips most row groups and leaves rows in ``count`` tasks at most.
+    """
+    spans = rows.groupBy(F.spark_partition_id()).agg(
+        F.min(arrival).alias("low"), F.max(arrival).alias("high"), F.count("*").alias("size")
+    )
+    earliest = spans.orderBy("low").take(count)
+    bounds = [span.high for span in earliest if span.size >= count] + [span.low for span in earliest[count - 1 :]]
+    candidates = rows.where(F.col(arrival) <= min(bounds)) if bounds else rows
+    return candidates.orderBy(arrival).limit(count)

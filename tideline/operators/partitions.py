@@ -54,18 +54,24 @@ def opening_standings(partitions: Sequence[int], start: int | None) -> list[Stan
     return [] if start is None else [Standing(number, start) for number in sorted(set(partitions))]
 
 
+def _last_arrival(standings: Sequence[Standing]) -> int | None:
+    return max((standing.last_arrival for standing in standings), default=None)
+
+
 @dataclass(frozen=True)
 class PartitionProgress:
     """An observed stretch of a topic. Build it with :func:`observe_partitions`.
 
     ``rows`` have the ``check_time`` that first sees them, ``arrivals`` has one row per partition and
-    check, and ``opening`` says where the partitions stood before.
+    check, and ``opening`` says where the partitions stood before. If the time ``now`` is known (in epoch
+    milliseconds), observation lasts until then, and intervals without any row are checked too.
     """
 
     rows: DataFrame
     arrivals: DataFrame
     opening: Sequence[Standing]
     interval: Duration
+    now: int | None
 
     def opening_steps(self) -> DataFrame:
         """``opening`` as rows like those of ``arrivals``, placed before any check that has rows."""
@@ -91,15 +97,19 @@ class PartitionProgress:
 
 
 def observe_partitions(
-    rows: DataFrame, partitions: Sequence[int], interval: Duration = CHECK_INTERVAL, earlier: Sequence[Standing] = ()
+    rows: DataFrame,
+    partitions: Sequence[int],
+    interval: Duration = CHECK_INTERVAL,
+    earlier: Sequence[Standing] = (),
+    now: int | None = None,
 ) -> PartitionProgress:
     """Follow the declared ``partitions``, empty ones too, from the first arrival on. Rows of others are ignored.
 
-    To continue an observation, pass its standings as ``earlier``. The clock never runs backwards: a
-    row stamped before the last arrival seen then counts as arriving at that moment.
+    To continue an observation, pass its standings as ``earlier``; partitions may be added or removed
+    in between. The clock never runs backwards: a row stamped before the last arrival seen then counts
+    as arriving at that moment.
     """
-    clock = max((standing.last_arrival for standing in earlier), default=None)
-    arrival = F.greatest("arrival_time", instant(clock))
+    arrival = F.greatest("arrival_time", instant(_last_arrival(earlier)))
     declared = rows.where(F.col("partition_no").isin(list(partitions)))
     checked = declared.withColumn("check_time", plus(floor_time(arrival, interval), interval))
     arrivals = checked.groupBy("partition_no", "check_time").agg(
@@ -108,8 +118,10 @@ def observe_partitions(
         F.max("event_time").alias("max_event_time"),
     )
     arrivals = materialize(arrivals, "arrivals")
-    opening = earlier or opening_standings(partitions, arrivals.agg(F.unix_millis(F.min("first_arrival"))).first()[0])
-    return PartitionProgress(checked, arrivals, opening, interval)
+    start = _last_arrival(earlier) if earlier else arrivals.agg(F.unix_millis(F.min("first_arrival"))).first()[0]
+    known = {standing.partition_no: standing for standing in earlier}
+    opening = [known.get(fresh.partition_no, fresh) for fresh in opening_standings(partitions, start)]
+    return PartitionProgress(checked, arrivals, opening, interval, now)
 
 
 def _by_partition(steps: DataFrame) -> SlicedRows:
@@ -180,7 +192,8 @@ def _candidates_with_idleness(progress: PartitionProgress, timeouts: Sequence[Du
         F.min(F.when(is_active, F.col("reached"))).alias("lowest"),
         F.bool_or((F.col("check") == own_check) & _has_rows()).alias("has_rows"),
     )
-    return tallies.where("has_rows").select(
+    has_passed = (F.col("check") > _last_arrival(progress.opening)) & (F.col("check") <= progress.now)
+    return tallies.where(F.col("has_rows") | has_passed).select(
         "timeout_ms",
         F.timestamp_millis("check").alias("check_time"),
         (len(progress.opening) - F.col("active")).alias("idle_partitions"),
@@ -236,16 +249,16 @@ def timeout_outcomes(progress: PartitionProgress, delay: Duration, timeouts: Seq
     )
 
 
-def idle_periods(progress: PartitionProgress, timeouts: Sequence[Duration], now: int | None = None) -> DataFrame:
+def idle_periods(progress: PartitionProgress, timeouts: Sequence[Duration]) -> DataFrame:
     """One row per ``timeout_ms``, partition and silence of at least that length.
 
     ``idle_from`` is when the timeout ran out and ``idle_until`` the arrival that ended the silence,
-    null if none has. Observation ends at ``now`` (epoch milliseconds), or else with the last arrival.
+    null if none has by the end of the observation.
     """
     if min(map(to_millis, timeouts)) < to_millis(progress.interval):
         raise ValueError(f"cannot see silences shorter than the check interval ({progress.interval})")
     silences = _by_partition(progress.steps()).scan(idle_until=following("first_arrival"))
-    end = progress.arrivals.agg(F.max("last_arrival")).scalar() if now is None else instant(now)
+    end = progress.arrivals.agg(F.max("last_arrival")).scalar() if progress.now is None else instant(progress.now)
     return (
         silences.withColumn("timeout_ms", each_duration(timeouts))
         .withColumn("idle_from", add_millis("last_arrival", F.col("timeout_ms")))

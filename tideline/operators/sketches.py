@@ -31,7 +31,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float, slack: flo
     tracked = math.ceil(2 * _FREQUENT_ITEMS_ERROR / slack)
     reported = min(math.ceil(1 / (share - slack)), tracked)
     values = rows.select([F.col(name).cast("string") for name in columns]).unpivot([], columns, "key_name", "key_value")
-    # Merging in two rounds keeps the sketches of all input tasks from meeting in one reducer.
+    # Merging in two steps keeps the sketches of all input tasks from meeting in one reducer.
     partial = (
         values.dropna()
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)

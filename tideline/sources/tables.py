@@ -34,6 +34,10 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("v").rpartition("-")[0])
+
+
 class _VersionedTable:
     """The versions that were committed when the table was opened, and those written through it since."""
 
@@ -43,7 +47,7 @@ class _VersionedTable:
         self._files = Files(spark, path)
         self._written: dict[str, OwnFolder] = {}
         folders = (name.removesuffix(".json") for name in self._files.names(_COMMITS))
-        self._folders = {int(folder.removeprefix("v").rpartition("-")[0]): folder for folder in folders}
+        self._folders = {_version_of(folder): folder for folder in folders}
 
     def last_version(self, before: int | None = None) -> int | None:
         """The highest committed version, or the highest below ``before``."""
@@ -75,6 +79,15 @@ class _VersionedTable:
             raise FileNotFoundError(f"no version has been committed to {self._files.root}")
         return T.StructType.fromJson(self.last_commit()["schema"])
 
+    def unused_folders(self) -> list[str]:
+        """Paths of the superseded and failed versions that earlier runs left. The table never deletes those."""
+        in_use, last = self._folders_in_use(), self.last_version()
+        finished = [name for name in self._files.names() if last is not None and _version_of(name) <= last]
+        return [self._files.path(name) for name in finished if name not in in_use]
+
+    def _folders_in_use(self) -> set[str]:
+        return set(self._folders.values())
+
     def _stage(self, version: int, rows: DataFrame, *layout: str) -> str:
         folder = self._files.new_folder(f"v{version:012d}")
         self._written[folder.name] = folder
@@ -95,9 +108,9 @@ class _VersionedTable:
     def _recent_versions(self) -> list[int]:
         return self.versions()[-_READABLE_VERSIONS:]
 
-    def _remove_own_folders(self, keep: Collection[str]) -> None:
+    def _remove_own_folders(self) -> None:
         """Free the space of superseded versions, as far as this very object wrote them."""
-        for name in self._written.keys() - keep:
+        for name in self._written.keys() - self._folders_in_use():
             self._written.pop(name).remove()
 
 
@@ -129,13 +142,16 @@ class SnapshotTable(_VersionedTable):
         if self.has(version):
             return
         self._commit(version, self._stage(version, rows), rows.schema, notes=notes)
-        self._remove_own_folders(keep={self._folders[recent] for recent in self._recent_versions()})
+        self._remove_own_folders()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the last version."""
         version = self.last_version(before)
         return self._scan([] if version is None else [self._folders[version]], self.schema)
 
+    def _folders_in_use(self) -> set[str]:
+        return {self._folders[version] for version in self._recent_versions()}
+
 
 class KeyedTable(_VersionedTable):
     """A table with one row per key, null included, that is changed by upserts and deletes.
@@ -174,9 +190,7 @@ class KeyedTable(_VersionedTable):
         if crowded := [segment for segment, stack in layers.items() if len(stack) > self._max_layers]:
             self._add_layer(layers, version, self._newest({segment: layers.pop(segment) for segment in crowded}))
         self._commit(version, folder, schema, keys=self.keys, layers=layers)
-
-        stacks = [stack for recent in self._recent_versions() for stack in self._layers(recent + 1).values()]
-        self._remove_own_folders(keep={name for stack in stacks for name in stack})
+        self._remove_own_folders()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key."""
@@ -206,6 +220,10 @@ class KeyedTable(_VersionedTable):
         )
         return paired.where(F.isnotnull("_row")).select("_row.*", "stored")
 
+    def _folders_in_use(self) -> set[str]:
+        stacks = [stack for version in self._recent_versions() for stack in self._layers(version + 1).values()]
+        return {name for stack in stacks for name in stack}
+
     def _layers(self, before: int | None = None) -> _Layers:
         return self.last_commit(before).get("layers", {})
 
@@ -234,14 +252,19 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job wrote, versioned or plain Parquet."""
+def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable | KeyedTable:
+    """The versioned table at ``path``, for reading."""
     commit = _VersionedTable(spark, path).last_commit()
     match commit.get("kind"):
         case AppendTable.__name__:
-            return AppendTable(spark, path).read()
+            return AppendTable(spark, path)
         case SnapshotTable.__name__:
-            return SnapshotTable(spark, path).read()
+            return SnapshotTable(spark, path)
         case KeyedTable.__name__:
-            return KeyedTable(spark, path, commit["keys"]).read()
-    return spark.read.parquet(path)
+            return KeyedTable(spark, path, commit["keys"])
+    raise FileNotFoundError(f"no version has been committed to {path}")
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job wrote, versioned or plain Parquet."""
+    return open_table(spark, path).read() if Files(spark, path).exists(_COMMITS) else spark.read.parquet(path)

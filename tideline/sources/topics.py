@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tideline.sources.schemas import TOPIC_LOG
 
 TIME_HEADER = "event_time_ms"
 
+_KAFKA = "kafka://"
+
 
 class Topic(Protocol):
     """A named, partitioned log of records."""
@@ -126,9 +129,11 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://<servers>#<name>`` or ``<path of a Parquet log>#<name>``."""
+    """The topic at ``<path of a Parquet log>#<name>`` or ``kafka://<servers>[?<option>=<value>&...]#<name>``."""
     place, _, name = address.rpartition("#")
     if not place or not name:
         raise ValueError(f"expected '<path>#<topic>' or 'kafka://<servers>#<topic>', got {address!r}")
-    servers = place.removeprefix("kafka://")
-    return FileTopic(place, name) if servers == place else KafkaTopic(servers, name)
+    if not place.startswith(_KAFKA):
+        return FileTopic(place, name)
+    servers, _, options = place.removeprefix(_KAFKA).partition("?")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))

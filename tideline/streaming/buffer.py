@@ -50,17 +50,19 @@ class SlowestPartition:
 
     It is checked after every second of arrival time, also within a batch, so cutting batches at other
     whole seconds gives the same result. An ``idle_timeout`` of 0 turns idleness off, and an empty
-    partition then holds everything back.
+    partition then holds everything back. With a heartbeat in the stream, silent seconds are checked too.
     """
 
     delay: Duration
     partitions: Sequence[int]
     idle_timeout: Duration
+    has_heartbeat: bool = False
 
     def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
         watermark = before.get("watermark")
         earlier = [Standing(*saved) for saved in before.get("standings", [])]
-        progress = observe_partitions(batch, self.partitions, earlier=earlier)
+        now = batch.agg(F.unix_millis(F.max("arrival_time"))).first()[0] if self.has_heartbeat else None
+        progress = observe_partitions(batch, self.partitions, earlier=earlier, now=now)
         tagged, reached = with_topic_watermark(progress, self.delay, self.idle_timeout)
         known = [mark for mark in (watermark, reached) if mark is not None]
         after = {"watermark": max(known, default=None), "standings": progress.standings()}

@@ -8,6 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.times import Duration, positive_millis
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import EventSource
 from tideline.sources.tables import AppendTable
@@ -53,12 +54,12 @@ def ingest_topic(records: DataFrame, folder: str, source: EventSource) -> Stream
             reached = output.notes(version + 1)["heads"]
             return any(partition in reached and reached[partition] >= low for partition, low, _ in spans)
 
-        rows = decode(batch, source).dropDuplicates(_POSITION)
+        unseen = batch.dropDuplicates(_POSITION)
         if overlapping := list(takewhile(may_hold_copies, reversed(output.versions()))):
-            rows = rows.join(output.read(overlapping), _POSITION, "left_anti")
+            unseen = unseen.join(output.read(overlapping), _POSITION, "left_anti")
         heads = output.notes(batch_id).get("heads", {})
         heads |= {partition: max(high, heads.get(partition, high)) for partition, _, high in spans}
-        output.append(batch_id, rows, heads=heads)
+        output.append(batch_id, decode(unseen, source), heads=heads)
 
     return for_each_batch(records.where(F.col("topic") == source.topic).drop("record_key"), folder, output, process)
 
@@ -76,9 +77,13 @@ def topic_events(records: DataFrame, source: EventSource) -> DataFrame:
     return decode(records, source).withColumns(arrival).select(*source.schema.names)
 
 
-def watermarked_events(records: DataFrame, source: EventSource) -> DataFrame:
-    """A source's timed events from a stream of log records, once per position, with its declared watermark.
+def distinct_record_times(records: DataFrame, source: EventSource, precision: Duration) -> DataFrame:
+    """One watermarked ``event_time`` per sound record, however often it is delivered, for counting by window.
 
-    Copies share their record time, so the state that recognizes them expires with the watermark.
+    Times are moved to the end of their span of ``precision``, and come out when the watermark closes
+    it. Copies share their time, so the state that recognizes them is dropped then too. Unlike
+    ``dropDuplicates``, an aggregate merges the copies of a record before the shuffle.
     """
-    return declare_watermark(decode(records, source), source.delay).dropDuplicates([*_POSITION, "event_time"])
+    span = F.window("event_time", f"{positive_millis(precision)} milliseconds")
+    copies = declare_watermark(decode(records, source), source.delay).groupBy(span, *_POSITION).count()
+    return copies.select(F.window_time("window").alias("event_time"))

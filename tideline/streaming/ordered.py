@@ -21,6 +21,7 @@ from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, firs
 from tideline.sources.tables import AppendTable, KeyedTable, empty_table
 from tideline.streaming.buffer import BoundedDelay, HoldingBuffer, SlowestPartition, WatermarkRule
 from tideline.streaming.job import StreamJob
+from tideline.streaming.partitions import with_heartbeat
 from tideline.streaming.sinks import for_each_batch, output_path
 
 
@@ -38,13 +39,20 @@ def sort_stream(stream: DataFrame, folder: str, delay: Duration, by: str = "even
 
 
 def sort_partitioned_stream(
-    stream: DataFrame, folder: str, delay: Duration, partitions: Sequence[int], idle_timeout: Duration
+    stream: DataFrame,
+    folder: str,
+    delay: Duration,
+    partitions: Sequence[int],
+    idle_timeout: Duration,
+    heartbeat: DataFrame | None = None,
 ) -> StreamJob:
     """Like :func:`sort_stream`, but waiting for the slowest of the declared ``partitions``.
 
-    A partition that has been silent for ``idle_timeout`` is not waited for; 0 turns that off.
+    A partition that has been silent for ``idle_timeout`` is not waited for; 0 turns that off. For the
+    timeout to run out even while the whole topic is silent, see :func:`with_heartbeat`.
     """
-    return _sort(stream, folder, SlowestPartition(delay, partitions, idle_timeout))
+    rule = SlowestPartition(delay, partitions, idle_timeout, has_heartbeat=heartbeat is not None)
+    return _sort(with_heartbeat(stream, heartbeat), folder, rule)
 
 
 def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:

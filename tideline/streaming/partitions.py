@@ -61,20 +61,27 @@ def track_partition_watermarks(
     )
 
 
+def with_heartbeat(stream: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
+    """Mix in rows of no partition that only move the clock, which otherwise stops while nothing arrives.
+
+    ``heartbeat`` is any stream with an ``arrival_time``, such as ``live_arrivals``.
+    """
+    if heartbeat is None:
+        return stream
+    return stream.unionByName(heartbeat.select("arrival_time"), allowMissingColumns=True)
+
+
 def alert_on_idle_partitions(
     stream: DataFrame, folder: str, partitions: Sequence[int], timeout: Duration, heartbeat: DataFrame | None = None
 ) -> StreamJob:
     """Append an ``idle`` alert when a partition has been silent for ``timeout``, and ``resumed`` when it is back.
 
     The clock is the latest ``arrival_time`` seen, so a replay raises the same alerts as the live run,
-    however it is cut into batches. That clock stops if the whole topic falls silent. To be alerted
-    then too, pass a ``heartbeat``: any stream with an ``arrival_time``, such as ``live_arrivals``.
+    however it is cut into batches. To be alerted when the whole topic falls silent, see :func:`with_heartbeat`.
     """
     if to_millis(timeout) < to_millis(CHECK_INTERVAL):
         raise ValueError(f"the timeout must be at least {CHECK_INTERVAL}, got {timeout}")
-    arrivals = stream.select("partition_no", "arrival_time", "event_time")
-    if heartbeat is not None:
-        arrivals = arrivals.unionByName(heartbeat.select("arrival_time"), allowMissingColumns=True)
+    arrivals = with_heartbeat(stream.select("partition_no", "arrival_time", "event_time"), heartbeat)
     output = AppendTable(stream.sparkSession, output_path(folder), T.StructType.fromDDL(_ALERT))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -86,9 +93,9 @@ def alert_on_idle_partitions(
         if now is None:
             return
         earlier = [Standing(*saved) for saved in before.get("standings", [])] or opening_standings(partitions, first)
-        progress = observe_partitions(seen, partitions, earlier=earlier)
+        progress = observe_partitions(seen, partitions, earlier=earlier, now=now)
         is_new = F.coalesce(F.col("idle_from") > clock, F.lit(True))
-        changes = idle_periods(progress, [timeout], now).select(
+        changes = idle_periods(progress, [timeout]).select(
             "partition_no", F.when(is_new, F.col("idle_from")).alias("idle"), F.col("idle_until").alias("resumed")
         )
         alerts = changes.unpivot("partition_no", None, "alert", "alert_time").dropna()
