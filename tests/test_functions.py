@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ORIGIN, frame, values
+from tideline.functions.bitsets import block_of, distinct_in_block
 from tideline.functions.draws import jitter, random_integer
 from tideline.functions.times import floor_time, millis_between, period_number, positive_millis, to_millis
 from tideline.sources import generators
@@ -57,6 +58,14 @@ def test_times_round_down_on_both_sides_of_the_epoch(spark):
     ]
 
 
+def test_distinct_integers_are_counted_exactly_by_block(spark):
+    numbers = [-(2**63), -65, -64, -1, *range(200), *range(60, 70), 2**40 + 63, 2**63 - 1, None]
+    number = F.col("number")
+    rows = frame(spark, "number bigint", [(value,) for value in numbers])
+    blocks = rows.groupBy(block_of(number)).agg(distinct_in_block(number).alias("distinct"))
+    assert values(blocks.agg(F.sum("distinct"))) == [(len(set(numbers) - {None}),)]
+
+
 def test_jitter_is_even_and_independent_of_partitioning(spark):
     count = 12_000
     rows = generators.steady_arrivals(spark, count, ORIGIN)

@@ -19,7 +19,7 @@ from tideline.streaming.logs import ingest_topic, publish_stream, relay, topic_e
 from tideline.streaming.ordered import sort_partitioned_stream, sort_stream
 from tideline.streaming.partitions import alert_on_idle_partitions
 from tideline.streaming.sinks import append_to_table
-from tideline.streaming.watermarks import declare_watermark, divert_late_rows, publish_late_totals, tag_with_watermark
+from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark
 
 _TOPIC = "PATH#TOPIC or kafka://SERVERS#TOPIC"
 _PAYLOADS = {ORDERS.name: with_order_payload, CLICKS.name: with_click_payload}
@@ -33,10 +33,6 @@ class _Job:
     settings: tuple[str, ...] = ("delay",)
 
 
-def _count_changes(orders: DataFrame, folder: str, delay: str) -> StreamJob:
-    return shop_streams.count_changes(declare_watermark(orders, delay), folder)
-
-
 def _counts_with_late_output(orders: DataFrame, folder: str, delay: str) -> StreamJob:
     return shop_streams.counts_with_late_output(orders, folder, delay).job
 
@@ -53,7 +49,7 @@ JOBS = {
     "final-counts": _Job(shop_streams.final_counts),
     "updating-counts": _Job(shop_streams.updating_counts, ()),
     "counts-with-late-output": _Job(_counts_with_late_output),
-    "count-changes": _Job(_count_changes),
+    "count-changes": _Job(shop_streams.count_changes),
     "cumulated-revenue": _Job(shop_streams.cumulated_revenue),
     "price-changes": _Job(shop_streams.price_changes),
     "first-orders": _Job(shop_streams.first_orders, ()),

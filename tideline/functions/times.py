@@ -39,6 +39,11 @@ def positive_millis(duration: Duration) -> int:
     return millis
 
 
+def interval_text(duration: Duration) -> str:
+    """``duration`` as Spark's windows, watermarks and triggers take it."""
+    return f"{to_millis(duration)} milliseconds"
+
+
 def each_duration(durations: Iterable[Duration]) -> Column:
     """Repeat the row once for each distinct duration, which this column gives in milliseconds."""
     return F.explode(F.lit(sorted(set(map(to_millis, durations)))).cast("array<long>"))

@@ -16,6 +16,7 @@ from tideline.operators.windows import aggregate_windows, assign_windows, cumula
 from tideline.sources.schemas import ORDERS, check_schema
 from tideline.sources.tables import write_snapshot
 
+SECONDS = tumble("1 second")
 MINUTES = tumble("1 minute")
 MOVING_MINUTES = hop("1 minute", "15 seconds")
 GROWING_MINUTES = cumulate("1 minute", "15 seconds")
@@ -29,7 +30,7 @@ def window_counts(orders: DataFrame) -> DataFrame:
 
 def second_counts(orders: DataFrame) -> DataFrame:
     """The ``window_time`` and ``order_count`` of every non-empty second, of a table or a watermarked stream."""
-    counts = aggregate_windows(orders, tumble("1 second"), order_count=F.count("*"))
+    counts = aggregate_windows(orders, SECONDS, order_count=F.count("*"))
     return counts.select(window_time().alias("window_time"), "order_count")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, period_number
 from tideline.jobs import order_analytics
-from tideline.jobs.order_analytics import COUNT_WINDOW, GROWING_MINUTES, MINUTES, MOVING_MINUTES
+from tideline.jobs.order_analytics import COUNT_WINDOW, GROWING_MINUTES, MINUTES, MOVING_MINUTES, SECONDS
 from tideline.operators.filters import require
-from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows
+from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows, window_time
 from tideline.sources.schemas import CLICKS, ORDERS
 from tideline.streaming.dedup import append_first_copies
 from tideline.streaming.job import StreamJob
+from tideline.streaming.logs import count_records
 from tideline.streaming.ordered import stream_row_changes, stream_window_changes
 from tideline.streaming.retractions import total_latest_rows
 from tideline.streaming.sinks import append_to_table, upsert_to_table
@@ -47,9 +48,16 @@ def cumulated_revenue(orders: DataFrame, folder: str, delay: Duration = ORDERS.d
     return append_to_table(steps, folder)
 
 
-def count_changes(watermarked_orders: DataFrame, folder: str) -> StreamJob:
+def count_changes(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> StreamJob:
     """Append the orders of each second as it closes, with the change from the previous non-empty second."""
-    seconds = order_analytics.second_counts(watermarked_orders)
+    seconds = order_analytics.second_counts(declare_watermark(orders, delay))
+    return stream_window_changes(seconds, folder, "order_count", "previous_count")
+
+
+def record_count_changes(records: DataFrame, folder: str) -> StreamJob:
+    """Like :func:`count_changes`, but straight from log records, which may be damaged or delivered twice."""
+    counts = count_records(records, ORDERS, SECONDS)
+    seconds = counts.select(window_time().alias("window_time"), F.col("record_count").alias("order_count"))
     return stream_window_changes(seconds, folder, "order_count", "previous_count")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.bitsets import block_of, distinct_in_block
 from tideline.functions.times import millis_between
 from tideline.sources.scratch import materialize
 
@@ -52,39 +53,32 @@ def _is_unread() -> Column:
     return F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset"))
 
 
-def _unread(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """One row per reader and unread record. What every reader has read is dropped before the shuffle."""
-    wanted = log.alias("log").join(
-        starts.alias("starts"),
-        [*[F.col(f"log.{name}") == F.col(f"starts.{name}") for name in PARTITION], _is_unread()],
-        "left_semi",
-    )
-    return wanted.distinct().join(starts, PARTITION).where(_is_unread())
-
-
 def unread_records(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """The records that each ``reader_group`` would get if it resumed now."""
-    return _unread(log, _start_offsets(commits, log)).select("reader_group", *log.columns)
+    """The records that each ``reader_group`` would get if it resumed now.
+
+    What every reader has read is dropped before the shuffle that merges copies.
+    """
+    starts = _start_offsets(commits, log)
+    same_partition = [F.col(f"log.{name}") == F.col(f"starts.{name}") for name in PARTITION]
+    wanted = log.alias("log").join(starts.alias("starts"), [*same_partition, _is_unread()], "left_semi")
+    return wanted.distinct().join(starts, PARTITION).where(_is_unread()).select("reader_group", *log.columns)
 
 
 def reader_lag(log: DataFrame, commits: DataFrame, declared: DataFrame) -> DataFrame:
     """Per reader and declared partition: ``start_offset``, ``unread_records`` and ``lag_ms`` in event time."""
-    starts = _start_offsets(commits, declared)
-    times = log.select(*POSITION, "record_time")
-    heads = times.groupBy(*PARTITION).agg(F.max("record_time").alias("head_time"))
-    behind = (
-        _unread(times, starts)
-        .groupBy("reader_group", *PARTITION)
-        .agg(F.count("*").alias("unread_records"), F.min("record_time").alias("oldest_time"))
-    )
-    return (
-        starts.join(behind, ["reader_group", *PARTITION], "left")
-        .join(heads, PARTITION, "left")
-        .select(
-            "reader_group",
-            *PARTITION,
-            "start_offset",
-            F.zeroifnull("unread_records").alias("unread_records"),
-            millis_between("oldest_time", "head_time").alias("lag_ms"),
+    starts, assignment = _start_offsets(commits, declared), ["reader_group", *PARTITION]
+    unread_offset = F.when(_is_unread(), F.col("log_offset"))
+    blocks = (
+        log.join(starts, PARTITION)
+        .groupBy(*assignment, block_of(unread_offset))
+        .agg(
+            distinct_in_block(unread_offset).alias("unread_records"),
+            F.min(F.when(_is_unread(), F.col("record_time"))).alias("oldest_time"),
+            F.max("record_time").alias("head_time"),
         )
     )
+    behind = blocks.groupBy(*assignment).agg(
+        F.sum("unread_records").alias("unread_records"),
+        millis_between(F.min("oldest_time"), F.max("head_time")).alias("lag_ms"),
+    )
+    return starts.join(behind, assignment, "left").fillna({"unread_records": 0})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +10,8 @@ from pyspark.sql import functions as F
 from tideline.functions.times import Duration, floor_time, plus
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER
-from tideline.operators.scans import following, previous, running_sum, so_far
+from tideline.operators.scans import following, last_known, position, previous, running_sum, so_far
 from tideline.operators.slicing import slice_events
-from tideline.sources.scratch import materialize
-
-
-def _extent(row: Column) -> list[Column]:
-    return [F.count("*").alias("row_count"), F.min(row).alias("first"), F.max(row).alias("last")]
-
-
-def _merged_extent() -> list[Column]:
-    return [F.sum("row_count").alias("row_count"), F.min("first").alias("first"), F.max("last").alias("last")]
 
 
 def value_runs(
@@ -36,28 +26,27 @@ def value_runs(
     Columns: the keys, ``run_no`` from 1, ``row_count``, and the structs ``first``, ``last`` and
     ``next`` (the row after the run, or null), each holding the order columns and ``value``.
 
-    Each slice reduces its rows to pieces of runs. Pieces that meet at a cut get the same run number,
-    and only those are shuffled again to be merged. So even a single run may be larger than a task.
+    Only the rows that open or close a run are kept, and each closing row looks back for its opening
+    one. So even a single run may be larger than a task.
     """
     sliced = slice_events(rows.select(*keys, *order, value), order, keys)
     row = F.struct(*order, value)
-    neighbours = sliced.scan_keeping_slices(_before=previous(value), _after=following(row))
-    starts_run = ~F.coalesce(continues(F.col("_before"), F.col(value)), F.lit(False))
-    pieces = (
-        neighbours.withColumn("piece_no", F.count_if(starts_run).over(so_far(sliced.within_slice.forward)))
-        .groupBy(*sliced.group, "piece_no")
-        .agg(*_extent(row), F.max_by("_after", row).alias("next"))
+    placed = sliced.scan_keeping_slices(_before=previous(value), next=following(row), _place=position())
+    opens = (F.col("_place") == 1) | ~F.coalesce(continues(F.col("_before"), F.col(value)), F.lit(False))
+    closes = F.isnull("next") | ~F.coalesce(continues(F.col(value), F.col("next")[value]), F.lit(False))
+    edges = sliced.scan_further(
+        placed.where(opens | closes),
+        run_no=running_sum(opens.cast("long")),
+        _opening=last_known(F.when(opens, F.struct(row.alias("row"), "_place"))),
+    )
+    return edges.where(closes).select(
+        *keys,
+        "run_no",
+        F.expr("_place - _opening._place + 1").alias("row_count"),
+        F.col("_opening.row").alias("first"),
+        row.alias("last"),
+        "next",
     )
-    pieces = replace(sliced, rows=materialize(pieces, "run-pieces"), order=["piece_no"])
-    starts = pieces.carries({"earlier_runs": running_sum((F.col("piece_no") > 0).cast("long"))})
-    run_no = F.zeroifnull("earlier_runs") + F.col("piece_no")
-    numbered = pieces.join_carries(pieces.rows, starts).withColumn("run_no", run_no)
-
-    goes_on = F.coalesce(continues(F.col("last")[value], F.col("next")[value]), F.lit(False))
-    is_part = (F.col("piece_no") == 0) | goes_on
-    merged = numbered.where(is_part).groupBy(*keys, "run_no")
-    runs = merged.agg(*_merged_extent(), F.max_by("next", "last").alias("next"))
-    return runs.union(numbered.where(~is_part).select(*runs.columns))
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], gap: Duration, describe: Sequence[str] = ()) -> DataFrame:
@@ -69,14 +58,18 @@ def sessions(rows: DataFrame, keys: Sequence[str], gap: Duration, describe: Sequ
     Rows within one ``gap``-wide span always share a session, so they are reduced before the shuffle.
     The window then sees one row per span, however many rows a crawler sends.
     """
+    row = F.struct(*EVENT_ORDER, *describe)
     spans = (
         require(rows, "event_time")
         .groupBy(*keys, floor_time("event_time", gap).alias("span"))
-        .agg(*_extent(F.struct(*EVENT_ORDER, *describe)))
+        .agg(F.count("*").alias("row_count"), F.min(row).alias("first"), F.max(row).alias("last"))
     )
     in_order = Window.partitionBy(*keys).orderBy("span")
     after_pause = F.col("first.event_time") > plus(F.lag("last.event_time").over(in_order), gap)
-    numbered = spans.withColumn("after_pause", after_pause).withColumn(
-        "session_no", F.count_if("after_pause").over(so_far(in_order))
+    return (
+        spans.withColumn("after_pause", after_pause)
+        .withColumn("session_no", F.count_if("after_pause").over(so_far(in_order)))
+        .groupBy(*keys, "session_no")
+        .agg(F.sum("row_count").alias("row_count"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .drop("session_no")
     )
-    return numbered.groupBy(*keys, "session_no").agg(*_merged_extent()).drop("session_no")

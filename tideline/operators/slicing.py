@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tideline.operators.joins import join_null_safe
 from tideline.operators.scans import Ordering, Scan
+from tideline.sources.scratch import materialize
 
 SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.tideline.slice.minRows"
@@ -87,8 +88,18 @@ class SlicedRows:
 
     def scan_keeping_slices(self, **scans: Scan) -> DataFrame:
         """Like :meth:`scan`, for callers that go on working per slice without another shuffle."""
+        return self._inherit(self._scan_within(self.spread(), scans), scans)
+
+    def scan_further(self, scanned: DataFrame, **scans: Scan) -> DataFrame:
+        """New columns for some rows of :meth:`scan_keeping_slices`, which are written once but not shuffled again."""
+        saved = materialize(self._scan_within(scanned, scans), "scanned")
+        return replace(self, rows=saved)._inherit(saved, scans).drop(SLICE)
+
+    def _scan_within(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        return rows.withColumns({name: scan.within(self.within_slice) for name, scan in scans.items()})
+
+    def _inherit(self, local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
-        local = self.spread().withColumns({name: scan.within(self.within_slice) for name, scan in scans.items()})
         combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         return self.join_carries(local, self.carries(carried)).withColumns(combined).drop(*carried)
 

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, add_millis, floor_time, plus, positive_millis
+from tideline.functions.times import Duration, add_millis, floor_time, interval_text, plus, positive_millis
 
 BOUNDS = ("window_start", "window_end")
 
@@ -72,9 +72,8 @@ def window_time(window_end: Column | str = "window_end") -> Column:
 
 def _with_bounds(rows: DataFrame, windows: Windows, time: str) -> DataFrame:
     """One row per row and window. ``_SPAN`` is Spark's window struct, by which a stream closes windows."""
-    size, step = (f"{positive_millis(length)} milliseconds" for length in (windows.size, windows.step))
     span = F.col(_SPAN)
-    spanned = rows.select("*", F.window(time, size, step).alias(_SPAN))
+    spanned = rows.select("*", F.window(time, interval_text(windows.size), interval_text(windows.step)).alias(_SPAN))
     if not windows.cumulative:
         return spanned.withColumns({"window_start": span.start, "window_end": span.end})
     # A cumulating window is a hopping one cut off at the start of the period that holds the row.

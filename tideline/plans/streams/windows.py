@@ -9,7 +9,6 @@ from tideline.jobs import shop_streams
 from tideline.sources.datasets import read_stream, read_table
 from tideline.sources.schemas import CLICKS, ORDERS, TOPIC_LOG
 from tideline.sources.scratch import scratch_path
-from tideline.streaming.logs import distinct_record_times
 from tideline.streaming.replay import Replay
 
 
@@ -45,8 +44,8 @@ def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str, fold
 
 def stream_orders_per_second_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """From raw order records to orders per second and their change, appended as each second closes."""
-    orders = distinct_record_times(read_stream(spark, data_dir, TOPIC_LOG), ORDERS, "1 second")
-    return shop_streams.count_changes(orders, folder or scratch_path(spark, "count-changes")).drain()
+    records = read_stream(spark, data_dir, TOPIC_LOG)
+    return shop_streams.record_count_changes(records, folder or scratch_path(spark, "count-changes")).drain()
 
 
 def stream_windows_with_late_output(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

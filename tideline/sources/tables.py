@@ -12,6 +12,7 @@ saw, which lets a job that writes several tables repeat a half-finished step.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from typing import Any
 
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 from tideline.sources.files import Files, OwnFolder
 
 _COMMITS = "_commits"
+_VERSION_FOLDER = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
 _READABLE_VERSIONS = 3
 _VERSION, _DELETED, _SEGMENT = "_version", "_deleted", "segment"
 
@@ -35,7 +37,7 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("v").rpartition("-")[0])
+    return int(_VERSION_FOLDER.fullmatch(folder)[1])
 
 
 class _VersionedTable:
@@ -82,8 +84,8 @@ class _VersionedTable:
     def unused_folders(self) -> list[str]:
         """Paths of the superseded and failed versions that earlier runs left. The table never deletes those."""
         in_use, last = self._folders_in_use(), self.last_version()
-        finished = [name for name in self._files.names() if last is not None and _version_of(name) <= last]
-        return [self._files.path(name) for name in finished if name not in in_use]
+        unused = [name for name in self._files.names() if _VERSION_FOLDER.fullmatch(name) and name not in in_use]
+        return [self._files.path(name) for name in unused if last is not None and _version_of(name) <= last]
 
     def _folders_in_use(self) -> set[str]:
         return set(self._folders.values())

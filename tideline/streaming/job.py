@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tideline.functions.times import Duration, to_millis
+from tideline.functions.times import Duration, interval_text
 from tideline.session import STATE_SETTINGS
 
 
@@ -51,7 +51,7 @@ class StreamJob:
         if interval is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{to_millis(interval)} milliseconds")
+            writer = writer.trigger(processingTime=interval_text(interval))
         try:
             with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
                 return writer.start()

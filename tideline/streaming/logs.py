@@ -8,7 +8,9 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, positive_millis
+from tideline.functions.bitsets import block_of, distinct_in_block
+from tideline.functions.times import interval_text
+from tideline.operators.windows import Windows, aggregate_windows
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import EventSource
 from tideline.sources.tables import AppendTable
@@ -61,7 +63,8 @@ def ingest_topic(records: DataFrame, folder: str, source: EventSource) -> Stream
         heads |= {partition: max(high, heads.get(partition, high)) for partition, _, high in spans}
         output.append(batch_id, decode(unseen, source), heads=heads)
 
-    return for_each_batch(records.where(F.col("topic") == source.topic).drop("record_key"), folder, output, process)
+    own_records = records.where(F.col("topic") == source.topic).drop("record_key")
+    return for_each_batch(own_records, folder, output, process, reuse=True)
 
 
 def topic_events(records: DataFrame, source: EventSource) -> DataFrame:
@@ -77,13 +80,17 @@ def topic_events(records: DataFrame, source: EventSource) -> DataFrame:
     return decode(records, source).withColumns(arrival).select(*source.schema.names)
 
 
-def distinct_record_times(records: DataFrame, source: EventSource, precision: Duration) -> DataFrame:
-    """One watermarked ``event_time`` per sound record, however often it is delivered, for counting by window.
+def count_records(records: DataFrame, source: EventSource, windows: Windows) -> DataFrame:
+    """The final ``record_count`` of every window: its sound records, each once however often it is delivered.
 
-    Times are moved to the end of their span of ``precision``, and come out when the watermark closes
-    it. Copies share their time, so the state that recognizes them is dropped then too. Unlike
-    ``dropDuplicates``, an aggregate merges the copies of a record before the shuffle.
+    Copies share their time, so the state that recognizes them expires with the watermark. Unlike with
+    ``dropDuplicates``, they are merged before the shuffle, and an entry of state covers up to 64 records.
     """
-    span = F.window("event_time", f"{positive_millis(precision)} milliseconds")
-    copies = declare_watermark(decode(records, source), source.delay).groupBy(span, *_POSITION).count()
-    return copies.select(F.window_time("window").alias("event_time"))
+    offset, pane = F.col("log_offset"), F.window("event_time", interval_text(windows.pane))
+    blocks = (
+        declare_watermark(decode(records, source), source.delay)
+        .groupBy(pane, "partition_no", block_of(offset))
+        .agg(distinct_in_block(offset).alias("records"))
+        .select(F.window_time("window").alias("event_time"), "records")
+    )
+    return aggregate_windows(blocks, windows, record_count=F.sum("records"))

@@ -65,7 +65,7 @@ def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:
         ordered = with_sort_position(buffer.release(batch, batch_id), first_position=written + 1)
         output.append(batch_id, ordered, written=written + F.count("*"))
 
-    return for_each_batch(stream, folder, output, process)
+    return for_each_batch(stream, folder, output, process, reuse=True)
 
 
 class _Comparison:
@@ -107,7 +107,7 @@ def stream_row_changes(
     def process(batch: DataFrame, batch_id: int) -> None:
         comparison.process(buffer.release(batch, batch_id).drop("wm"), batch_id)
 
-    return for_each_batch(stream, folder, comparison.output, process)
+    return for_each_batch(stream, folder, comparison.output, process, reuse=True)
 
 
 def stream_window_changes(
@@ -139,4 +139,4 @@ def copy_first_arrivals(stream: DataFrame, folder: str, count: int) -> StreamJob
         if written < count:
             output.append(batch_id, first_arrivals(batch, count - written), written=written + F.count("*"))
 
-    return for_each_batch(stream, folder, output, process)
+    return for_each_batch(stream, folder, output, process, reuse=True)

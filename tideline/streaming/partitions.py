@@ -19,6 +19,7 @@ from tideline.operators.partitions import (
     opening_standings,
 )
 from tideline.sources.schemas import EventSource
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import AppendTable, KeyedTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, output_path
@@ -56,9 +57,12 @@ def track_partition_watermarks(
         )
 
     table = KeyedTable(declared.sparkSession, output_path(folder), PARTITION, describe(totals).schema)
-    return for_each_batch(
-        totals, folder, table, lambda batch, batch_id: table.upsert(batch_id, describe(batch)), "complete", reuse=True
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # Written out first: the join may skip parts of the batch, whose state would then not be saved.
+        table.upsert(batch_id, describe(materialize(batch, "progress")))
+
+    return for_each_batch(totals, folder, table, process, mode="complete")
 
 
 def with_heartbeat(stream: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
@@ -101,4 +105,4 @@ def alert_on_idle_partitions(
         alerts = changes.unpivot("partition_no", None, "alert", "alert_time").dropna()
         output.append(batch_id, alerts, clock=now, standings=progress.standings())
 
-    return for_each_batch(arrivals, folder, output, process)
+    return for_each_batch(arrivals, folder, output, process, reuse=True)

@@ -67,4 +67,4 @@ def total_latest_rows(stream: DataFrame, folder: str, key: str, group: str, amou
         winners.upsert(batch_id, changes)
         totals.upsert(batch_id, _add_up(net.union(stored), group), deleted=F.col("row_count") == 0)
 
-    return for_each_batch(events, folder, totals, process)
+    return for_each_batch(events, folder, totals, process, reuse=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tideline.sources.datasets import stream_files
 from tideline.sources.schemas import EventSource
-from tideline.sources.scratch import materialize, scratch_scope
+from tideline.sources.scratch import scratch_scope
 from tideline.sources.tables import AppendTable, KeyedTable
 from tideline.streaming.job import StreamJob
 
@@ -63,8 +63,8 @@ def for_each_batch(
     ``process`` must commit ``batch_id`` to ``output`` last, after any other table. A batch that
     Spark repeats after a failure is then either skipped or finished, but never applied twice.
 
-    With ``reuse`` the batch is first written to scratch. A stateful stream needs that unless
-    ``process`` reads all of the batch exactly once.
+    Say ``reuse`` if ``process`` reads the batch more than once. It is then cached, so that the source is
+    fetched, and any state updated, only once.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +72,10 @@ def for_each_batch(
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope():
-            process(materialize(batch, "batch") if reuse else batch, batch_id)
+        try:
+            with scratch_scope():
+                process(batch.persist() if reuse else batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return StreamJob(stream, folder, lambda rows: rows.writeStream.foreachBatch(run), output.read, mode)

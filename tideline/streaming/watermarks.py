@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant, to_millis
+from tideline.functions.times import Duration, instant, interval_text, to_millis
 from tideline.operators.filters import require
 from tideline.operators.lateness import late_counts, split_late
 from tideline.operators.ordering import first_arrivals
@@ -22,7 +22,7 @@ from tideline.streaming.sinks import for_each_batch, late_path, output_path
 
 def declare_watermark(stream: DataFrame, delay: Duration) -> DataFrame:
     """The timed rows, with Spark's own watermark ``delay`` behind the latest of them, for window aggregates."""
-    return require(stream, "event_time").withWatermark("event_time", f"{to_millis(delay)} milliseconds")
+    return require(stream, "event_time").withWatermark("event_time", interval_text(delay))
 
 
 def next_watermark(watermark: int | None, delay: Duration, time: Column | str = "event_time") -> Column:
@@ -58,7 +58,7 @@ def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJ
         diverted.append(batch_id, late)
         output.append(batch_id, on_time, watermark=next_watermark(watermark, delay))
 
-    return for_each_batch(stream, folder, output, process)
+    return for_each_batch(stream, folder, output, process, reuse=True)
 
 
 def publish_late_totals(stream: DataFrame, folder: str, delay: Duration, limit: int | None = None) -> StreamJob:

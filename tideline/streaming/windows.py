@@ -51,7 +51,7 @@ class WindowsWithLateOutput:
         self.late = AppendTable(spark, late_path(folder), windowed.schema)
         self.open = SnapshotTable(spark, f"{folder}/open", unfinished.schema)
         self.closed = AppendTable(spark, output_path(folder), self._finish(unfinished).schema)
-        self.job = for_each_batch(windowed, folder, self.closed, self._process)
+        self.job = for_each_batch(windowed, folder, self.closed, self._process, reuse=True)
 
     def _finish(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns(self._results).drop(_LATEST)
