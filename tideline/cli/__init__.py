@@ -5,15 +5,19 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tideline.cli import batch, streams
+from tideline.plans import catalog
 from tideline.session import build_session
 from tideline.sources.scratch import scratch_scope
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each sets ``run``, a function of the session and the parsed arguments."""
+    """The parser of all commands. Those that need Spark set ``run``, a function of the session and the options."""
     parser = argparse.ArgumentParser(prog="tideline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
+    commands.add_parser("list", help="List the ready-made queries.")
     batch.add_commands(commands)
     streams.add_commands(commands)
     return parser
@@ -23,8 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and remove the scratch space that it used."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    if options.command == "list":
+        for name, query in catalog().items():
+            print(f"{name:38}{query.__doc__.splitlines()[0]}")
+        return
     try:
         with scratch_scope():
             options.run(build_session(), options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

@@ -31,12 +31,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
-def _list(spark: SparkSession, options: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name:38}{query.__doc__.splitlines()[0]}")
-
-
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     query = catalog()[options.name]
@@ -100,8 +94,6 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
 
 def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
-    add_command(commands, "list", _list)
-
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of the names that 'list' shows")
     query.add_argument("--folder", help="where the query keeps its tables and checkpoint, to resume from next time")

@@ -6,29 +6,55 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Streaming state lives on disk, not on the executors' heaps. Streaming jobs fill these in if they are unset.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_SETTINGS = {
-    **STATE_SETTINGS,
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the call site of every column costs several calls to the JVM, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TABLE_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column costs several calls to the JVM, in every micro-batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state lives on disk, not on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def streaming_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that streaming jobs use where the session has none.
+
+    Every shuffle partition has its own state store, and 200 of those are too many for one machine.
+    """
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    return _STATE_DEFAULTS | cores
+
+
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those ``defaults`` for which the session has no setting, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create the session. Without a ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tideline").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create the session. The master and SQL settings of ``spark-submit`` apply unless given here."""
+    builder = SparkSession.builder.appName("tideline").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in(spark, _TABLE_DEFAULTS | streaming_defaults(spark))
+    return spark

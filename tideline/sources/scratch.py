@@ -12,6 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.session import is_local
 from tideline.sources.files import Files, OwnFolder
 
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("open_scope", default=None)
@@ -28,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _local_root()
 

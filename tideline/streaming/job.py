@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideline.functions.times import Duration, interval_text
-from tideline.session import STATE_SETTINGS
+from tideline.session import fill_in, streaming_defaults
 
 
 class RevisableInput(ValueError):
@@ -19,15 +19,13 @@ class RevisableInput(ValueError):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _streaming_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for the moment in which a starting query copies them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    filled = fill_in(spark, streaming_defaults(spark))
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled:
             spark.conf.unset(name)
 
 
@@ -53,7 +51,7 @@ class StreamJob:
         else:
             writer = writer.trigger(processingTime=interval_text(interval))
         try:
-            with _default_settings(self.stream.sparkSession, STATE_SETTINGS):
+            with _streaming_settings(self.stream.sparkSession):
                 return writer.start()
         except AnalysisException as error:
             if self.mode == "append" and (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):

@@ -19,11 +19,14 @@ from tideline.operators.partitions import (
     opening_standings,
 )
 from tideline.sources.schemas import EventSource
-from tideline.sources.scratch import materialize
 from tideline.sources.tables import AppendTable, KeyedTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, output_path
 
+_PROGRESS = (
+    "topic string, partition_no bigint, row_count bigint, "
+    "partition_wm timestamp, topic_wm timestamp, is_slowest boolean"
+)
 _ALERT = "partition_no bigint, alert string, alert_time timestamp"
 
 
@@ -33,36 +36,32 @@ def track_partition_watermarks(
     """Keep one row per declared partition of the streams' topics, empty partitions too.
 
     A row has the partition's ``row_count`` and ``partition_wm``, the ``topic_wm`` (the lowest of the
-    topic, null while any is null) and whether it ``is_slowest``. State is one entry per partition.
+    topic, null while any is null) and whether it ``is_slowest``. The table is the job's only state.
     """
-    events = [
+    marked = [
         stream.select(F.lit(source.topic).alias("topic"), "partition_no", minus("event_time", source.delay).alias("wm"))
         for source, stream in streams
     ]
-    totals = (
-        reduce(DataFrame.union, events)
-        .groupBy(*PARTITION)
-        .agg(F.count("*").alias("row_count"), F.max("wm").alias("partition_wm"))
-    )
+    events = reduce(DataFrame.union, marked)
     watched = declared.where(F.col("topic").isin([source.topic for source, _ in streams])).select(*PARTITION).distinct()
+    table = KeyedTable(declared.sparkSession, output_path(folder), PARTITION, T.StructType.fromDDL(_PROGRESS))
     slowest_first = Window.partitionBy("topic").orderBy("partition_wm", "partition_no")
 
-    def describe(progress: DataFrame) -> DataFrame:
-        return watched.join(progress, PARTITION, "left").withColumns(
+    def process(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*PARTITION).agg(F.count("*").alias("added"), F.max("wm").alias("wm"))
+        progress = table.with_stored(watched.join(added, PARTITION, "left")).withColumns(
             {
-                "row_count": F.zeroifnull("row_count"),
-                "topic_wm": F.first("partition_wm").over(slowest_first),
-                "is_slowest": F.row_number().over(slowest_first) == 1,
+                "row_count": F.zeroifnull("stored.row_count") + F.zeroifnull("added"),
+                "partition_wm": F.greatest("stored.partition_wm", "wm"),
             }
         )
+        ranking = {
+            "topic_wm": F.first("partition_wm").over(slowest_first),
+            "is_slowest": F.row_number().over(slowest_first) == 1,
+        }
+        table.upsert(batch_id, progress.withColumns(ranking))
 
-    table = KeyedTable(declared.sparkSession, output_path(folder), PARTITION, describe(totals).schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Written out first: the join may skip parts of the batch, whose state would then not be saved.
-        table.upsert(batch_id, describe(materialize(batch, "progress")))
-
-    return for_each_batch(totals, folder, table, process, mode="complete")
+    return for_each_batch(events, folder, table, process)
 
 
 def with_heartbeat(stream: DataFrame, heartbeat: DataFrame | None) -> DataFrame:
