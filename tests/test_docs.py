@@ -6,30 +6,36 @@ import re
 import shlex
 from pathlib import Path
 
+import pytest
+
 from tideline.cli import build_parser
 from tideline.sources.scratch import scratch_scope
 
 ROOT = Path(__file__).resolve().parents[1]
-README = (ROOT / "README.md").read_text(encoding="utf-8")
 
 
-def test_the_python_example_runs(spark, awkward_dir, tmp_path):
-    [example] = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+@pytest.fixture
+def readme() -> str:
+    return (ROOT / "README.md").read_text(encoding="utf-8")
+
+
+def test_the_python_example_runs(readme, spark, awkward_dir, tmp_path):
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     names = {"spark": spark, "data_dir": awkward_dir, "job_folder": str(tmp_path)}
     with scratch_scope():
         exec(example, names)
         assert not any(names[result].isEmpty() for result in ("revenue", "changes", "late", "advice", "in_order"))
 
 
-def test_the_example_commands_are_valid():
-    commands = re.findall(r"^tideline (.*)", README.replace("\\\n", " "), re.MULTILINE)
+def test_the_example_commands_are_valid(readme):
+    commands = re.findall(r"^tideline (.*)", readme.replace("\\\n", " "), re.MULTILINE)
     assert commands
     for command in commands:
         build_parser().parse_args(shlex.split(command.partition(" # ")[0]))
 
 
-def test_each_package_imports_only_from_those_above_it():
-    packages = re.findall(r"^\| `(\w+)` \|", README.partition("## Layout")[2], re.MULTILINE)
+def test_each_package_imports_only_from_those_above_it(readme):
+    packages = re.findall(r"^\| `(\w+)` \|", readme.partition("## Layout")[2], re.MULTILINE)
     assert set(packages) == {file.parent.name for file in (ROOT / "tideline").glob("*/__init__.py")}
     for place, package in enumerate(packages):
         for file in (ROOT / "tideline" / package).rglob("*.py"):

@@ -12,6 +12,7 @@ import pytest
 from tests.datasets import write_tables
 from tests.support import data_dir, frame, values
 from tideline.models.demand import DemandModel
+from tideline.models.next_page import NextPageModel
 from tideline.plans.clicks.predictions import predict_delayed_clicks, predict_next_page
 from tideline.plans.orders.forecasts import forecast_order_counts
 from tideline.sources.datasets import read_table
@@ -123,6 +124,15 @@ def test_the_next_page_is_guessed_better_than_by_the_commonest_one(spark, folder
     assert hits >= 1.3 * sum(next_url == commonest for _, _, next_url in tested)
 
 
+def test_a_crawler_neither_shapes_the_page_rules_nor_is_held_to_them(spark):
+    people = [(user, url, "/basket") for user in range(1, 41) for url in ("/offers", f"/ware/{user}")]
+    crawler = [(0, "/offers", "/")] * 500
+    model = NextPageModel.fit(frame(spark, "user_id bigint, url string, next_url string", people + crawler))
+    clicks = frame(spark, "user_id bigint, url string", [(0, "/offers"), (1, "/offers"), (2, "/ware/new"), (99, "")])
+    guesses = values(model.predict(clicks), "user_id", "predicted_url")
+    assert guesses == [(0, "/"), (1, "/basket"), (2, "/basket"), (99, "/")]
+
+
 def test_held_out_clicks_do_not_shape_the_models(spark, tmp_path):
     """User 1 turns slow, and stops going from / to /old, only in the held-out hours."""
     early = [(1, "/", 0, 0), (1, "/old", 1, 1), (2, "/", 2, 2), (2, "/old", 3, 3)]

@@ -34,5 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             options.run(build_session(), options)
+    except KeyboardInterrupt:
+        parser.exit(130)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

@@ -9,44 +9,68 @@ from pyspark.sql import functions as F
 
 from tideline.sources.scratch import materialize
 
+# The rules suit most users, so they start this many right guesses ahead.
+_HEAD_START = 10
 
-def _section() -> Column:
-    """The first part of the path: ``/ware`` for ``/ware/1000?ref=mail``."""
-    return F.regexp_extract("url", r"^/?[^/?]*", 0)
 
+def _with_section(rows: DataFrame) -> DataFrame:
+    """Add ``section``, the first part of the path: ``/ware`` for ``/ware/1000?ref=mail``."""
+    return rows.withColumn("section", F.regexp_extract("url", r"^/?[^/?]*", 0))
 
-def _commonest_target() -> Column:
-    return F.min_by("next_url", F.struct(-F.col("moves"), "next_url"))
 
+def _best_target(weight: str) -> Column:
+    return F.min_by("next_url", F.struct(-F.col(weight), "next_url"))
 
-@dataclass(frozen=True)
-class NextPageModel:
-    """A first-order Markov model that falls back to the page's section, and then to the whole site."""
 
-    by_page: DataFrame
-    by_section: DataFrame
-    overall: str | None
+def _with_guess(clicks: DataFrame, rules: dict[str, DataFrame], commonest: str | None) -> DataFrame:
+    """Add ``predicted_url`` by the first of ``rules`` that covers the click."""
+    matched = _with_section(clicks)
+    for context, targets in rules.items():
+        matched = matched.join(targets, context, "left")
+    guess = F.coalesce(*[f"_after_{context}" for context in rules], F.lit(commonest))
+    return matched.select(*clicks.columns, guess.alias("predicted_url"))
 
-    @classmethod
-    def fit(cls, moves: DataFrame, min_moves: int = 3) -> NextPageModel:
-        """Learn from rows of ``url`` and ``next_url``. A rule needs ``min_moves`` moves that follow it."""
-        pairs = materialize(moves.groupBy("url", "next_url").agg(F.count("*").alias("moves")), "page-pairs")
 
-        def pooled(*context: Column) -> DataFrame:
-            return pairs.groupBy(*context, "next_url").agg(F.sum("moves").alias("moves"))
+@dataclass(frozen=True)
+class NextPageModel:
+    """A first-order Markov model that falls back to the page's section, and then to the ``commonest`` target.
+
+    A crawler can make a third of all moves without following anybody's habits. So a user's repeats of
+    a move count only by their square root, and the ``strays``, for whom the rules did clearly worse than
+    always guessing the commonest target, get that guess.
+    """
 
-        def rules(counts: DataFrame, context: str) -> DataFrame:
-            supported = counts.where(F.col("moves") >= min_moves).groupBy(context)
-            return materialize(supported.agg(_commonest_target().alias(f"_after_{context}")), "page-rules")
+    rules: dict[str, DataFrame]
+    commonest: str | None
+    strays: DataFrame
 
-        return cls(
-            by_page=rules(pairs, "url"),
-            by_section=rules(pooled(_section().alias("section")), "section"),
-            overall=pooled().agg(_commonest_target()).first()[0],
+    @classmethod
+    def fit(cls, moves: DataFrame, min_votes: int = 10) -> NextPageModel:
+        """Learn from rows of ``user_id``, ``url`` and ``next_url``. A rule needs ``min_votes`` for its target."""
+        habits = materialize(moves.groupBy("user_id", "url", "next_url").agg(F.count("*").alias("moves")), "habits")
+        sums = [F.sum(name).alias(name) for name in ("moves", "votes")]
+        voted = habits.withColumn("votes", F.round(F.sqrt("moves")).cast("long"))
+        pairs = _with_section(materialize(voted.groupBy("url", "next_url").agg(*sums), "page-pairs"))
+
+        def targets(context: str) -> DataFrame:
+            supported = pairs.groupBy(context, "next_url").agg(*sums).where(F.col("votes") >= min_votes)
+            best = supported.groupBy(context).agg(_best_target("votes").alias(f"_after_{context}"))
+            return materialize(best, "page-rules")
+
+        rules = {context: targets(context) for context in ("url", "section")}
+        commonest = pairs.groupBy("next_url").agg(*sums).agg(_best_target("moves")).first()[0]
+
+        disputed = _with_guess(habits, rules, commonest).where(F.col("predicted_url") != commonest)
+        wins, losses = (
+            F.sum(F.when(F.col("next_url") == guess, F.col("moves")).otherwise(0))
+            for guess in (F.col("predicted_url"), commonest)
         )
+        is_stray = losses > wins + _HEAD_START
+        strays = disputed.groupBy("user_id").agg(is_stray.alias("_is_stray")).where("_is_stray")
+        return cls(rules, commonest, materialize(strays, "strays"))
 
     def predict(self, clicks: DataFrame) -> DataFrame:
-        """Add ``predicted_url`` from the click's ``url`` alone. It is null only if nothing was learnt."""
-        matched = clicks.join(self.by_page, "url", "left").withColumn("section", _section())
-        guess = F.coalesce("_after_url", "_after_section", F.lit(self.overall))
-        return matched.join(self.by_section, "section", "left").select(*clicks.columns, guess.alias("predicted_url"))
+        """Add ``predicted_url`` from the click's ``user_id`` and ``url``. It is null only if nothing was learnt."""
+        guessed = _with_guess(clicks, self.rules, self.commonest).join(self.strays, "user_id", "left")
+        guess = F.when(F.col("_is_stray"), self.commonest).otherwise(F.col("predicted_url"))
+        return guessed.select(*clicks.columns, guess.alias("predicted_url"))

@@ -167,6 +167,7 @@ def _sample_cuts(sort_keys: DataFrame) -> list[tuple[int, str]]:
     slices = _slice_count(sort_keys.sparkSession, row_count)
     if slices == 1:
         return []
+    # One task sorts the sample, whose size is capped whatever the size of the table.
     fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
     sample = sort_keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
     evenly_spaced = f"transform(sequence(1, {slices - 1}), n -> keys[int(n / {slices} * size(keys))])"

@@ -32,7 +32,8 @@ def predict_delayed_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each recent move: the page that the user opened next, and the one that earlier moves suggested."""
-    steps = materialize(with_next_click(read_table(spark, data_dir, CLICKS)).drop("user_id"), "steps")
+    steps = materialize(with_next_click(read_table(spark, data_dir, CLICKS)), "steps")
     moves = require(steps, "next_url")
     is_test = F.col("next_time") > _training_end(steps, "event_time")
-    return NextPageModel.fit(moves.where(~is_test)).predict(moves.where(is_test).select("seq", "url", "next_url"))
+    model = NextPageModel.fit(moves.where(~is_test))
+    return model.predict(moves.where(is_test)).select("seq", "url", "next_url", "predicted_url")
