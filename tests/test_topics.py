@@ -13,6 +13,7 @@ from tideline.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topi
 from tideline.streaming.logs import ingest_topic, relay, topic_events
 from tideline.streaming.sinks import append_to_table, follow_table
 
+# The damaged value is made up for the tests.
 RECORDS = [
     ("clicks", 3, 7, b"\x00key", b"{broken", 1.5),
     ("clicks", 3, 7, None, None, None),

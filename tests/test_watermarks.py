@@ -165,6 +165,8 @@ def test_the_watermark_cannot_be_read_on_revisable_rows(inbox, folder):
         tag_with_watermark(latest_per_key(inbox.stream(), ["user_id"]), folder, DELAY).run()
 
 
-def test_a_streaming_job_refuses_a_table(clicks, folder):
+def test_streams_and_tables_are_each_sent_to_their_own_functions(clicks, inbox, folder):
+    with pytest.raises(ValueError, match="expected stored rows"):
+        with_watermark(inbox.stream(), DELAY)
     with pytest.raises(ValueError, match="expected a stream"):
         tag_with_watermark(clicks, folder, DELAY)

@@ -20,11 +20,13 @@ def value_runs(
     value: str,
     continues: Callable[[Column, Column], Column],
     order: Sequence[str] = EVENT_ORDER,
+    singles: bool = True,
 ) -> DataFrame:
     """One row per longest stretch of a key's rows in which ``continues(value before, value)`` holds.
 
     Columns: the keys, ``run_no`` from 1, ``row_count``, and the structs ``first``, ``last`` and
-    ``next`` (the row after the run, or null), each holding the order columns and ``value``.
+    ``next`` (the row after the run, or null), each holding the order columns and ``value``. Without
+    ``singles``, a row on its own does not count as a run.
 
     Only the rows that open or close a run are kept, and each closing row looks back for its opening
     one. So even a single run may be larger than a task.
@@ -35,7 +37,7 @@ def value_runs(
     opens = (F.col("_place") == 1) | ~F.coalesce(continues(F.col("_before"), F.col(value)), F.lit(False))
     closes = F.isnull("next") | ~F.coalesce(continues(F.col(value), F.col("next")[value]), F.lit(False))
     edges = sliced.scan_further(
-        placed.where(opens | closes),
+        placed.where((opens | closes) if singles else (opens != closes)),
         run_no=running_sum(opens.cast("long")),
         _opening=last_known(F.when(opens, F.struct(row.alias("row"), "_place"))),
     )

@@ -128,6 +128,7 @@ def slice_series(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> Sliced
     The calendar bounds both levels, whatever the traffic: a slice holds 600 seconds or 3,000 ticks
     of a key, and a year has 52,560 slices. No job runs until the result is used.
     """
+    _check_table(rows)
     millis = F.unix_millis(time) if _is_instant(rows, time) else F.col(time)
     return SlicedRows(rows.withColumn(SLICE, F.floor(millis / _SERIES_SLICE_MILLIS)), keys, [time])
 
@@ -138,8 +139,10 @@ def slice_events(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
     The cuts are quantiles of a sample of the sort key, which costs two narrow passes over ``rows``.
     The sample decides only how even the slices are, never the result. Unlike the bounds of
     ``repartitionByRange``, the cuts are literals in the plan. Every branch of the plan and every
-    retried task therefore agrees on a row's slice, and the rows need not be saved in between.
+    retried task therefore agrees on a row's slice, and the rows need not be saved in between. They
+    must only be the same each time that they are computed.
     """
+    _check_table(rows)
     key_hash = F.xxhash64(*keys) if keys else F.lit(0)
     place = [F.unix_micros(name).alias(name) if _is_instant(rows, name) else name for name in order]
     keyed = rows.withColumns({_SORT_KEY: F.struct(key_hash.alias(_KEY_HASH), *place), SLICE: F.lit(0)})
@@ -148,6 +151,11 @@ def slice_events(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
     return _EvenSlices(sliced, keys, order, len(cuts) + 1, key_hash.isin(sorted({cut_key for cut_key, _ in cuts})))
 
 
+def _check_table(rows: DataFrame) -> None:
+    if rows.isStreaming:
+        raise ValueError("expected stored rows; for a stream use the jobs in tideline.streaming")
+
+
 def _is_instant(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, T.TimestampType)
 

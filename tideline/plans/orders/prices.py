@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def product_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history_intervals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A written history table: which price each product had from when to when."""
-    runs = value_runs(_priced_orders(spark, data_dir), ["product_id"], "price", lambda before, price: price == before)
+    runs = value_runs(_priced_orders(spark, data_dir), ["product_id"], "price", operator.eq)
     history = runs.select(
         "product_id",
         F.col("run_no").alias("version_no"),
@@ -63,7 +65,7 @@ def price_history_intervals(spark: SparkSession, data_dir: str, folder: str | No
 
 def price_fall_runs(spark: SparkSession, data_dir: str, min_falls: int = 2) -> DataFrame:
     """The stretches in which a product's price fell with every order, at least twice in a row."""
-    runs = value_runs(_priced_orders(spark, data_dir), ["product_id"], "price", lambda before, price: price < before)
+    runs = value_runs(_priced_orders(spark, data_dir), ["product_id"], "price", operator.gt, singles=False)
     return runs.where(F.col("row_count") > min_falls).select(
         F.col("first.seq").alias("start_seq"),
         "product_id",
