@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, run_ahead, run_sql, values
+from tests.datasets import awkward_tables
+from tests.support import Inbox, assert_same, at, run_ahead, run_sql, values
 from tideline.cli import main
 from tideline.cli.streams import JOBS
 from tideline.jobs.hourly_loads import MinuteTotals
@@ -16,7 +17,7 @@ from tideline.jobs.order_analytics import ANALYSES
 from tideline.plans import catalog, sql_definition
 from tideline.sources.datasets import read_table, table_path
 from tideline.sources.records import decode
-from tideline.sources.schemas import CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_LOG
+from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_LOG
 from tideline.sources.tables import read_result
 from tideline.sources.topics import open_topic
 
@@ -123,6 +124,36 @@ def test_clicks_survive_being_published_relayed_and_ingested(spark, awkward_dir,
         assert values(read_result(spark, f"{tmp_path}/{job}/output"), *columns) == expected
 
 
+def test_a_job_follows_the_growing_output_of_another(spark, tmp_path):
+    inbox, first, counts = Inbox(spark, tmp_path / "orders", ORDERS.schema), tmp_path / "first", tmp_path / "counts"
+    for times, expected in [([1, 7], [(0, 1), (5, 1)]), ([12, 2, 3], [(0, 2), (5, 1), (10, 1)])]:
+        inbox.add([{"seq": seq, "event_time": time} for seq, time in enumerate(times, len(times) * 10)])
+        run("stream", "copy-first", ORDERS.name, "--count", 4, "--input", inbox.path, "--folder", first)
+        run("stream", "updating-counts", ORDERS.name, "--input", first / "output", "--folder", counts)
+        assert values(read_result(spark, f"{counts}/output")) == expected
+
+
+def test_a_backlog_can_be_filtered_and_taken_in_bounded_batches(spark, awkward_dir, tmp_path, caplog):
+    inbox, orders = Inbox(spark, tmp_path / "orders", ORDERS.schema), awkward_tables()[ORDERS.name]
+    for portion in range(3):
+        inbox.add(orders[portion::3])
+    settings = ("--where", "customer_id < 3005", "--option", "maxFilesPerTrigger", 1)
+    run("stream", "latest-orders", ORDERS.name, "--input", inbox.path, "--folder", tmp_path / "job", *settings)
+    expected = spark.createDataFrame(stated_result(awkward_dir, "latest_order_per_customer"))
+    assert_same(read_result(spark, f"{tmp_path}/job/output"), expected.where("customer_id < 3005"))
+    assert f"{tmp_path}/job: batch 2, " in caplog.text
+
+
+def test_clicks_can_be_published_under_one_key_and_out_of_order(spark, awkward_dir, tmp_path):
+    clicks, address = table_path(awkward_dir, CLICKS), f"{tmp_path}/log#{KEYED_CLICKS.topic}"
+    reshaping = ("--as", KEYED_CLICKS.name, "--set", "partition_key", 1, "--jitter", 5, "--partitions", 2)
+    run("publish", CLICKS.name, "--input", clicks, "--to", address, "--folder", tmp_path / "job", *reshaping)
+    published = decode(open_topic(address).read(spark), KEYED_CLICKS)
+    assert set(values(published, "partition_key", "partition_no")) in ({(1, 0)}, {(1, 1)})
+    expected = stated_result(awkward_dir, "shift_clicks_to_log")
+    assert_same(published.select(expected.column_names), expected)
+
+
 def test_generated_orders_flow_until_the_job_is_stopped(spark, tmp_path):
     address = f"{tmp_path}/log#orders"
     with ThreadPoolExecutor(1) as pool:
@@ -146,7 +177,8 @@ def rows_written(request, spark, awkward_dir, tmp_path_factory):
 
     def run_job(job: str) -> int:
         source = CLICKS if job == "page-counts" else ORDERS
-        settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "2 seconds")
+        settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "2 seconds", "--count", 5)
+        settings += ("--statement", "SELECT seq FROM order_events", "--keys", "seq")
         run("stream", job, source.name, "--input", table_path(awkward_dir, source), "--folder", root / job, *settings)
         return read_result(spark, str(root / job / "output")).count()
 

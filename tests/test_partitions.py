@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.support import Inbox, frame, values
+from tideline.jobs.shop_streams import counts_with_late_output
 from tideline.operators.partitions import idle_periods, observe_partitions, timeout_outcomes, watermark_checks
 from tideline.sources.schemas import KEYED_CLICKS
 from tideline.sources.tables import read_result
-from tideline.streaming.ordered import sort_partitioned_stream
+from tideline.streaming.ordered import sort_stream, stream_row_changes
 from tideline.streaming.partitions import alert_on_idle_partitions
+from tideline.streaming.rules import SlowestPartition
 from tideline.streaming.sinks import late_path
 
 DELAY = "5 seconds"
@@ -56,7 +58,7 @@ def test_a_silence_of_exactly_the_timeout_counts(spark):
 
 def test_without_a_timeout_a_stream_waits_for_the_empty_partition(inbox, tmp_path):
     def released() -> list[tuple]:
-        job = sort_partitioned_stream(inbox.stream(), str(tmp_path / "job"), DELAY, [0, 1], "0 seconds")
+        job = sort_stream(inbox.stream(), str(tmp_path / "job"), SlowestPartition(DELAY, [0, 1], "0 seconds"))
         return values(job.drain(), "sort_position", "event_time")
 
     inbox.add(ONE_SIDED)
@@ -70,19 +72,43 @@ def test_after_the_timeout_the_rows_of_a_silent_partition_come_late(spark, inbox
     # The second batch claims to have arrived before the end of the first.
     for batch in (ONE_SIDED, [_click(1, 3.001, event_time=1)]):
         inbox.add(batch)
-        assert sort_partitioned_stream(inbox.stream(), folder, DELAY, [0, 1], "10 seconds").drain().count() == 250
+        assert sort_stream(inbox.stream(), folder, SlowestPartition(DELAY, [0, 1], "10 seconds")).drain().count() == 250
     assert values(read_result(spark, late_path(folder)), "event_time", "wm") == [(1, 4.98)]
 
 
 def test_a_heartbeat_lets_the_timeout_run_out_after_the_last_click(spark, inbox, tmp_path):
     beats = Inbox(spark, tmp_path / "beats", KEYED_CLICKS.schema)
-    job = sort_partitioned_stream(inbox.stream(), str(tmp_path / "job"), DELAY, [0, 1], "60 seconds", beats.stream())
+    rule = SlowestPartition(DELAY, [0, 1], "60 seconds", beats.stream())
+    job = sort_stream(inbox.stream(), str(tmp_path / "job"), rule)
     inbox.add(ONE_SIDED)
     for now, released in [(59.999, 0), (3_600, 250)]:
         beats.add([{"arrival_time": now}])
         assert job.drain().count() == released
 
 
+def test_an_empty_partition_keeps_windows_open_until_it_is_idle(spark, inbox, tmp_path):
+    beats = Inbox(spark, tmp_path / "beats", KEYED_CLICKS.schema)
+    rule = SlowestPartition("1 second", [0, 1], "60 seconds", beats.stream())
+    counts = counts_with_late_output(inbox.stream(), str(tmp_path / "job"), rule)
+    inbox.add(ONE_SIDED)
+    assert values(counts.job.drain()) == []
+    beats.add([{"arrival_time": 60}])
+    assert values(counts.job.drain()) == [(0, 5, 250)]
+    inbox.add([_click(1, 61, event_time=4.999), _click(1, 62, event_time=5)])
+    assert values(counts.job.drain()) == [(0, 5, 250)]
+    assert values(counts.open.read()) == [(5, 10, 251)]
+    assert values(counts.late.read(), "event_time", "wm") == [(4.999, 8.98)]
+
+
+def test_rows_are_compared_only_once_the_slowest_partition_has_passed_them(inbox, tmp_path):
+    rule = SlowestPartition("0 seconds", [0, 1], "0 seconds")
+    job = stream_row_changes(inbox.stream(), str(tmp_path / "job"), rule, "seq")
+    inbox.add([_click(0, 1), _click(1, 2), _click(0, 9)])
+    assert values(job.drain(), "event_time", "previous_seq") == [(1, None), (2, 1_000)]
+    inbox.add([_click(1, 20, event_time=3), _click(1, 21, event_time=10)])
+    assert values(job.drain(), "event_time", "previous_seq") == [(1, None), (2, 1_000), (3, 2_000), (9, 20_000)]
+
+
 def test_partitions_can_be_added_and_removed_between_observations(spark):
     earlier = observe_partitions(frame(spark, KEYED_CLICKS.schema, [_click(0, 0), _click(1, 4)]), [0, 1]).standings()
     later = observe_partitions(frame(spark, KEYED_CLICKS.schema, [_click(0, 20)]), [0, 2], earlier=earlier)

@@ -63,6 +63,7 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_drop_resent_orders": by_arrival,
     "stream_idle_partition_alerts": by_arrival,
     "stream_sort_with_idle_timeout": by_arrival,
+    "stream_windows_with_idle_timeout": by_arrival,
     "backfill_late_windows": by_arrival_hour,
     "merge_latest_orders": by_arrival_hour,
     "stream_clicks_and_orders_per_minute": never_late,
@@ -75,6 +76,7 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_current_watermark": all_at_once,
     "stream_late_totals": all_at_once,
     "stream_on_time_clicks": all_at_once,
+    "stream_watermark_progress": all_at_once,
     "stream_windows_with_late_output": all_at_once,
 }
 

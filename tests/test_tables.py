@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def test_appending_a_version_again_changes_nothing(spark, tmp_path, pairs):
     assert reopened.notes(before=0) == {}
 
 
+def test_an_append_table_is_plain_parquet_without_its_failed_writes(spark, tmp_path, pairs):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(0, pairs((1, "a")))
+    with pytest.raises(SparkRuntimeException):
+        table.append(1, pairs((2, "b")).withColumn("value", F.raise_error("no").cast("string")))
+    table.append(1, pairs((3, "c")))
+    assert values(spark.read.parquet(str(tmp_path))) == [(1, "a", 0), (3, "c", 1)]
+    assert values(pq.read_table(tmp_path), "key") == [(1,), (3,)]
+
+
+def test_rows_that_were_put_in_place_but_not_committed_stay_only_if_whole(spark, tmp_path, pairs):
+    pairs((1, "a")).write.parquet(str(tmp_path / "batch=0"))
+    table = AppendTable(spark, str(tmp_path))
+    with pytest.raises(OSError, match="batch=0 incomplete"):
+        table.append(0, pairs((1, "a"), (2, "b")))
+    table.append(0, pairs((1, "a")))
+    assert values(table.read()) == [(1, "a")]
+    assert table.unused_folders() == []
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, tmp_path, pairs):
     write_snapshot(pairs((1, "old")), str(tmp_path))
     failing = spark.range(4, numPartitions=2).selectExpr("id AS key", "if(id < 3, 'x', raise_error('no')) AS value")

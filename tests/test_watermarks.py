@@ -17,6 +17,7 @@ from tideline.operators.dedup import latest_per_key
 from tideline.operators.ordering import UnsupportedStreamSort, first_arrivals
 from tideline.operators.sketches import distinct_estimate
 from tideline.operators.watermarks import with_watermark
+from tideline.operators.windows import Measure, hop, tumble
 from tideline.sources.generators import steady_arrivals
 from tideline.sources.schemas import SHIFTED_CLICKS
 from tideline.sources.tables import read_result
@@ -148,13 +149,22 @@ def test_updating_counts_take_in_late_rows(play):
 def test_windows_with_a_late_table_merge_sketches_across_batches(spark, play, folder):
     def build(stream: DataFrame, job_folder: str) -> StreamJob:
         measures = {"users": distinct_estimate("user_id"), "clicks": distinct_estimate("seq")}
-        return WindowsWithLateOutput(stream, job_folder, "5 seconds", DELAY, **measures).job
+        return WindowsWithLateOutput(stream, job_folder, tumble("5 seconds"), DELAY, **measures).job
 
     closed = values(play(build), "window_start", "users", "clicks")
     assert closed == [(100, 1, 1), (105, 1, 2), (110, 1, 4), (120, 1, 1)]
     assert values(read_result(spark, late_path(folder)), "seq") == [(5,)]
 
 
+def test_a_row_is_diverted_only_from_those_of_its_windows_that_have_closed(spark, play, folder):
+    def build(stream: DataFrame, job_folder: str) -> StreamJob:
+        windows = hop("10 seconds", "5 seconds")
+        return WindowsWithLateOutput(stream, job_folder, windows, DELAY, clicks=Measure(F.count("*"))).job
+
+    assert values(play(build), "window_end", "clicks") == [(105, 1), (110, 3), (115, 7), (120, 4), (125, 1)]
+    assert values(read_result(spark, late_path(folder)), "seq", "window_end") == [(5, 110)]
+
+
 def test_a_stream_sorts_by_event_time_only(inbox, folder):
     with pytest.raises(UnsupportedStreamSort, match="cannot sort a stream by url"):
         sort_stream(inbox.stream(), folder, DELAY, by="url")

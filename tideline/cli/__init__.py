@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:38}{query.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tideline").setLevel(logging.INFO)
     try:
         with scratch_scope():
             options.run(build_session(), options)

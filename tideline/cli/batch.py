@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -16,10 +16,10 @@ from tideline.jobs.logs import load_strictly
 from tideline.jobs.order_analytics import write_order_analytics
 from tideline.jobs.watermark_reports import write_watermark_reports
 from tideline.plans import catalog
-from tideline.sources.datasets import register_views
 from tideline.sources.schemas import EVENT_SOURCES, EventSource
 from tideline.sources.tables import open_table, read_result
 from tideline.sources.topics import open_topic
+from tideline.sql.statements import register_views
 
 _LOADED_TABLES = {"latest-orders": LatestOrders, "minute-totals": MinuteTotals}
 
@@ -41,8 +41,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL statement over the tables of a data folder."""
-    register_views(spark, options.data)
+    """Run a Spark SQL statement, which may use tumble, hop and cumulate, over the tables of a data folder."""
+    register_views(spark, options.data, dict(options.delay))
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -92,6 +92,10 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
     quarantine.groupBy("verdict").count().show()
 
 
+def _add_delays(command: ArgumentParser, purpose: str) -> None:
+    command.add_argument("--delay", nargs=2, action="append", default=[], metavar=("NAME", "DURATION"), help=purpose)
+
+
 def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
     query = add_command(commands, "query", _query)
@@ -99,6 +103,7 @@ def add_commands(commands) -> None:
     query.add_argument("--folder", help="where the query keeps its tables and checkpoint, to resume from next time")
     sql = add_command(commands, "sql", _sql)
     sql.add_argument("statement")
+    _add_delays(sql, "give this table the column wm, each row's watermark on arrival")
     read = add_command(commands, "read", _read)
     for command in (read, add_command(commands, "unused", _unused)):
         command.add_argument("table", help="the table's folder")
@@ -116,7 +121,7 @@ def add_commands(commands) -> None:
 
     reports = add_command(commands, "watermark-reports", _watermark_reports)
     reports.add_argument("--source", nargs=2, action="append", required=True, metavar=("NAME", "PATH"))
-    reports.add_argument("--delay", nargs=2, action="append", default=[], metavar=("NAME", "DURATION"))
+    _add_delays(reports, "a watermark delay in place of the source's own")
 
     validate = add_command(commands, "validate", _validate)
     validate.add_argument("source", choices=EVENT_SOURCES)

@@ -7,19 +7,24 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.cli.arguments import add_command, duration
+from tideline.functions.draws import jitter
+from tideline.functions.times import interval_text
 from tideline.jobs import shop_streams
 from tideline.sources.datasets import START_POSITIONS, stream_files
 from tideline.sources.generators import RATE, live_arrivals, with_click_payload, with_order_payload
 from tideline.sources.schemas import CLICKS, EVENT_SOURCES, ORDERS, EventSource
-from tideline.sources.topics import open_topic
+from tideline.sources.topics import Topic, open_topic
+from tideline.sql.statements import stream_statement
 from tideline.streaming.job import StreamJob
 from tideline.streaming.logs import ingest_topic, publish_stream, relay, topic_events
-from tideline.streaming.ordered import sort_partitioned_stream, sort_stream
+from tideline.streaming.ordered import copy_first_arrivals, sort_stream
 from tideline.streaming.partitions import alert_on_idle_partitions
+from tideline.streaming.rules import SlowestPartition, WatermarkRule
 from tideline.streaming.sinks import append_to_table
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark
+from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, trace_watermark
 
 _TOPIC = "PATH#TOPIC or kafka://SERVERS#TOPIC"
 _PAYLOADS = {ORDERS.name: with_order_payload, CLICKS.name: with_click_payload}
@@ -33,22 +38,40 @@ class _Job:
     settings: tuple[str, ...] = ("delay",)
 
 
-def _counts_with_late_output(orders: DataFrame, folder: str, delay: str) -> StreamJob:
+def _counts_with_late_output(orders: DataFrame, folder: str, delay: str | WatermarkRule) -> StreamJob:
     return shop_streams.counts_with_late_output(orders, folder, delay).job
 
 
+def _statement(events: DataFrame, folder: str, name: str, delay: str, statement: str, *keys: list[str]) -> StreamJob:
+    streams = {name: events.withWatermark("event_time", interval_text(delay))}
+    return stream_statement(events.sparkSession, statement, streams, folder, *keys)
+
+
+def _by_slowest_partition(build: Callable[[DataFrame, str, WatermarkRule], StreamJob]) -> _Job:
+    return _Job(
+        lambda events, folder, *settings: build(events, folder, SlowestPartition(*settings)),
+        ("delay", "partitions", "idle_timeout", "heartbeat"),
+    )
+
+
 JOBS = {
     "copy": _Job(append_to_table, ()),
+    "copy-first": _Job(copy_first_arrivals, ("count",)),
+    "sql": _Job(_statement, ("source", "delay", "statement")),
+    "updating-sql": _Job(_statement, ("source", "delay", "statement", "keys")),
     "sort": _Job(sort_stream),
-    "sort-partitioned": _Job(sort_partitioned_stream, ("delay", "partitions", "idle_timeout", "heartbeat")),
+    "sort-partitioned": _by_slowest_partition(sort_stream),
     "idle-alerts": _Job(alert_on_idle_partitions, ("partitions", "idle_timeout", "heartbeat")),
     "tag-watermark": _Job(tag_with_watermark),
+    "trace-watermark": _Job(trace_watermark),
     "divert-late": _Job(divert_late_rows),
     "late-totals": _Job(publish_late_totals),
+    "late-among-first": _Job(publish_late_totals, ("delay", "count")),
     "page-counts": _Job(shop_streams.page_counts),
     "final-counts": _Job(shop_streams.final_counts),
     "updating-counts": _Job(shop_streams.updating_counts, ()),
     "counts-with-late-output": _Job(_counts_with_late_output),
+    "counts-partitioned": _by_slowest_partition(_counts_with_late_output),
     "count-changes": _Job(shop_streams.count_changes),
     "cumulated-revenue": _Job(shop_streams.cumulated_revenue),
     "price-changes": _Job(shop_streams.price_changes),
@@ -63,11 +86,18 @@ def _partition_count(text: str) -> range:
     return range(int(text))
 
 
+def _input_topic(options: Namespace) -> Topic:
+    return open_topic(options.input, dict(options.option))
+
+
 def _events(spark: SparkSession, source: EventSource, options: Namespace) -> DataFrame:
-    if "#" not in options.input:
-        return stream_files(spark, options.input, source.schema, options.start, options.folder)
-    topic = open_topic(options.input)
-    return topic_events(topic.read_stream(spark, options.folder, options.start), replace(source, topic=topic.name))
+    if "#" in options.input:
+        topic = _input_topic(options)
+        records = topic.read_stream(spark, options.folder, options.start)
+        events = topic_events(records, replace(source, topic=topic.name))
+    else:
+        events = stream_files(spark, options.input, source.schema, options.start, options.folder, dict(options.option))
+    return events.where(options.where) if options.where else events
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -83,29 +113,33 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Decode a topic into the typed table FOLDER/output, once per record and past damaged ones."""
-    topic = open_topic(options.input)
+    topic = _input_topic(options)
     source = replace(EVENT_SOURCES[options.source], topic=topic.name)
     ingest_topic(topic.read_stream(spark, options.folder, options.start), options.folder, source).run(options.every)
 
 
-def _send(events: DataFrame, options: Namespace) -> None:
-    source, target = EVENT_SOURCES[options.source], open_topic(options.to)
-    publish_stream(events, options.folder, source, target, options.partitions or ()).run(options.every)
+def _send(events: DataFrame, source: EventSource, options: Namespace) -> None:
+    publish_stream(events, options.folder, source, open_topic(options.to), options.partitions or ()).run(options.every)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish a stream of events to a topic as keyed JSON records."""
-    _send(_events(spark, EVENT_SOURCES[options.source], options), options)
+    """Publish a stream of events to a topic as keyed JSON records, reshaped or put out of order if asked."""
+    events = _events(spark, EVENT_SOURCES[options.source], options)
+    for column, expression in options.set:
+        events = events.withColumn(column, F.expr(expression))
+    if options.jitter:
+        events = events.withColumn("event_time", jitter("event_time", F.col("seq"), options.jitter))
+    _send(events, EVENT_SOURCES[options.shape or options.source], options)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
     """Publish made-up orders or clicks to a topic until stopped."""
-    _send(_PAYLOADS[options.source](live_arrivals(spark, options.rate)), options)
+    _send(_PAYLOADS[options.source](live_arrivals(spark, options.rate)), EVENT_SOURCES[options.source], options)
 
 
 def _relay(spark: SparkSession, options: Namespace) -> None:
     """Copy one topic to another, keeping keys, values and times."""
-    relay(spark, options.folder, open_topic(options.input), open_topic(options.to), options.start).run(options.every)
+    relay(spark, options.folder, _input_topic(options), open_topic(options.to), options.start).run(options.every)
 
 
 def add_commands(commands) -> None:
@@ -120,15 +154,31 @@ def add_commands(commands) -> None:
     stream.add_argument("--delay", type=duration, help="watermark delay; by default the source's own")
     stream.add_argument("--idle-timeout", type=duration, help="silence after which a partition counts as idle")
     stream.add_argument("--heartbeat", action="store_true", help="let idle timeouts run out by the wall clock too")
+    stream.add_argument("--count", type=int, help="how many of the first rows to take")
+    stream.add_argument("--statement", help="a SELECT over the source, by its name")
+    stream.add_argument("--keys", nargs="*", metavar="COLUMN", help="what an updating statement groups by")
+    publish.add_argument("--as", dest="shape", choices=EVENT_SOURCES, help="write the records of another source")
+    publish.add_argument("--set", nargs=2, action="append", default=[], metavar=("COLUMN", "SQL"))
+    publish.add_argument("--jitter", type=int, metavar="SECONDS", help="move event times forward by up to this")
     generate.add_argument("source", choices=_PAYLOADS)
     generate.add_argument("--rate", type=int, default=RATE, help="events per second")
 
     for command in (stream, ingest, publish):
         command.add_argument("source", choices=EVENT_SOURCES, help="the declared schema of the input")
+    for command in (stream, publish):
+        command.add_argument("--where", metavar="SQL", help="read only these rows; others do not move the watermark")
     for command in (stream, ingest, publish, copy):
         accepted = f"Parquet table, {_TOPIC}" if command in (stream, publish) else _TOPIC
         command.add_argument("--input", required=True, help=accepted)
         command.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
+        command.add_argument(
+            "--option",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option of the source, such as maxBytesPerTrigger or maxOffsetsPerTrigger",
+        )
     for command in (publish, generate, copy):
         command.add_argument("--to", required=True, help=_TOPIC)
     for command in (stream, publish, generate):

@@ -13,13 +13,14 @@ from tideline.functions.times import Duration, period_number
 from tideline.jobs import order_analytics
 from tideline.jobs.order_analytics import COUNT_WINDOW, GROWING_MINUTES, MINUTES, MOVING_MINUTES, SECONDS
 from tideline.operators.filters import require
-from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows, window_time
+from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows, tumble, window_time
 from tideline.sources.schemas import CLICKS, ORDERS
 from tideline.streaming.dedup import append_first_copies
 from tideline.streaming.job import StreamJob
 from tideline.streaming.logs import count_records
 from tideline.streaming.ordered import stream_row_changes, stream_window_changes
 from tideline.streaming.retractions import total_latest_rows
+from tideline.streaming.rules import WatermarkRule
 from tideline.streaming.sinks import append_to_table, upsert_to_table
 from tideline.streaming.watermarks import declare_watermark
 from tideline.streaming.windows import WindowsWithLateOutput
@@ -36,9 +37,11 @@ def updating_counts(orders: DataFrame, folder: str) -> StreamJob:
     return upsert_to_table(counts, folder, ["window_start"], segment=period_number("window_start", "1 day"))
 
 
-def counts_with_late_output(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> WindowsWithLateOutput:
+def counts_with_late_output(
+    orders: DataFrame, folder: str, delay: Duration | WatermarkRule = ORDERS.delay
+) -> WindowsWithLateOutput:
     """Like :func:`final_counts`, but keeping the orders that miss their window in a late table."""
-    return WindowsWithLateOutput(orders, folder, COUNT_WINDOW, delay, order_count=Measure(F.count("*")))
+    return WindowsWithLateOutput(orders, folder, tumble(COUNT_WINDOW), delay, order_count=Measure(F.count("*")))
 
 
 def cumulated_revenue(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> StreamJob:

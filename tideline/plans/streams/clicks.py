@@ -9,10 +9,11 @@ from tideline.functions.times import Duration, floor_time
 from tideline.sources.datasets import declared_partitions, read_stream, read_table
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_PARTITIONS
 from tideline.sources.scratch import scratch_path
-from tideline.streaming.ordered import copy_first_arrivals, sort_partitioned_stream, sort_stream
+from tideline.streaming.ordered import copy_first_arrivals, sort_stream
 from tideline.streaming.partitions import alert_on_idle_partitions, track_partition_watermarks
 from tideline.streaming.replay import Replay
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark
+from tideline.streaming.rules import SlowestPartition
+from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, trace_watermark
 
 _CLICK = ("user_id", "url", "event_time")
 
@@ -37,9 +38,8 @@ def stream_sort_with_idle_timeout(
 ) -> DataFrame:
     """The keyed click stream in event-time order, not waiting for a partition that has been silent for a minute."""
     clicks = read_stream(spark, data_dir, KEYED_CLICKS).drop("partition_key")
-    partitions = declared_partitions(spark, data_dir, KEYED_CLICKS)
-    folder = folder or scratch_path(spark, "sorted-clicks")
-    job = sort_partitioned_stream(clicks, folder, KEYED_CLICKS.delay, partitions, idle_timeout)
+    rule = SlowestPartition(KEYED_CLICKS.delay, declared_partitions(spark, data_dir, KEYED_CLICKS), idle_timeout)
+    job = sort_stream(clicks, folder or scratch_path(spark, "sorted-clicks"), rule)
     return job.drain().select("seq", "sort_position", *_CLICK, "wm")
 
 
@@ -51,6 +51,14 @@ def stream_current_watermark(spark: SparkSession, data_dir: str, folder: str | N
     return replay.play(tag_with_watermark(clicks, folder, CLICKS.delay))
 
 
+def stream_watermark_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay the orders hour by hour, recording the watermark before and after each batch."""
+    folder = folder or scratch_path(spark, "watermark-trace")
+    replay = Replay(read_table(spark, data_dir, ORDERS).select("event_time", "arrival_time"), f"{folder}/input")
+    trace = replay.play(trace_watermark(replay.stream, folder, ORDERS.delay))
+    return trace.select(floor_time("last_arrival", "1 hour").alias("batch_hour"), "*")
+
+
 def stream_late_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, publishing the totals of all and of late ones after each."""
     folder = folder or scratch_path(spark, "late-totals")

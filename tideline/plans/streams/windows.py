@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.times import Duration
 from tideline.jobs import shop_streams
-from tideline.sources.datasets import read_stream, read_table
-from tideline.sources.schemas import CLICKS, ORDERS, TOPIC_LOG
+from tideline.jobs.order_analytics import MINUTES
+from tideline.operators.windows import Measure
+from tideline.sources.datasets import declared_partitions, read_stream, read_table
+from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, TOPIC_LOG
 from tideline.sources.scratch import scratch_path
 from tideline.streaming.replay import Replay
+from tideline.streaming.rules import SlowestPartition
+from tideline.streaming.windows import WindowsWithLateOutput
 
 
 def stream_window_count_final(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -48,21 +53,39 @@ def stream_orders_per_second_change(spark: SparkSession, data_dir: str, folder:
     return shop_streams.record_count_changes(records, folder or scratch_path(spark, "count-changes")).drain()
 
 
-def stream_windows_with_late_output(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replay orders hour by hour into final five-second counts, and show per window what went to the late table."""
-    folder = folder or scratch_path(spark, "late-output")
-    replay = Replay(read_table(spark, data_dir, ORDERS), f"{folder}/input")
-    windows = shop_streams.counts_with_late_output(replay.stream, folder)
-    closed = replay.play(windows.job)
+def _all_windows(windows: WindowsWithLateOutput, count: str) -> DataFrame:
+    """Every window of the job's three tables, with its ``count``, its diverted rows and whether it has closed."""
     still_open = windows.open.read().withColumn("is_open", F.lit(True))
     diverted = windows.late.read().select("window_start", F.lit(True).alias("is_diverted"))
     return (
-        closed.unionByName(still_open, allowMissingColumns=True)
+        windows.closed.read()
+        .unionByName(still_open, allowMissingColumns=True)
         .unionByName(diverted, allowMissingColumns=True)
         .groupBy("window_start")
         .agg(
-            F.zeroifnull(F.sum("order_count")).alias("order_count"),
+            F.zeroifnull(F.sum(count)).alias(count),
             F.count("is_diverted").alias("diverted_count"),
             (F.count("is_open") == 0).alias("is_closed"),
         )
     )
+
+
+def stream_windows_with_late_output(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay orders hour by hour into final five-second counts, and show per window what went to the late table."""
+    folder = folder or scratch_path(spark, "late-output")
+    replay = Replay(read_table(spark, data_dir, ORDERS), f"{folder}/input")
+    windows = shop_streams.counts_with_late_output(replay.stream, folder)
+    replay.play(windows.job)
+    return _all_windows(windows, "order_count")
+
+
+def stream_windows_with_idle_timeout(
+    spark: SparkSession, data_dir: str, folder: str | None = None, idle_timeout: Duration = "60 seconds"
+) -> DataFrame:
+    """Keyed clicks per minute, each minute closing once every partition has passed it or has been silent too long."""
+    clicks = read_stream(spark, data_dir, KEYED_CLICKS)
+    rule = SlowestPartition(KEYED_CLICKS.delay, declared_partitions(spark, data_dir, KEYED_CLICKS), idle_timeout)
+    folder = folder or scratch_path(spark, "partitioned-counts")
+    windows = WindowsWithLateOutput(clicks, folder, MINUTES, rule, click_count=Measure(F.count("*")))
+    windows.job.run()
+    return _all_windows(windows, "click_count")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.sources.files import Files
-from tideline.sources.schemas import TABLES, TOPIC_PARTITIONS, EventSource, Table
+from tideline.sources.schemas import TOPIC_PARTITIONS, EventSource, Table
+from tideline.sources.tables import is_append_table
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -40,17 +42,25 @@ def check_start(start: str) -> str:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: T.StructType, start: str = "earliest", folder: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    start: str = "earliest",
+    folder: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream a Parquet file or directory.
+    """Stream a Parquet file or directory, or the table that another job appends to.
 
     ``start="latest"`` skips the backlog, meaning the files that are there when the job first
     starts. They are noted in the job's ``folder``, so a restart continues from the job's own
     position and not from the new head. Skipped files are pruned by name and never opened.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` divides a large backlog into batches.
     """
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path) if Files(spark, path).is_file() else path
-    stream = spark.readStream.schema(schema).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(**(options or {}))
+    stream = reader.parquet(pattern, recursiveFileLookup=is_append_table(spark, pattern) or None)
     if check_start(start) == "earliest":
         return stream
     if folder is None:
@@ -67,10 +77,3 @@ def declared_partitions(spark: SparkSession, data_dir: str, source: EventSource)
     """The partitions of the source's topic, empty ones too. They are configuration, and do not grow with traffic."""
     declared = read_table(spark, data_dir, TOPIC_PARTITIONS).where(F.col("topic") == source.topic)
     return sorted({row.partition_no for row in declared.collect()})
-
-
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the declared tables that the folder holds available to ``spark.sql`` under their own names."""
-    for table in TABLES:
-        if Files(spark, table_path(data_dir, table)).exists():
-            read_table(spark, data_dir, table).createOrReplaceTempView(table.name)

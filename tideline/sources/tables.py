@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tideline.sources.files import Files, OwnFolder
 
-_COMMITS = "_commits"
+_COMMITS, _STAGED = "_commits", "_staged"
 _VERSION_FOLDER = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
 _READABLE_VERSIONS = 3
 _VERSION, _DELETED, _SEGMENT = "_version", "_deleted", "segment"
@@ -43,10 +43,13 @@ def _version_of(folder: str) -> int:
 class _VersionedTable:
     """The versions that were committed when the table was opened, and those written through it since."""
 
+    _STAGING_FOLDER = ""
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self._spark = spark
         self._schema = schema
         self._files = Files(spark, path)
+        self._staging = Files(spark, self._files.path(self._STAGING_FOLDER))
         self._written: dict[str, OwnFolder] = {}
         folders = (name.removesuffix(".json") for name in self._files.names(_COMMITS))
         self._folders = {_version_of(folder): folder for folder in folders}
@@ -84,14 +87,14 @@ class _VersionedTable:
     def unused_folders(self) -> list[str]:
         """Paths of the superseded and failed versions that earlier runs left. The table never deletes those."""
         in_use, last = self._folders_in_use(), self.last_version()
-        unused = [name for name in self._files.names() if _VERSION_FOLDER.fullmatch(name) and name not in in_use]
-        return [self._files.path(name) for name in unused if last is not None and _version_of(name) <= last]
+        unused = [name for name in self._staging.names() if _VERSION_FOLDER.fullmatch(name) and name not in in_use]
+        return [self._staging.path(name) for name in unused if last is not None and _version_of(name) <= last]
 
     def _folders_in_use(self) -> set[str]:
-        return set(self._folders.values())
+        return set()
 
     def _stage(self, version: int, rows: DataFrame, *layout: str) -> str:
-        folder = self._files.new_folder(f"v{version:012d}")
+        folder = self._staging.new_folder(f"v{version:012d}")
         self._written[folder.name] = folder
         rows.write.parquet(folder.path, partitionBy=list(layout) or None)
         return folder.name
@@ -117,21 +120,38 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A table that holds the rows of all its versions."""
+    """A table that holds the rows of all its versions, one ``batch=<version>`` directory each.
+
+    Rows are written out of sight and then renamed into place. So the table is an ordinary partitioned
+    Parquet dataset, which any engine can read and the next job can follow as a stream.
+    """
+
+    _STAGING_FOLDER = _STAGED
 
     def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` as ``version``. A note given as an aggregate ``Column`` is computed from the written rows."""
         if self.has(version):
             return
         folder = self._stage(version, rows)
+        written = self._move_into_place(folder, version, rows.schema)
         if aggregates := [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]:
-            notes |= self._scan([folder], rows.schema).agg(*aggregates).first().asDict()
+            notes |= written.agg(*aggregates).first().asDict()
         self._commit(version, folder, rows.schema, notes=notes)
 
     def read(self, versions: Collection[int] | None = None) -> DataFrame:
         """All committed rows, or those of some ``versions``."""
         chosen = self.versions() if versions is None else versions
-        return self._scan([self._folders[version] for version in chosen], self.schema)
+        return self._scan([f"batch={version}" for version in chosen], self.schema)
+
+    def _move_into_place(self, folder: str, version: int, schema: T.StructType) -> DataFrame:
+        """An earlier attempt may have died between its rename and its commit. Its rows are out, so they stay."""
+        staged, place = f"{_STAGED}/{folder}", f"batch={version}"
+        if not self._files.exists(place):
+            self._files.rename(staged, place)
+        elif self._scan([place], schema).count() != self._scan([staged], schema).count():
+            raise OSError(f"a failed run left {self._files.path(place)} incomplete; delete it and start the job again")
+        self._remove_own_folders()
+        return self._scan([place], schema)
 
 
 class SnapshotTable(_VersionedTable):
@@ -254,6 +274,11 @@ def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def is_append_table(spark: SparkSession, path: str) -> bool:
+    """Whether an :class:`AppendTable` has been begun at ``path``."""
+    return Files(spark, path).exists(_STAGED)
+
+
 def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable | KeyedTable:
     """The versioned table at ``path``, for reading."""
     commit = _VersionedTable(spark, path).last_commit()

@@ -46,12 +46,14 @@ class FileTopic:
     """A topic in a Parquet log, written with one directory per partition and exactly once.
 
     Records keep the partition and offset that they come with. Spark's file sink owns its directory,
-    so a log that is written as a stream takes one job; any number may read it.
+    so a log that is written as a stream takes one job; any number may read it. ``options`` go to
+    Spark's streaming file source.
     """
 
     path: str
     name: str
     schema: T.StructType = field(default_factory=lambda: TOPIC_LOG.schema)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._own(spark.read.schema(self.schema).parquet(self.path))
@@ -59,7 +61,7 @@ class FileTopic:
     def read_stream(self, spark: SparkSession, folder: str, start: str = "earliest") -> DataFrame:
         # A stream that starts on an empty log matches columns by place, and directory columns come last.
         as_stored = T.StructType(sorted(self.schema, key=lambda column: column.name == "partition_no"))
-        return self._own(stream_files(spark, self.path, as_stored, start, folder))
+        return self._own(stream_files(spark, self.path, as_stored, start, folder, self.options))
 
     def write(self, records: DataFrame, mode: str = "append") -> None:
         self._named(records).write.mode(mode).partitionBy("partition_no").parquet(self.path)
@@ -128,12 +130,13 @@ def to_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``<path of a Parquet log>#<name>`` or ``kafka://<servers>[?<option>=<value>&...]#<name>``."""
+    options = dict(options or {})
     place, _, name = address.rpartition("#")
     if not place or not name:
         raise ValueError(f"expected '<path>#<topic>' or 'kafka://<servers>#<topic>', got {address!r}")
     if not place.startswith(_KAFKA):
-        return FileTopic(place, name)
-    servers, _, options = place.removeprefix(_KAFKA).partition("?")
-    return KafkaTopic(servers, name, dict(parse_qsl(options)))
+        return FileTopic(place, name, options=options)
+    servers, _, in_address = place.removeprefix(_KAFKA).partition("?")
+    return KafkaTopic(servers, name, dict(parse_qsl(in_address)) | options)

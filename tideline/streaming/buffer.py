@@ -6,67 +6,14 @@ ever stored, so a backlog of any size goes straight through, and nothing is grou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any, Protocol
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant
+from tideline.functions.times import instant
 from tideline.operators.filters import require
-from tideline.operators.partitions import Standing, observe_partitions, with_topic_watermark
 from tideline.operators.watermarks import is_late
 from tideline.sources.tables import AppendTable, SnapshotTable
+from tideline.streaming.rules import WatermarkRule
 from tideline.streaming.sinks import late_path
-from tideline.streaming.watermarks import next_watermark
-
-# What a rule remembers between batches. "watermark" is in epoch milliseconds, and missing or None at first.
-Progress = dict[str, Any]
-
-
-class WatermarkRule(Protocol):
-    """Decides how far event time has advanced."""
-
-    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
-        """The batch's rows with ``wm``, their watermark on arrival, and the progress after the batch."""
-
-
-@dataclass(frozen=True)
-class BoundedDelay:
-    """After each batch, the watermark is the latest event time so far minus ``delay``."""
-
-    delay: Duration
-
-    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
-        watermark = before.get("watermark")
-        reached = batch.agg(next_watermark(watermark, self.delay)).first()[0]
-        return batch.withColumn("wm", instant(watermark)), {"watermark": reached}
-
-
-@dataclass(frozen=True)
-class SlowestPartition:
-    """The watermark follows the slowest of the declared ``partitions`` that is not idle.
-
-    It is checked after every second of arrival time, also within a batch, so cutting batches at other
-    whole seconds gives the same result. An ``idle_timeout`` of 0 turns idleness off, and an empty
-    partition then holds everything back. With a heartbeat in the stream, silent seconds are checked too.
-    """
-
-    delay: Duration
-    partitions: Sequence[int]
-    idle_timeout: Duration
-    has_heartbeat: bool = False
-
-    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
-        watermark = before.get("watermark")
-        earlier = [Standing(*saved) for saved in before.get("standings", [])]
-        now = batch.agg(F.unix_millis(F.max("arrival_time"))).first()[0] if self.has_heartbeat else None
-        progress = observe_partitions(batch, self.partitions, earlier=earlier, now=now)
-        tagged, reached = with_topic_watermark(progress, self.delay, self.idle_timeout)
-        known = [mark for mark in (watermark, reached) if mark is not None]
-        after = {"watermark": max(known, default=None), "standings": progress.standings()}
-        return tagged.withColumn("wm", F.greatest("wm", instant(watermark))), after
 
 
 class HoldingBuffer:

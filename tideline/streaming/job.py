@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tideline.functions.times import Duration, interval_text
 from tideline.session import fill_in, streaming_defaults
 
+_log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 10
+
 
 class RevisableInput(ValueError):
     """A job that needs final rows was given a stream whose rows can still be revised."""
@@ -59,10 +64,12 @@ class StreamJob:
             raise
 
     def run(self, interval: Duration | None = None) -> None:
-        """:meth:`start` the job and wait for its end. Without an ``interval`` it catches up and stops."""
+        """:meth:`start` the job and log its progress to the end. Without an ``interval`` it catches up and stops."""
         query = self.start(interval)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_REPORT_SECONDS):
+                self._report(query)
+            self._report(query)
         finally:
             query.stop()
 
@@ -70,3 +77,7 @@ class StreamJob:
         """Catch up and return the result so far."""
         self.run()
         return self.result()
+
+    def _report(self, query: StreamingQuery) -> None:
+        if _log.isEnabledFor(logging.INFO) and (last := query.lastProgress):
+            _log.info("%s: batch %d, %d rows, %d ms", self.folder, last.batchId, last.numInputRows, last.batchDuration)

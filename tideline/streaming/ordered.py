@@ -19,43 +19,24 @@ from tideline.operators.dedup import latest_per_key
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
 from tideline.sources.tables import AppendTable, KeyedTable, empty_table
-from tideline.streaming.buffer import BoundedDelay, HoldingBuffer, SlowestPartition, WatermarkRule
+from tideline.streaming.buffer import HoldingBuffer
 from tideline.streaming.job import StreamJob
-from tideline.streaming.partitions import with_heartbeat
+from tideline.streaming.rules import WatermarkRule, as_rule
 from tideline.streaming.sinks import for_each_batch, output_path
 
 
-def sort_stream(stream: DataFrame, folder: str, delay: Duration, by: str = "event_time") -> StreamJob:
+def sort_stream(stream: DataFrame, folder: str, delay: Duration | WatermarkRule, by: str = "event_time") -> StreamJob:
     """Append rows in one total order by ``event_time`` and ``seq``, as the watermark passes them.
 
     Each gets its ``wm`` on arrival and its ``sort_position``, from 1. Rows that arrive at or below
-    the watermark have missed their place and go to the job's late table.
+    the watermark have missed their place and go to the job's late table. To wait for every partition
+    of a topic, give a :class:`~tideline.streaming.rules.SlowestPartition` as the ``delay``.
     """
     if by != "event_time":
         raise UnsupportedStreamSort(
             f"cannot sort a stream by {by}: only for event_time does the watermark tell when no earlier row can come"
         )
-    return _sort(stream, folder, BoundedDelay(delay))
-
-
-def sort_partitioned_stream(
-    stream: DataFrame,
-    folder: str,
-    delay: Duration,
-    partitions: Sequence[int],
-    idle_timeout: Duration,
-    heartbeat: DataFrame | None = None,
-) -> StreamJob:
-    """Like :func:`sort_stream`, but waiting for the slowest of the declared ``partitions``.
-
-    A partition that has been silent for ``idle_timeout`` is not waited for; 0 turns that off. For the
-    timeout to run out even while the whole topic is silent, see :func:`with_heartbeat`.
-    """
-    rule = SlowestPartition(delay, partitions, idle_timeout, has_heartbeat=heartbeat is not None)
-    return _sort(with_heartbeat(stream, heartbeat), folder, rule)
-
-
-def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:
+    rule = as_rule(delay)
     buffer = HoldingBuffer(stream, folder, rule)
     schema = T.StructType(list(buffer.schema)).add("sort_position", T.LongType())
     output = AppendTable(stream.sparkSession, output_path(folder), schema)
@@ -65,7 +46,7 @@ def _sort(stream: DataFrame, folder: str, rule: WatermarkRule) -> StreamJob:
         ordered = with_sort_position(buffer.release(batch, batch_id), first_position=written + 1)
         output.append(batch_id, ordered, written=written + F.count("*"))
 
-    return for_each_batch(stream, folder, output, process, reuse=True)
+    return for_each_batch(rule.watch(stream), folder, output, process, reuse=True)
 
 
 class _Comparison:
@@ -95,19 +76,20 @@ class _Comparison:
 
 
 def stream_row_changes(
-    stream: DataFrame, folder: str, delay: Duration, value: str, keys: Sequence[str] = ()
+    stream: DataFrame, folder: str, delay: Duration | WatermarkRule, value: str, keys: Sequence[str] = ()
 ) -> StreamJob:
     """Append the rows with their :func:`row_changes` in event-time order, as the watermark passes them.
 
     The last row of every key is kept for ever. Late rows go to the job's late table.
     """
-    buffer = HoldingBuffer(stream, folder, BoundedDelay(delay))
+    rule = as_rule(delay)
+    buffer = HoldingBuffer(stream, folder, rule)
     comparison = _Comparison(stream, folder, keys, EVENT_ORDER, lambda rows: row_changes(rows, value, keys))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         comparison.process(buffer.release(batch, batch_id).drop("wm"), batch_id)
 
-    return for_each_batch(stream, folder, comparison.output, process, reuse=True)
+    return for_each_batch(rule.watch(stream), folder, comparison.output, process, reuse=True)
 
 
 def stream_window_changes(

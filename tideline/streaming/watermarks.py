@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant, interval_text, to_millis
+from tideline.functions.times import Duration, instant, interval_text, millis_between, to_millis
 from tideline.operators.filters import require
 from tideline.operators.lateness import late_counts, split_late
 from tideline.operators.ordering import first_arrivals
@@ -25,9 +25,9 @@ def declare_watermark(stream: DataFrame, delay: Duration) -> DataFrame:
     return require(stream, "event_time").withWatermark("event_time", interval_text(delay))
 
 
-def next_watermark(watermark: int | None, delay: Duration, time: Column | str = "event_time") -> Column:
+def next_watermark(watermark: int | None, delay: Duration) -> Column:
     """The aggregate that gives the watermark after a batch from the one before, in epoch milliseconds."""
-    return F.greatest(F.lit(watermark).cast("long"), F.unix_millis(F.max(time)) - to_millis(delay))
+    return F.greatest(F.lit(watermark).cast("long"), F.unix_millis(F.max("event_time")) - to_millis(delay))
 
 
 def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
@@ -45,6 +45,31 @@ def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration) -> Strea
     return for_each_batch(stream, folder, output, process)
 
 
+def trace_watermark(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
+    """Append one row per batch, for monitoring: its ``row_count``, ``wm`` during it and ``next_wm`` after it.
+
+    ``lag_ms`` is how far ``next_wm`` trails the batch's ``last_arrival``. It grows when a source stalls,
+    and turns negative when a fast clock has pushed the watermark into the future.
+    """
+
+    def summary(rows: DataFrame, watermark: int | None) -> DataFrame:
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.max("arrival_time").alias("last_arrival"),
+            instant(watermark).alias("wm"),
+            F.timestamp_millis(next_watermark(watermark, delay)).alias("next_wm"),
+        ).withColumn("lag_ms", millis_between("next_wm", "last_arrival"))
+
+    output = AppendTable(stream.sparkSession, output_path(folder), summary(stream, None).schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        watermark = output.notes(batch_id).get("watermark")
+        reached = F.coalesce(F.unix_millis(F.max("next_wm")), F.lit(watermark))
+        output.append(batch_id, summary(batch, watermark).where("row_count > 0"), watermark=reached)
+
+    return for_each_batch(stream.select("event_time", "arrival_time"), folder, output, process)
+
+
 def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
     """Append the on-time rows with their ``wm``. The others go to the job's late table, with ``late_ms``."""
     spark = stream.sparkSession

@@ -1,6 +1,6 @@
-"""Final window aggregates that keep the rows which miss their window.
+"""Final window aggregates that keep the rows which miss their window, or that wait for every partition.
 
-Where late rows may simply be dropped, use Spark's own window aggregate instead:
+Where neither matters, use Spark's own window aggregate instead:
 :func:`~tideline.operators.windows.aggregate_windows` on a stream with a declared watermark.
 """
 
@@ -9,62 +9,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, instant
 from tideline.operators.watermarks import is_late
-from tideline.operators.windows import BOUNDS, Measure, assign_windows, tumble
-from tideline.sources.scratch import materialize
+from tideline.operators.windows import BOUNDS, Measure, Windows, assign_windows
 from tideline.sources.tables import AppendTable, SnapshotTable
+from tideline.streaming.rules import WatermarkRule, as_rule
 from tideline.streaming.sinks import for_each_batch, late_path, output_path
-from tideline.streaming.watermarks import next_watermark
-
-_LATEST = "_latest"
 
 
 class WindowsWithLateOutput:
-    """A ``job`` that aggregates tumbling windows, and its three tables.
+    """A ``job`` that aggregates ``windows``, and its three tables.
 
-    Every timed row ends up in exactly one of them: counted in ``closed`` (appended once, when the
-    watermark reaches the window's end), counted in ``open``, or whole in ``late``.
+    For each of its windows, a timed row ends up in exactly one of them: counted in ``closed`` (appended
+    once, when the watermark reaches the window's end), counted in ``open``, or whole in ``late``.
     """
 
     def __init__(
         self,
         stream: DataFrame,
         folder: str,
-        size: Duration,
-        delay: Duration,
+        windows: Windows,
+        delay: Duration | WatermarkRule,
         keys: Sequence[str] = (),
         **measures: Measure,
     ):
-        measures[_LATEST] = Measure(F.max("event_time"), F.max)
-        self._delay = delay
+        self._windows = windows
+        self._rule = as_rule(delay)
         self._group = [*keys, *BOUNDS]
         self._partials = [measure.partial.alias(name) for name, measure in measures.items()]
         self._merges = [measure.merge(name).alias(name) for name, measure in measures.items()]
         self._results = {name: measure.finish(name) for name, measure in measures.items()}
 
         spark = stream.sparkSession
-        windowed = assign_windows(stream, tumble(size)).drop("window_time")
+        windowed = self._assign(stream.withColumn("wm", instant(None)))
         unfinished = windowed.groupBy(*self._group).agg(*self._partials)
         self.late = AppendTable(spark, late_path(folder), windowed.schema)
         self.open = SnapshotTable(spark, f"{folder}/open", unfinished.schema)
-        self.closed = AppendTable(spark, output_path(folder), self._finish(unfinished).schema)
-        self.job = for_each_batch(windowed, folder, self.closed, self._process, reuse=True)
+        self.closed = AppendTable(spark, output_path(folder), unfinished.withColumns(self._results).schema)
+        self.job = for_each_batch(self._rule.watch(stream), folder, self.closed, self._process, reuse=True)
 
-    def _finish(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumns(self._results).drop(_LATEST)
+    def _assign(self, tagged: DataFrame) -> DataFrame:
+        return assign_windows(tagged, self._windows).drop("window_time")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        watermark = self.closed.notes(batch_id).get("watermark")
-        was_closed = is_late(instant(watermark), "window_end")
-        self.late.append(batch_id, batch.where(was_closed))
-
-        added = batch.where(~was_closed).groupBy(*self._group).agg(*self._partials)
-        totals = materialize(added.union(self.open.read(batch_id)).groupBy(*self._group).agg(*self._merges), "totals")
-        watermark = totals.agg(next_watermark(watermark, self._delay, _LATEST)).first()[0]
+        tagged, progress = self._rule.advance(batch, self.open.notes(batch_id))
+        windowed = self._assign(tagged)
+        was_closed, is_closed = is_late("wm", "window_end"), is_late(instant(progress["watermark"]), "window_end")
+        self.late.append(batch_id, windowed.where(was_closed))
 
-        is_closed = is_late(instant(watermark), "window_end")
-        self.open.replace(totals.where(~is_closed), batch_id)
-        self.closed.append(batch_id, self._finish(totals.where(is_closed)), watermark=watermark)
+        added = windowed.where(~was_closed).groupBy(*self._group).agg(*self._partials)
+        totals = added.union(self.open.read(batch_id)).groupBy(*self._group).agg(*self._merges)
+        # Both filters are pushed below the aggregates, so no row is aggregated twice.
+        self.open.replace(totals.where(~is_closed), batch_id, **progress)
+        self.closed.append(batch_id, totals.where(is_closed).withColumns(self._results))
