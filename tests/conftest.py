@@ -25,7 +25,8 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SETTINGS)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

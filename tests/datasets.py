@@ -8,7 +8,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table
+from tests.support import ORIGIN, arrow_table
 from tideline.sources.schemas import CLICKS, EVENT_SOURCES, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TABLES
 
 Tables = dict[str, list[dict]]
@@ -22,6 +22,9 @@ _BURSTS = (-100, 7_500)
 _GAPS = (0, 0, 0.001, 0.199, 0.2, 0.2, 0.8, 1, 1, 5, 10, 15, 60)
 _DELAYS = (0, 0, 0, 0, 0.001, 0.2, 1, 4.999, 5, 5.001, 60, 300, 600, 7_000, -1, -5, -5.001, -30)
 
+# Every so many events come from a clock that was reset to about 1970, some to before it.
+_RESET_EVERY = 45
+
 _URLS = ("/", "/", "/", "/", "/a", "/a", "/A", "/a ", "", None, '/q?"x"\\y\n', "/caf\u00e9", "/cafe\u0301", "/" * 3000)
 _USERS = (3000, 3000, 3000, 3001, 3004, 3005, 0, -1, 2**40, None)
 _PRODUCTS = ("1000", "1000", "1000", "1000", "1001", "01000", "1000 ", "", "\U0001f600", "\uffee", None)
@@ -61,6 +64,8 @@ def _events(random: Random, name: str, rows_per_burst: int) -> list[dict]:
             seq += random.choice([1, 1, 1000])
             arrival = round(arrival + random.choice(_GAPS), 3)
             stamped = round(arrival - random.choice(_DELAYS), random.choice([0, 3, 3]))
+            if number % _RESET_EVERY == 0:
+                stamped = number - 100.5 - ORIGIN.timestamp()
             event = {"seq": seq, **_payload(random, source.payload.names), "arrival_time": arrival}
             event["event_time"] = None if number == 0 or random.random() < 0.04 else stamped
             if source.partitioned:

@@ -86,7 +86,8 @@ def test_input_with_the_wrong_schema_is_refused_before_anything_is_written(spark
 def test_watermark_reports_take_a_delay_and_replace_an_earlier_run(spark, awkward_dir, tmp_path):
     command = ("watermark-reports", "--source", CLICKS.name, table_path(awkward_dir, CLICKS), "--output", tmp_path)
     run(*command, "--delay", CLICKS.name, "2 days")
-    assert read_result(spark, f"{tmp_path}/{CLICKS.name}/released").isEmpty()
+    long_ago = read_table(spark, awkward_dir, CLICKS).where(F.col("event_time") < at(-86_400))
+    assert values(read_result(spark, f"{tmp_path}/{CLICKS.name}/released"), "seq") == values(long_ago, "seq")
     run(*command)
     for table, query in {"tagged": "current_watermark", "released": "stream_event_time_sort"}.items():
         expected = stated_result(awkward_dir, query)
@@ -178,7 +179,7 @@ def rows_written(request, spark, awkward_dir, tmp_path_factory):
     def run_job(job: str) -> int:
         source = CLICKS if job == "page-counts" else ORDERS
         settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "2 seconds", "--count", 5)
-        settings += ("--statement", "SELECT seq FROM order_events", "--keys", "seq")
+        settings += ("--statement", "SELECT seq FROM order_events", "--keys", "seq", "--value", "price")
         run("stream", job, source.name, "--input", table_path(awkward_dir, source), "--folder", root / job, *settings)
         return read_result(spark, str(root / job / "output")).count()
 

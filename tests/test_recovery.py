@@ -70,6 +70,7 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_cumulate_revenue": never_late,
     "stream_event_time_sort": never_late,
     "stream_hop_url_counts": never_late,
+    "stream_minute_peaks": never_late,
     "stream_orders_per_second_change": never_late,
     "stream_price_change": never_late,
     "stream_window_count_final": never_late,
@@ -87,6 +88,7 @@ COMMITTED_BY_SPARK = {
     "stream_clicks_and_orders_per_minute",
     "stream_cumulate_revenue",
     "stream_hop_url_counts",
+    "stream_minute_peaks",
     "stream_window_count_final",
 }
 

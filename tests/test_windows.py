@@ -10,13 +10,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import Inbox, assert_same, frame, values
+from tests.support import ORIGIN, Inbox, assert_same, frame, values
 from tideline.jobs import order_analytics
 from tideline.jobs.order_analytics import GROWING_MINUTES, MINUTES, MOVING_MINUTES
 from tideline.operators.changes import traffic_gaps
-from tideline.operators.windows import Measure, aggregate_panes, assign_windows, cumulate, hop, tumble
+from tideline.operators.windows import (
+    Measure,
+    aggregate_panes,
+    aggregate_windows,
+    assign_windows,
+    cascade_windows,
+    cumulate,
+    hop,
+    tumble,
+)
 from tideline.sources.schemas import ORDERS
 from tideline.streaming.sinks import append_to_table
+from tideline.streaming.watermarks import declare_watermark
 
 _COLUMNS = ("event_time", "customer_id", "product_id", "price")
 _ORDERS = [
@@ -65,6 +75,17 @@ def test_a_stream_gets_the_same_windows_as_a_table(spark, tmp_path, windows):
     assert_same(streamed, assign_windows(inbox.table(), windows))
 
 
+@pytest.mark.parametrize("windows", [hop("26 seconds", "11 seconds"), cumulate("26 seconds", "13 seconds")])
+def test_cascaded_windows_of_a_stream_are_aligned_to_the_epoch_on_both_sides_of_it(spark, tmp_path, windows):
+    inbox, epoch = Inbox(spark, tmp_path / "orders", ORDERS.schema), -ORIGIN.timestamp()
+    inbox.add([{"event_time": epoch + seconds} for seconds in (-10**9, -26, -13.001, -0.001, 0, 10.999, 11, 13)])
+    expected = aggregate_windows(inbox.table(), windows, orders=F.count("*")).toArrow()
+    inbox.add([{"event_time": 0}])
+    panes = cascade_windows(declare_watermark(inbox.stream(), "5 seconds"), tumble(windows.pane), orders=F.count("*"))
+    closed = append_to_table(aggregate_windows(panes, windows, orders=F.sum("orders")), str(tmp_path / "job")).drain()
+    assert_same(closed, expected)
+
+
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-40, 40), min_size=5), st.integers(1, 9), st.integers(0, 12), st.booleans())
 def test_counts_from_panes_equal_counts_by_definition(spark, times, step, extra, cumulative):

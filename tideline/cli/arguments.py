@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from tideline.functions.times import to_millis
+from tideline.sources.schemas import EVENT_SOURCES
 
 
 def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
@@ -17,6 +18,11 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
+def add_source(command: ArgumentParser) -> None:
+    """The argument that says what kind of events the command's input holds."""
+    command.add_argument("source", help=f"{', '.join(EVENT_SOURCES)}, or a .toml file that defines a source")
+
+
 def duration(text: str) -> str:
     """``text``, if it is a duration such as ``"5 seconds"``."""
     to_millis(text)

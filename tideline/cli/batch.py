@@ -9,14 +9,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.cli.arguments import add_command, duration
+from tideline.cli.arguments import add_command, add_source, duration
 from tideline.functions.times import to_millis
 from tideline.jobs.hourly_loads import LatestOrders, MinuteTotals
 from tideline.jobs.logs import load_strictly
 from tideline.jobs.order_analytics import write_order_analytics
 from tideline.jobs.watermark_reports import write_watermark_reports
 from tideline.plans import catalog
-from tideline.sources.schemas import EVENT_SOURCES, EventSource
+from tideline.sources.definitions import describe_source, find_source
+from tideline.sources.schemas import EventSource
 from tideline.sources.tables import open_table, read_result
 from tideline.sources.topics import open_topic
 from tideline.sql.statements import register_views
@@ -46,6 +47,11 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options.output)
 
 
+def _describe(spark: SparkSession, options: Namespace) -> None:
+    """Show a source's columns, record key and watermark."""
+    print(describe_source(find_source(options.source)))
+
+
 def _read(spark: SparkSession, options: Namespace) -> None:
     """Show or export the current rows of a table that a job wrote."""
     _deliver(read_result(spark, options.table), options.output)
@@ -63,9 +69,8 @@ def _order_analytics(spark: SparkSession, options: Namespace) -> None:
 
 
 def _named_source(name: str, delay: str | None) -> EventSource:
-    if name not in EVENT_SOURCES:
-        raise ValueError(f"unknown source {name!r}; choose from {', '.join(EVENT_SOURCES)}")
-    return EVENT_SOURCES[name] if delay is None else replace(EVENT_SOURCES[name], delay=duration(delay))
+    source = find_source(name)
+    return source if delay is None else replace(source, delay=duration(delay))
 
 
 def _watermark_reports(spark: SparkSession, options: Namespace) -> None:
@@ -87,7 +92,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Load the records of a topic that fit their schema, and quarantine the others."""
     topic = open_topic(options.input)
-    source = replace(EVENT_SOURCES[options.source], topic=topic.name)
+    source = replace(find_source(options.source), topic=topic.name)
     _, quarantine = load_strictly(topic.read(spark), source, options.output)
     quarantine.groupBy("verdict").count().show()
 
@@ -98,6 +103,7 @@ def _add_delays(command: ArgumentParser, purpose: str) -> None:
 
 def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
+    add_source(add_command(commands, "describe", _describe))
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of the names that 'list' shows")
     query.add_argument("--folder", help="where the query keeps its tables and checkpoint, to resume from next time")
@@ -124,7 +130,7 @@ def add_commands(commands) -> None:
     _add_delays(reports, "a watermark delay in place of the source's own")
 
     validate = add_command(commands, "validate", _validate)
-    validate.add_argument("source", choices=EVENT_SOURCES)
+    add_source(validate)
     validate.add_argument("--input", required=True, help="PATH#TOPIC or kafka://SERVERS#TOPIC")
     for command in (analytics, merge, reports, validate):
         command.add_argument("--output", required=True, help="folder for the job's tables")

@@ -9,18 +9,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.cli.arguments import add_command, duration
+from tideline.cli.arguments import add_command, add_source, duration
 from tideline.functions.draws import jitter
 from tideline.functions.times import interval_text
 from tideline.jobs import shop_streams
 from tideline.sources.datasets import START_POSITIONS, stream_files
+from tideline.sources.definitions import find_source
 from tideline.sources.generators import RATE, live_arrivals, with_click_payload, with_order_payload
-from tideline.sources.schemas import CLICKS, EVENT_SOURCES, ORDERS, EventSource
+from tideline.sources.schemas import CLICKS, ORDERS, EventSource
 from tideline.sources.topics import Topic, open_topic
 from tideline.sql.statements import stream_statement
 from tideline.streaming.job import StreamJob
 from tideline.streaming.logs import ingest_topic, publish_stream, relay, topic_events
-from tideline.streaming.ordered import copy_first_arrivals, sort_stream
+from tideline.streaming.ordered import copy_first_arrivals, sort_stream, stream_row_changes
 from tideline.streaming.partitions import alert_on_idle_partitions
 from tideline.streaming.rules import SlowestPartition, WatermarkRule
 from tideline.streaming.sinks import append_to_table
@@ -61,6 +62,7 @@ JOBS = {
     "updating-sql": _Job(_statement, ("source", "delay", "statement", "keys")),
     "sort": _Job(sort_stream),
     "sort-partitioned": _by_slowest_partition(sort_stream),
+    "row-changes": _Job(stream_row_changes, ("delay", "value", "keys")),
     "idle-alerts": _Job(alert_on_idle_partitions, ("partitions", "idle_timeout", "heartbeat")),
     "tag-watermark": _Job(tag_with_watermark),
     "trace-watermark": _Job(trace_watermark),
@@ -74,6 +76,7 @@ JOBS = {
     "counts-partitioned": _by_slowest_partition(_counts_with_late_output),
     "count-changes": _Job(shop_streams.count_changes),
     "cumulated-revenue": _Job(shop_streams.cumulated_revenue),
+    "minute-peaks": _Job(shop_streams.minute_peaks),
     "price-changes": _Job(shop_streams.price_changes),
     "first-orders": _Job(shop_streams.first_orders, ()),
     "latest-orders": _Job(shop_streams.latest_orders, ()),
@@ -102,8 +105,8 @@ def _events(spark: SparkSession, source: EventSource, options: Namespace) -> Dat
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a stream of events. Its result is the table FOLDER/output."""
-    source, job = EVENT_SOURCES[options.source], JOBS[options.job]
-    given = {**vars(options), "delay": options.delay or source.delay}
+    source, job = find_source(options.source), JOBS[options.job]
+    given = {**vars(options), "source": source.name, "delay": options.delay or source.delay}
     if missing := [f"--{name.replace('_', '-')}" for name in job.settings if given[name] is None]:
         raise ValueError(f"{options.job} needs {' and '.join(missing)}")
     given["heartbeat"] = live_arrivals(spark, rate=1) if options.heartbeat else None
@@ -114,7 +117,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Decode a topic into the typed table FOLDER/output, once per record and past damaged ones."""
     topic = _input_topic(options)
-    source = replace(EVENT_SOURCES[options.source], topic=topic.name)
+    source = replace(find_source(options.source), topic=topic.name)
     ingest_topic(topic.read_stream(spark, options.folder, options.start), options.folder, source).run(options.every)
 
 
@@ -124,17 +127,17 @@ def _send(events: DataFrame, source: EventSource, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a stream of events to a topic as keyed JSON records, reshaped or put out of order if asked."""
-    events = _events(spark, EVENT_SOURCES[options.source], options)
+    events = _events(spark, find_source(options.source), options)
     for column, expression in options.set:
         events = events.withColumn(column, F.expr(expression))
     if options.jitter:
         events = events.withColumn("event_time", jitter("event_time", F.col("seq"), options.jitter))
-    _send(events, EVENT_SOURCES[options.shape or options.source], options)
+    _send(events, find_source(options.shape or options.source), options)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
     """Publish made-up orders or clicks to a topic until stopped."""
-    _send(_PAYLOADS[options.source](live_arrivals(spark, options.rate)), EVENT_SOURCES[options.source], options)
+    _send(_PAYLOADS[options.source](live_arrivals(spark, options.rate)), find_source(options.source), options)
 
 
 def _relay(spark: SparkSession, options: Namespace) -> None:
@@ -156,15 +159,16 @@ def add_commands(commands) -> None:
     stream.add_argument("--heartbeat", action="store_true", help="let idle timeouts run out by the wall clock too")
     stream.add_argument("--count", type=int, help="how many of the first rows to take")
     stream.add_argument("--statement", help="a SELECT over the source, by its name")
-    stream.add_argument("--keys", nargs="*", metavar="COLUMN", help="what an updating statement groups by")
-    publish.add_argument("--as", dest="shape", choices=EVENT_SOURCES, help="write the records of another source")
+    stream.add_argument("--keys", nargs="*", metavar="COLUMN", help="what the rows are grouped by, possibly nothing")
+    stream.add_argument("--value", metavar="COLUMN", help="the column to compare with the previous row's")
+    publish.add_argument("--as", dest="shape", metavar="SOURCE", help="write the records of another source")
     publish.add_argument("--set", nargs=2, action="append", default=[], metavar=("COLUMN", "SQL"))
     publish.add_argument("--jitter", type=int, metavar="SECONDS", help="move event times forward by up to this")
     generate.add_argument("source", choices=_PAYLOADS)
     generate.add_argument("--rate", type=int, default=RATE, help="events per second")
 
     for command in (stream, ingest, publish):
-        command.add_argument("source", choices=EVENT_SOURCES, help="the declared schema of the input")
+        add_source(command)
     for command in (stream, publish):
         command.add_argument("--where", metavar="SQL", help="read only these rows; others do not move the watermark")
     for command in (stream, ingest, publish, copy):

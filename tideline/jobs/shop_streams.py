@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, period_number
+from tideline.functions.times import Duration, floor_time, period_number
 from tideline.jobs import order_analytics
 from tideline.jobs.order_analytics import COUNT_WINDOW, GROWING_MINUTES, MINUTES, MOVING_MINUTES, SECONDS
 from tideline.operators.filters import require
-from tideline.operators.windows import Measure, aggregate_open_windows, aggregate_windows, tumble, window_time
+from tideline.operators.windows import (
+    Measure,
+    aggregate_open_windows,
+    aggregate_windows,
+    cascade_windows,
+    tumble,
+    window_time,
+)
 from tideline.sources.schemas import CLICKS, ORDERS
 from tideline.streaming.dedup import append_first_copies
 from tideline.streaming.job import StreamJob
@@ -51,6 +58,20 @@ def cumulated_revenue(orders: DataFrame, folder: str, delay: Duration = ORDERS.d
     return append_to_table(steps, folder)
 
 
+def minute_peaks(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> StreamJob:
+    """Roll final counts per second up into minutes, appending each with its busiest second, the earliest on a tie."""
+    seconds = cascade_windows(declare_watermark(orders, delay), SECONDS, orders=F.count("*"))
+    minutes = aggregate_windows(
+        seconds,
+        MINUTES,
+        order_count=F.sum("orders"),
+        active_seconds=F.count("*"),
+        peak_count=F.max("orders"),
+        peak_second=floor_time(F.min_by("event_time", F.struct(-F.col("orders"), "event_time")), SECONDS.size),
+    )
+    return append_to_table(minutes.drop("window_end"), folder)
+
+
 def count_changes(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> StreamJob:
     """Append the orders of each second as it closes, with the change from the previous non-empty second."""
     seconds = order_analytics.second_counts(declare_watermark(orders, delay))
@@ -100,8 +121,8 @@ def conversion(clicks: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
 
     A union closes windows by the lower of its watermarks, with no join state to keep.
     """
-    views = declare_watermark(clicks, CLICKS.delay).select("event_time", F.lit(True).alias("is_click"))
-    sales = declare_watermark(orders, ORDERS.delay).select("event_time", F.lit(False).alias("is_click"), "price")
+    views = declare_watermark(clicks.select("event_time", F.lit(True).alias("is_click")), CLICKS.delay)
+    sales = declare_watermark(orders.select("event_time", F.lit(False).alias("is_click"), "price"), ORDERS.delay)
     minutes = aggregate_windows(
         sales.unionByName(views, allowMissingColumns=True),
         MINUTES,

@@ -13,12 +13,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, add_millis, floor_time, interval_text, plus, positive_millis
+from tideline.functions.times import Duration, add_millis, floor_time, interval_text, minus, plus, positive_millis
 
 BOUNDS = ("window_start", "window_end")
 
 _SPAN = "_span"
 
+# Spark's own watermark starts at 1970, so even a first backlog would lose its earlier rows, such as those of a
+# sender whose clock was reset. The watermark is therefore declared on this column: event time plus 2,000 years.
+STREAM_CLOCK = "_stream_clock"
+STREAM_CLOCK_LEAD = timedelta(days=730_485)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -72,19 +77,21 @@ def window_time(window_end: Column | str = "window_end") -> Column:
 
 def _with_bounds(rows: DataFrame, windows: Windows, time: str) -> DataFrame:
     """One row per row and window. ``_SPAN`` is Spark's window struct, by which a stream closes windows."""
-    span = F.col(_SPAN)
-    spanned = rows.select("*", F.window(time, interval_text(windows.size), interval_text(windows.step)).alias(_SPAN))
-    if not windows.cumulative:
-        return spanned.withColumns({"window_start": span.start, "window_end": span.end})
-    # A cumulating window is a hopping one cut off at the start of the period that holds the row.
-    start = floor_time(time, windows.size)
-    in_period = span.end <= plus(start, windows.size)
-    return spanned.where(in_period).withColumns({"window_start": start, "window_end": span.end})
+    is_watermarked = time == "event_time" and STREAM_CLOCK in rows.columns
+    clock, lead = (STREAM_CLOCK, STREAM_CLOCK_LEAD) if is_watermarked else (time, timedelta(0))
+    offset = lead % timedelta(milliseconds=positive_millis(windows.step))
+    spanned = rows.select("*", F.window(clock, *map(interval_text, (windows.size, windows.step, offset))).alias(_SPAN))
+    start, end = minus(f"{_SPAN}.start", lead), minus(f"{_SPAN}.end", lead)
+    if windows.cumulative:
+        # A cumulating window is a hopping one cut off at the start of the period that holds the row.
+        start = floor_time(time, windows.size)
+        spanned = spanned.where(end <= plus(start, windows.size))
+    return spanned.withColumns({"window_start": start, "window_end": end})
 
 
 def assign_windows(rows: DataFrame, windows: Windows, time: str = "event_time") -> DataFrame:
     """One row per input row and window, with ``window_start``, ``window_end`` and ``window_time``."""
-    return _with_bounds(rows, windows, time).drop(_SPAN).withColumn("window_time", window_time())
+    return _with_bounds(rows, windows, time).drop(_SPAN, STREAM_CLOCK).withColumn("window_time", window_time())
 
 
 def aggregate_windows(
@@ -95,9 +102,22 @@ def aggregate_windows(
     On a watermarked stream this is an append-only result: each window comes out once, when the
     watermark reaches its end, and its state is then dropped.
     """
-    closing = [_SPAN] if rows.isStreaming else []
-    grouped = _with_bounds(rows, windows, time).groupBy(*closing, *keys, *BOUNDS)
-    return grouped.agg(*[column.alias(name) for name, column in aggregates.items()]).drop(_SPAN)
+    return _aggregate(_with_bounds(rows, windows, time), keys, aggregates).drop(_SPAN)
+
+
+def cascade_windows(rows: DataFrame, windows: Windows, keys: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """Like :func:`aggregate_windows`, but giving events for further windows, stamped with their :func:`window_time`.
+
+    A watermarked stream stays watermarked, so seconds can be rolled up into minutes within one job.
+    """
+    totals = _aggregate(_with_bounds(rows, windows, "event_time"), keys, aggregates)
+    clock = [F.window_time(_SPAN).alias(STREAM_CLOCK)] if STREAM_CLOCK in rows.columns else []
+    return totals.select(*keys, window_time().alias("event_time"), *aggregates, *clock)
+
+
+def _aggregate(windowed: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+    closing = [_SPAN] if windowed.isStreaming else []
+    return windowed.groupBy(*closing, *keys, *BOUNDS).agg(*[column.alias(name) for name, column in aggregates.items()])
 
 
 def aggregate_open_windows(

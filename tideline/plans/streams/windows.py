@@ -41,6 +41,12 @@ def stream_cumulate_revenue(spark: SparkSession, data_dir: str, folder: str | No
     return shop_streams.cumulated_revenue(orders, folder or scratch_path(spark, "cumulated-revenue")).drain()
 
 
+def stream_minute_peaks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders per minute with the minute's busiest second, from windows over the results of other windows."""
+    orders = read_stream(spark, data_dir, ORDERS)
+    return shop_streams.minute_peaks(orders, folder or scratch_path(spark, "minute-peaks")).drain()
+
+
 def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clicks, orders, revenue and orders per click, appended once both streams have passed the minute."""
     clicks, orders = read_stream(spark, data_dir, CLICKS), read_stream(spark, data_dir, ORDERS)

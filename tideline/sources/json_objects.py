@@ -13,6 +13,7 @@ _END = "_end_of_record"
 _ACCEPTED_KINDS = {
     T.StringType(): ["STRING"],
     T.BooleanType(): ["BOOLEAN"],
+    T.IntegerType(): ["BIGINT"],
     T.LongType(): ["BIGINT"],
     T.DoubleType(): ["BIGINT", "DECIMAL", "DOUBLE"],
 }
@@ -51,4 +52,5 @@ def has_type(variant: Column, declared: T.DataType) -> Column:
     """Whether an untyped field holds ``declared`` as it stands; a quoted number is a string."""
     if declared not in _ACCEPTED_KINDS:
         raise ValueError(f"cannot check JSON fields of type {declared.simpleString()}")
-    return F.substring_index(F.schema_of_variant(variant), "(", 1).isin(_ACCEPTED_KINDS[declared])
+    is_of_kind = F.substring_index(F.schema_of_variant(variant), "(", 1).isin(_ACCEPTED_KINDS[declared])
+    return is_of_kind & variant.try_cast(declared).isNotNull() if declared == T.IntegerType() else is_of_kind

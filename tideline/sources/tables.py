@@ -129,13 +129,14 @@ class AppendTable(_VersionedTable):
     _STAGING_FOLDER = _STAGED
 
     def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` as ``version``. A note given as an aggregate ``Column`` is computed from the written rows."""
+        """Add ``rows`` as ``version``. A note may be an aggregate ``Column`` or a function of the written rows."""
         if self.has(version):
             return
         folder = self._stage(version, rows)
         written = self._move_into_place(folder, version, rows.schema)
         if aggregates := [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]:
             notes |= written.agg(*aggregates).first().asDict()
+        notes |= {name: note(written) for name, note in notes.items() if callable(note)}
         self._commit(version, folder, rows.schema, notes=notes)
 
     def read(self, versions: Collection[int] | None = None) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.bitsets import block_of, distinct_in_block
-from tideline.functions.times import interval_text
-from tideline.operators.windows import Windows, aggregate_windows
+from tideline.operators.windows import Windows, aggregate_windows, cascade_windows, tumble
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import EventSource
 from tideline.sources.tables import AppendTable
@@ -44,27 +43,38 @@ def ingest_topic(records: DataFrame, folder: str, source: EventSource) -> Stream
 
     Copies are recognized however late they come, yet no state is kept per record. Each batch notes
     the highest offset of every partition so far. A new batch is compared only with the batches that
-    reached its own offsets, which for a log read in order is none or the last.
+    reached its own offsets, which for a log read in order is none or the last. The first batch, which
+    holds the whole backlog, needs no comparison and is read only once.
     """
     output = AppendTable(records.sparkSession, output_path(folder), decode(records, source).schema)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        by_partition = batch.groupBy(F.col("partition_no").cast("string"))
-        spans = by_partition.agg(F.min("log_offset"), F.max("log_offset")).collect()
+    def versions_with_copies(batch: DataFrame) -> list[int]:
+        lowest = _offsets(batch.persist(), F.min)
 
         def may_hold_copies(version: int) -> bool:
             reached = output.notes(version + 1)["heads"]
-            return any(partition in reached and reached[partition] >= low for partition, low, _ in spans)
+            return any(reached[partition] >= lowest[partition] for partition in reached.keys() & lowest.keys())
+
+        return list(takewhile(may_hold_copies, reversed(output.versions())))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = output.notes(batch_id).get("heads", {})
+
+        def heads(written: DataFrame) -> dict[str, int]:
+            highest = _offsets(written, F.max)
+            return before | {partition: max(high, before.get(partition, high)) for partition, high in highest.items()}
 
         unseen = batch.dropDuplicates(_POSITION)
-        if overlapping := list(takewhile(may_hold_copies, reversed(output.versions()))):
+        if before and (overlapping := versions_with_copies(batch)):
             unseen = unseen.join(output.read(overlapping), _POSITION, "left_anti")
-        heads = output.notes(batch_id).get("heads", {})
-        heads |= {partition: max(high, heads.get(partition, high)) for partition, _, high in spans}
         output.append(batch_id, decode(unseen, source), heads=heads)
 
     own_records = records.where(F.col("topic") == source.topic).drop("record_key")
-    return for_each_batch(own_records, folder, output, process, reuse=True)
+    return for_each_batch(own_records, folder, output, process)
+
+
+def _offsets(records: DataFrame, pick: Callable[[str], Column]) -> dict[str, int]:
+    return dict(records.groupBy(F.col("partition_no").cast("string")).agg(pick("log_offset")).collect())
 
 
 def topic_events(records: DataFrame, source: EventSource) -> DataFrame:
@@ -86,11 +96,7 @@ def count_records(records: DataFrame, source: EventSource, windows: Windows) ->
     Copies share their time, so the state that recognizes them expires with the watermark. Unlike with
     ``dropDuplicates``, they are merged before the shuffle, and an entry of state covers up to 64 records.
     """
-    offset, pane = F.col("log_offset"), F.window("event_time", interval_text(windows.pane))
-    blocks = (
-        declare_watermark(decode(records, source), source.delay)
-        .groupBy(pane, "partition_no", block_of(offset))
-        .agg(distinct_in_block(offset).alias("records"))
-        .select(F.window_time("window").alias("event_time"), "records")
-    )
+    offset = F.col("log_offset")
+    timed = declare_watermark(decode(records, source).withColumn("block", block_of(offset)), source.delay)
+    blocks = cascade_windows(timed, tumble(windows.pane), ["partition_no", "block"], records=distinct_in_block(offset))
     return aggregate_windows(blocks, windows, record_count=F.sum("records"))

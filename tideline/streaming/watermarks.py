@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant, interval_text, millis_between, to_millis
+from tideline.functions.times import Duration, instant, interval_text, millis_between, plus, to_millis
 from tideline.operators.filters import require
 from tideline.operators.lateness import late_counts, split_late
 from tideline.operators.ordering import first_arrivals
+from tideline.operators.windows import STREAM_CLOCK, STREAM_CLOCK_LEAD
 from tideline.sources.tables import AppendTable
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, late_path, output_path
 
 
 def declare_watermark(stream: DataFrame, delay: Duration) -> DataFrame:
-    """The timed rows, with Spark's own watermark ``delay`` behind the latest of them, for window aggregates."""
-    return require(stream, "event_time").withWatermark("event_time", interval_text(delay))
+    """The timed rows, with Spark's own watermark ``delay`` behind the latest, to go into ``aggregate_windows``."""
+    clocked = require(stream, "event_time").withColumn(STREAM_CLOCK, plus("event_time", STREAM_CLOCK_LEAD))
+    return clocked.withWatermark(STREAM_CLOCK, interval_text(delay))
 
 
 def next_watermark(watermark: int | None, delay: Duration) -> Column:
