@@ -11,6 +11,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every column costs several calls to the JVM, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more than the default 100 classes, which the next would all compile again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _TABLE_DEFAULTS = {

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tideline.sources.loads import Loads
 from tideline.streaming.job import StreamJob
+from tideline.streaming.sinks import BatchSink
 
 _INBOX = "inbox"
 
@@ -26,12 +29,20 @@ class Replay(Loads):
     def play(self, job: StreamJob) -> DataFrame:
         """Hand the remaining loads to a job on :attr:`stream`, one by one, and return its result.
 
-        The job runs only between deliveries, so it never sees part of a load, on any file system.
+        Each batch delivers the next load as its last step. The source is not looking for files at that
+        moment, so it never sees part of a load, even where a folder cannot be renamed in one step.
         """
-        remaining = [number for number in self.numbers if self._files.exists(self._name(number))]
-        if not remaining or remaining != self.numbers:
-            job.run()
-        for number in remaining:
-            self._files.rename(self._name(number), f"{_INBOX}/{number}")
-            job.run()
+        if not isinstance(job.sink, BatchSink):
+            raise ValueError("only a job that is built with for_each_batch can be replayed")
+        self._deliver(0)
+        feeding = replace(job.sink, then=lambda batch_id: self._deliver(batch_id + 1))
+        query = replace(job, sink=feeding).start("0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return job.result()
+
+    def _deliver(self, batch_id: int) -> None:
+        if batch_id < len(self.numbers) and self._files.exists(load := self._name(self.numbers[batch_id])):
+            self._files.rename(load, f"{_INBOX}/{batch_id}")

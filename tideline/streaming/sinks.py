@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.sources.datasets import stream_files
 from tideline.sources.schemas import EventSource
@@ -50,6 +52,32 @@ def upsert_to_table(stream: DataFrame, folder: str, keys: Sequence[str], segment
     return for_each_batch(stream, folder, table, lambda batch, batch_id: table.upsert(batch_id, batch), mode="update")
 
 
+@dataclass(frozen=True)
+class BatchSink:
+    """The sink of :func:`for_each_batch`. ``then`` is called with the id of each batch once it is stored."""
+
+    output: AppendTable | KeyedTable
+    process: Callable[[DataFrame, int], None]
+    reuse: bool
+    then: Callable[[int], None] | None = None
+
+    def __call__(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output.has(batch_id):
+            # Stateful operators upstream save their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            try:
+                with scratch_scope():
+                    self.process(batch.persist() if self.reuse else batch, batch_id)
+            finally:
+                batch.unpersist()
+        if self.then:
+            self.then(batch_id)
+
+
 def for_each_batch(
     stream: DataFrame,
     folder: str,
@@ -66,16 +94,4 @@ def for_each_batch(
     Say ``reuse`` if ``process`` reads the batch more than once. It is then cached, so that the source is
     fetched, and any state updated, only once.
     """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if output.has(batch_id):
-            # Stateful operators upstream save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        try:
-            with scratch_scope():
-                process(batch.persist() if reuse else batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return StreamJob(stream, folder, lambda rows: rows.writeStream.foreachBatch(run), output.read, mode)
+    return StreamJob(stream, folder, BatchSink(output, process, reuse), output.read, mode)
