@@ -15,7 +15,7 @@ _HEAD_START = 10
 
 def _with_section(rows: DataFrame) -> DataFrame:
     """Add ``section``, the first part of the path: ``/ware`` for ``/ware/1000?ref=mail``."""
-    return rows.withColumn("section", F.regexp_extract("url", r"^/?[^/?]*", 0))
+    return rows.withColumn("section", F.substring_index(F.substring_index("url", "/", 2), "?", 1))
 
 
 def _best_target(weight: str) -> Column:

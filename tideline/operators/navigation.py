@@ -39,6 +39,7 @@ def page_rank(
     moves = materialize(steps.groupBy("url", "next_url").agg(F.count("*").alias("moves")), "moves")
     pages = materialize(_pages(moves, damping, links_per_lane), "pages")
     links = materialize(_links(moves, pages), "links")
+    has_lanes = not pages.where("lanes > 1").isEmpty()
 
     state = pages.select("page", "lanes", "jumping", F.col("clicks").alias("arrivals"), F.lit(0).alias("before"))
     while True:
@@ -46,7 +47,10 @@ def page_rank(
         change, scale = state.selectExpr("max(abs(1 - before / arrivals))", "1 / avg(arrivals * jumping)").first()
         if change is None or change <= tolerance:
             break
-        state = materialize(_follow_links(state.withColumn("arrivals", F.col("arrivals") * scale), links), "arrivals")
+        state = state.withColumn("arrivals", F.col("arrivals") * scale)
+        for _ in range(_STEPS_PER_JOB):
+            state = _follow_links(state, links, has_lanes)
+        state = materialize(state, "arrivals")
 
     visits = pages.join(state, "page").selectExpr("url", "arrivals * stay AS visits")
     return visits.select("url", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
@@ -88,12 +92,12 @@ def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
     return weighted.unionByName(pages.selectExpr("page", "0L AS lane", "page AS target", "0D AS share"))
 
 
-def _follow_links(state: DataFrame, links: DataFrame) -> DataFrame:
-    each_lane = F.expr("explode(sequence(0, lanes - 1))")
-    target = F.col("target").alias("page")
+def _follow_links(state: DataFrame, links: DataFrame, has_lanes: bool) -> DataFrame:
+    """One step. Without lanes it takes a single shuffle, since the pages stay where the last step summed them."""
+    if has_lanes:
+        state = state.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    # Broadcasting the links would leave their work to the few tasks that the much smaller table of pages fills.
+    followed = state.join(links.hint("merge"), ["page", "lane"] if has_lanes else ["page"])
     own_columns = {"lanes": "lanes", "jumping": "jumping", "before": "arrivals"}
-    kept = [F.expr(f"max({column}) FILTER (WHERE page = target)").alias(name) for name, column in own_columns.items()]
-    arrivals = F.expr("1 + sum(arrivals * share)").alias("arrivals")
-    for _ in range(_STEPS_PER_JOB):
-        state = state.withColumn("lane", each_lane).join(links, ["page", "lane"]).groupBy(target).agg(*kept, arrivals)
-    return state
+    kept = [F.expr(f"max({column}) FILTER (WHERE page = target) AS {name}") for name, column in own_columns.items()]
+    return followed.groupBy(F.col("target").alias("page")).agg(*kept, F.expr("1 + sum(arrivals * share) AS arrivals"))
