@@ -52,6 +52,14 @@ def test_one_row_per_key_is_chosen_before_the_only_shuffle(spark, awkward_dir):
     assert "partial_max_by" in plan
 
 
+@pytest.mark.parametrize("name", ["hop_product_totals", "cumulate_product_totals", "approx_users_per_hop_window"])
+def test_panes_are_copied_to_their_windows_after_the_last_shuffle(spark, awkward_dir, name):
+    plan = physical_plan(QUERIES[name](spark, awkward_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert len(shuffled) == 2
+    assert not any("window_end#" in columns for columns in shuffled)
+
+
 def test_a_total_order_shuffles_whole_rows_once(spark, awkward_dir):
     plan = physical_plan(QUERIES["sort_clicks_by_id"](spark, awkward_dir))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)

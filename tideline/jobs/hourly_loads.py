@@ -39,29 +39,38 @@ class LoadedTable(ABC):
 
     def apply(self, orders: DataFrame, hour: int) -> None:
         """Merge one load, unless it has been merged before. Loads must come in order."""
-        if not self.table.has(hour):
-            self.table.upsert(hour, self._changed_rows(require(orders, "event_time"), _start_of(hour)))
+        self._merge(self._reduce(require(orders, "event_time").select(*self.INPUT)), hour)
 
     def apply_all(self, orders: DataFrame, complete_until: datetime | None = None) -> DataFrame:
         """Merge the orders of every hour of arrival after the last one merged, and return the table.
 
         An hour is merged only once. If ``orders`` is still growing, say up to when it is complete, and
-        the hours that end later are left for another run.
+        the hours that end later are left for another run. All hours are reduced in one pass over the
+        orders, so only one row per key and hour waits in scratch space for its turn.
         """
         pending = check_schema(orders, ORDERS.schema, ORDERS.name).select(*self.INPUT, "arrival_time")
         if (merged := self.table.last_version()) is not None:
             pending = pending.where(F.col("arrival_time") >= _start_of(merged + 1))
         if complete_until is not None:
             pending = pending.where(F.col("arrival_time") < floor_time(F.lit(complete_until), _HOUR))
+        hourly = require(pending, "event_time").withColumn("arrival_time", floor_time("arrival_time", _HOUR))
         with scratch_scope():
-            loads = Loads(pending, scratch_path(orders.sparkSession, "loads"), _HOUR)
+            loads = Loads(self._reduce(hourly, "arrival_time"), scratch_path(orders.sparkSession, "loads"), _HOUR)
             for hour in loads.numbers:
-                self.apply(loads.read(hour), hour)
+                self._merge(loads.read(hour).drop("arrival_time"), hour)
         return self.table.read()
 
+    def _merge(self, reduced: DataFrame, hour: int) -> None:
+        if not self.table.has(hour):
+            self.table.upsert(hour, self._changed_rows(self.table.with_stored(reduced), _start_of(hour)))
+
     @abstractmethod
-    def _changed_rows(self, orders: DataFrame, load_time: Column) -> DataFrame:
-        """The rows that the load inserts or replaces."""
+    def _reduce(self, orders: DataFrame, *also_by: str) -> DataFrame:
+        """What ``orders`` bring for each key of the table, apart for each value of the columns ``also_by``."""
+
+    @abstractmethod
+    def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
+        """The rows to insert or replace, given a reduced load in which each key has its ``stored`` row."""
 
 
 class LatestOrders(LoadedTable):
@@ -80,9 +89,11 @@ class LatestOrders(LoadedTable):
         )
         self.table = KeyedTable(spark, path, ["customer_id"], schema)
 
-    def _changed_rows(self, orders: DataFrame, load_time: Column) -> DataFrame:
-        candidates = latest_per_key(orders.select(*self.INPUT), self.table.keys)
-        return newer_than_stored(self.table.with_stored(candidates)).withColumns(
+    def _reduce(self, orders: DataFrame, *also_by: str) -> DataFrame:
+        return latest_per_key(orders, [*self.table.keys, *also_by])
+
+    def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
+        return newer_than_stored(reduced).withColumns(
             {
                 "first_load": F.coalesce("stored.first_load", load_time),
                 "last_load": load_time,
@@ -108,9 +119,12 @@ class MinuteTotals(LoadedTable):
         event_hour = period_number("window_start", _HOUR)
         self.table = KeyedTable(spark, path, ["product_id", "window_start"], schema, segment=event_hour)
 
-    def _changed_rows(self, orders: DataFrame, load_time: Column) -> DataFrame:
-        added = aggregate_open_windows(orders, "1 minute", ["product_id"], orders=F.count("*"), sales=F.sum("price"))
-        return self.table.with_stored(added).withColumns(
+    def _reduce(self, orders: DataFrame, *also_by: str) -> DataFrame:
+        keys = ["product_id", *also_by]
+        return aggregate_open_windows(orders, "1 minute", keys, orders=F.count("*"), sales=F.sum("price"))
+
+    def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
+        return reduced.withColumns(
             {
                 "order_count": F.zeroifnull("stored.order_count") + F.col("orders"),
                 "revenue": F.coalesce(F.col("stored.revenue") + F.col("sales"), "stored.revenue", "sales"),

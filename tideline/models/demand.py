@@ -41,6 +41,11 @@ def _recent_means(counts: DataFrame, keys: list[str], names: list[str], minutes:
     return _during(aged.withColumn("minute", F.expr("minute + age")), minutes).groupBy(*keys, "minute").agg(*means)
 
 
+def _own_means(counts: DataFrame, minutes: range) -> DataFrame:
+    """Each count is shuffled once, before it is copied to later minutes. A hot key has no more minutes than others."""
+    return _recent_means(counts.repartition("key"), ["key"], _OWN, minutes)
+
+
 def _shop_means(counts: DataFrame, minutes: range) -> DataFrame:
     totals = counts.groupBy("minute").agg(F.sum("count").alias("count"))
     return _recent_means(totals, [], _SHOP, minutes).drop("count")
@@ -82,7 +87,7 @@ class DemandModel:
         if total is None:
             return cls(shares, [0.0] * len(_FEATURES))
 
-        active = _recent_means(training, ["key"], _OWN, minutes).join(shares, "key")
+        active = _own_means(training, minutes).join(shares, "key")
         key_pairs = combinations_with_replacement(["share", *_OWN, "count"], 2)
         by_minute = active.groupBy("minute").agg(*[F.expr(f"sum({a} * {b}) AS {a}_{b}") for a, b in key_pairs])
         moments = by_minute.withColumn("share_share", F.lit(squares)).join(_shop_means(training, minutes), "minute")
@@ -94,7 +99,7 @@ class DemandModel:
     def forecast(self, counts: DataFrame, minutes: range) -> DataFrame:
         """Every known key's true ``count`` and ``forecast`` for each of ``minutes``, from earlier minutes only."""
         grid = self.shares.withColumn("minute", F.explode(F.lit(np.array(minutes, dtype=np.int64))))
-        own = _recent_means(counts, ["key"], _OWN, minutes)
+        own = _own_means(counts, minutes)
         # One row for each of the minutes asked for.
         shop = F.broadcast(_shop_means(counts, minutes))
         examples = grid.join(own, ["key", "minute"], "left").join(shop, "minute", "left")

@@ -18,9 +18,8 @@ _FINEST_TOLERANCE = 1e-12
 def with_next_click(clicks: DataFrame) -> DataFrame:
     """Clicks with a user, page and time, each with the ``next_url`` and ``next_time`` of that user, if any."""
     used = require(clicks, "user_id", "url", "event_time").select("seq", "user_id", "url", "event_time")
-    return slice_events(used, EVENT_ORDER, ["user_id"]).scan(
-        next_url=following("url"), next_time=following("event_time")
-    )
+    paired = slice_events(used, EVENT_ORDER, ["user_id"]).scan(next=following(F.struct("url", "event_time")))
+    return paired.selectExpr(*used.columns, "next.url AS next_url", "next.event_time AS next_time")
 
 
 def page_rank(

@@ -17,7 +17,8 @@ from tideline.functions.times import Duration, add_millis, floor_time, interval_
 
 BOUNDS = ("window_start", "window_end")
 
-_SPAN = "_span"
+_SPAN, _STRETCH = "_span", "_stretch"
+_WINDOWS_PER_STRETCH = 16
 
 # Spark's own watermark starts at 1970, so even a first backlog would lose its earlier rows, such as those of a
 # sender whose clock was reset. The watermark is therefore declared on this column: event time plus 2,000 years.
@@ -81,12 +82,17 @@ def _with_bounds(rows: DataFrame, windows: Windows, time: str) -> DataFrame:
     clock, lead = (STREAM_CLOCK, STREAM_CLOCK_LEAD) if is_watermarked else (time, timedelta(0))
     offset = lead % timedelta(milliseconds=positive_millis(windows.step))
     spanned = rows.select("*", F.window(clock, *map(interval_text, (windows.size, windows.step, offset))).alias(_SPAN))
-    start, end = minus(f"{_SPAN}.start", lead), minus(f"{_SPAN}.end", lead)
+    return _name_bounds(spanned, windows, time, minus(f"{_SPAN}.end", lead))
+
+
+def _name_bounds(hopped: DataFrame, windows: Windows, time: str, end: Column) -> DataFrame:
+    """Add the ``BOUNDS`` to rows that each have the ``end`` of one hopping window."""
+    start = minus(end, windows.size)
     if windows.cumulative:
         # A cumulating window is a hopping one cut off at the start of the period that holds the row.
         start = floor_time(time, windows.size)
-        spanned = spanned.where(end <= plus(start, windows.size))
-    return spanned.withColumns({"window_start": start, "window_end": end})
+        hopped = hopped.where(end <= plus(start, windows.size))
+    return hopped.withColumns({"window_start": start, "window_end": end})
 
 
 def assign_windows(rows: DataFrame, windows: Windows, time: str = "event_time") -> DataFrame:
@@ -137,14 +143,31 @@ def aggregate_panes(
 ) -> DataFrame:
     """Mergeable aggregates per key and overlapping window of a table.
 
-    Each row is aggregated once, into its pane. Only the pane totals are copied to the windows, so
-    the work on raw rows does not grow with the overlap.
+    Each row is aggregated once, into its pane. Only the pane totals are copied to the windows, and
+    only after the last shuffle. So neither the work on raw rows nor the shuffles grow with the overlap.
     """
     partials = {name: measure.partial for name, measure in measures.items()}
     panes = aggregate_open_windows(rows, windows.pane, keys, time, **partials).withColumnRenamed("window_start", time)
     merged = {name: measure.merge(name) for name, measure in measures.items()}
     finished = {name: measure.finish(name) for name, measure in measures.items()}
-    return aggregate_windows(panes, windows, keys, time, **merged).withColumns(finished)
+    totals = _aggregate(_copy_to_windows(panes, windows, keys, time), [*keys, _STRETCH], merged)
+    return totals.drop(_STRETCH).withColumns(finished)
+
+
+def _copy_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str], time: str) -> DataFrame:
+    """One row per pane and window, divided among the tasks by key and ``_STRETCH`` of consecutive windows.
+
+    A stretch is many windows long, so few panes go to two. Spark's ``window`` would forget this division.
+    """
+    size, step = positive_millis(windows.size), positive_millis(windows.step)
+    length = step * math.ceil(size / step) * _WINDOWS_PER_STRETCH
+    earliest = F.unix_millis(floor_time(minus(time, windows.size), windows.step)) + step
+    latest = F.unix_millis(floor_time(time, windows.step))
+    stretches = F.sequence(earliest - F.pmod(earliest, F.lit(length)), latest, F.lit(length))
+    gathered = panes.withColumn(_STRETCH, F.explode(stretches)).repartition(*keys, _STRETCH)
+    starts = F.sequence(F.greatest(earliest, _STRETCH), F.least(latest, F.col(_STRETCH) + length - 1), F.lit(step))
+    hopped = gathered.withColumn("_hop_start", F.explode(starts))
+    return _name_bounds(hopped, windows, time, F.timestamp_millis(F.col("_hop_start") + size))
 
 
 def top_per_window(totals: DataFrame, count: int, ranking: Sequence[Column], rank: str = "rank") -> DataFrame:
