@@ -180,6 +180,7 @@ def rows_written(request, spark, awkward_dir, tmp_path_factory):
         source = CLICKS if job == "page-counts" else ORDERS
         settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "2 seconds", "--count", 5)
         settings += ("--statement", "SELECT seq FROM order_events", "--keys", "seq", "--value", "price")
+        settings += ("--delays", "1 second", "1 minute")
         run("stream", job, source.name, "--input", table_path(awkward_dir, source), "--folder", root / job, *settings)
         return read_result(spark, str(root / job / "output")).count()
 

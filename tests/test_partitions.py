@@ -6,7 +6,13 @@ import pytest
 
 from tests.support import Inbox, frame, values
 from tideline.jobs.shop_streams import counts_with_late_output
-from tideline.operators.partitions import idle_periods, observe_partitions, timeout_outcomes, watermark_checks
+from tideline.operators.partitions import (
+    idle_periods,
+    late_rows_by_partition,
+    observe_partitions,
+    timeout_outcomes,
+    watermark_checks,
+)
 from tideline.sources.schemas import KEYED_CLICKS
 from tideline.sources.tables import read_result
 from tideline.streaming.ordered import sort_stream, stream_row_changes
@@ -133,3 +139,9 @@ def test_a_heartbeat_raises_alerts_while_the_whole_topic_is_silent(spark, inbox,
 def test_alerts_need_a_timeout(inbox, tmp_path):
     with pytest.raises(ValueError, match="at least 1 second"):
         alert_on_idle_partitions(inbox.stream(), str(tmp_path), [0], "0 seconds")
+
+
+def test_a_stalled_partition_is_late_only_if_the_fastest_leads(spark):
+    rows = [_click(0, 0), _click(1, 1), _click(0, 60), _click(1, 61, event_time=2), _click(1, 62, event_time=-3)]
+    progress = observe_partitions(frame(spark, KEYED_CLICKS.schema, rows), [0, 1])
+    assert values(late_rows_by_partition(progress, DELAY)) == [(0, 2, 0, 0), (1, 3, 2, 1)]

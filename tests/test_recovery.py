@@ -73,11 +73,15 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_minute_peaks": never_late,
     "stream_orders_per_second_change": never_late,
     "stream_price_change": never_late,
+    "stream_top_products": never_late,
     "stream_window_count_final": never_late,
     "stream_current_watermark": all_at_once,
     "stream_late_totals": all_at_once,
+    "stream_lateness_profile": all_at_once,
+    "stream_latest_order_changelog": all_at_once,
     "stream_on_time_clicks": all_at_once,
     "stream_watermark_progress": all_at_once,
+    "stream_window_count_changelog": all_at_once,
     "stream_windows_with_late_output": all_at_once,
 }
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import ORIGIN, Inbox, frame, values
 from tideline.jobs import shop_streams
 from tideline.jobs.hourly_loads import LatestOrders
+from tideline.sources.datasets import stream_files
 from tideline.sources.schemas import ORDERS
+from tideline.streaming.changelog import change_sign
+from tideline.streaming.sinks import output_path, upsert_to_table
 
 
 def _order(seq: int, customer_id: int, event_time: float, product_id: str | None = "a", price: float | None = 1.0):
@@ -45,6 +48,32 @@ def test_a_customer_who_orders_again_is_taken_back_without_a_trace(after):
     assert totals(*again) == [("a", 1, 0.1), ("b", 2, None)]
 
 
+def test_a_change_log_takes_back_replaced_rows_and_skips_unchanged_ones(after):
+    after(shop_streams.latest_order_changelog, _order(1, 7, 10, None, None), _order(2, None, 10))
+    after(shop_streams.latest_order_changelog, _order(3, 7, 5), _order(4, None, 10))
+    log = after(shop_streams.latest_order_changelog, _order(5, 7, 11))
+    assert values(log, "batch_no", "change", "customer_id", "seq") == [
+        (1, "insert", None, 2),
+        (1, "insert", 7, 1),
+        (2, "update_after", None, 4),
+        (2, "update_before", None, 2),
+        (3, "update_after", 7, 5),
+        (3, "update_before", 7, 1),
+    ]
+
+
+def test_a_job_that_follows_a_change_log_keeps_the_total_of_the_updating_table(spark, tmp_path, after):
+    def total(*orders: dict) -> list[tuple]:
+        log = after(shop_streams.count_changelog, *orders)
+        changes = stream_files(spark, output_path(str(tmp_path / "job")), log.schema)
+        signed = changes.withColumn("sign", change_sign())
+        summed = signed.selectExpr("sum(sign) AS windows", "sum(sign * order_count) AS orders")
+        return values(upsert_to_table(summed, str(tmp_path / "follower"), []).drain())
+
+    assert total(_order(1, 7, 0), _order(2, 7, 1), _order(3, 7, 60)) == [(2, 3)]
+    assert total(_order(4, 7, 2), _order(5, 7, -60)) == [(3, 5)]
+
+
 def test_a_resend_is_dropped_however_late_and_different_it_is(after):
     first = [{"seq": 3, "order_id": "x", "price": 3.0}, {"seq": 2, "order_id": "x"}, {"seq": 4}]
     assert values(after(shop_streams.unique_orders, *first), "seq") == [(2,), (4,)]

@@ -24,7 +24,7 @@ from tideline.sources.tables import read_result
 from tideline.streaming.job import RevisableInput, StreamJob
 from tideline.streaming.ordered import sort_stream
 from tideline.streaming.sinks import late_path
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark
+from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, try_delays
 from tideline.streaming.windows import WindowsWithLateOutput
 
 DELAY = "1 second"
@@ -129,6 +129,12 @@ def test_a_stream_publishes_its_totals_after_each_batch(play, limit, expected):
     assert values(play(publish_late_totals, DELAY, limit), "total_events", "late_events") == expected
 
 
+def test_trying_delays_counts_the_rows_that_each_would_make_late(play):
+    trials = play(try_delays, ["2 seconds", DELAY, "1000 milliseconds"]).where("late_count > 0")
+    expected = [(1_000, 201, 2), (1_000, 202, 3), (2_000, 201, 1), (2_000, 202, 1)]
+    assert values(trials, "delay_ms", "first_arrival", "late_count") == expected
+
+
 def test_a_stream_sort_accounts_for_every_row(spark, play, folder):
     assert values(play(sort_stream, DELAY), "sort_position", "event_time") == [(1, 100), (2, 110), (3, 112), (4, 120)]
     assert values(read_result(spark, late_path(folder)), "seq") == [(seq,) for seq, _ in LATE]

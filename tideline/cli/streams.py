@@ -25,7 +25,13 @@ from tideline.streaming.ordered import copy_first_arrivals, sort_stream, stream_
 from tideline.streaming.partitions import alert_on_idle_partitions
 from tideline.streaming.rules import SlowestPartition, WatermarkRule
 from tideline.streaming.sinks import append_to_table
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, trace_watermark
+from tideline.streaming.watermarks import (
+    divert_late_rows,
+    publish_late_totals,
+    tag_with_watermark,
+    trace_watermark,
+    try_delays,
+)
 
 _TOPIC = "PATH#TOPIC or kafka://SERVERS#TOPIC"
 _PAYLOADS = {ORDERS.name: with_order_payload, CLICKS.name: with_click_payload}
@@ -66,20 +72,24 @@ JOBS = {
     "idle-alerts": _Job(alert_on_idle_partitions, ("partitions", "idle_timeout", "heartbeat")),
     "tag-watermark": _Job(tag_with_watermark),
     "trace-watermark": _Job(trace_watermark),
+    "try-delays": _Job(try_delays, ("delays",)),
     "divert-late": _Job(divert_late_rows),
     "late-totals": _Job(publish_late_totals),
     "late-among-first": _Job(publish_late_totals, ("delay", "count")),
     "page-counts": _Job(shop_streams.page_counts),
     "final-counts": _Job(shop_streams.final_counts),
     "updating-counts": _Job(shop_streams.updating_counts, ()),
+    "count-changelog": _Job(shop_streams.count_changelog, ()),
     "counts-with-late-output": _Job(_counts_with_late_output),
     "counts-partitioned": _by_slowest_partition(_counts_with_late_output),
     "count-changes": _Job(shop_streams.count_changes),
     "cumulated-revenue": _Job(shop_streams.cumulated_revenue),
     "minute-peaks": _Job(shop_streams.minute_peaks),
+    "top-products": _Job(shop_streams.top_products, ("delay", "count")),
     "price-changes": _Job(shop_streams.price_changes),
     "first-orders": _Job(shop_streams.first_orders, ()),
     "latest-orders": _Job(shop_streams.latest_orders, ()),
+    "latest-order-changelog": _Job(shop_streams.latest_order_changelog, ()),
     "latest-products": _Job(shop_streams.latest_products, ()),
     "unique-orders": _Job(shop_streams.unique_orders, ()),
 }
@@ -155,9 +165,10 @@ def add_commands(commands) -> None:
 
     stream.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     stream.add_argument("--delay", type=duration, help="watermark delay; by default the source's own")
+    stream.add_argument("--delays", type=duration, nargs="+", help="the watermark delays to try")
     stream.add_argument("--idle-timeout", type=duration, help="silence after which a partition counts as idle")
     stream.add_argument("--heartbeat", action="store_true", help="let idle timeouts run out by the wall clock too")
-    stream.add_argument("--count", type=int, help="how many of the first rows to take")
+    stream.add_argument("--count", type=int, help="how many of the first or top rows to take")
     stream.add_argument("--statement", help="a SELECT over the source, by its name")
     stream.add_argument("--keys", nargs="*", metavar="COLUMN", help="what the rows are grouped by, possibly nothing")
     stream.add_argument("--value", metavar="COLUMN", help="the column to compare with the previous row's")

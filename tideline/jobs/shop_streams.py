@@ -6,6 +6,8 @@ checkpoint and its tables there, and resumes from it when started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ from tideline.operators.windows import (
     window_time,
 )
 from tideline.sources.schemas import CLICKS, ORDERS
+from tideline.streaming.changelog import append_changes
 from tideline.streaming.dedup import append_first_copies
 from tideline.streaming.job import StreamJob
 from tideline.streaming.logs import count_records
-from tideline.streaming.ordered import stream_row_changes, stream_window_changes
+from tideline.streaming.ordered import stream_row_changes, stream_top_per_window, stream_window_changes
 from tideline.streaming.retractions import total_latest_rows
 from tideline.streaming.rules import WatermarkRule
 from tideline.streaming.sinks import append_to_table, upsert_to_table
@@ -38,10 +41,19 @@ def final_counts(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay)
     return append_to_table(order_analytics.window_counts(declare_watermark(orders, delay)), folder)
 
 
+def _open_counts(orders: DataFrame, folder: str, sink: Callable[..., StreamJob]) -> StreamJob:
+    counts = aggregate_open_windows(orders, COUNT_WINDOW, order_count=F.count("*"))
+    return sink(counts, folder, ["window_start"], segment=period_number("window_start", "1 day"))
+
+
 def updating_counts(orders: DataFrame, folder: str) -> StreamJob:
     """Keep the orders per five-second window in a table that any order revises, however late."""
-    counts = aggregate_open_windows(orders, COUNT_WINDOW, order_count=F.count("*"))
-    return upsert_to_table(counts, folder, ["window_start"], segment=period_number("window_start", "1 day"))
+    return _open_counts(orders, folder, upsert_to_table)
+
+
+def count_changelog(orders: DataFrame, folder: str) -> StreamJob:
+    """Append every revision of :func:`updating_counts`, with the count that it takes back."""
+    return _open_counts(orders, folder, append_changes)
 
 
 def counts_with_late_output(
@@ -72,6 +84,13 @@ def minute_peaks(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay)
     return append_to_table(minutes.drop("window_end"), folder)
 
 
+def top_products(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay, count: int = 3) -> StreamJob:
+    """Append the best-selling products of each minute as it closes; the lower id wins a tie."""
+    timed = declare_watermark(require(orders, "product_id"), delay)
+    counts = aggregate_windows(timed, MINUTES, ["product_id"], order_count=F.count("*"))
+    return stream_top_per_window(counts, folder, count, [F.desc("order_count"), F.asc("product_id")], "product_rank")
+
+
 def count_changes(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay) -> StreamJob:
     """Append the orders of each second as it closes, with the change from the previous non-empty second."""
     seconds = order_analytics.second_counts(declare_watermark(orders, delay))
@@ -100,6 +119,11 @@ def latest_orders(orders: DataFrame, folder: str) -> StreamJob:
     return upsert_to_table(order_analytics.latest_orders(orders), folder, ["customer_id"])
 
 
+def latest_order_changelog(orders: DataFrame, folder: str) -> StreamJob:
+    """Append every change of :func:`latest_orders`, with the order that it takes back."""
+    return append_changes(order_analytics.latest_orders(orders).drop("order_time", "row_num"), folder, ["customer_id"])
+
+
 def latest_products(orders: DataFrame, folder: str) -> StreamJob:
     """Keep the customers and revenue per product of their latest order, moving a customer who orders again."""
     return total_latest_rows(require(orders, "customer_id", "event_time"), folder, "customer_id", "product_id", "price")

@@ -5,16 +5,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.bitsets import block_of, distinct_in_block
-from tideline.functions.times import millis_between
+from tideline.functions.times import Duration, add_millis, millis_between, to_millis
+from tideline.operators.scans import running_max, so_far
+from tideline.operators.slicing import slice_series
+from tideline.operators.watermarks import is_late
 from tideline.sources.scratch import materialize
 
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "log_offset"]
 
+# The most offsets that one task may have to put in order as a group.
+_MAX_SPAN = 1_000_000
+
 
 def partition_inventory(log: DataFrame, declared: DataFrame) -> DataFrame:
     """Records, copies, offsets, times and bytes of every partition that is declared or holds rows."""
@@ -82,3 +91,51 @@ def reader_lag(log: DataFrame, commits: DataFrame, declared: DataFrame) -> DataF
         millis_between(F.min("oldest_time"), F.max("head_time")).alias("lag_ms"),
     )
     return starts.join(behind, assignment, "left").fillna({"unread_records": 0})
+
+
+def _tick(size: int) -> Column:
+    return F.col("log_offset") - F.pmod("log_offset", F.lit(size))
+
+
+def late_shares_by_offset(log: DataFrame, delays: Mapping[str, Duration], tick_sizes: Sequence[int]) -> DataFrame:
+    """Per topic of ``delays``: the share of late records for a reader that gets through ``offsets_per_tick`` at once.
+
+    A log has no arrival times, but it has their order. Here each partition has its own watermark, which
+    moves whenever the offset reaches a multiple of the tick size. A live reader takes a few offsets per tick
+    and one that replays a backlog thousands, which hides most of the disorder. Damaged records count too.
+
+    A partition is ordered in spans that hold whole ticks of every size. Each span inherits only the
+    latest time of those before it, so a hot partition is spread over as many tasks as it has spans.
+    """
+    sizes = sorted(set(tick_sizes))
+    if not sizes or sizes[0] < 1 or math.lcm(*sizes) > _MAX_SPAN:
+        raise ValueError(f"expected positive tick sizes with a common multiple of at most {_MAX_SPAN}, got {sizes}")
+    span = [*PARTITION, "span"]
+    records = log.where(F.col("topic").isin(list(delays))).select(
+        *POSITION, "record_time", _tick(math.lcm(*sizes)).alias("span")
+    )
+    peaks = records.groupBy(*span).agg(F.max("record_time").alias("peak"))
+    inherited = slice_series(peaks, "span", PARTITION).scan(inherited=running_max("peak", inclusive=False))
+
+    in_span = so_far(Window.partitionBy(*span).orderBy("log_offset"), inclusive=False)
+    marked = records.distinct().join(materialize(inherited.drop("peak"), "span-marks"), span)
+    marked = marked.withColumn("high_mark", F.greatest("inherited", F.max("record_time").over(in_span)))
+    delay = F.map_from_arrays(F.lit(list(delays)), F.lit([to_millis(delay) for delay in delays.values()]))
+
+    def verdict(size: int) -> Column:
+        high_mark = F.first("high_mark").over(Window.partitionBy(*span, _tick(size)).orderBy("log_offset"))
+        return is_late(add_millis(high_mark, -delay[F.col("topic")]), "record_time").alias(f"late_{size}")
+
+    late_counts = F.array(*[F.count_if(f"late_{size}") for size in sizes])
+    topics = (
+        marked.select("topic", *map(verdict, sizes))
+        .groupBy("topic")
+        .agg(F.count("*").alias("total"), F.map_from_arrays(F.lit(sizes), late_counts).alias("late"))
+    )
+    return topics.select("topic", "total", F.explode("late").alias("size", "count")).select(
+        "topic",
+        F.col("size").cast("long").alias("offsets_per_tick"),
+        F.col("total").alias("total_records"),
+        F.col("count").alias("late_records"),
+        (100 * F.col("count") / F.col("total")).alias("late_percent"),
+    )

@@ -165,6 +165,18 @@ def slowest_partitions(rows: DataFrame, partitions: Sequence[int], delay: Durati
     )
 
 
+def late_rows_by_partition(progress: PartitionProgress, delay: Duration) -> DataFrame:
+    """Per partition with rows: its ``row_count``, and the late ones if the fastest or the slowest partition leads.
+
+    Spark's own watermark follows the fastest partition, so a partition that stalls and catches up has
+    all of those rows late. The difference between the counts is what waiting for the slowest would save.
+    """
+    marks = _slowest_by_check(progress).select("check_time", "fastest", F.col("before.reached").alias("slowest"))
+    late = [F.count_if(is_late(minus(lead, delay))).alias(f"late_by_{lead}") for lead in ("fastest", "slowest")]
+    marked = progress.rows.join(materialize(marks, "partition-marks"), "check_time")
+    return marked.groupBy("partition_no").agg(F.count("*").alias("row_count"), *late)
+
+
 def _candidates_never_idle(progress: PartitionProgress) -> DataFrame:
     """Per check, the lowest event time reached by any partition."""
     checks = _slowest_by_check(progress)

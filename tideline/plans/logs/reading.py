@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.jobs.logs import load_strictly
-from tideline.operators.offsets import partition_inventory, reader_lag, unread_records
+from tideline.operators.offsets import late_shares_by_offset, partition_inventory, reader_lag, unread_records
 from tideline.sources.datasets import read_stream, read_table
 from tideline.sources.records import VALID
 from tideline.sources.schemas import (
     CLICKS,
+    EVENT_SOURCES,
     KEYED_CLICKS,
     ORDERS,
     READER_COMMITS,
@@ -70,3 +71,9 @@ def log_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def reader_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader is behind the head of each partition, in records and in event time."""
     return reader_lag(*[read_table(spark, data_dir, table) for table in (TOPIC_LOG, READER_COMMITS, TOPIC_PARTITIONS)])
+
+
+def log_replay_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw topic's late records under its own delay, for readers that take 1 to 1,000 offsets per watermark."""
+    delays = {source.topic: source.delay for source in EVENT_SOURCES.values()}
+    return late_shares_by_offset(read_table(spark, data_dir, TOPIC_LOG), delays, [1, 10, 100, 1_000])

@@ -13,7 +13,13 @@ from tideline.streaming.ordered import copy_first_arrivals, sort_stream
 from tideline.streaming.partitions import alert_on_idle_partitions, track_partition_watermarks
 from tideline.streaming.replay import Replay
 from tideline.streaming.rules import SlowestPartition
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, trace_watermark
+from tideline.streaming.watermarks import (
+    divert_late_rows,
+    publish_late_totals,
+    tag_with_watermark,
+    trace_watermark,
+    try_delays,
+)
 
 _CLICK = ("user_id", "url", "event_time")
 
@@ -67,6 +73,16 @@ def stream_late_totals(spark: SparkSession, data_dir: str, folder: str | None =
     return totals.select(floor_time("first_arrival", "1 hour").alias("batch_hour"), "total_events", "late_events")
 
 
+def stream_lateness_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay the disordered clicks hour by hour, counting those that each of five delays would make late."""
+    folder = folder or scratch_path(spark, "delay-trials")
+    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select("event_time", "arrival_time"), f"{folder}/input")
+    delays = ["0 seconds", "1 second", "5 seconds", "1 minute", "10 minutes"]
+    return replay.play(try_delays(replay.stream, folder, delays)).select(
+        floor_time("first_arrival", "1 hour").alias("batch_hour"), "delay_ms", "row_count", "late_count"
+    )
+
+
 def stream_on_time_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, passing on those in time and diverting the rest to a late table."""
     folder = folder or scratch_path(spark, "on-time-clicks")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.jobs import shop_streams
-from tideline.sources.datasets import read_stream
+from tideline.sources.datasets import read_stream, read_table
 from tideline.sources.schemas import ORDERS
 from tideline.sources.scratch import scratch_path
+from tideline.streaming.replay import Replay
 
 
 def stream_price_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -28,6 +29,13 @@ def stream_latest_order_per_customer(spark: SparkSession, data_dir: str, folder:
     return shop_streams.latest_orders(orders, folder or scratch_path(spark, "latest-orders")).drain()
 
 
+def stream_latest_order_changelog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay orders hour by hour, listing each order that became a customer's latest and the one that it took back."""
+    folder = folder or scratch_path(spark, "latest-order-changelog")
+    replay = Replay(read_table(spark, data_dir, ORDERS).drop("partition_no"), f"{folder}/input")
+    return replay.play(shop_streams.latest_order_changelog(replay.stream, folder))
+
+
 def stream_customers_by_latest_product(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Customers and revenue by the product of their latest order, moving a customer who orders again."""
     orders = read_stream(spark, data_dir, ORDERS)

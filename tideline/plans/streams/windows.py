@@ -29,6 +29,20 @@ def stream_window_count_updating(spark: SparkSession, data_dir: str, folder: str
     return shop_streams.updating_counts(orders, folder or scratch_path(spark, "updating-counts")).drain()
 
 
+def stream_window_count_changelog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Replay orders hour by hour into updating five-second counts, and list every count given or taken back."""
+    folder = folder or scratch_path(spark, "count-changelog")
+    replay = Replay(read_table(spark, data_dir, ORDERS).select("event_time", "arrival_time"), f"{folder}/input")
+    return replay.play(shop_streams.count_changelog(replay.stream, folder))
+
+
+def stream_top_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The three best-selling products of each minute, appended when the watermark closes it."""
+    orders = read_stream(spark, data_dir, ORDERS)
+    ranked = shop_streams.top_products(orders, folder or scratch_path(spark, "top-products")).drain()
+    return ranked.select("window_start", "product_rank", "product_id", "order_count")
+
+
 def stream_hop_url_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each page's clicks over the last minute, appended every 15 seconds of event time."""
     clicks = read_stream(spark, data_dir, CLICKS)

@@ -10,13 +10,14 @@ from tideline.operators.ordering import with_sort_position
 from tideline.operators.partitions import (
     PartitionProgress,
     idle_periods,
+    late_rows_by_partition,
     observe_partitions,
     slowest_partitions,
     timeout_outcomes,
     watermark_checks,
     with_topic_watermark,
 )
-from tideline.operators.watermarks import watermark_by_tick, with_watermark
+from tideline.operators.watermarks import TICK, watermark_by_tick, with_watermark
 from tideline.sources.datasets import declared_partitions, read_table
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS
 
@@ -50,6 +51,13 @@ def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return slowest_partitions(read_table(spark, data_dir, CLICKS), partitions, CLICKS.delay)
 
 
+def late_clicks_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's late clicks when the watermark follows the fastest partition, and when it waits for all."""
+    partitions = declared_partitions(spark, data_dir, CLICKS)
+    progress = observe_partitions(read_table(spark, data_dir, CLICKS), partitions, TICK)
+    return late_rows_by_partition(progress, CLICKS.delay).withColumnRenamed("row_count", "click_count")
+
+
 def idle_partition_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each partition of the keyed clicks counted as idle, under timeouts of 10 and 60 seconds."""
     return _by_timeout_seconds(idle_periods(_keyed_click_progress(spark, data_dir), _TIMEOUTS))

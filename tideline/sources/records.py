@@ -28,6 +28,12 @@ def _record_key(source: EventSource) -> Column:
     return _json_bytes(source.key) if source.json_key else F.col(source.key).cast("string").cast("binary")
 
 
+def routing_hash(source: EventSource) -> Column:
+    """The number whose remainder chooses a row's partition: a hash of its record key or, lacking one, of ``seq``."""
+    key = _record_key(source)
+    return F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
+
+
 def route(source: EventSource, partitions: Sequence[int]) -> Column:
     """The one of ``partitions`` (partition 0 if there are none) that a row's record goes to.
 
@@ -35,9 +41,7 @@ def route(source: EventSource, partitions: Sequence[int]) -> Column:
     are spread evenly.
     """
     choices = sorted(set(partitions)) or [0]
-    key = _record_key(source)
-    spread = F.when(key.isNull(), F.xxhash64("seq")).otherwise(F.xxhash64(key))
-    return F.get(F.lit(choices), F.pmod(spread, F.lit(len(choices))).cast("int")).cast("long")
+    return F.get(F.lit(choices), F.pmod(routing_hash(source), F.lit(len(choices))).cast("int")).cast("long")
 
 
 def encode(rows: DataFrame, source: EventSource, partitions: Sequence[int] = (), keep: Sequence[str] = ()) -> DataFrame:

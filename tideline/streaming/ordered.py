@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from tideline.operators.changes import row_changes, window_changes
 from tideline.operators.dedup import latest_per_key
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
+from tideline.operators.windows import top_per_window
 from tideline.sources.tables import AppendTable, KeyedTable, empty_table
 from tideline.streaming.buffer import HoldingBuffer
 from tideline.streaming.job import StreamJob
@@ -112,6 +113,19 @@ def stream_window_changes(
     return for_each_batch(closed, folder, comparison.output, process, reuse=True)
 
 
+def stream_top_per_window(
+    closed: DataFrame, folder: str, count: int, ranking: Sequence[Column], rank: str = "rank"
+) -> StreamJob:
+    """Append the :func:`top_per_window` of final window results. All rows of a window close in the same batch."""
+    spark = closed.sparkSession
+    output = AppendTable(spark, output_path(folder), T.StructType(list(closed.schema)).add(rank, T.LongType()))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        output.append(batch_id, top_per_window(batch, count, ranking, rank))
+
+    return for_each_batch(closed, folder, output, process)
+
+
 def copy_first_arrivals(stream: DataFrame, folder: str, count: int) -> StreamJob:
     """Append the first ``count`` rows to arrive and no more. Unlike ``limit``, a rerun picks the same rows."""
     output = AppendTable(stream.sparkSession, output_path(folder), stream.schema)

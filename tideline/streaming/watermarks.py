@@ -8,13 +8,16 @@ batches minus the delay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant, interval_text, millis_between, plus, to_millis
+from tideline.functions.times import Duration, add_millis, instant, interval_text, millis_between, plus, to_millis
 from tideline.operators.filters import require
 from tideline.operators.lateness import late_counts, split_late
 from tideline.operators.ordering import first_arrivals
+from tideline.operators.watermarks import is_late
 from tideline.operators.windows import STREAM_CLOCK, STREAM_CLOCK_LEAD
 from tideline.sources.tables import AppendTable
 from tideline.streaming.job import StreamJob
@@ -72,6 +75,36 @@ def trace_watermark(stream: DataFrame, folder: str, delay: Duration) -> StreamJo
     return for_each_batch(stream.select("event_time", "arrival_time"), folder, output, process)
 
 
+def try_delays(stream: DataFrame, folder: str, delays: Sequence[Duration]) -> StreamJob:
+    """Append, per batch and ``delay_ms``, the batch's ``row_count`` and the ``late_count`` under that delay.
+
+    All delays share one pass and one ``high_mark``, the latest event time up to the end of the batch.
+    Run beside a job and at its interval, this shows what another delay would cost before it is changed.
+    """
+    candidates = sorted(set(map(to_millis, delays)))
+    if not candidates:
+        raise ValueError("expected at least one delay")
+
+    def trials(rows: DataFrame, high_mark: int | None) -> DataFrame:
+        late = [F.count_if(is_late(add_millis(instant(high_mark), -delay))) for delay in candidates]
+        summary = rows.agg(
+            F.min("arrival_time").alias("first_arrival"),
+            F.count("*").alias("row_count"),
+            F.greatest(instant(high_mark), F.max("event_time")).alias("high_mark"),
+            F.map_from_arrays(F.lit(candidates).cast("array<long>"), F.array(*late)).alias("late"),
+        )
+        return summary.select("*", F.explode("late").alias("delay_ms", "late_count")).drop("late")
+
+    output = AppendTable(stream.sparkSession, output_path(folder), trials(stream, None).schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        high_mark = output.notes(batch_id).get("high_mark")
+        reached = F.coalesce(F.unix_millis(F.max("high_mark")), F.lit(high_mark))
+        output.append(batch_id, trials(batch, high_mark).where("row_count > 0"), high_mark=reached)
+
+    return for_each_batch(stream.select("event_time", "arrival_time"), folder, output, process)
+
+
 def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
     """Append the on-time rows with their ``wm``. The others go to the job's late table, with ``late_ms``."""
     spark = stream.sparkSession
