@@ -157,3 +157,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
 def test_a_cluster_never_falls_back_to_a_local_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(_cluster_session(spark, None), "work")
+
+
+@pytest.mark.parametrize("few_keys", [False, True])
+def test_rows_meet_their_stored_ones_in_old_new_and_null_segments(spark, tmp_path, pairs, few_keys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], segment=F.floor(F.col("key") / 10))
+    table.upsert(0, pairs((None, "a"), (-5, "b"), (11, "c"), (12, "d")))
+    with scratch_scope():
+        paired = table.with_stored(pairs((None, "e"), (-5, "f"), (13, "g"), (99, "h")), few_keys=few_keys)
+        assert values(paired, "key", "stored.value") == [(None, "a"), (-5, "b"), (13, None), (99, None)]
+        assert values(table.with_stored(pairs((99, "h")), few_keys=few_keys), "key", "stored.value") == [(99, None)]

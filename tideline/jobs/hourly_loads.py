@@ -62,7 +62,8 @@ class LoadedTable(ABC):
 
     def _merge(self, reduced: DataFrame, hour: int) -> None:
         if not self.table.has(hour):
-            self.table.upsert(hour, self._changed_rows(self.table.with_stored(reduced), _start_of(hour)))
+            with scratch_scope():
+                self.table.upsert(hour, self._changed_rows(reduced, _start_of(hour)))
 
     @abstractmethod
     def _reduce(self, orders: DataFrame, *also_by: str) -> DataFrame:
@@ -70,7 +71,7 @@ class LoadedTable(ABC):
 
     @abstractmethod
     def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
-        """The rows to insert or replace, given a reduced load in which each key has its ``stored`` row."""
+        """The rows that a reduced load inserts or replaces."""
 
 
 class LatestOrders(LoadedTable):
@@ -93,7 +94,7 @@ class LatestOrders(LoadedTable):
         return latest_per_key(orders, [*self.table.keys, *also_by])
 
     def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
-        return newer_than_stored(reduced).withColumns(
+        return newer_than_stored(self.table.with_stored(reduced)).withColumns(
             {
                 "first_load": F.coalesce("stored.first_load", load_time),
                 "last_load": load_time,
@@ -124,7 +125,8 @@ class MinuteTotals(LoadedTable):
         return aggregate_open_windows(orders, "1 minute", keys, orders=F.count("*"), sales=F.sum("price"))
 
     def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
-        return reduced.withColumns(
+        # Only late orders go back to stored hours, so few of the stored rows are wanted.
+        return self.table.with_stored(reduced, few_keys=True).withColumns(
             {
                 "order_count": F.zeroifnull("stored.order_count") + F.col("orders"),
                 "revenue": F.coalesce(F.col("stored.revenue") + F.col("sales"), "stored.revenue", "sales"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.sources.files import Files, OwnFolder
+from tideline.sources.scratch import materialize
 
 _COMMITS, _STAGED = "_commits", "_staged"
 _VERSION_FOLDER = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
@@ -196,7 +197,7 @@ class KeyedTable(_VersionedTable):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._segment = segment
+        self._segment = None if segment is None else F.zeroifnull(segment)
         self._max_layers = max_layers
 
     def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> None:
@@ -224,11 +225,21 @@ class KeyedTable(_VersionedTable):
 
         One shuffle both pairs the rows and picks the newest layer. Say ``few_keys`` if the rows touch a
         small part of the table, as a micro-batch does: other keys are then dropped before that shuffle.
+        Rows that open a new segment are not shuffled at all.
         """
         layers = self._layers(before)
-        if layers and self._segment is not None:
-            touched = {f"{_SEGMENT}={row[0]}" for row in rows.select(self._segment).distinct().collect()}
-            layers = {segment: stack for segment, stack in layers.items() if segment in touched}
+        if not layers or self._segment is None:
+            return self._pair(rows, layers, few_keys)
+        touched = {f"{_SEGMENT}={number}": number for (number,) in rows.select(self._segment).distinct().collect()}
+        revisited = {segment: stack for segment, stack in layers.items() if segment in touched}
+        is_revisit = self._segment.isin([touched[segment] for segment in revisited])
+        revisits = rows.where(is_revisit)
+        if few_keys and revisited:
+            # Their keys are then broadcast if they are measured to be few.
+            revisits = materialize(revisits, "revisits")
+        return self._pair(revisits, revisited, few_keys).union(self._pair(rows.where(~is_revisit), {}, few_keys))
+
+    def _pair(self, rows: DataFrame, layers: _Layers, few_keys: bool) -> DataFrame:
         if not layers:
             return rows.withColumn("stored", F.lit(None).cast(self.schema))
 
