@@ -60,6 +60,13 @@ def test_panes_are_copied_to_their_windows_after_the_last_shuffle(spark, awkward
     assert not any("window_end#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("name", ["hop_product_totals", "stream_hop_url_counts", "stream_cumulate_revenue"])
+def test_overlapping_windows_run_as_generated_code(spark, awkward_dir, name):
+    session = spark.newSession()
+    with settings(session, {"spark.sql.codegen.fallback": "false"}), scratch_scope():
+        assert QUERIES[name](session, awkward_dir).toArrow().num_rows > 0
+
+
 def test_a_total_order_shuffles_whole_rows_once(spark, awkward_dir):
     plan = physical_plan(QUERIES["sort_clicks_by_id"](spark, awkward_dir))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)

@@ -82,12 +82,11 @@ def _with_bounds(rows: DataFrame, windows: Windows, time: str) -> DataFrame:
     clock, lead = (STREAM_CLOCK, STREAM_CLOCK_LEAD) if is_watermarked else (time, timedelta(0))
     offset = lead % timedelta(milliseconds=positive_millis(windows.step))
     spanned = rows.select("*", F.window(clock, *map(interval_text, (windows.size, windows.step, offset))).alias(_SPAN))
-    return _name_bounds(spanned, windows, time, minus(f"{_SPAN}.end", lead))
+    return _name_bounds(spanned, windows, time, minus(f"{_SPAN}.start", lead), minus(f"{_SPAN}.end", lead))
 
 
-def _name_bounds(hopped: DataFrame, windows: Windows, time: str, end: Column) -> DataFrame:
-    """Add the ``BOUNDS`` to rows that each have the ``end`` of one hopping window."""
-    start = minus(end, windows.size)
+def _name_bounds(hopped: DataFrame, windows: Windows, time: str, start: Column, end: Column) -> DataFrame:
+    """Add the ``BOUNDS`` to rows that each have the ``start`` and ``end`` of one hopping window."""
     if windows.cumulative:
         # A cumulating window is a hopping one cut off at the start of the period that holds the row.
         start = floor_time(time, windows.size)
@@ -166,8 +165,8 @@ def _copy_to_windows(panes: DataFrame, windows: Windows, keys: Sequence[str], ti
     stretches = F.sequence(earliest - F.pmod(earliest, F.lit(length)), latest, F.lit(length))
     gathered = panes.withColumn(_STRETCH, F.explode(stretches)).repartition(*keys, _STRETCH)
     starts = F.sequence(F.greatest(earliest, _STRETCH), F.least(latest, F.col(_STRETCH) + length - 1), F.lit(step))
-    hopped = gathered.withColumn("_hop_start", F.explode(starts))
-    return _name_bounds(hopped, windows, time, F.timestamp_millis(F.col("_hop_start") + size))
+    hopped, start = gathered.withColumn("_hop_start", F.explode(starts)), F.timestamp_millis("_hop_start")
+    return _name_bounds(hopped, windows, time, start, plus(start, windows.size))
 
 
 def top_per_window(totals: DataFrame, count: int, ranking: Sequence[Column], rank: str = "rank") -> DataFrame:
