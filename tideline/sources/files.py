@@ -22,6 +22,10 @@ class Files:
         """The full path of ``name``."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The root with its scheme and host, for libraries that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder called ``name``."""
         return self._fs.exists(self._locate(name))
