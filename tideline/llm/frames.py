@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.session import fill_in
-from tideline.sources.scratch import materialize
+from tideline.sources.scratch import scratch_path
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -20,15 +20,21 @@ _MAX_SALTS = 4096
 _ROWS_PER_SALT = 128
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a scratch table, free the shuffle files that led to it, and return the table."""
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, free the shuffle files that led to it, and return the table."""
     spark = rows.sparkSession
     borrowed = fill_in(spark, _FREE_SHUFFLE_FILES)
     try:
-        return materialize(rows, label)
+        rows.write.parquet(path)
     finally:
         for name in borrowed:
             spark.conf.unset(name)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Save ``rows`` in the shared scratch space, which cuts their lineage in a way that survives lost executors."""
+    return save(rows, scratch_path(rows.sparkSession, label))
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -55,6 +61,13 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return unique.join(ids, F.col("docs.doc_id") == F.col("ids.doc_id"), "left_semi")
 
 
+def repeat_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """As many rows of ``docs``, with all its columns in their order, as ``counts`` has ``copies`` for the ``doc_id``."""
+    unique = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
+    wanted = unique.join(counts.where("copies > 0"), "doc_id")
+    return wanted.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+
+
 def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Join each of ``rows`` to its key's one row in ``groups``, whose column ``size`` counts the key's rows.
 

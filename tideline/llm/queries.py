@@ -5,18 +5,55 @@ Where SQL can state a result, that statement lies beside this file as ``<query>.
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.chosen_path import ChosenPath
+from tideline.llm.class_lm import score_documents, train_class_model
 from tideline.llm.exact_dedup import exact_duplicates
 from tideline.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from tideline.llm.near_dedup import near_duplicates
+from tideline.llm.neighbours import build_index, search_index
 from tideline.llm.packing import pack_pieces
-from tideline.llm.recipe import SEQUENCE_TOKENS, read_corpus_table, training_pieces, words_taken
+from tideline.llm.passages import repeated_passages
+from tideline.llm.recipe import (
+    LANGUAGE_MODEL_FOLD,
+    SEQUENCE_TOKENS,
+    TOXICITY_FOLD,
+    in_fold,
+    read_corpus_table,
+    toxicity_model,
+    training_pieces,
+    words_taken,
+)
+from tideline.llm.toxicity import toxicity_scores
 from tideline.llm.warc import read_warc, write_warc
 from tideline.sources.scratch import scratch_path
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of 50 words or more that a document has, verbatim or nearly, from one with a smaller id."""
+    return repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of each vector whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class-based model that has learnt from all but a held-out seventh of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    scores = score_documents(docs, train_class_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id that it reaches by links of a Jaccard similarity of 0.85 or more."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), ChosenPath(threshold=0.85))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the smallest id, and the number, of those that equal it but for white space."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -29,6 +66,13 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has learnt from all but a held-out fifth of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = toxicity_scores(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with the size and target of its source."""
     return words_taken(read_corpus_table(spark, data_dir, "documents"))

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from tideline.llm.mixing import capped_targets, document_sizes, mix_sources, source_sizes
 from tideline.llm.packing import cut_pieces
+from tideline.llm.toxicity import ToxicityModel, train_toxicity_model
+
+# The fold that each model does not learn from, so that it can be judged on it, and the number of folds.
+LANGUAGE_MODEL_FOLD = (2, 7)
+TOXICITY_FOLD = (0, 5)
 
 # The weights of the sources in order of their names, repeated as often as needed, and the most passes over one.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,6 +36,12 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A toxicity model of ``docs``, from those labels of the data folder that are not held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.where(~in_fold(*TOXICITY_FOLD)))
+
+
 def words_taken(docs: DataFrame) -> DataFrame:
     """Mix as many words as the corpus has, and sum up what that takes from each document, repeats counted.
 
