@@ -36,7 +36,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_cues: int = 4096
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_cues: int = 8192
 ) -> ToxicityModel:
     """Learn spelling from all of ``docs``, and cues from those that ``labels`` marks as ``toxic`` 1 or 0.
 
@@ -119,7 +119,7 @@ def fit_noisy_or(toxic_cues: pa.ListArray, holders: np.ndarray, examples: int) -
 
 
 def _telling_cues(examples: DataFrame, total: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that go with toxicity far more than chance allows, and how many examples hold each."""
+    """The cues that mostly go with toxicity and pass the Bayesian information criterion, and their numbers of holders."""
 
     def count_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -138,7 +138,7 @@ def _telling_cues(examples: DataFrame, total: int, toxic: int, limit: int) -> tu
         .groupBy("cue")
         .agg(F.sum(holders).alias("holders"), F.sum(hits).alias("hits"))
         .where(hits / holders > (1 + rate) / 2)
-        .where(evidence > math.log(total + 1))
+        .where(evidence > math.log(total + 1) / 2)
         .orderBy(evidence.desc(), "cue")
         .limit(limit)
         .toArrow()
