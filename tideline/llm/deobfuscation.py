@@ -46,7 +46,7 @@ _DROP_COST = 1
 _STRAY_SIGN_COST = 3
 
 # The arcs of a position are the character itself, dropping it, and then its leet readings.
-_LITERAL, _DROP, _FIRST_READING = 0, 1, 2
+_LITERAL, _DROP = 0, 1
 _READINGS = np.array([[*map(ord, _LEET.get(chr(code), "").ljust(5, "\0"))] for code in range(128)], np.uint32)
 _NO_ARC = -1
 _NOTHING = np.uint32(0x110000)
@@ -89,8 +89,11 @@ def _decode(spans: pa.Array, model: CharacterModel) -> pa.Array:
     is_leet = np.isin(points, [*map(ord, _LEET)])
     others_before = bounds_of(~np.isin(points, [*map(ord, _STOPS)]))
     is_closing = others_before[:-1] == others_before[bounds[1:]][span]
-    is_repeat = ~run_heads(points) & ((symbols > 0) | is_leet)
-    may_drop = (is_repeat | np.isin(points, [*map(ord, _SEPARATORS)])) & ~run_heads(span) & ~is_closing
+    is_separator = np.isin(points, [*map(ord, _SEPARATORS)])
+    place = ranges(0, sizes)
+    repeats_across_gap = (points == np.roll(points, 2)) & np.roll(is_separator, 1) & (place >= 2)
+    is_repeat = (~run_heads(points) | repeats_across_gap) & ((symbols > 0) | is_leet)
+    may_drop = (is_repeat | is_separator) & (place >= 1) & ~is_closing
     is_stray = (symbols == 0) & ~is_closing & (points != ord(" "))
 
     def anywhere(flags: np.ndarray) -> np.ndarray:
