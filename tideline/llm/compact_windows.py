@@ -75,7 +75,8 @@ class CompactWindows:
             tokens, bounds = words.shingles(self.shingle_words)
             scrambled = ranges(0, np.diff(bounds)).astype(np.uint64) * _SCRAMBLE & _LOW_BITS
             for lane, factor in enumerate(mix(np.arange(self.hashes)) | np.uint64(1)):
-                text, left, centre, stop = cartesian_windows(tokens * factor & ~_LOW_BITS | scrambled, bounds, self.span)
+                ranks = tokens * factor & ~_LOW_BITS | scrambled
+                text, left, centre, stop = cartesian_windows(ranks, bounds, self.span)
                 first = words.bounds[text] + np.maximum(left, centre - self.span + 1)
                 last = words.bounds[text] + np.minimum(centre, stop - self.span)
                 origin = words.text_starts[text]
@@ -196,10 +197,12 @@ class CompactWindows:
         partner = find(own, theirs)
         shared, shared_before = np.flatnonzero(partner >= 0), bounds_of(partner >= 0)
         starts = starts[shared_before[starts + self.span] - shared_before[starts] >= self.threshold * self.span]
-        first, last, segment = shared[shared_before[starts]], shared[shared_before[starts + self.span] - 1], segment[starts]
+        first, last = shared[shared_before[starts]], shared[shared_before[starts + self.span] - 1]
+        segment = segment[starts]
 
         is_verbatim = find(self._fingerprints(own, starts), self._fingerprints(theirs, their_starts)) >= 0
-        opposite = np.clip(partner[first] - (first - starts), their_bounds[segment], their_bounds[segment + 1] - self.span)
+        aligned = partner[first] - (first - starts)
+        opposite = np.clip(aligned, their_bounds[segment], their_bounds[segment + 1] - self.span)
         similarity, edited = np.ones(len(starts)), np.flatnonzero(~is_verbatim)
         for skipped in range(0, len(edited), _COMPARED_AT_ONCE):
             rows = edited[skipped : skipped + _COMPARED_AT_ONCE]
@@ -209,10 +212,14 @@ class CompactWindows:
         rows = np.flatnonzero(similarity >= self.threshold)
         origin = own_bounds[segment[rows]]
         begin, stop = first[rows] - origin, last[rows] - origin + self.shingle_words
-        heads = np.flatnonzero(_island_heads(segment[rows], begin, stop))
+        is_head = _island_heads(segment[rows], begin, stop)
+        heads, span = np.flatnonzero(is_head), np.cumsum(is_head) - 1
         begin, stop = begin[heads], np.maximum.reduceat(stop, heads)
         long = stop - begin >= self.min_words
-        lowest = np.minimum.reduceat(similarity[rows], heads)
+        place, similarity = starts[rows] - origin, similarity[rows]
+        overhangs = (place < begin[span]) | (place + self.min_words > stop[span])
+        highest = np.maximum.reduceat(similarity, heads)
+        lowest = np.minimum.reduceat(np.where(overhangs, highest[span], similarity), heads)
         return starts[is_verbatim], segment[rows[heads]][long], begin[long], stop[long], lowest[long]
 
     def _fingerprints(self, tokens: np.ndarray, starts: np.ndarray, factor: np.uint64 = GOLDEN) -> np.ndarray:
