@@ -46,14 +46,8 @@ def train_toxicity_model(
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     characters = train_character_model(texts)
-    known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", restored_text("text", characters).alias("text"))
-    labelled = store(labelled, "examples")
-    firsts = labelled.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
-    firsts = store(firsts, "distinct-examples")
-    examples = labelled.join(F.broadcast(firsts.select("doc_id")), "doc_id")
-    total, toxic = firsts.agg(F.count("*"), F.count_if("toxic")).first()
+    examples = _examples(texts, characters, labels, max_examples)
+    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     cues, holders = _telling_cues(examples, total, toxic, max_cues)
 
     def list_cues(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -118,8 +112,18 @@ def fit_noisy_or(toxic_cues: pa.ListArray, holders: np.ndarray, examples: int) -
     return chances, background
 
 
+def _examples(texts: DataFrame, characters: CharacterModel, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` labelled documents, which bounds both broadcasts, with their restored and distinct texts."""
+    known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id"), "doc_id")
+    labelled = texts.join(F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(limit)), "doc_id")
+    restored = store(labelled.withColumn("text", restored_text("text", characters)), "examples")
+    firsts = restored.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    return restored.join(F.broadcast(store(firsts, "distinct-examples")), "doc_id")
+
+
 def _telling_cues(examples: DataFrame, total: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that mostly go with toxicity and pass the Bayesian information criterion, and their numbers of holders."""
+    """The cues that mostly go with toxicity and pass the Bayesian information criterion, and how many hold each."""
 
     def count_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
