@@ -62,7 +62,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """As many rows of ``docs``, with all its columns in their order, as ``counts`` has ``copies`` for the ``doc_id``."""
+    """Each row of ``docs``, with all its columns in their order, as often as ``counts`` has ``copies`` for its id."""
     unique = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
     wanted = unique.join(counts.where("copies > 0"), "doc_id")
     return wanted.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

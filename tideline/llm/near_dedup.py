@@ -105,7 +105,8 @@ def _compare(leaves: DataFrame, signatures: DataFrame, texts: DataFrame, join: C
 def _pivot_blocks(crowded: DataFrame, block_size: int) -> DataFrame:
     """Leaves that each hold a pivot and one block of the members of its nodes."""
     followers = store(crowded.select("pivot", "doc_id", "weight").distinct(), "followers")
-    pivots = followers.groupBy("pivot").agg(F.count("*").alias("size"), _blocks(F.lit(True), block_size).alias("blocks"))
+    blocks = _blocks(F.lit(True), block_size).alias("blocks")
+    pivots = followers.groupBy("pivot").agg(F.count("*").alias("size"), blocks)
     return salted_join(followers, store(pivots, "pivots"), "pivot").select(
         F.xxhash64("pivot", _block_of("blocks")), F.explode(F.array("pivot", "doc_id")), F.lit(False)
     )

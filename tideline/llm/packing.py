@@ -69,14 +69,14 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths`` in order, and all their ``ids``."""
+    """One row per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths`` in order, and all their token ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
-    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"), joined)
-        .toDF("sequence_id", "doc_ids", "lengths", "ids")
+    sequences = packed.groupBy("sequence_id").agg(parts)
+    return sequences.select(
+        "sequence_id",
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
+        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
     )
 
 

@@ -52,9 +52,8 @@ def words_taken(docs: DataFrame) -> DataFrame:
     weights = dict(zip(available, cycle(SOURCE_WEIGHTS)))
     targets = capped_targets(available, weights, sum(available.values()), MAX_EPOCHS)
     taken = mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    sources = docs.sparkSession.createDataFrame(
-        [(name, size, targets[name]) for name, size in available.items()], "name string, source_size long, target double"
-    )
+    planned = [(name, size, targets[name]) for name, size in available.items()]
+    sources = docs.sparkSession.createDataFrame(planned, "name string, source_size long, target double")
     return (
         sizes.join(taken, "doc_id", "left")
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))

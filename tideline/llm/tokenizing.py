@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tideline.llm.arrays import bounds_of, find, pack, ranges, unpack
+from tideline.llm.arrays import bounds_of, find, pack, unpack
 from tideline.llm.words import is_space
 
 _REMEMBERED_BYTES = 8 << 20
