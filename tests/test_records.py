@@ -23,6 +23,7 @@ FIELD_VALUES = [
     *("null", "true", "0", "-12", "1.0", "1e3", "0.30000000000000004", str(2**63 - 1), str(2**63), str(10**40)),
     *('"7"', '"1.5"', '"NaN"', '" x "', '"\\u00e9\\n\\ud83d\\ude00"', "[]", "[1,[2]]", "{}", '{"price":{"a":[1]}}'),
     *("NaN", "Infinity", "01", "+1", ".5", "1.", "0x1", "'a'", "tru", '"\\x"', '"a\tb"', '"open', "[1,]", "{a:1}", ""),
+    *('{"a":1,"a":2}', '"a\n'),
 ]
 
 
@@ -38,6 +39,7 @@ def _samples() -> list[bytes | None]:
         *[_object({**SOUND, name: value}) for name in (*SOUND, "extra") for value in FIELD_VALUES],
         *[before + whole + after for before in ("", " \n\t", "[", "﻿") for after in ("", "\r\n", "]", ",", "x")],
         *(whole + whole, f"{whole},{whole}", f'{whole},{{"_end_of_record":1}}]', whole.upper(), "/**/" + whole),
+        '{"customer_id":1,"price":2,"product_id":"p","order_id":"a\n}',
         *("{}", "{ }", "{,}", '{"a":1,}', "null", "7", '"{}"', "[]", '{"price":1,"price":2}', whole.replace('"', "'")),
     ]
     return [None, b"\xff\xfe", b'{"order_id":"\xc3"}', whole.encode("utf-16"), *[text.encode() for text in texts]]

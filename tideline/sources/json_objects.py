@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,16 +29,26 @@ def with_json_object(rows: DataFrame, name: str, value: str, schema: T.StructTyp
 
     ``from_json`` alone cannot tell ``{}`` from broken text and ignores whatever follows the first
     value. So the text is parsed as the first item of a list whose second item is a checksum of the
-    text: the parser reaches that item, in that place, only after exactly one well-formed value.
+    text: the parser reaches that item, in that place, only after exactly one value.
+
+    A syntax error within a declared field only makes that field null. So a row with a null field, and
+    no other, is parsed once more without any declared field.
     """
     text = F.col(value).cast("string")
     checksum = F.xxhash64(value)
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), checksum.cast("string"), F.lit("}]"))
-    item_type = T.StructType([*schema.fields, T.StructField(_END, T.LongType())])
+
+    def parsed(*fields: T.StructField) -> Column:
+        item_type = T.StructType([*fields, T.StructField(_END, T.LongType())])
+        return F.from_json(listed, T.ArrayType(item_type), _STANDARD_JSON)
+
     # Catalyst would parse again for every filter on the result, but it copies nothing out of a generator.
-    items = F.explode(F.array(F.from_json(listed, T.ArrayType(item_type), _STANDARD_JSON)))
+    items = F.explode(F.array(parsed(*schema)))
     is_whole = (F.get(name, 1)[_END] == checksum) & F.is_valid_utf8(text)
-    return rows.withColumn(name, items).withColumn(name, F.when(is_whole, F.get(name, 0)))
+    is_filled = reduce(and_, [F.get(name, 0)[field].isNotNull() for field in schema.names], F.lit(True))
+    is_sound = is_filled | (F.get(parsed(), 1)[_END] == checksum)
+    checked = F.explode(F.array(F.when(is_whole & is_sound, F.get(name, 0))))
+    return rows.withColumn(name, items).withColumn(name, checked)
 
 
 def as_variants(schema: T.StructType) -> T.StructType:
@@ -48,6 +61,12 @@ def is_absent(variant: Column) -> Column:
     return variant.isNull() | F.is_variant_null(variant)
 
 
+def is_unreadable(variant: Column, value: str, field: str) -> Column:
+    """Whether the object ``value`` has a ``field`` that no variant can hold, such as an object with a repeated key."""
+    as_text = F.from_json(F.col(value).cast("string"), T.StructType().add(field, T.StringType()), _STANDARD_JSON)
+    return variant.isNull() & as_text[field].isNotNull()
+
+
 def has_type(variant: Column, declared: T.DataType) -> Column:
     """Whether an untyped field holds ``declared`` as it stands; a quoted number is a string."""
     if declared not in _ACCEPTED_KINDS:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.sources.json_objects import as_variants, has_type, is_absent, with_json_object
+from tideline.sources.json_objects import as_variants, has_type, is_absent, is_unreadable, with_json_object
 from tideline.sources.schemas import EventSource
 
 VALID = "ok"
@@ -83,6 +83,7 @@ def validate(records: DataFrame, source: EventSource) -> DataFrame:
     """
     values = {field: F.col(_PAYLOAD)[field.name] for field in source.payload}
     mistyped = [~is_absent(value) & ~has_type(value, field.dataType) for field, value in values.items()]
+    mistyped += [is_unreadable(value, "record_value", field.name) for field, value in values.items()]
     verdict = (
         F.when(F.zeroifnull(F.octet_length("record_value")) == 0, "no_value")
         .when(F.isnull(_PAYLOAD), "not_object")
