@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.support import frame, settings, values
+from tideline.sources.commits import Commits
 from tideline.sources.files import Files
 from tideline.sources.scratch import materialize, scratch_path, scratch_scope
 from tideline.sources.tables import AppendTable, KeyedTable, SnapshotTable, open_table, read_result, write_snapshot
@@ -118,6 +119,60 @@ def test_untouched_segments_are_neither_read_nor_written(spark, tmp_path, pairs)
     assert values(table.read(), "key") == [(1,), (11,), (12,), (21,)]
 
 
+def test_a_large_layer_is_not_rewritten_for_small_changes_and_deletions_outlive_merges(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
+    table.upsert(0, spark.range(10_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    [large] = _data_folders(tmp_path)
+    for version in range(1, 6):
+        table.upsert(version, pairs((version, None), (0, str(version))), deleted=F.isnull("value"))
+    assert large.exists()
+    assert values(table.read().where("key < 6")) == [(0, "5")]
+
+
+def test_a_hundred_keys_are_found_among_a_million_by_reading_few_rows(spark, tmp_path):
+    stored = spark.range(10**6).selectExpr("nullif(id, 0) AS key", "id AS value")
+    KeyedTable(spark, str(tmp_path), ["key"], for_lookups=True).upsert(0, stored)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        asked = spark.range(0, 10**6, 10**4).selectExpr("nullif(id, 0) AS key")
+        found = open_table(spark, str(tmp_path)).with_stored(asked, few_keys=True).select("stored.value")
+        assert sorted(found.collect()) == [(value,) for value in range(0, 10**6, 10**4)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    [scan] = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    assert 100 <= scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_opening_a_table_lists_few_commits_however_many_there_were(spark, tmp_path, monkeypatch):
+    for version in range(10_150):
+        directory = tmp_path / f"_commits/{version // 10_000}/{version // 100}"
+        directory.mkdir(parents=True, exist_ok=True)
+        (directory / f"v{version:012d}-{'0' * 32}.json").write_text(f'{{"notes": {{"batch": {version}}}}}')
+    listed, names = [], Files.names
+    monkeypatch.setattr(Files, "names", lambda files, folder="": listed.append(folder) or names(files, folder))
+    table = AppendTable(spark, str(tmp_path))
+    assert listed == ["_commits", "_commits/1", "_commits/1/101", "_commits/1/100"]
+    assert table.notes() == {"batch": 10_149}
+    with pytest.raises(LookupError):
+        table.notes(before=5)
+
+
+def test_a_writer_expires_only_its_own_old_commits(spark, tmp_path):
+    for first, end in [(0, 1), (1, 320)]:
+        commits = Commits(Files(spark, str(tmp_path)))
+        for version in range(first, end):
+            commits.add(f"v{version:012d}-{'0' * 32}", {})
+    assert sorted(directory.name for directory in tmp_path.glob("_commits/0/*")) == ["0", "2", "3"]
+    assert Commits(Files(spark, str(tmp_path))).versions == commits.versions == list(range(220, 320))
+
+
+def test_an_empty_batch_leaves_no_folder_and_an_uncommitted_one_is_not_read(spark, tmp_path, pairs):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(0, pairs((1, "a")))
+    table.append(1, pairs(), count=F.count("*"))
+    pairs((2, "b")).write.parquet(str(tmp_path / "batch=2"))
+    assert sorted(folder.name for folder in tmp_path.glob("batch=*")) == ["batch=0", "batch=2"]
+    assert (values(table.read()), values(table.read([1])), table.notes()) == ([(1, "a")], [], {"count": 0})
+
+
 def test_versions_of_a_keyed_table_must_come_in_order(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(2, pairs((1, "a")))

@@ -41,6 +41,10 @@ class Files:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._locate(folder)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def make_folder(self, name: str = "") -> None:
         """Create a folder and its parents."""
         self._fs.mkdirs(self._locate(name))
@@ -70,7 +74,14 @@ class Files:
 
     def new_folder(self, label: str) -> OwnFolder:
         """Reserve a fresh, uniquely named folder under ``root``. Writing to it creates it."""
-        return OwnFolder(self, label)
+        return OwnFolder(self, f"{label}-{uuid.uuid4().hex}")
+
+    def claim_folder(self, name: str) -> OwnFolder | None:
+        """Create the folder ``name`` as this run's own; None if it is there already."""
+        if self.exists(name):
+            return None
+        self.make_folder(name)
+        return OwnFolder(self, name)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
@@ -79,9 +90,9 @@ class Files:
 class OwnFolder:
     """A folder that this run named and fills itself, which is the only kind it ever removes."""
 
-    def __init__(self, parent: Files, label: str):
+    def __init__(self, parent: Files, name: str):
         self._parent = parent
-        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.name = name
         self.path = parent.path(self.name)
 
     def remove(self) -> None:

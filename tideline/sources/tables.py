@@ -12,7 +12,6 @@ saw, which lets a job that writes several tables repeat a half-finished step.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Sequence
 from typing import Any
 
@@ -20,13 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.sources.commits import COMMITS, VERSION_FOLDER, Commits, version_of
 from tideline.sources.files import Files, OwnFolder
 from tideline.sources.scratch import materialize
 
-_COMMITS, _STAGED = "_commits", "_staged"
-_VERSION_FOLDER = re.compile(r"v(-?\d+)-[0-9a-f]{32}")
+_STAGED = "_staged"
 _READABLE_VERSIONS = 3
-_VERSION, _DELETED, _SEGMENT = "_version", "_deleted", "segment"
+_VERSION, _DELETED, _SEGMENT, _KEY_HASH = "_version", "_deleted", "segment", "_key_hash"
+
+# A table for lookups has Parquet pages of few rows, and up to so many keys at once are looked up page by page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+_MAX_LOOKUPS = 1000
 
 # For each segment of a keyed table, the version folders that hold a layer of it.
 _Layers = dict[str, list[str]]
@@ -37,10 +40,6 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _version_of(folder: str) -> int:
-    return int(_VERSION_FOLDER.fullmatch(folder)[1])
-
-
 class _VersionedTable:
     """The versions that were committed when the table was opened, and those written through it since."""
 
@@ -52,20 +51,18 @@ class _VersionedTable:
         self._files = Files(spark, path)
         self._staging = Files(spark, self._files.path(self._STAGING_FOLDER))
         self._written: dict[str, OwnFolder] = {}
-        folders = (name.removesuffix(".json") for name in self._files.names(_COMMITS))
-        self._folders = {_version_of(folder): folder for folder in folders}
+        self.commits = Commits(self._files)
 
     def last_version(self, before: int | None = None) -> int | None:
         """The highest committed version, or the highest below ``before``."""
-        return max((version for version in self._folders if before is None or version < before), default=None)
-
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(self._folders)
+        earlier = [version for version in self.commits.versions if before is None or version < before]
+        if not earlier and not self.commits.are_all_remembered:
+            raise LookupError(f"{self._files.root} no longer remembers what came before version {before}")
+        return max(earlier, default=None)
 
     def has(self, version: int) -> bool:
-        """Whether ``version`` is committed."""
-        return version in self._folders
+        """Whether ``version`` is among the recent commits."""
+        return version in self.commits.versions
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of the last version; empty if there is none."""
@@ -74,36 +71,42 @@ class _VersionedTable:
     def last_commit(self, before: int | None = None) -> dict[str, Any]:
         """The content of the last version's commit file; empty if there is none."""
         version = self.last_version(before)
-        return {} if version is None else self._files.read_json(f"{_COMMITS}/{self._folders[version]}.json")
+        return {} if version is None else self.commits.content(version)
 
     @property
     def schema(self) -> T.StructType:
         """The columns given on opening, or else those of the last version."""
         if self._schema is not None:
             return self._schema
-        if not self._folders:
+        if not self.commits.versions:
             raise FileNotFoundError(f"no version has been committed to {self._files.root}")
         return T.StructType.fromJson(self.last_commit()["schema"])
 
     def unused_folders(self) -> list[str]:
         """Paths of the superseded and failed versions that earlier runs left. The table never deletes those."""
         in_use, last = self._folders_in_use(), self.last_version()
-        unused = [name for name in self._staging.names() if _VERSION_FOLDER.fullmatch(name) and name not in in_use]
-        return [self._staging.path(name) for name in unused if last is not None and _version_of(name) <= last]
+        unused = [name for name in self._staging.names() if VERSION_FOLDER.fullmatch(name) and name not in in_use]
+        return [self._staging.path(name) for name in unused if last is not None and version_of(name) <= last]
 
     def _folders_in_use(self) -> set[str]:
         return set()
 
-    def _stage(self, version: int, rows: DataFrame, *layout: str) -> str:
+    def _is_new(self, version: int) -> bool:
+        """Whether ``version`` has yet to be written. Versions must come in order."""
+        if self.has(version):
+            return False
+        if (last := self.last_version()) is not None and version < last:
+            raise ValueError(f"version {version} is older than version {last} of {self._files.root}")
+        return True
+
+    def _stage(self, version: int, rows: DataFrame, *layout: str, **options: str) -> str:
         folder = self._staging.new_folder(f"v{version:012d}")
         self._written[folder.name] = folder
-        rows.write.parquet(folder.path, partitionBy=list(layout) or None)
+        rows.write.options(**options).parquet(folder.path, partitionBy=list(layout) or None)
         return folder.name
 
-    def _commit(self, version: int, folder: str, schema: T.StructType, **content: Any) -> None:
-        description = {"kind": type(self).__name__, "schema": schema.jsonValue()}
-        self._files.write_json(f"{_COMMITS}/{folder}.json", description | content)
-        self._folders[version] = folder
+    def _commit(self, folder: str, schema: T.StructType, **content: Any) -> None:
+        self.commits.add(folder, {"kind": type(self).__name__, "schema": schema.jsonValue(), **content})
 
     def _scan(self, folders: Collection[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -112,7 +115,7 @@ class _VersionedTable:
         return reader.parquet(*map(self._files.path, folders))
 
     def _recent_versions(self) -> list[int]:
-        return self.versions()[-_READABLE_VERSIONS:]
+        return self.commits.versions[-_READABLE_VERSIONS:]
 
     def _remove_own_folders(self) -> None:
         """Free the space of superseded versions, as far as this very object wrote them."""
@@ -121,7 +124,7 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A table that holds the rows of all its versions, one ``batch=<version>`` directory each.
+    """A table that holds the rows of all its versions, one ``batch=<version>`` directory for each that has any.
 
     Rows are written out of sight and then renamed into place. So the table is an ordinary partitioned
     Parquet dataset, which any engine can read and the next job can follow as a stream.
@@ -131,29 +134,40 @@ class AppendTable(_VersionedTable):
 
     def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` as ``version``. A note may be an aggregate ``Column`` or a function of the written rows."""
-        if self.has(version):
+        if not self._is_new(version):
             return
         folder = self._stage(version, rows)
         written = self._move_into_place(folder, version, rows.schema)
         if aggregates := [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]:
             notes |= written.agg(*aggregates).first().asDict()
         notes |= {name: note(written) for name, note in notes.items() if callable(note)}
-        self._commit(version, folder, rows.schema, notes=notes)
+        self._commit(folder, rows.schema, notes=notes)
 
     def read(self, versions: Collection[int] | None = None) -> DataFrame:
         """All committed rows, or those of some ``versions``."""
-        chosen = self.versions() if versions is None else versions
-        return self._scan([f"batch={version}" for version in chosen], self.schema)
+        if versions is not None:
+            return self._scan(list(filter(self._files.exists, map("batch={}".format, versions))), self.schema)
+        if (last := self.last_version()) is None:
+            return empty_table(self._spark, self.schema)
+        version = F.regexp_extract("_metadata.file_path", r"batch=(-?\d+)/[^/]+$", 1).cast("long")
+        return self._scan([""], self.schema).where(version <= last).select(*self.schema.names)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, which can be started before the first version is written."""
+        self._staging.make_folder()
+        return self._spark.readStream.schema(self.schema).parquet(self._files.root, recursiveFileLookup=True)
 
     def _move_into_place(self, folder: str, version: int, schema: T.StructType) -> DataFrame:
         """An earlier attempt may have died between its rename and its commit. Its rows are out, so they stay."""
         staged, place = f"{_STAGED}/{folder}", f"batch={version}"
-        if not self._files.exists(place):
+        is_one_file = len(self._files.names(staged)) <= 1
+        if self._files.exists(place):
+            if self._scan([place], schema).count() != self._scan([staged], schema).count():
+                raise OSError(f"a failed run left {self._files.path(place)} incomplete; delete it and start again")
+        elif not (is_one_file and self._scan([staged], schema).coalesce(1).isEmpty()):
             self._files.rename(staged, place)
-        elif self._scan([place], schema).count() != self._scan([staged], schema).count():
-            raise OSError(f"a failed run left {self._files.path(place)} incomplete; delete it and start the job again")
         self._remove_own_folders()
-        return self._scan([place], schema)
+        return self._scan([place] if self._files.exists(place) else [], schema)
 
 
 class SnapshotTable(_VersionedTable):
@@ -162,19 +176,18 @@ class SnapshotTable(_VersionedTable):
     def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Make ``rows`` the table's content, as ``version`` or else as the next version."""
         if version is None:
-            version = max(self._folders, default=-1) + 1
-        if self.has(version):
-            return
-        self._commit(version, self._stage(version, rows), rows.schema, notes=notes)
-        self._remove_own_folders()
+            version = max(self.commits.versions, default=-1) + 1
+        if self._is_new(version):
+            self._commit(self._stage(version, rows), rows.schema, notes=notes)
+            self._remove_own_folders()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the last version."""
         version = self.last_version(before)
-        return self._scan([] if version is None else [self._folders[version]], self.schema)
+        return self._scan([] if version is None else [self.commits.folder(version)], self.schema)
 
     def _folders_in_use(self) -> set[str]:
-        return {self._folders[version] for version in self._recent_versions()}
+        return set(map(self.commits.folder, self._recent_versions()))
 
 
 class KeyedTable(_VersionedTable):
@@ -182,8 +195,12 @@ class KeyedTable(_VersionedTable):
 
     A version stores only the rows that it changes, as a layer, and reading takes each key from its
     newest layer. ``segment`` is an optional integer function of the keys, such as their hour, by
-    which layers are divided. A segment with more than ``max_layers`` layers is rewritten as one.
-    Segments that a version does not touch are neither read nor written.
+    which layers are divided. Segments that a version does not touch are neither read nor written. When
+    a segment has more than ``max_layers`` layers, its newest ones are merged, down to the first that is
+    larger than they are together. So a large layer is rewritten only once as much has changed.
+
+    A table ``for_lookups`` is sorted by the hash of its keys, at the price of one more shuffle per version.
+    Finding a few keys then reads one small Parquet page for each, instead of the whole table.
     """
 
     def __init__(
@@ -194,31 +211,31 @@ class KeyedTable(_VersionedTable):
         schema: T.StructType | None = None,
         segment: Column | None = None,
         max_layers: int = 16,
+        for_lookups: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._segment = None if segment is None else F.zeroifnull(segment)
         self._max_layers = max_layers
+        stored = self.last_commit()
+        self._for_lookups = stored.get("for_lookups", False) if stored else for_lookups and bool(keys)
 
-    def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> None:
+    def upsert(self, version: int, rows: DataFrame, deleted: Column | bool = False, **notes: Any) -> None:
         """Store ``rows``, at most one per key, as ``version``. Rows for which ``deleted`` holds remove their key."""
-        if self.has(version):
+        if not self._is_new(version):
             return
-        if self._folders and version < self.last_version():
-            raise ValueError(f"version {version} is older than version {self.last_version()} of {self._files.root}")
         schema = self._schema or rows.schema
         changes = rows.withColumns({_VERSION: F.lit(version).cast("long"), _DELETED: F.lit(deleted)})
 
         layers = self._layers()
         folder = self._add_layer(layers, version, changes.select(*schema.names, _VERSION, _DELETED))
-        if crowded := [segment for segment, stack in layers.items() if len(stack) > self._max_layers]:
-            self._add_layer(layers, version, self._newest({segment: layers.pop(segment) for segment in crowded}))
-        self._commit(version, folder, schema, keys=self.keys, layers=layers)
+        self._merge_crowded(layers, version)
+        self._commit(folder, schema, keys=self.keys, layers=layers, for_lookups=self._for_lookups, notes=notes)
         self._remove_own_folders()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._layers(before)).drop(_VERSION, _DELETED)
+        return self._newest(self._layers(before)).where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
     def with_stored(self, rows: DataFrame, before: int | None = None, few_keys: bool = False) -> DataFrame:
         """``rows``, at most one per key, each with the struct ``stored``: its key's current row, or null.
@@ -244,7 +261,8 @@ class KeyedTable(_VersionedTable):
             return rows.withColumn("stored", F.lit(None).cast(self.schema))
 
         current = F.when(~F.col(_DELETED), F.struct(*self.schema.names))
-        stored = self._scan_layers(layers).select(*self.keys, _VERSION, current.alias("stored"))
+        found = self._scan_layers(layers, self._pages_of(rows) if few_keys and self._for_lookups else None)
+        stored = found.select(*self.keys, _VERSION, current.alias("stored"))
         if few_keys and self.keys:
             key = F.struct(*self.keys)
             stored = stored.join(rows.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
@@ -262,21 +280,52 @@ class KeyedTable(_VersionedTable):
         return self.last_commit(before).get("layers", {})
 
     def _add_layer(self, layers: _Layers, version: int, rows: DataFrame) -> str:
-        segment = F.lit(0) if self._segment is None else self._segment
-        folder = self._stage(version, rows.withColumn(_SEGMENT, segment), _SEGMENT)
+        rows = rows.withColumn(_SEGMENT, F.lit(0) if self._segment is None else self._segment)
+        if self._for_lookups:
+            hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+            ranges = hashed.withColumn("_range", F.shiftright(_KEY_HASH, 58)).hint("rebalance", _SEGMENT, "_range")
+            rows = ranges.drop("_range").sortWithinPartitions(_SEGMENT, _KEY_HASH)
+        folder = self._stage(version, rows, _SEGMENT, **(_SMALL_PAGES if self._for_lookups else {}))
         for name in self._files.names(folder):
             layers.setdefault(name, []).append(folder)
         return folder
 
-    def _scan_layers(self, layers: _Layers) -> DataFrame:
-        schema = T.StructType(list(self.schema)).add(_VERSION, T.LongType()).add(_DELETED, T.BooleanType())
-        return self._scan([f"{name}/{segment}" for segment, stack in layers.items() for name in stack], schema)
+    def _merge_crowded(self, layers: _Layers, version: int) -> None:
+        merging: _Layers = {}
+        for segment, stack in layers.items():
+            if len(stack) > self._max_layers:
+                sizes = [self._files.size(f"{name}/{segment}") for name in stack]
+                kept = next((n for n in range(len(stack) - 2, 0, -1) if sizes[n - 1] > sum(sizes[n:])), 0)
+                merging[segment], layers[segment] = stack[kept:], stack[:kept]
+        if merging:
+            # A deletion must stay for as long as an older layer may hold its key.
+            is_needed = ~F.col(_DELETED) | F.lit(any(layers[segment] for segment in merging))
+            self._add_layer(layers, version, self._newest(merging).where(is_needed))
+
+    def _pages_of(self, rows: DataFrame) -> Column | None:
+        """A filter that Parquet's page index can apply for the keys of ``rows``; None if they are too many.
+
+        It is a chain of equalities, because for a list Parquet reads all pages between its least and greatest.
+        """
+        hashes = rows.select(F.xxhash64(*self.keys)).limit(_MAX_LOOKUPS + 1).collect()
+        if len(hashes) > _MAX_LOOKUPS:
+            return None
+        return F.expr(" OR ".join(f"{_KEY_HASH} = {value}L" for (value,) in hashes) or "false")
+
+    def _scan_layers(self, layers: _Layers, pages: Column | None = None) -> DataFrame:
+        schema = T.StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean").add(_KEY_HASH, "long")
+        rows = self._scan([f"{name}/{segment}" for segment, stack in layers.items() for name in stack], schema)
+        return (rows if pages is None else rows.where(pages)).drop(_KEY_HASH)
 
     def _newest(self, layers: _Layers) -> DataFrame:
+        """Each key's newest row or deletion."""
         rows = self._scan_layers(layers)
-        if any(len(stack) > 1 for stack in layers.values()):
-            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
-        return rows.where(~F.col(_DELETED))
+        if all(len(stack) <= 1 for stack in layers.values()):
+            return rows
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row"))
+        # Keys are taken from the grouping, so that a filter on them reaches the scan.
+        columns = [name if name in self.keys else f"_row.{name}" for name in rows.columns]
+        return newest.where(F.isnotnull("_row")).select(*columns)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
@@ -306,4 +355,4 @@ def open_table(spark: SparkSession, path: str) -> AppendTable | SnapshotTable |
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job wrote, versioned or plain Parquet."""
-    return open_table(spark, path).read() if Files(spark, path).exists(_COMMITS) else spark.read.parquet(path)
+    return open_table(spark, path).read() if Files(spark, path).exists(COMMITS) else spark.read.parquet(path)

@@ -41,7 +41,7 @@ def append_changes(stream: DataFrame, folder: str, keys: Sequence[str], segment:
     again unchanged gives nothing. The current rows are kept in the job's table ``current``.
     """
     spark, row_type = stream.sparkSession, stream.schema.toNullable()
-    current = KeyedTable(spark, f"{folder}/current", keys, row_type, segment)
+    current = KeyedTable(spark, f"{folder}/current", keys, row_type, segment, for_lookups=segment is None)
     log_schema = _as_changes(stream.withColumn("stored", F.lit(None).cast(row_type)), stream.columns, 0).schema
     output = AppendTable(spark, output_path(folder), log_schema)
 

@@ -54,8 +54,8 @@ def total_latest_rows(stream: DataFrame, folder: str, key: str, group: str, amou
     events = stream.select(key, group, amount, *EVENT_ORDER)
     spark = stream.sparkSession
     schema = _add_up(_contributions(events, group, amount, 1), group).schema
-    winners = KeyedTable(spark, f"{folder}/winners", [key], events.schema)
-    totals = KeyedTable(spark, output_path(folder), [group], schema)
+    winners = KeyedTable(spark, f"{folder}/winners", [key], events.schema, for_lookups=True)
+    totals = KeyedTable(spark, output_path(folder), [group], schema, for_lookups=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         candidates = winners.with_stored(latest_per_key(batch, [key]), batch_id, few_keys=True)
