@@ -24,6 +24,7 @@ from tideline.functions.times import (
     to_millis,
 )
 from tideline.operators.filters import require
+from tideline.operators.ordering import first_arrivals
 from tideline.operators.scans import running_sum, total
 from tideline.operators.slicing import slice_series
 from tideline.operators.watermarks import (
@@ -49,6 +50,13 @@ def count_late(tagged: DataFrame) -> DataFrame:
     return tagged.agg(*late_counts()).where(F.col("late_events") > 0).select("late_events")
 
 
+def count_late_among_first(rows: DataFrame, count: int, delay: Duration, tick: Duration = TICK) -> DataFrame:
+    """:func:`count_late` among the first ``count`` rows to arrive. The limit has put them in one task already."""
+    first = with_tick(first_arrivals(rows.select("seq", "event_time", "arrival_time"), count), tick)
+    earlier_ticks = Window.orderBy(F.unix_millis("tick_start")).rangeBetween(Window.unboundedPreceding, -1)
+    return count_late(first.withColumn("wm", minus(F.max("event_time").over(earlier_ticks), delay)))
+
+
 def split_late(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The on-time rows, and the late rows with ``late_ms``, their distance below ``wm``."""
     late = is_late()

@@ -24,6 +24,9 @@ POSITION = [*PARTITION, "log_offset"]
 # The most offsets that one task may have to put in order as a group.
 _MAX_SPAN = 1_000_000
 
+# The scan of a log is filtered by the start offsets of so many partitions, the highest first. A join does the rest.
+_PUSHED_STARTS = 128
+
 
 def partition_inventory(log: DataFrame, declared: DataFrame) -> DataFrame:
     """Records, copies, offsets, times and bytes of every partition that is declared or holds rows."""
@@ -47,15 +50,16 @@ def partition_inventory(log: DataFrame, declared: DataFrame) -> DataFrame:
     )
 
 
-def _start_offsets(commits: DataFrame, partitions: DataFrame) -> DataFrame:
-    """``start_offset`` of every reader in every partition of the topics that it follows.
+def _saved_offsets(commits: DataFrame) -> DataFrame:
+    """Each reader's ``start_offset`` in the partitions where it has one. The latest commit counts, even a rewind."""
+    return commits.groupBy("reader_group", *PARTITION).agg(F.max_by("next_offset", "commit_no").alias("start_offset"))
 
-    The latest commit counts, even if it rewinds. Null means that there is none: start at the earliest.
-    """
-    latest = commits.groupBy("reader_group", *PARTITION).agg(F.max_by("next_offset", "commit_no").alias("start_offset"))
+
+def _start_offsets(commits: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``start_offset`` of every reader in those ``partitions`` whose topic it follows; null for the earliest."""
     followed = commits.select("reader_group", "topic").distinct()
     assigned = followed.join(partitions.select(*PARTITION).distinct(), "topic")
-    return materialize(assigned.join(latest, ["reader_group", *PARTITION], "left"), "start-offsets")
+    return materialize(assigned.join(_saved_offsets(commits), ["reader_group", *PARTITION], "left"), "start-offsets")
 
 
 def _is_unread() -> Column:
@@ -65,12 +69,17 @@ def _is_unread() -> Column:
 def unread_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The records that each ``reader_group`` would get if it resumed now.
 
-    What every reader has read is dropped before the shuffle that merges copies.
+    The log is read once. Topics without a reader, and what every reader has read, are left out by the scan.
     """
-    starts = _start_offsets(commits, log)
-    same_partition = [F.col(f"log.{name}") == F.col(f"starts.{name}") for name in PARTITION]
-    wanted = log.alias("log").join(starts.alias("starts"), [*same_partition, _is_unread()], "left_semi")
-    return wanted.distinct().join(starts, PARTITION).where(_is_unread()).select("reader_group", *log.columns)
+    starts = _start_offsets(commits, commits)
+    followed = starts.select("reader_group", "topic").distinct()
+    lowest = starts.groupBy(*PARTITION).agg(F.min(F.struct("start_offset"))["start_offset"].alias("start_offset"))
+    wanted = log.where(F.col("topic").isin([topic for (topic,) in starts.select("topic").distinct().collect()]))
+    for topic, partition_no, offset in lowest.dropna().orderBy(F.desc("start_offset")).take(_PUSHED_STARTS):
+        is_elsewhere = (F.col("topic") != topic) | (F.col("partition_no") != partition_no)
+        wanted = wanted.where(is_elsewhere | (F.col("log_offset") >= offset))
+    offered = wanted.distinct().join(followed, "topic").join(starts, ["reader_group", *PARTITION], "left")
+    return offered.where(_is_unread()).select("reader_group", *log.columns)
 
 
 def reader_lag(log: DataFrame, commits: DataFrame, declared: DataFrame) -> DataFrame:

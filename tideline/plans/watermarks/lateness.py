@@ -12,7 +12,7 @@ from tideline.jobs.order_analytics import COUNT_WINDOW
 from tideline.jobs.watermark_reports import write_late_split, write_watermark_reports
 from tideline.operators.lateness import (
     close_latency,
-    count_late,
+    count_late_among_first,
     fast_clock_victims,
     late_loss,
     late_shares,
@@ -20,17 +20,14 @@ from tideline.operators.lateness import (
     smallest_delays,
     waiting_rows,
 )
-from tideline.operators.ordering import first_arrivals
-from tideline.operators.watermarks import with_watermark
 from tideline.sources.datasets import read_table, table_path
 from tideline.sources.schemas import CLICKS, EVENT_SOURCES, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS
-from tideline.sources.scratch import materialize, scratch_path
+from tideline.sources.scratch import scratch_path
 
 
 def late_count_first_clicks(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFrame:
     """How many of the first 1,000 disordered clicks were late; no row if none was."""
-    first = first_arrivals(read_table(spark, data_dir, SHIFTED_CLICKS), count).select("event_time", "arrival_time")
-    return count_late(with_watermark(materialize(first, "first-clicks"), SHIFTED_CLICKS.delay))
+    return count_late_among_first(read_table(spark, data_dir, SHIFTED_CLICKS), count, SHIFTED_CLICKS.delay)
 
 
 def late_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,9 +15,12 @@ from tideline.sources.tables import is_append_table
 
 START_POSITIONS = ("earliest", "latest")
 
-_BACKLOG = "backlog.json"
+_HEAD = "head.json"
 _URI_SCHEME = r"^[^/]*:/+"
 
+# The head of a table is marked by so many of its newest files; all older ones are backlog.
+_HEAD_FILES = 256
+
 
 def table_path(data_dir: str, table: Table | EventSource) -> str:
     """Where ``table`` lies in a data folder."""
@@ -52,8 +55,8 @@ def stream_files(
     """Stream a Parquet file or directory, or the table that another job appends to.
 
     ``start="latest"`` skips the backlog, meaning the files that are there when the job first
-    starts. They are noted in the job's ``folder``, so a restart continues from the job's own
-    position and not from the new head. Skipped files are pruned by name and never opened.
+    starts. A mark of fixed size is kept in the job's ``folder``, so a restart continues from the job's
+    own position and not from the new head. Skipped files are pruned by their metadata and never opened.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` divides a large backlog into batches.
     """
@@ -66,11 +69,28 @@ def stream_files(
     if folder is None:
         raise ValueError("starting from 'latest' needs the job's folder, to remember where the head was")
     job_files = Files(spark, folder)
-    if not job_files.exists(_BACKLOG):
-        present = spark.read.schema(schema).parquet(path).inputFiles()
-        job_files.write_json(_BACKLOG, [re.sub(_URI_SCHEME, "", name) for name in present])
-    file = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "")
-    return stream.where(~file.isin(job_files.read_json(_BACKLOG)))
+    if not job_files.exists(_HEAD):
+        present = spark.read.format("binaryFile").load(path).select(_file_mark().alias("mark"))
+        job_files.write_json(_HEAD, [mark for (mark,) in present.orderBy(F.desc("mark")).take(_HEAD_FILES)])
+    return stream.where(~_is_backlog(job_files.read_json(_HEAD)))
+
+
+def _file_mark() -> Column:
+    """When a row's file was written, in epoch milliseconds, and a hash of its path."""
+    name = F.xxhash64(F.regexp_replace("_metadata.file_path", _URI_SCHEME, ""))
+    return F.array(F.unix_millis("_metadata.file_modification_time"), name)
+
+
+def _is_backlog(head: list[list[int]]) -> Column:
+    """Whether a row's file is one of the ``head`` or older than all of those.
+
+    One point in time would not do: a file that is still being written when the job starts appears later,
+    with a time before that of the newest.
+    """
+    is_at_head = _file_mark()[1].isin([name for _, name in head])
+    if len(head) < _HEAD_FILES:
+        return is_at_head
+    return is_at_head | (_file_mark() < F.lit(head[-1]).cast("array<long>"))
 
 
 def declared_partitions(spark: SparkSession, data_dir: str, source: EventSource) -> list[int]:
