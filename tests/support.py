@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tideline.sources.schemas import TABLES
-
 ORIGIN = datetime(2025, 1, 1, tzinfo=UTC)
 
 
@@ -75,9 +73,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, over the tables in ``folder``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table.name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import awkward_tables
-from tests.support import Inbox, assert_same, at, run_ahead, run_sql, values
+from tests.support import Inbox, assert_same, at, data_dir, run_ahead, run_sql, values
 from tideline.cli import main
 from tideline.cli.streams import JOBS
 from tideline.jobs.hourly_loads import MinuteTotals
 from tideline.jobs.order_analytics import ANALYSES
+from tideline.operators.windows import aggregate_open_windows
 from tideline.plans import catalog, sql_definition
 from tideline.sources.datasets import read_table, table_path
 from tideline.sources.records import decode
@@ -125,6 +126,29 @@ def test_clicks_survive_being_published_relayed_and_ingested(spark, awkward_dir,
         assert values(read_result(spark, f"{tmp_path}/{job}/output"), *columns) == expected
 
 
+def test_clicks_pass_through_three_topics_whatever_their_offsets(spark, tmp_path):
+    clicks = spark.read.parquet(table_path(data_dir("sf0.001"), CLICKS))
+    source = table_path(data_dir("sf0.001"), CLICKS)
+    for hop in range(3):
+        target, folder = f"{tmp_path}/log{hop}#clicks", tmp_path / f"hop{hop}"
+        settings = ("--partitions", 3, "--jitter", 5, "--folder", folder)
+        run("publish", CLICKS.name, "--input", source, "--to", target, *settings)
+        source = target
+    run("stream", "late-totals", CLICKS.name, "--input", source, "--folder", tmp_path / "totals")
+    assert values(read_result(spark, f"{tmp_path}/totals/output"), "total_events") == [(clicks.count(),)]
+    assert values(open_topic(source).read(spark).agg(F.max("log_offset"))) == [(clicks.count(),)]
+
+
+def test_jobs_on_a_topic_count_a_copied_record_once(spark, awkward_dir, tmp_path):
+    topic = f"{table_path(awkward_dir, TOPIC_LOG)}#orders"
+    run("stream", "updating-counts", ORDERS.name, "--input", topic, "--folder", tmp_path / "one")
+    run("order-streams", "--input", topic, "--folder", tmp_path / "all")
+    orders = spark.createDataFrame(stated_result(awkward_dir, "ingest_order_log"))
+    expected = aggregate_open_windows(orders, "5 seconds", order_count=F.count("*"))
+    for job in ("one", "all/updating_count"):
+        assert_same(read_result(spark, f"{tmp_path}/{job}/output"), expected)
+
+
 def test_a_job_follows_the_growing_output_of_another(spark, tmp_path):
     inbox, first, counts = Inbox(spark, tmp_path / "orders", ORDERS.schema), tmp_path / "first", tmp_path / "counts"
     for times, expected in [([1, 7], [(0, 1), (5, 1)]), ([12, 2, 3], [(0, 2), (5, 1), (10, 1)])]:
@@ -172,24 +196,53 @@ def test_generated_orders_flow_until_the_job_is_stopped(spark, tmp_path):
     assert offsets == [(offset,) for offset in range(len(offsets))]
 
 
+CLICK_JOBS = {"page-counts", "sort", "copy-and-sort", "disorder-and-count"}
+
+# The jobs that, on one backlog, must give the result of a ready-made query.
+SAME_AS_QUERY = {
+    "cumulated-revenue": "stream_cumulate_revenue",
+    "final-counts": "stream_window_count_final",
+    "first-orders": "stream_first_order_per_customer",
+    "latest-orders": "stream_latest_order_per_customer",
+    "minute-peaks": "stream_minute_peaks",
+    "page-counts": "stream_hop_url_counts",
+    "price-changes": "stream_price_change",
+    "sort": "stream_event_time_sort",
+    "top-products": "stream_top_products",
+    "unique-orders": "stream_drop_resent_orders",
+    "updating-counts": "stream_window_count_updating",
+}
+
+
 @pytest.fixture(scope="module")
-def rows_written(request, spark, awkward_dir, tmp_path_factory):
+def table_written(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("jobs")
 
-    def run_job(job: str) -> int:
-        source = CLICKS if job == "page-counts" else ORDERS
-        settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "2 seconds", "--count", 5)
+    def run_job(job: str):
+        source = CLICKS if job in CLICK_JOBS else ORDERS
+        settings = ("--partitions", 3, "--idle-timeout", "10 seconds", "--delay", "5 seconds", "--count", 3)
         settings += ("--statement", "SELECT seq FROM order_events", "--keys", "seq", "--value", "price")
-        settings += ("--delays", "1 second", "1 minute")
-        run("stream", job, source.name, "--input", table_path(awkward_dir, source), "--folder", root / job, *settings)
-        return read_result(spark, str(root / job / "output")).count()
+        settings += ("--delays", "1 second", "1 minute", "--product", "1000")
+        path = table_path(awkward_dir, source)
+        if job not in SAME_AS_QUERY:
+            # Nothing is late in a single batch.
+            inbox, rows = Inbox(spark, root / f"{job}-input", source.schema), awkward_tables()[source.name]
+            inbox.add(rows[:100])
+            inbox.add(rows[100:])
+            path, settings = inbox.path, (*settings, "--count", 200, "--option", "maxFilesPerTrigger", 1)
+        run("stream", job, source.name, "--input", path, "--folder", root / job, *settings)
+        return read_result(spark, str(root / job / "output")).toArrow()
 
     yield from run_ahead(request, run_job)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_every_streaming_job_writes_a_readable_table(rows_written, job):
-    assert rows_written(job=job) > 0
+def test_every_streaming_job_writes_a_readable_table(table_written, awkward_dir, job):
+    written = table_written(job=job)
+    assert written.num_rows > 0
+    if job in SAME_AS_QUERY:
+        expected = stated_result(awkward_dir, SAME_AS_QUERY[job])
+        assert_same(written.select(expected.column_names), expected)
 
 
 def test_a_job_names_the_settings_that_it_lacks(tmp_path, capsys):

@@ -36,7 +36,9 @@ def test_the_example_commands_are_valid(readme):
 
 def test_each_package_imports_only_from_those_above_it(readme):
     packages = re.findall(r"^\| `(\w+)` \|", readme.partition("## Layout")[2], re.MULTILINE)
-    assert set(packages) == {file.parent.name for file in (ROOT / "tideline").glob("*/__init__.py")}
+    present = {file.parent.name for file in (ROOT / "tideline").glob("*/__init__.py")}
+    # Nothing imports the last package, so an installation may leave it out.
+    assert present in (set(packages), set(packages[:-1]))
     for place, package in enumerate(packages):
         for file in (ROOT / "tideline" / package).rglob("*.py"):
             imported = set(re.findall(r"^from tideline\.(\w+)", file.read_text(encoding="utf-8"), re.MULTILINE))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 
 from tests.support import Inbox, frame, values
@@ -75,13 +77,25 @@ def test_without_a_timeout_a_stream_waits_for_the_empty_partition(inbox, tmp_pat
 
 def test_after_the_timeout_the_rows_of_a_silent_partition_come_late(spark, inbox, tmp_path):
     folder = str(tmp_path / "job")
-    # The second batch claims to have arrived before the end of the first.
-    for batch in (ONE_SIDED, [_click(1, 3.001, event_time=1)]):
+    # The first batch goes on past the check at second 10. The second claims to have arrived before its end.
+    for batch in ([*ONE_SIDED, _click(0, 10, event_time=9)], [_click(1, 3.001, event_time=1)]):
         inbox.add(batch)
         assert sort_stream(inbox.stream(), folder, SlowestPartition(DELAY, [0, 1], "10 seconds")).drain().count() == 250
     assert values(read_result(spark, late_path(folder)), "event_time", "wm") == [(1, 4.98)]
 
 
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 2, 3)])
+def test_batches_may_end_within_a_second(spark, inbox, tmp_path, cuts):
+    clicks = [_click(0, 100, 60), _click(0, 100.1, 100), _click(0, 100.6, 50), _click(0, 110, 200)]
+    job = sort_stream(inbox.stream(), str(tmp_path / "job"), SlowestPartition(DELAY, [0], "60 seconds"))
+    for start, end in pairwise([0, *cuts, None]):
+        inbox.add(clicks[start:end])
+        job.run()
+    assert values(job.result(), "sort_position", "event_time", "wm") == [(1, 50, None), (2, 60, None), (3, 100, None)]
+    assert values(read_result(spark, f"{job.folder}/output"), "event_time") == [(50,), (60,)]
+    assert values(read_result(spark, late_path(job.folder))) == []
+
+
 def test_a_heartbeat_lets_the_timeout_run_out_after_the_last_click(spark, inbox, tmp_path):
     beats = Inbox(spark, tmp_path / "beats", KEYED_CLICKS.schema)
     rule = SlowestPartition(DELAY, [0, 1], "60 seconds", beats.stream())

@@ -30,7 +30,6 @@ def _count(operator: str, plan: str) -> int:
         ("orders_of_product", "EqualTo(product_id,1000)"),
         ("orders_of_customer_range", "LessThan(customer_id,3005)"),
         ("tumble_assign", "IsNotNull(event_time)"),
-        ("generate_orders", ""),
         ("hop_assign", ""),
         ("cumulate_assign", ""),
     ],
@@ -74,12 +73,27 @@ def test_a_total_order_shuffles_whole_rows_once(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("read", [decode, validate])
-def test_a_record_is_parsed_once_and_only_if_it_is_of_the_topic(spark, awkward_dir, read):
+def test_a_complete_record_is_parsed_once_and_only_if_it_is_of_the_topic(spark, awkward_dir, read):
     plan = physical_plan(read(read_table(spark, awkward_dir, TOPIC_LOG), ORDERS).where("price > 10"))
-    assert plan.count("from_json") == 1
+    guarded = r"isnotnull\(\S+\)+ OR \(from_json|isnull\(\S+\) AND isnotnull\(from_json"
+    only_with_a_null_field = re.findall(guarded, plan)
+    assert plan.count("from_json") - len(only_with_a_null_field) == 1
     assert "EqualTo(topic,orders)" in plan
 
 
+def test_a_scan_from_offsets_reads_the_log_once_and_pushes_topics_and_offsets(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = physical_plan(QUERIES["log_scan_from_offsets"](spark, awkward_dir))
+    [pushed] = re.findall(r"topic_log.parquet\]\nPushedFilters: (.*)", plan)
+    assert "In(topic, " in pushed
+    assert "GreaterThanOrEqual(log_offset,101)" in pushed
+
+
+def test_the_late_among_the_first_are_counted_without_a_scratch_table(spark, awkward_dir):
+    [file] = QUERIES["late_count_first_clicks"](spark, awkward_dir).inputFiles()
+    assert file.endswith("shifted_clicks.parquet")
+
+
 def test_watermarks_are_broadcast_only_while_they_are_small(spark, awkward_dir):
     assert "Broadcast" in physical_plan(QUERIES["current_watermark"](spark, awkward_dir))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import awkward_tables
+from tests.datasets import awkward_tables, write_tables
 from tests.support import Inbox, assert_same, run_ahead, run_sql
 from tideline.plans import Query, catalog, sql_definition
 from tideline.sources.files import Files
@@ -33,10 +33,12 @@ def scattered(row: dict, number: int) -> int:
 
 
 def by_arrival(row: dict, number: int) -> int:
-    return _portion(row["arrival_time"], (300, 7_900))
+    """In order, but cut within an hour and, for the partitioned clicks, within a second."""
+    return _portion(number, (71, 222))
 
 
 def by_arrival_hour(row: dict, number: int) -> int:
+    """For queries that append what an hour's watermark releases, and so cannot take more of that hour as if in time."""
     return _portion(row["arrival_time"], (0, 3_600))
 
 
@@ -45,13 +47,11 @@ def never_late(row: dict, number: int) -> int:
     return _portion((row.get("event_time") or row.get("record_time") or 0) + number % 5, (300, 7_900))
 
 
-def all_at_once(row: dict, number: int) -> int:
-    """For queries that replay a stored table hour by hour themselves."""
-    return 1
-
-
 PORTIONING: dict[str, Callable[[dict, int], int]] = {
+    "copy_clicks_to_keyed_log": scattered,
+    "ingest_click_log": scattered,
     "ingest_order_log": scattered,
+    "publish_click_log": scattered,
     "relay_broker_topic": scattered,
     "shift_clicks_to_log": scattered,
     "stream_customers_by_latest_product": scattered,
@@ -59,13 +59,27 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_latest_order_per_customer": scattered,
     "stream_partition_watermarks": scattered,
     "stream_window_count_updating": scattered,
+    "backfill_late_windows": by_arrival,
+    "merge_latest_orders": by_arrival,
+    "stream_copy_and_sort_clicks": by_arrival,
     "stream_copy_first_clicks": by_arrival,
+    "stream_current_watermark": by_arrival,
     "stream_drop_resent_orders": by_arrival,
     "stream_idle_partition_alerts": by_arrival,
+    "stream_late_count_per_thousand": by_arrival,
+    "stream_late_totals": by_arrival,
+    "stream_lateness_profile": by_arrival,
+    "stream_on_time_clicks": by_arrival,
+    "stream_shift_and_count_late_clicks": by_arrival,
     "stream_sort_with_idle_timeout": by_arrival,
+    "stream_watermark_progress": by_arrival,
     "stream_windows_with_idle_timeout": by_arrival,
-    "backfill_late_windows": by_arrival_hour,
-    "merge_latest_orders": by_arrival_hour,
+    "stream_latest_order_changelog": by_arrival_hour,
+    "stream_watched_product_prices": by_arrival_hour,
+    "stream_window_count_changelog": by_arrival_hour,
+    "stream_windows_with_late_output": by_arrival_hour,
+    "run_order_streams": never_late,
+    "stream_click_conversions": never_late,
     "stream_clicks_and_orders_per_minute": never_late,
     "stream_cumulate_revenue": never_late,
     "stream_event_time_sort": never_late,
@@ -75,21 +89,14 @@ PORTIONING: dict[str, Callable[[dict, int], int]] = {
     "stream_price_change": never_late,
     "stream_top_products": never_late,
     "stream_window_count_final": never_late,
-    "stream_current_watermark": all_at_once,
-    "stream_late_totals": all_at_once,
-    "stream_lateness_profile": all_at_once,
-    "stream_latest_order_changelog": all_at_once,
-    "stream_on_time_clicks": all_at_once,
-    "stream_watermark_progress": all_at_once,
-    "stream_window_count_changelog": all_at_once,
-    "stream_windows_with_late_output": all_at_once,
 }
 
 # These write through Spark's own file sink, so they are only stopped and restarted.
 COMMITTED_BY_SPARK = {
+    "copy_clicks_to_keyed_log",
+    "publish_click_log",
     "relay_broker_topic",
     "shift_clicks_to_log",
-    "stream_clicks_and_orders_per_minute",
     "stream_cumulate_revenue",
     "stream_hop_url_counts",
     "stream_minute_peaks",
@@ -145,9 +152,8 @@ def result_after_crashes(request, spark, tmp_path_factory, doomed_folders):
                 inboxes[table].add([row for n, row in enumerate(rows) if portion_of(name, table, row, n) == portion])
             if portion == 1:
                 doomed_folders.add(folder)
-            if portion or PORTIONING[name] is not all_at_once:
-                result, crashes = _run_until_done(QUERIES[name], spark, data, folder)
-                all_crashes += crashes
+            result, crashes = _run_until_done(QUERIES[name], spark, data, folder)
+            all_crashes += crashes
             doomed_folders.discard(folder)
         return result, all_crashes
 
@@ -155,7 +161,16 @@ def result_after_crashes(request, spark, tmp_path_factory, doomed_folders):
 
 
 @pytest.mark.parametrize("name", PORTIONING)
-def test_result_survives_batch_cuts_restarts_and_crashes(result_after_crashes, awkward_dir, name):
+def test_result_survives_batch_cuts_restarts_and_crashes(result_after_crashes, spark, awkward_dir, name):
     result, crashes = result_after_crashes(name=name)
     assert (crashes == 0) == (name in COMMITTED_BY_SPARK)
-    assert_same(result, run_sql(awkward_dir, sql_definition(QUERIES[name])))
+    sql = sql_definition(QUERIES[name])
+    assert_same(result, run_sql(awkward_dir, sql) if sql else QUERIES[name](spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["publish_order_log", "shift_and_count_late_clicks"])
+def test_a_publisher_can_be_repeated_in_its_folder_also_on_a_grown_table(spark, awkward_dir, tmp_path, name):
+    begun = write_tables(tmp_path / "begun", {table: rows[:100] for table, rows in awkward_tables().items()})
+    for tables in (begun, awkward_dir, awkward_dir):
+        result = QUERIES[name](spark, tables, folder=str(tmp_path / "job")).toArrow()
+    assert_same(result, QUERIES[name](spark, awkward_dir))

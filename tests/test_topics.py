@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Inbox, at, frame, values
+from tideline.sources import datasets
 from tideline.sources.schemas import CLICKS, TOPIC_LOG
 from tideline.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, to_kafka
-from tideline.streaming.logs import ingest_topic, relay, topic_events
+from tideline.streaming.logs import follow_topic, ingest_topic, relay
 from tideline.streaming.sinks import append_to_table, follow_table
 
 # The damaged value is made up for the tests.
@@ -79,6 +81,25 @@ def test_a_reader_resumes_from_its_own_position_and_not_from_the_new_head(spark,
     assert values(follow_table(*arguments).drain(), "seq") == [(seq,) for seq in expected]
 
 
+def test_a_head_of_fixed_size_tells_a_long_backlog_from_a_file_that_was_being_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "_HEAD_FILES", 4)
+    inbox = Inbox(spark, tmp_path / "clicks", CLICKS.schema)
+
+    def add(seq: int, written: int) -> None:
+        inbox.add([{"seq": seq}])
+        os.utime(inbox.path / f"{seq}.parquet", (written, written))
+
+    for seq in range(1, 31):
+        add(seq, written=10**9 + seq // 10)
+    (inbox.path / "1.parquet").write_bytes(b"a backlog file is never opened")
+    os.utime(inbox.path / "1.parquet", (10**9, 10**9))
+    job = follow_table(spark, str(inbox.path), CLICKS, str(tmp_path / "job"), "latest")
+    assert (tmp_path / "job/head.json").stat().st_size < 200
+    add(31, written=10**9 + 2.5)
+    add(32, written=10**9 + 3)
+    assert values(job.drain(), "seq") == [(31,), (32,)]
+
+
 def test_an_unknown_start_position_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         follow_table(spark, str(tmp_path), CLICKS, str(tmp_path / "job"), "newest")
@@ -110,9 +131,12 @@ def test_a_relay_from_the_latest_offset_skips_the_backlog(spark, tmp_path, backl
 
 
 def test_events_read_straight_from_a_topic_have_the_shape_of_the_table(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "log", TOPIC_LOG.schema)
-    inbox.add([_record(2), _record(1), _record(1, partition_no=1)])
-    events = append_to_table(topic_events(inbox.stream(), CLICKS), str(tmp_path / "job")).drain()
+    inbox, folder = Inbox(spark, tmp_path / "log", TOPIC_LOG.schema), str(tmp_path / "job")
+    job = follow_topic(inbox.stream(), f"{folder}/events", CLICKS, lambda events: append_to_table(events, folder))
+    inbox.add([_record(2), _record(1), _record(1, partition_no=1), _record(2)])
+    job.run()
+    inbox.add([_record(2**63 - 1, partition_no=2**31), _record(1)])
+    events = job.drain()
     assert events.schema.toNullable() == CLICKS.schema
-    assert [row[1:] for row in values(events, "seq", "partition_no", "user_id")] == [(0, 1), (1, 1), (0, 2)]
+    assert values(events, "seq", "partition_no", "user_id") == [(1, 0, 1), (2, 1, 1), (3, 0, 2), (4, 2**31, 2**63 - 1)]
     assert events.where(F.isnull("arrival_time")).isEmpty()

@@ -24,7 +24,13 @@ from tideline.sources.tables import read_result
 from tideline.streaming.job import RevisableInput, StreamJob
 from tideline.streaming.ordered import sort_stream
 from tideline.streaming.sinks import late_path
-from tideline.streaming.watermarks import divert_late_rows, publish_late_totals, tag_with_watermark, try_delays
+from tideline.streaming.watermarks import (
+    count_late_per_block,
+    divert_late_rows,
+    publish_late_totals,
+    tag_with_watermark,
+    try_delays,
+)
 from tideline.streaming.windows import WindowsWithLateOutput
 
 DELAY = "1 second"
@@ -129,6 +135,11 @@ def test_a_stream_publishes_its_totals_after_each_batch(play, limit, expected):
     assert values(play(publish_late_totals, DELAY, limit), "total_events", "late_events") == expected
 
 
+@pytest.mark.parametrize(("limit", "expected"), [(None, [(1, 1), (2, 2), (3, 2)]), (4, [(1, 1), (2, 1)]), (2, [])])
+def test_blocks_run_on_across_batches_and_have_no_row_without_late_rows(play, limit, expected):
+    assert values(play(count_late_per_block, DELAY, 3, limit)) == expected
+
+
 def test_trying_delays_counts_the_rows_that_each_would_make_late(play):
     trials = play(try_delays, ["2 seconds", DELAY, "1000 milliseconds"]).where("late_count > 0")
     expected = [(1_000, 201, 2), (1_000, 202, 3), (2_000, 201, 1), (2_000, 202, 1)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tideline.cli.arguments import add_command, add_source, duration
 from tideline.functions.draws import jitter
 from tideline.functions.times import interval_text
-from tideline.jobs import shop_streams
+from tideline.jobs import pipelines, shop_streams
 from tideline.sources.datasets import START_POSITIONS, stream_files
 from tideline.sources.definitions import find_source
 from tideline.sources.generators import RATE, live_arrivals, with_click_payload, with_order_payload
@@ -20,12 +20,13 @@ from tideline.sources.schemas import CLICKS, ORDERS, EventSource
 from tideline.sources.topics import Topic, open_topic
 from tideline.sql.statements import stream_statement
 from tideline.streaming.job import StreamJob
-from tideline.streaming.logs import ingest_topic, publish_stream, relay, topic_events
+from tideline.streaming.logs import follow_topic, ingest_topic, publish_stream, relay
 from tideline.streaming.ordered import copy_first_arrivals, sort_stream, stream_row_changes
 from tideline.streaming.partitions import alert_on_idle_partitions
 from tideline.streaming.rules import SlowestPartition, WatermarkRule
 from tideline.streaming.sinks import append_to_table
 from tideline.streaming.watermarks import (
+    count_late_per_block,
     divert_late_rows,
     publish_late_totals,
     tag_with_watermark,
@@ -49,6 +50,10 @@ def _counts_with_late_output(orders: DataFrame, folder: str, delay: str | Waterm
     return shop_streams.counts_with_late_output(orders, folder, delay).job
 
 
+def _late_among_first(events: DataFrame, folder: str, delay: str, count: int) -> StreamJob:
+    return count_late_per_block(events, folder, delay, count, limit=count)
+
+
 def _statement(events: DataFrame, folder: str, name: str, delay: str, statement: str, *keys: list[str]) -> StreamJob:
     streams = {name: events.withWatermark("event_time", interval_text(delay))}
     return stream_statement(events.sparkSession, statement, streams, folder, *keys)
@@ -75,7 +80,10 @@ JOBS = {
     "try-delays": _Job(try_delays, ("delays",)),
     "divert-late": _Job(divert_late_rows),
     "late-totals": _Job(publish_late_totals),
-    "late-among-first": _Job(publish_late_totals, ("delay", "count")),
+    "late-among-first": _Job(_late_among_first, ("delay", "count")),
+    "late-per-block": _Job(count_late_per_block, ("delay", "count")),
+    "disorder-and-count": _Job(pipelines.disorder_and_count, ("partitions",)),
+    "copy-and-sort": _Job(pipelines.copy_and_sort, ("idle_timeout", "count")),
     "page-counts": _Job(shop_streams.page_counts),
     "final-counts": _Job(shop_streams.final_counts),
     "updating-counts": _Job(shop_streams.updating_counts, ()),
@@ -87,6 +95,7 @@ JOBS = {
     "minute-peaks": _Job(shop_streams.minute_peaks),
     "top-products": _Job(shop_streams.top_products, ("delay", "count")),
     "price-changes": _Job(shop_streams.price_changes),
+    "watched-prices": _Job(shop_streams.watched_prices, ("product", "delay")),
     "first-orders": _Job(shop_streams.first_orders, ()),
     "latest-orders": _Job(shop_streams.latest_orders, ()),
     "latest-order-changelog": _Job(shop_streams.latest_order_changelog, ()),
@@ -103,14 +112,21 @@ def _input_topic(options: Namespace) -> Topic:
     return open_topic(options.input, dict(options.option))
 
 
-def _events(spark: SparkSession, source: EventSource, options: Namespace) -> DataFrame:
+def _run_on_events(spark: SparkSession, options: Namespace, build: Callable[[DataFrame], StreamJob]) -> None:
+    """Run the job that ``build`` makes on the input's events. A topic's events are kept in FOLDER/events first."""
+    source = find_source(options.source)
+
+    def on_chosen(events: DataFrame) -> StreamJob:
+        return build(events.where(options.where) if options.where else events)
+
     if "#" in options.input:
-        topic = _input_topic(options)
-        records = topic.read_stream(spark, options.folder, options.start)
-        events = topic_events(records, replace(source, topic=topic.name))
+        topic, folder = _input_topic(options), f"{options.folder}/events"
+        records = topic.read_stream(spark, folder, options.start)
+        job = follow_topic(records, folder, replace(source, topic=topic.name), on_chosen)
     else:
-        events = stream_files(spark, options.input, source.schema, options.start, options.folder, dict(options.option))
-    return events.where(options.where) if options.where else events
+        settings = dict(options.option)
+        job = on_chosen(stream_files(spark, options.input, source.schema, options.start, options.folder, settings))
+    job.run(options.every)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -121,7 +137,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         raise ValueError(f"{options.job} needs {' and '.join(missing)}")
     given["heartbeat"] = live_arrivals(spark, rate=1) if options.heartbeat else None
     settings = [given[name] for name in job.settings]
-    job.build(_events(spark, source, options), options.folder, *settings).run(options.every)
+    _run_on_events(spark, options, lambda events: job.build(events, options.folder, *settings))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -131,23 +147,34 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_topic(topic.read_stream(spark, options.folder, options.start), options.folder, source).run(options.every)
 
 
-def _send(events: DataFrame, source: EventSource, options: Namespace) -> None:
-    publish_stream(events, options.folder, source, open_topic(options.to), options.partitions or ()).run(options.every)
+def _order_streams(spark: SparkSession, options: Namespace) -> None:
+    """Follow an order topic, keeping its window counts, price changes and first and latest orders under FOLDER."""
+    topic = _input_topic(options)
+    records = topic.read_stream(spark, options.folder, options.start)
+    pipelines.order_streams(records, options.folder, replace(ORDERS, topic=topic.name)).run(options.every)
+
+
+def _sender(events: DataFrame, source: EventSource, options: Namespace) -> StreamJob:
+    return publish_stream(events, options.folder, source, open_topic(options.to), options.partitions or ())
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a stream of events to a topic as keyed JSON records, reshaped or put out of order if asked."""
-    events = _events(spark, find_source(options.source), options)
-    for column, expression in options.set:
-        events = events.withColumn(column, F.expr(expression))
-    if options.jitter:
-        events = events.withColumn("event_time", jitter("event_time", F.col("seq"), options.jitter))
-    _send(events, find_source(options.shape or options.source), options)
+
+    def reshaped(events: DataFrame) -> StreamJob:
+        for column, expression in options.set:
+            events = events.withColumn(column, F.expr(expression))
+        if options.jitter:
+            events = events.withColumn("event_time", jitter("event_time", F.col("seq"), options.jitter))
+        return _sender(events, find_source(options.shape or options.source), options)
+
+    _run_on_events(spark, options, reshaped)
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
     """Publish made-up orders or clicks to a topic until stopped."""
-    _send(_PAYLOADS[options.source](live_arrivals(spark, options.rate)), find_source(options.source), options)
+    events = _PAYLOADS[options.source](live_arrivals(spark, options.rate))
+    _sender(events, find_source(options.source), options).run(options.every)
 
 
 def _relay(spark: SparkSession, options: Namespace) -> None:
@@ -159,6 +186,7 @@ def add_commands(commands) -> None:
     """Add this module's commands to the subparsers ``commands``."""
     stream = add_command(commands, "stream", _stream)
     ingest = add_command(commands, "ingest", _ingest)
+    orders = add_command(commands, "order-streams", _order_streams)
     publish = add_command(commands, "publish", _publish)
     generate = add_command(commands, "generate", _generate)
     copy = add_command(commands, "relay", _relay)
@@ -169,6 +197,7 @@ def add_commands(commands) -> None:
     stream.add_argument("--idle-timeout", type=duration, help="silence after which a partition counts as idle")
     stream.add_argument("--heartbeat", action="store_true", help="let idle timeouts run out by the wall clock too")
     stream.add_argument("--count", type=int, help="how many of the first or top rows to take")
+    stream.add_argument("--product", help="the product whose prices are watched")
     stream.add_argument("--statement", help="a SELECT over the source, by its name")
     stream.add_argument("--keys", nargs="*", metavar="COLUMN", help="what the rows are grouped by, possibly nothing")
     stream.add_argument("--value", metavar="COLUMN", help="the column to compare with the previous row's")
@@ -182,7 +211,7 @@ def add_commands(commands) -> None:
         add_source(command)
     for command in (stream, publish):
         command.add_argument("--where", metavar="SQL", help="read only these rows; others do not move the watermark")
-    for command in (stream, ingest, publish, copy):
+    for command in (stream, ingest, orders, publish, copy):
         accepted = f"Parquet table, {_TOPIC}" if command in (stream, publish) else _TOPIC
         command.add_argument("--input", required=True, help=accepted)
         command.add_argument("--start", choices=START_POSITIONS, default="earliest", help="where a new job begins")
@@ -198,7 +227,7 @@ def add_commands(commands) -> None:
         command.add_argument("--to", required=True, help=_TOPIC)
     for command in (stream, publish, generate):
         command.add_argument("--partitions", type=_partition_count, help="how many partitions the topic has")
-    for command in (stream, ingest, publish, generate, copy):
+    for command in (stream, ingest, orders, publish, generate, copy):
         command.add_argument("--folder", required=True, help="the job's own folder, for its checkpoint and tables")
         command.add_argument("--every", type=duration, help="keep running, with a batch this often")
     generate.set_defaults(every="1 second")

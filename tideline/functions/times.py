@@ -88,3 +88,8 @@ def whole_seconds(millis: Column | str) -> Column:
 def instant(epoch_millis: int | None) -> Column:
     """A timestamp literal; ``None`` gives a null timestamp."""
     return F.timestamp_millis(F.lit(epoch_millis).cast("long"))
+
+
+def latest_of(*epoch_millis: int | None) -> int | None:
+    """The latest of the times that are known; ``None`` if none is."""
+    return max((millis for millis in epoch_millis if millis is not None), default=None)

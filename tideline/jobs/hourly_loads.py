@@ -1,8 +1,8 @@
 """Keep stored order tables up to date from hourly loads.
 
-A load is named by its hour, counted from the epoch, and becomes that version of the table. So a
-load that fails leaves the table whole, one that is applied again changes nothing, and a stopped job
-goes on with the first load that is not committed.
+A load is named by its hour, counted from the epoch, and is committed as one version of the table,
+together with how far the orders have been read. So a load that fails leaves the table whole, one that is
+applied again changes nothing, and a later run goes on with the first order that is not merged.
 """
 
 from __future__ import annotations
@@ -19,18 +19,26 @@ from tideline.functions.times import floor_time, instant, period_number, to_mill
 from tideline.operators.dedup import latest_per_key, newer_than_stored
 from tideline.operators.filters import require
 from tideline.operators.windows import aggregate_open_windows
-from tideline.sources.loads import Loads
+from tideline.sources.loads import LOAD, Position, pending_loads
 from tideline.sources.schemas import ORDERS, check_schema
 from tideline.sources.scratch import scratch_path, scratch_scope
 from tideline.sources.tables import KeyedTable
 
 _HOUR = "1 hour"
 
+# The versions of an hour start at a multiple of this, which leaves room for its later parts.
+_PARTS_PER_HOUR = 10**7
+
 
 def _start_of(hour: int) -> Column:
     return instant(hour * to_millis(_HOUR))
 
 
+def _is_further_load(load_time: Column) -> Column:
+    """1 if the stored row was last changed by an earlier load, 0 if by an earlier part of this one, else null."""
+    return (F.col("stored.last_load") < load_time).cast("long")
+
+
 class LoadedTable(ABC):
     """A keyed ``table`` and the rule by which a load of orders changes it."""
 
@@ -38,32 +46,43 @@ class LoadedTable(ABC):
     INPUT: ClassVar[tuple[str, ...]]
 
     def apply(self, orders: DataFrame, hour: int) -> None:
-        """Merge one load, unless it has been merged before. Loads must come in order."""
-        self._merge(self._reduce(require(orders, "event_time").select(*self.INPUT)), hour)
+        """Merge the one load of an hour, unless it has been merged before. Loads must come in order."""
+        seq, rows = orders.agg(F.max("seq"), F.count("*")).first()
+        if rows:
+            position = self._position().after(seq, (hour + 1) * to_millis(_HOUR) - 1, rows)
+            reduced = self._reduce(require(orders, "event_time").select(*self.INPUT))
+            self._merge(reduced, hour * _PARTS_PER_HOUR, position)
 
     def apply_all(self, orders: DataFrame, complete_until: datetime | None = None) -> DataFrame:
-        """Merge the orders of every hour of arrival after the last one merged, and return the table.
+        """Merge every order that is not merged yet, hour by hour of arrival, and return the table.
 
-        An hour is merged only once. If ``orders`` is still growing, say up to when it is complete, and
-        the hours that end later are left for another run. All hours are reduced in one pass over the
-        orders, so only one row per key and hour waits in scratch space for its turn.
+        If an earlier run ended within an hour, the rest of that hour completes its load, and the table ends as
+        if the load had come whole. Hours that end after ``complete_until`` are left for another run. All hours
+        are reduced in one pass, so only one row per key and hour waits in scratch space for its turn.
         """
-        pending = check_schema(orders, ORDERS.schema, ORDERS.name).select(*self.INPUT, "arrival_time")
-        if (merged := self.table.last_version()) is not None:
-            pending = pending.where(F.col("arrival_time") >= _start_of(merged + 1))
+        orders, position = check_schema(orders, ORDERS.schema, ORDERS.name), self._position()
         if complete_until is not None:
-            pending = pending.where(F.col("arrival_time") < floor_time(F.lit(complete_until), _HOUR))
-        hourly = require(pending, "event_time").withColumn("arrival_time", floor_time("arrival_time", _HOUR))
-        with scratch_scope():
-            loads = Loads(self._reduce(hourly, "arrival_time"), scratch_path(orders.sparkSession, "loads"), _HOUR)
-            for hour in loads.numbers:
-                self._merge(loads.read(hour).drop("arrival_time"), hour)
+            orders = orders.where(F.col("arrival_time") < floor_time(F.lit(complete_until), _HOUR))
+        if pending := pending_loads(orders, position, _HOUR):
+            unmerged = require(orders.where(position.is_ahead()), "event_time")
+            reduced = self._reduce(unmerged.select(*self.INPUT, position.load_number(_HOUR).alias(LOAD)), LOAD)
+            with scratch_scope():
+                loads = scratch_path(orders.sparkSession, "loads")
+                reduced.write.partitionBy(LOAD).parquet(loads)
+                staged = orders.sparkSession.read.schema(reduced.schema).parquet(loads)
+                for hour, reached in pending.items():
+                    version = max([hour * _PARTS_PER_HOUR, *(last + 1 for last in self.table.commits.versions)])
+                    self._merge(staged.where(F.col(LOAD) == hour).drop(LOAD), version, reached)
         return self.table.read()
 
-    def _merge(self, reduced: DataFrame, hour: int) -> None:
-        if not self.table.has(hour):
+    def _position(self) -> Position:
+        return Position(*self.table.notes().get("position", ()))
+
+    def _merge(self, reduced: DataFrame, version: int, position: Position) -> None:
+        if not self.table.has(version):
             with scratch_scope():
-                self.table.upsert(hour, self._changed_rows(reduced, _start_of(hour)))
+                changed = self._changed_rows(reduced, _start_of(version // _PARTS_PER_HOUR))
+                self.table.upsert(version, changed, position=position)
 
     @abstractmethod
     def _reduce(self, orders: DataFrame, *also_by: str) -> DataFrame:
@@ -98,7 +117,7 @@ class LatestOrders(LoadedTable):
             {
                 "first_load": F.coalesce("stored.first_load", load_time),
                 "last_load": load_time,
-                "version_no": F.zeroifnull("stored.version_no") + 1,
+                "version_no": F.coalesce(F.col("stored.version_no") + _is_further_load(load_time), F.lit(1)),
             }
         )
 
@@ -125,13 +144,15 @@ class MinuteTotals(LoadedTable):
         return aggregate_open_windows(orders, "1 minute", keys, orders=F.count("*"), sales=F.sum("price"))
 
     def _changed_rows(self, reduced: DataFrame, load_time: Column) -> DataFrame:
+        order_count = F.zeroifnull("stored.order_count") + F.col("orders")
+        corrections = F.zeroifnull(F.col("stored.corrections") + _is_further_load(load_time))
         # Only late orders go back to stored hours, so few of the stored rows are wanted.
         return self.table.with_stored(reduced, few_keys=True).withColumns(
             {
-                "order_count": F.zeroifnull("stored.order_count") + F.col("orders"),
+                "order_count": order_count,
                 "revenue": F.coalesce(F.col("stored.revenue") + F.col("sales"), "stored.revenue", "sales"),
-                "first_count": F.coalesce("stored.first_count", "orders"),
-                "corrections": F.zeroifnull(F.col("stored.corrections") + 1),
+                "first_count": F.when(corrections == 0, order_count).otherwise(F.col("stored.first_count")),
+                "corrections": corrections,
                 "last_load": load_time,
             }
         )

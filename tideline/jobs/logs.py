@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,21 +14,35 @@ from tideline.operators.slicing import slice_events
 from tideline.sources.records import VALID, encode, route, validate
 from tideline.sources.schemas import EventSource
 from tideline.sources.scratch import materialize, scratch_scope
-from tideline.sources.tables import write_snapshot
+from tideline.sources.tables import AppendTable, write_snapshot
 from tideline.sources.topics import FileTopic
 
 
 def publish_table(rows: DataFrame, source: EventSource, partitions: Sequence[int], path: str) -> FileTopic:
-    """Write ``rows`` as a new log, in which each partition's offsets count from 0 in ``seq`` order.
+    """Append ``rows`` to the log at ``path``, in which each partition's offsets count from 0 in ``seq`` order.
 
-    ``seq`` is stored beside each record. A partition is numbered by many tasks, however hot it is.
+    ``seq`` is stored beside each record, and only rows above the highest one in the log are added. So a failed
+    run can be repeated, and a later one adds what has arrived since. A partition is numbered by many tasks,
+    however hot it is.
     """
+    schema = encode(rows, source, partitions, keep=["seq"]).schema
+    log = AppendTable(rows.sparkSession, path, schema)
+    before = log.notes().get("ends", {})
+    if before:
+        rows = rows.where(F.col("seq") > max(seq for _, seq in before.values()))
+
+    def ends(written: DataFrame) -> dict[str, list[int]]:
+        """Each partition's next offset and highest ``seq``."""
+        reached = written.groupBy("partition_no").agg(F.max("log_offset") + 1, F.max("seq")).collect()
+        return before | {str(partition): end for partition, *end in reached}
+
     routed = rows.withColumn("partition_no", route(source, partitions))
     numbered = slice_events(routed, ["seq"], ["partition_no"]).scan(place=position())
+    start = F.from_json(F.lit(json.dumps(before)), "map<string, array<long>>")[F.col("partition_no").cast("string")][0]
     records = encode(numbered, source, partitions, keep=["seq", "place"])
-    topic = FileTopic(path, source.topic, records.drop("place").schema)
-    topic.write(records.withColumn("log_offset", F.col("place") - 1), mode="errorifexists")
-    return topic
+    records = records.withColumn("log_offset", F.zeroifnull(start) + F.col("place") - 1).drop("place")
+    log.append(max(log.commits.versions, default=-1) + 1, records, ends=ends)
+    return FileTopic(path, source.topic, schema)
 
 
 def load_strictly(log: DataFrame, source: EventSource, output_dir: str) -> tuple[DataFrame, DataFrame]:

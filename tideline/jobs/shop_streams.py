@@ -27,10 +27,11 @@ from tideline.sources.schemas import CLICKS, ORDERS
 from tideline.streaming.changelog import append_changes
 from tideline.streaming.dedup import append_first_copies
 from tideline.streaming.job import StreamJob
+from tideline.streaming.joins import stream_following
 from tideline.streaming.logs import count_records
 from tideline.streaming.ordered import stream_row_changes, stream_top_per_window, stream_window_changes
 from tideline.streaming.retractions import total_latest_rows
-from tideline.streaming.rules import WatermarkRule
+from tideline.streaming.rules import INPUT, OnlyRows, SlowestInput, WatermarkRule, merged_inputs
 from tideline.streaming.sinks import append_to_table, upsert_to_table
 from tideline.streaming.watermarks import declare_watermark
 from tideline.streaming.windows import WindowsWithLateOutput
@@ -85,9 +86,14 @@ def minute_peaks(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay)
 
 
 def top_products(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay, count: int = 3) -> StreamJob:
-    """Append the best-selling products of each minute as it closes; the lower id wins a tie."""
-    timed = declare_watermark(require(orders, "product_id"), delay)
-    counts = aggregate_windows(timed, MINUTES, ["product_id"], order_count=F.count("*"))
+    """Append the best-selling products of each minute as it closes; the lower id wins a tie.
+
+    Orders without a product move the watermark too. They are dropped by their count of 0, because Catalyst
+    would push a filter on the product itself down below the watermark.
+    """
+    timed = declare_watermark(orders, delay)
+    totals = aggregate_windows(timed, MINUTES, ["product_id"], order_count=F.count("product_id"))
+    counts = totals.where("order_count > 0")
     return stream_top_per_window(counts, folder, count, [F.desc("order_count"), F.asc("product_id")], "product_rank")
 
 
@@ -109,6 +115,12 @@ def price_changes(orders: DataFrame, folder: str, delay: Duration = ORDERS.delay
     return stream_row_changes(order_analytics.prices(orders), folder, delay, "price", ["product_id"])
 
 
+def watched_prices(orders: DataFrame, folder: str, product: str, delay: Duration = ORDERS.delay) -> StreamJob:
+    """Like :func:`price_changes` for one ``product``, with the ``released_wm`` that the orders of all products set."""
+    rule = OnlyRows(F.col("product_id") == product, delay)
+    return stream_row_changes(order_analytics.prices(orders), folder, rule, "price", released_by="released_wm")
+
+
 def first_orders(orders: DataFrame, folder: str) -> StreamJob:
     """Keep each customer's earliest order, correcting it when an earlier one turns up late."""
     return upsert_to_table(order_analytics.first_orders(orders), folder, ["customer_id"])
@@ -141,18 +153,23 @@ def page_counts(clicks: DataFrame, folder: str, delay: Duration = CLICKS.delay)
 
 
 def conversion(clicks: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
-    """Append clicks, orders, revenue and orders per click, once both streams have passed the minute.
-
-    A union closes windows by the lower of its watermarks, with no join state to keep.
-    """
-    views = declare_watermark(clicks.select("event_time", F.lit(True).alias("is_click")), CLICKS.delay)
-    sales = declare_watermark(orders.select("event_time", F.lit(False).alias("is_click"), "price"), ORDERS.delay)
-    minutes = aggregate_windows(
-        sales.unionByName(views, allowMissingColumns=True),
+    """Append clicks, orders, revenue and orders per click, once both streams have passed the minute."""
+    both = merged_inputs(clicks=clicks.select("event_time"), orders=orders.select("event_time", "price"))
+    order_count = F.count_if(F.col(INPUT) == "orders")
+    return WindowsWithLateOutput(
+        both,
+        folder,
         MINUTES,
-        click_count=F.count_if("is_click"),
-        order_count=F.count_if(~F.col("is_click")),
-        revenue=F.sum("price"),
-    )
-    rate = F.try_divide("order_count", "click_count")
-    return append_to_table(minutes.drop("window_end").withColumn("orders_per_click", rate), folder)
+        SlowestInput({"clicks": CLICKS.delay, "orders": ORDERS.delay}),
+        click_count=Measure(F.count_if(F.col(INPUT) == "clicks")),
+        order_count=Measure(order_count),
+        revenue=Measure(F.sum("price")),
+        orders_per_click=Measure(order_count, finish=lambda count: F.try_divide(count, "click_count")),
+    ).job
+
+
+def click_conversions(clicks: DataFrame, orders: DataFrame, folder: str, within: Duration = "10 minutes") -> StreamJob:
+    """Append each click with the number of its user's orders ``within`` after it, and the first, once that is final."""
+    views = clicks.select("seq", "user_id", "url", "event_time")
+    sales = orders.withColumnRenamed("customer_id", "user_id")
+    return stream_following(views, sales, folder, "user_id", within, (CLICKS.delay, ORDERS.delay))

@@ -1,13 +1,13 @@
-"""Attach to each row the most recent row of another event table."""
+"""Relate each row to the rows of another event table that come shortly before or after it, without forming pairs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, millis_between, to_millis
+from tideline.functions.times import Duration, millis_between, plus, to_millis
 from tideline.operators.filters import require
-from tideline.operators.scans import last_known
+from tideline.operators.scans import last_known, remaining_min, running_sum
 from tideline.operators.slicing import slice_events
 
 
@@ -29,3 +29,27 @@ def join_latest(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     )
     is_recent = millis_between("match.event_time", "event_time") <= to_millis(within)
     return scanned.where("_is_left").select(*left.columns, F.when(is_recent, F.col("match")).alias("match"))
+
+
+def count_following(left: DataFrame, right: DataFrame, key: str, within: Duration) -> DataFrame:
+    """Add, for the right rows of the same ``key`` from a timed row's ``event_time`` until ``within`` after it:
+
+    ``match_count``, and ``first_match``, the ``event_time`` and ``seq`` of the earliest. The start of the span counts
+    and its end does not. Null keys match nothing. Each row is put into its key's sequence of right rows at both
+    ends of its span, and the count is the difference of two running counts.
+    """
+    row = F.struct(*left.columns).alias("row")
+    starts = left.select(key, "seq", "event_time", F.lit(-1).alias("sign"), row)
+    ends = require(left, key).select(key, "seq", plus("event_time", within).alias("event_time"), F.lit(1).alias("sign"))
+    candidates = require(right, key, "event_time").select(key, "seq", "event_time", F.lit(1).alias("weight"))
+    merged = starts.unionByName(ends, allowMissingColumns=True).unionByName(candidates, allowMissingColumns=True)
+    # The ends of spans have a null weight, so they sort before the candidates of the same instant.
+    scanned = slice_events(merged, ["event_time", "weight", "seq"], [key]).scan(
+        passed=running_sum("weight"), coming=remaining_min(F.when(F.isnotnull("weight"), F.struct("event_time", "seq")))
+    )
+    spans = require(scanned, "sign").groupBy("seq").agg(
+        F.any_value("row", True).alias("row"),
+        F.sum(F.col("sign") * F.col("passed")).alias("match_count"),
+        F.min("coming").alias("coming"),
+    )
+    return spans.select("row.*", "match_count", F.when(F.col("match_count") > 0, F.col("coming")).alias("first_match"))

@@ -24,6 +24,7 @@ from tideline.functions.times import (
     each_duration,
     floor_time,
     instant,
+    latest_of,
     millis_between,
     minus,
     plus,
@@ -31,7 +32,7 @@ from tideline.functions.times import (
     to_millis,
 )
 from tideline.operators.scans import following, remaining_min, running_max
-from tideline.operators.slicing import SlicedRows, slice_series
+from tideline.operators.slicing import SlicedRows, fits_single_slice, single_slice, slice_series
 from tideline.operators.watermarks import TICK, is_late
 from tideline.sources.scratch import materialize
 
@@ -63,15 +64,30 @@ class PartitionProgress:
     """An observed stretch of a topic. Build it with :func:`observe_partitions`.
 
     ``rows`` have the ``check_time`` that first sees them, ``arrivals`` has one row per partition and
-    check, and ``opening`` says where the partitions stood before. If the time ``now`` is known (in epoch
-    milliseconds), observation lasts until then, and intervals without any row are checked too.
+    check, and ``opening`` and ``closing`` say where the partitions stood before and after. If the time ``now``
+    is known (in epoch milliseconds), observation lasts until then, and intervals without any row are checked too.
+    A stretch ``is_short`` if its ``arrivals`` were counted and fit one task, as those of a live batch do.
     """
 
     rows: DataFrame
     arrivals: DataFrame
     opening: Sequence[Standing]
+    closing: Sequence[Standing]
     interval: Duration
     now: int | None
+    first_arrival: int | None
+    is_short: bool
+
+    def series(self, rows: DataFrame, keys: Sequence[str] = ()) -> SlicedRows:
+        """A table derived from ``arrivals``, with one row per key and check, ready to be scanned in time order."""
+        if self.is_short:
+            return single_slice(rows, "check_time", keys)
+        return slice_series(materialize(rows, "checks"), "check_time", keys)
+
+    def by_partition(self, *further_steps: DataFrame) -> SlicedRows:
+        """The :meth:`steps`, ready to be scanned partition by partition."""
+        steps = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), further_steps, self.steps())
+        return (single_slice if self.is_short else slice_series)(steps, "check_time", ["partition_no"])
 
     def opening_steps(self) -> DataFrame:
         """``opening`` as rows like those of ``arrivals``, placed before any check that has rows."""
@@ -92,8 +108,14 @@ class PartitionProgress:
 
     def standings(self) -> list[Standing]:
         """Where each declared partition stands at the end."""
-        latest = [F.unix_millis(F.max(time)) for time in ("last_arrival", "max_event_time")]
-        return sorted(Standing(*row) for row in self.steps().groupBy("partition_no").agg(*latest).collect())
+        return list(self.closing)
+
+    def unfinished_check(self) -> int | None:
+        """The time of the last check with rows, if the clock has not reached it, so that more rows may precede it."""
+        if (arrival := _last_arrival(self.closing)) is None:
+            return None
+        check = arrival - arrival % to_millis(self.interval) + to_millis(self.interval)
+        return check if self.now is None or self.now < check else None
 
 
 def observe_partitions(
@@ -118,14 +140,25 @@ def observe_partitions(
         F.max("event_time").alias("max_event_time"),
     )
     arrivals = materialize(arrivals, "arrivals")
-    start = _last_arrival(earlier) if earlier else arrivals.agg(F.unix_millis(F.min("first_arrival"))).first()[0]
+    summaries = arrivals.groupBy("partition_no").agg(
+        F.count("*").alias("size"),
+        F.unix_millis(F.min("first_arrival")).alias("first"),
+        F.unix_millis(F.max("last_arrival")).alias("last"),
+        F.unix_millis(F.max("max_event_time")).alias("time"),
+    )
+    heard = {summary.partition_no: summary for summary in summaries.collect()}
+    first = min((summary.first for summary in heard.values()), default=None)
+    start = _last_arrival(earlier) if earlier else first
     known = {standing.partition_no: standing for standing in earlier}
     opening = [known.get(fresh.partition_no, fresh) for fresh in opening_standings(partitions, start)]
-    return PartitionProgress(checked, arrivals, opening, interval, now)
 
+    def at_the_end(standing: Standing) -> Standing:
+        if (summary := heard.get(standing.partition_no)) is None:
+            return standing
+        return Standing(standing.partition_no, summary.last, latest_of(standing.max_event_time, summary.time))
 
-def _by_partition(steps: DataFrame) -> SlicedRows:
-    return slice_series(steps, "check_time", ["partition_no"])
+    is_short = fits_single_slice(rows.sparkSession, sum(summary.size for summary in heard.values()))
+    return PartitionProgress(checked, arrivals, opening, list(map(at_the_end, opening)), interval, now, first, is_short)
 
 
 def _has_rows() -> Column:
@@ -140,14 +173,13 @@ def _slowest_by_check(progress: PartitionProgress) -> DataFrame:
     is the lowest current time of any partition. A closing row per partition labels its last time.
     """
     closing = progress.opening_steps().select("partition_no", instant(_END_OF_TIME).alias("check_time"))
-    steps = progress.steps().unionByName(closing, allowMissingColumns=True)
-    labelled = _by_partition(steps).scan(reached=running_max("max_event_time", inclusive=False))
+    labelled = progress.by_partition(closing).scan(reached=running_max("max_event_time", inclusive=False))
     checks = labelled.groupBy("check_time").agg(
         F.min(F.struct("reached", "partition_no")).alias("lowest"),
         F.max("max_event_time").alias("highest"),
         F.bool_or(_has_rows()).alias("has_rows"),
     )
-    scanned = slice_series(materialize(checks, "checks"), "check_time").scan(
+    scanned = progress.series(checks).scan(
         before=remaining_min("lowest"),
         after=remaining_min("lowest", inclusive=False),
         fastest=running_max("highest", inclusive=False),
@@ -189,7 +221,7 @@ def _candidates_with_idleness(progress: PartitionProgress, timeouts: Sequence[Du
     Each row speaks for its partition until the partition's next row or its timeout, whichever comes
     first. The work is thus bounded by the time that partitions are active, not by their traffic.
     """
-    spans = _by_partition(progress.steps()).scan(
+    spans = progress.by_partition().scan(
         reached=running_max("max_event_time"), next_check=following("check_time")
     )
     own_check = F.unix_millis("check_time")
@@ -223,21 +255,31 @@ def watermark_checks(progress: PartitionProgress, delay: Duration, timeouts: Seq
     parts = [_candidates_with_idleness(progress, positive)] if positive else []
     if len(positive) < len(timeouts):
         parts.append(_candidates_never_idle(progress))
-    candidates = materialize(reduce(DataFrame.unionByName, parts), "candidates")
     offered = minus("candidate", delay)
-    checks = slice_series(candidates, "check_time", ["timeout_ms"]).scan(
-        previous_wm=running_max(offered, inclusive=False)
-    )
+    candidates = progress.series(reduce(DataFrame.unionByName, parts), ["timeout_ms"])
+    checks = candidates.scan(previous_wm=running_max(offered, inclusive=False))
     return checks.withColumn("wm", F.greatest("previous_wm", offered)).drop("candidate")
 
 
-def with_topic_watermark(
-    progress: PartitionProgress, delay: Duration, idle_timeout: Duration
-) -> tuple[DataFrame, int | None]:
-    """The observed rows with their ``wm`` on arrival, and the final watermark in epoch milliseconds."""
+class TopicWatermark(NamedTuple):
+    """Observed rows with their ``wm`` on arrival, and two watermarks in epoch milliseconds.
+
+    ``final`` is that of the last check. ``settled`` leaves out a check whose time has not come yet.
+    """
+
+    rows: DataFrame
+    final: int | None
+    settled: int | None
+
+
+def with_topic_watermark(progress: PartitionProgress, delay: Duration, idle_timeout: Duration) -> TopicWatermark:
+    """Give the observed rows their watermark under one idle timeout."""
     checks = materialize(watermark_checks(progress, delay, [idle_timeout]), "watermark-checks")
     tagged = progress.rows.join(checks.select("check_time", F.col("previous_wm").alias("wm")), "check_time")
-    return tagged.drop("check_time"), checks.agg(F.unix_millis(F.max("wm"))).first()[0]
+    is_unfinished = F.col("check_time").eqNullSafe(instant(progress.unfinished_check()))
+    marks = [F.unix_millis(F.max(mark)) for mark in ("wm", F.when(~is_unfinished, F.col("wm")))]
+    in_place = checks.coalesce(1) if progress.is_short else checks
+    return TopicWatermark(tagged.drop("check_time"), *in_place.agg(*marks).first())
 
 
 def timeout_outcomes(progress: PartitionProgress, delay: Duration, timeouts: Sequence[Duration]) -> DataFrame:
@@ -269,7 +311,7 @@ def idle_periods(progress: PartitionProgress, timeouts: Sequence[Duration]) -> D
     """
     if min(map(to_millis, timeouts)) < to_millis(progress.interval):
         raise ValueError(f"cannot see silences shorter than the check interval ({progress.interval})")
-    silences = _by_partition(progress.steps()).scan(idle_until=following("first_arrival"))
+    silences = progress.by_partition().scan(idle_until=following("first_arrival"))
     end = progress.arrivals.agg(F.max("last_arrival")).scalar() if progress.now is None else instant(progress.now)
     return (
         silences.withColumn("timeout_ms", each_duration(timeouts))

@@ -6,7 +6,8 @@ window runs per slice, each slice is reduced to one summary row, and a window ov
 tells every slice what it inherits from the others.
 
 There are two ways to cut: :func:`slice_events` for raw rows with any skew, and
-:func:`slice_series` for tables already reduced to one row per key and instant.
+:func:`slice_series` for tables already reduced to one row per key and instant. Rows that have been
+counted and found few are a :func:`single_slice`, which needs neither summaries nor a shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MAX_ROWS_SETTING = "spark.tideline.slice.maxRows"
 _DEFAULT_MIN_ROWS = 2_000
 _DEFAULT_MAX_ROWS = 2_000_000
 _MAX_SLICES = 65_536
+_SHUFFLE_WORTH_SLICES = 50
 _SAMPLES_PER_SLICE = 256
 _MAX_SAMPLES = 32 * _MAX_SLICES
 _SERIES_SLICE_MILLIS = 600_000
@@ -122,6 +124,28 @@ class _EvenSlices(SlicedRows):
         return super().join_carries(rows, F.broadcast(carries))
 
 
+@dataclass(frozen=True)
+class _SingleSlice(SlicedRows):
+    """All rows in one task, so that nothing is inherited."""
+
+    def spread(self) -> DataFrame:
+        return self.rows.coalesce(1)
+
+    def _inherit(self, local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        return local.withColumns({name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()})
+
+
+def fits_single_slice(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many rows are too few to be worth a shuffle."""
+    return row_count <= _SHUFFLE_WORTH_SLICES * int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+
+
+def single_slice(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> SlicedRows:
+    """Like :func:`slice_series`, for a series that :func:`fits_single_slice`."""
+    _check_table(rows)
+    return _SingleSlice(rows.withColumn(SLICE, F.lit(0)), keys, [time])
+
+
 def slice_series(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> SlicedRows:
     """Cut a series with one row per key and ``time`` (an instant, or milliseconds) every ten minutes.
 

@@ -2,7 +2,8 @@
 
 A query is a function of ``(spark, data_dir)`` that returns a DataFrame. One that writes tables or
 runs a stream also takes a ``folder`` to work in, and uses a fresh scratch folder without one. Given
-the same folder again, a stream or an hourly load resumes where it stopped.
+the same folder again, a stream or an hourly load resumes where it stopped, and takes in whatever
+has been added to its tables since.
 
 Where SQL can state a query's result, that statement lies beside it as ``<query>.sql``, in DuckDB's
 dialect, and the tests compare the two.

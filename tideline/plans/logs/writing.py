@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.draws import jitter
 from tideline.jobs.logs import publish_table
+from tideline.jobs.pipelines import MAX_SHIFT_SECONDS
 from tideline.operators.lateness import late_counts
 from tideline.operators.offsets import POSITION
 from tideline.operators.watermarks import with_watermark
@@ -16,18 +17,17 @@ from tideline.sources.datasets import declared_partitions, read_stream, read_tab
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_LOG, EventSource
 from tideline.sources.scratch import materialize, scratch_path
+from tideline.sources.tables import write_snapshot
 from tideline.sources.topics import FileTopic, Topic
 from tideline.streaming.logs import publish_stream, relay
 
-_MAX_SHIFT_SECONDS = 5
-
 
 def _key_text() -> Column:
     return F.col("record_key").cast("string")
 
 
 def _shifted(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("event_time", jitter("event_time", F.col("seq"), _MAX_SHIFT_SECONDS))
+    return clicks.withColumn("event_time", jitter("event_time", F.col("seq"), MAX_SHIFT_SECONDS))
 
 
 def _publish_and_read(
@@ -69,9 +69,8 @@ def shift_clicks_to_log(spark: SparkSession, data_dir: str, folder: str | None =
 def shift_and_count_late_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Try a one-second delay against five seconds of disorder: shift, log, read back and count the late."""
     records = encode(_shifted(read_table(spark, data_dir, CLICKS)), SHIFTED_CLICKS, keep=["arrival_time"])
-    topic = FileTopic(folder or scratch_path(spark, "shifted-log"), SHIFTED_CLICKS.topic, records.schema)
-    topic.write(records, mode="errorifexists")
-    clicks = decode(topic.read(spark), SHIFTED_CLICKS, keep=["arrival_time"])
+    log = write_snapshot(records, folder or scratch_path(spark, "shifted-log"))
+    clicks = decode(log, SHIFTED_CLICKS, keep=["arrival_time"])
     times = materialize(clicks.select("event_time", "arrival_time"), "decoded-times")
     return with_watermark(times, SHIFTED_CLICKS.delay).agg(*late_counts())
 

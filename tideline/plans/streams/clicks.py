@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, floor_time
+from tideline.functions.times import Duration, floor_time, millis_between
+from tideline.jobs.shop_streams import click_conversions
 from tideline.sources.datasets import declared_partitions, read_stream, read_table
 from tideline.sources.schemas import CLICKS, KEYED_CLICKS, ORDERS, SHIFTED_CLICKS, TOPIC_PARTITIONS
 from tideline.sources.scratch import scratch_path
@@ -14,6 +15,7 @@ from tideline.streaming.partitions import alert_on_idle_partitions, track_partit
 from tideline.streaming.replay import Replay
 from tideline.streaming.rules import SlowestPartition
 from tideline.streaming.watermarks import (
+    count_late_per_block,
     divert_late_rows,
     publish_late_totals,
     tag_with_watermark,
@@ -22,6 +24,20 @@ from tideline.streaming.watermarks import (
 )
 
 _CLICK = ("user_id", "url", "event_time")
+_TIMES = ("seq", "event_time", "arrival_time")
+
+
+def _batch_hour(arrival: str) -> Column:
+    """The hour that a batch replays. An hour comes as several batches if its table grew between two runs."""
+    return floor_time(arrival, "1 hour").alias("batch_hour")
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _latest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
 
 
 def stream_copy_first_clicks(
@@ -53,41 +69,65 @@ def stream_current_watermark(spark: SparkSession, data_dir: str, folder: str | N
     """Replay the clicks hour by hour, tagging each with the watermark of its batch."""
     folder = folder or scratch_path(spark, "tagged-clicks")
     replay = Replay(read_table(spark, data_dir, CLICKS).select("seq", *_CLICK, "arrival_time"), f"{folder}/input")
-    clicks = replay.stream.select("seq", *_CLICK, floor_time("arrival_time", "1 hour").alias("batch_hour"))
-    return replay.play(tag_with_watermark(clicks, folder, CLICKS.delay))
+    clicks = replay.stream.select("seq", *_CLICK, _batch_hour("arrival_time"))
+    return replay.play(tag_with_watermark(clicks, folder, CLICKS.delay, replay.continues))
 
 
 def stream_watermark_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the orders hour by hour, recording the watermark before and after each batch."""
     folder = folder or scratch_path(spark, "watermark-trace")
-    replay = Replay(read_table(spark, data_dir, ORDERS).select("event_time", "arrival_time"), f"{folder}/input")
-    trace = replay.play(trace_watermark(replay.stream, folder, ORDERS.delay))
-    return trace.select(floor_time("last_arrival", "1 hour").alias("batch_hour"), "*")
+    replay = Replay(read_table(spark, data_dir, ORDERS).select(*_TIMES), f"{folder}/input")
+    trace = replay.play(trace_watermark(replay.stream, folder, ORDERS.delay, replay.continues))
+    hours = trace.groupBy(_batch_hour("last_arrival"))
+    at_the_end = hours.agg(*_totals("row_count"), *_latest("last_arrival", "wm", "next_wm"))
+    return at_the_end.withColumn("lag_ms", millis_between("next_wm", "last_arrival"))
 
 
 def stream_late_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, publishing the totals of all and of late ones after each."""
     folder = folder or scratch_path(spark, "late-totals")
-    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select("event_time", "arrival_time"), f"{folder}/input")
-    totals = replay.play(publish_late_totals(replay.stream, folder, SHIFTED_CLICKS.delay))
-    return totals.select(floor_time("first_arrival", "1 hour").alias("batch_hour"), "total_events", "late_events")
+    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select(*_TIMES), f"{folder}/input")
+    totals = replay.play(publish_late_totals(replay.stream, folder, SHIFTED_CLICKS.delay, same_tick=replay.continues))
+    return totals.groupBy(_batch_hour("first_arrival")).agg(*_latest("total_events", "late_events"))
+
+
+def stream_late_count_per_thousand(
+    spark: SparkSession, data_dir: str, folder: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Replay the disordered clicks hour by hour, counting the late among each 1,000; no row for a block without any."""
+    folder = folder or scratch_path(spark, "late-blocks")
+    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select(*_TIMES), f"{folder}/input")
+    return replay.play(count_late_per_block(replay.stream, folder, SHIFTED_CLICKS.delay, 1000, limit, replay.continues))
 
 
 def stream_lateness_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, counting those that each of five delays would make late."""
     folder = folder or scratch_path(spark, "delay-trials")
-    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select("event_time", "arrival_time"), f"{folder}/input")
+    replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS).select(*_TIMES), f"{folder}/input")
     delays = ["0 seconds", "1 second", "5 seconds", "1 minute", "10 minutes"]
-    return replay.play(try_delays(replay.stream, folder, delays)).select(
-        floor_time("first_arrival", "1 hour").alias("batch_hour"), "delay_ms", "row_count", "late_count"
-    )
+    trials = replay.play(try_delays(replay.stream, folder, delays, replay.continues))
+    return trials.groupBy(_batch_hour("first_arrival"), "delay_ms").agg(*_totals("row_count", "late_count"))
 
 
 def stream_on_time_clicks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay the disordered clicks hour by hour, passing on those in time and diverting the rest to a late table."""
     folder = folder or scratch_path(spark, "on-time-clicks")
     replay = Replay(read_table(spark, data_dir, SHIFTED_CLICKS), f"{folder}/input")
-    return replay.play(divert_late_rows(replay.stream.drop("arrival_time"), folder, SHIFTED_CLICKS.delay))
+    clicks = replay.stream.drop("arrival_time")
+    return replay.play(divert_late_rows(clicks, folder, SHIFTED_CLICKS.delay, replay.continues))
+
+
+def stream_click_conversions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each click with its user's orders in the next ten minutes, once both streams have passed those minutes."""
+    clicks, orders = read_stream(spark, data_dir, CLICKS), read_stream(spark, data_dir, ORDERS)
+    followed = click_conversions(clicks, orders, folder or scratch_path(spark, "click-conversions")).drain()
+    return followed.select(
+        "seq",
+        *_CLICK,
+        F.col("match_count").alias("order_count"),
+        F.col("first_match.seq").alias("order_seq"),
+        millis_between("event_time", "first_match.event_time").alias("wait_ms"),
+    )
 
 
 def stream_partition_watermarks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -17,6 +17,17 @@ def stream_price_change(spark: SparkSession, data_dir: str, folder: str | None =
     return shop_streams.price_changes(orders, folder or scratch_path(spark, "price-changes")).drain()
 
 
+def stream_watched_product_prices(
+    spark: SparkSession, data_dir: str, folder: str | None = None, product: str = "1000"
+) -> DataFrame:
+    """Replay orders hour by hour and follow one product's prices, released as the orders of any product move on."""
+    folder = folder or scratch_path(spark, "watched-prices")
+    orders = read_table(spark, data_dir, ORDERS).select("seq", "event_time", "product_id", "price", "arrival_time")
+    replay = Replay(orders, f"{folder}/input")
+    changes = replay.play(shop_streams.watched_prices(replay.stream, folder, product))
+    return changes.select(*changes.drop("released_wm").columns, "released_wm")
+
+
 def stream_first_order_per_customer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of each customer's earliest order, corrected when an earlier one turns up late."""
     orders = read_stream(spark, data_dir, ORDERS)

@@ -32,7 +32,7 @@ def stream_window_count_updating(spark: SparkSession, data_dir: str, folder: str
 def stream_window_count_changelog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay orders hour by hour into updating five-second counts, and list every count given or taken back."""
     folder = folder or scratch_path(spark, "count-changelog")
-    replay = Replay(read_table(spark, data_dir, ORDERS).select("event_time", "arrival_time"), f"{folder}/input")
+    replay = Replay(read_table(spark, data_dir, ORDERS).select("seq", "event_time", "arrival_time"), f"{folder}/input")
     return replay.play(shop_streams.count_changelog(replay.stream, folder))
 
 
@@ -64,7 +64,8 @@ def stream_minute_peaks(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_clicks_and_orders_per_minute(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clicks, orders, revenue and orders per click, appended once both streams have passed the minute."""
     clicks, orders = read_stream(spark, data_dir, CLICKS), read_stream(spark, data_dir, ORDERS)
-    return shop_streams.conversion(clicks, orders, folder or scratch_path(spark, "conversion")).drain()
+    job = shop_streams.conversion(clicks, orders, folder or scratch_path(spark, "conversion"))
+    return job.drain().drop("window_end")
 
 
 def stream_orders_per_second_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_orders_per_second_change(spark: SparkSession, data_dir: str, folder:
 
 def _all_windows(windows: WindowsWithLateOutput, count: str) -> DataFrame:
     """Every window of the job's three tables, with its ``count``, its diverted rows and whether it has closed."""
-    still_open = windows.open.read().withColumn("is_open", F.lit(True))
+    still_open = windows.open.read().withColumn("is_open", ~windows.closes_at_end())
     diverted = windows.late.read().select("window_start", F.lit(True).alias("is_diverted"))
     return (
         windows.closed.read()
@@ -85,7 +86,7 @@ def _all_windows(windows: WindowsWithLateOutput, count: str) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum(count)).alias(count),
             F.count("is_diverted").alias("diverted_count"),
-            (F.count("is_open") == 0).alias("is_closed"),
+            (F.count_if("is_open") == 0).alias("is_closed"),
         )
     )
 

@@ -77,6 +77,6 @@ def idle_timeout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_with_watermark(spark: SparkSession, data_dir: str, idle_timeout: Duration = "10 seconds") -> DataFrame:
     """The keyed clicks that the final watermark has passed, in order, each with its watermark on arrival."""
-    tagged, final = with_topic_watermark(_keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, idle_timeout)
+    tagged, final, _ = with_topic_watermark(_keyed_click_progress(spark, data_dir), KEYED_CLICKS.delay, idle_timeout)
     released = with_sort_position(tagged.where(F.col("event_time") <= instant(final)))
     return released.select("seq", "sort_position", "user_id", "url", "event_time", "wm")

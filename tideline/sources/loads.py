@@ -1,39 +1,55 @@
-"""Divide a stored table into the portions in which it arrived."""
+"""Divide a stored table, which may have grown since the last run, into the portions in which it arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from tideline.functions.times import Duration, period_number
-from tideline.sources.files import Files
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_LOAD = "load"
-_PLAN = "loads.json"
+from tideline.functions.times import Duration, instant, period_number, to_millis
 
+LOAD = "load"
 
-class Loads:
-    """A table divided, in one pass and without a shuffle, into one load per period of ``arrival_time``.
 
-    A load is a folder of as many files as there were tasks with rows for it. Opening the same
-    ``folder`` again finds the loads that were made there before.
-    """
+class RowsOutOfTurn(ValueError):
+    """Rows were added to a table with a ``seq`` and an ``arrival_time`` that a job has already passed."""
+
+
+class Position(NamedTuple):
+    """How far a table has been read: the highest ``seq`` and arrival (epoch milliseconds), and the number of rows."""
+
+    seq: int | None = None
+    arrival: int | None = None
+    rows: int = 0
+
+    def is_ahead(self) -> Column:
+        """Whether a row has yet to be read."""
+        if self.seq is None:
+            return F.lit(True)
+        return (F.col("seq") > self.seq) | (F.col("arrival_time") > instant(self.arrival))
 
-    def __init__(self, rows: DataFrame, folder: str, period: Duration = "1 hour"):
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
-        self._files = Files(self._spark, folder)
-        if not self._files.exists(_PLAN):
-            staged = self._files.new_folder("loads")
-            rows.withColumn(_LOAD, period_number("arrival_time", period)).write.partitionBy(_LOAD).parquet(staged.path)
-            numbers = sorted(int(name.removeprefix(f"{_LOAD}=")) for name in self._files.names(staged.name))
-            self._files.write_json(_PLAN, {"folder": staged.name, "numbers": numbers})
-        plan = self._files.read_json(_PLAN)
-        self._staged: str = plan["folder"]
-        self.numbers: list[int] = plan["numbers"]
-
-    def read(self, number: int) -> DataFrame:
-        """The rows of the load with this :func:`period_number`."""
-        return self._spark.read.schema(self._schema).parquet(self._files.path(self._name(number)))
-
-    def _name(self, number: int) -> str:
-        return f"{self._staged}/{_LOAD}={number}"
+    def load_number(self, period: Duration) -> Column:
+        """The :func:`period_number` of an unread row's load. A straggler joins the period in which reading stopped."""
+        current = None if self.arrival is None else self.arrival // to_millis(period)
+        return F.greatest(period_number("arrival_time", period), F.lit(current))
+
+    def after(self, seq: int, arrival: int, rows: int) -> Position:
+        """The position once further ``rows`` with these highest values have been read."""
+        if self.seq is None:
+            return Position(seq, arrival, rows)
+        return Position(max(seq, self.seq), max(arrival, self.arrival), self.rows + rows)
+
+
+def pending_loads(rows: DataFrame, position: Position, period: Duration) -> dict[int, Position]:
+    """The number of each load ahead of ``position``, in order, and the position at its end.
+
+    The first may be the rest of a period that an earlier run began. Rows that were slipped in behind the
+    position cannot be told from those read, so they raise :class:`RowsOutOfTurn` rather than go missing.
+    """
+    highest = F.max("seq"), F.unix_millis(F.max("arrival_time")), F.count("*")
+    summaries = rows.groupBy(F.when(position.is_ahead(), position.load_number(period))).agg(*highest)
+    loads = {number: summary for number, *summary in summaries.collect()}
+    if (unexpected := loads.pop(None, [0])[-1] - position.rows) > 0:
+        raise RowsOutOfTurn(f"{unexpected} new rows lie at or before seq {position.seq}; start over in a new folder")
+    return {number: (position := position.after(*loads[number])) for number in sorted(loads)}

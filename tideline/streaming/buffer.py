@@ -12,7 +12,7 @@ from tideline.functions.times import instant
 from tideline.operators.filters import require
 from tideline.operators.watermarks import is_late
 from tideline.sources.tables import AppendTable, SnapshotTable
-from tideline.streaming.rules import WatermarkRule
+from tideline.streaming.rules import WatermarkRule, provisional_watermark
 from tideline.streaming.sinks import late_path
 
 
@@ -33,3 +33,12 @@ class HoldingBuffer:
         waiting = require(tagged, "event_time").where(~late).unionByName(self._held.read(batch_id))
         self._held.replace(waiting.where(~due), batch_id, **progress)
         return waiting.where(due)
+
+    def watermark_after(self, batch_id: int) -> int | None:
+        """The watermark, in epoch milliseconds, that released the rows of a batch."""
+        return self._held.notes(batch_id + 1)["watermark"]
+
+    def due_at_end(self) -> DataFrame | None:
+        """The held rows that will be released if no further row arrives; None if the rule never leaves any."""
+        watermark = provisional_watermark(self._held.notes())
+        return None if watermark is None else self._held.read().where(is_late(instant(watermark)))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideline.functions.times import Duration, interval_text
 from tideline.session import fill_in, streaming_defaults
+from tideline.sources.scratch import scratch_scope
+from tideline.sources.tables import AppendTable, KeyedTable
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +36,32 @@ def _streaming_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@dataclass(frozen=True)
+class BatchSink:
+    """The sink of ``for_each_batch``. The steps in ``then`` get the id of each batch once it is stored."""
+
+    output: AppendTable | KeyedTable
+    process: Callable[[DataFrame, int], None]
+    reuse: bool
+    then: Sequence[Callable[[int], None]] = ()
+
+    def __call__(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output.has(batch_id):
+            # Stateful operators upstream save their state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            try:
+                with scratch_scope():
+                    self.process(batch.persist() if self.reuse else batch, batch_id)
+            finally:
+                batch.unpersist()
+        for step in self.then:
+            step(batch_id)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, its sink and its job ``folder``. Starting it again resumes from that folder."""
@@ -43,13 +71,52 @@ class StreamJob:
     sink: Callable[[DataFrame], DataStreamWriter]
     result: Callable[[], DataFrame]
     mode: str = "append"
+    followers: Sequence[StreamJob] = ()
 
     def __post_init__(self):
         if not self.stream.isStreaming:
             raise ValueError("expected a stream; for stored rows use the functions in tideline.operators")
 
+    def appended(self) -> DataFrame:
+        """The rows that this job appends, as a stream for the jobs that it is :meth:`feeding`."""
+        if not (isinstance(self.sink, BatchSink) and isinstance(self.sink.output, AppendTable)):
+            raise ValueError("only a job that appends with for_each_batch can be followed")
+        return self.sink.output.stream()
+
+    def feeding(self, *followers: StreamJob) -> StreamJob:
+        """This job together with others that read what it has :meth:`appended`. Its result is that of the last.
+
+        Each has its own checkpoint. A batch ends only once all followers have taken it in, so it passes down
+        a chain whole and by itself, and no job runs ahead of the next.
+        """
+        return replace(self, followers=followers, result=followers[-1].result)
+
+    def after_each_batch(self, step: Callable[[int], None]) -> StreamJob:
+        """This job with ``step(batch_id)`` run once each batch is stored, before any step that was added earlier."""
+        if not isinstance(self.sink, BatchSink):
+            raise ValueError("only a job that is built with for_each_batch can be replayed or followed")
+        return replace(self, sink=replace(self.sink, then=[step, *self.sink.then]))
+
+    @contextmanager
+    def running(self, interval: Duration | None = None) -> Iterator[StreamingQuery]:
+        """:meth:`start` the job and its followers, and stop them all on leaving the block."""
+        with ExitStack() as started:
+            following = [started.enter_context(job.running("0 seconds")) for job in self.followers]
+
+            def let_followers_catch_up(batch_id: int | None = None) -> None:
+                for query in following:
+                    query.processAllAvailable()
+
+            let_followers_catch_up()
+            alone = replace(self.after_each_batch(let_followers_catch_up), followers=()) if following else self
+            own = alone.start(interval)
+            started.callback(own.stop)
+            yield own
+
     def start(self, interval: Duration | None = None) -> StreamingQuery:
         """Run a batch every ``interval`` until stopped or, without one, until the present input is done."""
+        if self.followers:
+            raise ValueError("a job with followers is several queries; use run() or running()")
         writer = self.sink(self.stream).outputMode(self.mode).option("checkpointLocation", f"{self.folder}/checkpoint")
         if interval is None:
             writer = writer.trigger(availableNow=True)
@@ -65,13 +132,10 @@ class StreamJob:
 
     def run(self, interval: Duration | None = None) -> None:
         """:meth:`start` the job and log its progress to the end. Without an ``interval`` it catches up and stops."""
-        query = self.start(interval)
-        try:
+        with self.running(interval) as query:
             while not query.awaitTermination(_REPORT_SECONDS):
                 self._report(query)
             self._report(query)
-        finally:
-            query.stop()
 
     def drain(self) -> DataFrame:
         """Catch up and return the result so far."""

@@ -9,17 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.bitsets import block_of, distinct_in_block
+from tideline.operators.ordering import with_sort_position
 from tideline.operators.windows import Windows, aggregate_windows, cascade_windows, tumble
 from tideline.sources.records import decode, encode
 from tideline.sources.schemas import EventSource
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import AppendTable
 from tideline.sources.topics import Topic
 from tideline.streaming.job import StreamJob
-from tideline.streaming.sinks import for_each_batch, output_path
+from tideline.streaming.ordered import copy_first_arrivals
+from tideline.streaming.sinks import append_batches, for_each_batch, output_path
 from tideline.streaming.watermarks import declare_watermark
 
 _POSITION = ["partition_no", "log_offset"]
-_MAX_PARTITIONS = 2**16
+_ARRIVAL = ["seq", "arrival_time"]
 
 
 def _append_to_topic(records: DataFrame, folder: str, target: Topic) -> StreamJob:
@@ -33,43 +36,73 @@ def publish_stream(
     return _append_to_topic(encode(events, source, partitions), folder, target)
 
 
+def log_events(
+    events: DataFrame, folder: str, source: EventSource, partitions: Sequence[int] = (), limit: int | None = None
+) -> StreamJob:
+    """Append events, or only the first ``limit``, as JSON records to a log that is the job's own output.
+
+    ``seq`` and ``arrival_time`` travel beside each record, so :func:`logged_events` gives the next job the
+    very same events, and offsets stay as they are however many logs the events pass through.
+    """
+    records = encode(events, source, partitions, keep=_ARRIVAL)
+    return append_batches(records, folder) if limit is None else copy_first_arrivals(records, folder, limit)
+
+
+def logged_events(writer: StreamJob, source: EventSource) -> DataFrame:
+    """The log of a :func:`log_events` job, from its earliest offset, as a stream of typed events."""
+    return decode(writer.appended(), source, keep=_ARRIVAL).select(*source.schema.names)
+
+
 def relay(spark: SparkSession, folder: str, source: Topic, target: Topic, start: str = "earliest") -> StreamJob:
     """Copy one topic to another, keeping keys, values and times byte for byte."""
     return _append_to_topic(source.read_stream(spark, folder, start), folder, target)
 
 
-def ingest_topic(records: DataFrame, folder: str, source: EventSource) -> StreamJob:
+def ingest_topic(records: DataFrame, folder: str, source: EventSource, as_events: bool = False) -> StreamJob:
     """Decode a source's log records into a typed table, once per position, skipping damaged ones.
 
     Copies are recognized however late they come, yet no state is kept per record. Each batch notes
     the highest offset of every partition so far. A new batch is compared only with the batches that
     reached its own offsets, which for a log read in order is none or the last. The first batch, which
     holds the whole backlog, needs no comparison and is read only once.
-    """
-    output = AppendTable(records.sparkSession, output_path(folder), decode(records, source).schema)
 
-    def versions_with_copies(batch: DataFrame) -> list[int]:
+    ``as_events`` adds what a log lacks to feed any other job. ``seq`` counts the rows from 1, within a batch by
+    offset and then partition, whatever their sizes, and ``arrival_time`` is the time of the reading batch.
+    """
+    own_records = records.where(F.col("topic") == source.topic).drop("record_key")
+    beside = ["arrival_time"] if as_events else []
+    if as_events:
+        own_records = own_records.withColumn("arrival_time", F.current_timestamp())
+    decoded = decode(own_records, source, beside)
+    schema = (decoded.withColumn("seq", F.col("log_offset")) if as_events else decoded).schema
+    output = AppendTable(records.sparkSession, output_path(folder), schema)
+
+    def without_copies(batch: DataFrame) -> DataFrame:
         lowest = _offsets(batch.persist(), F.min)
 
         def may_hold_copies(version: int) -> bool:
             reached = output.notes(version + 1)["heads"]
             return any(reached[partition] >= lowest[partition] for partition in reached.keys() & lowest.keys())
 
-        return list(takewhile(may_hold_copies, reversed(output.versions())))
+        recent = output.commits.versions
+        overlapping = list(takewhile(may_hold_copies, reversed(recent)))
+        return batch.join(output.read(None if len(overlapping) == len(recent) else overlapping), _POSITION, "left_anti")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = output.notes(batch_id).get("heads", {})
+        notes = output.notes(batch_id)
+        before, count = notes.get("heads", {}), notes.get("count", 0)
 
         def heads(written: DataFrame) -> dict[str, int]:
             highest = _offsets(written, F.max)
             return before | {partition: max(high, before.get(partition, high)) for partition, high in highest.items()}
 
-        unseen = batch.dropDuplicates(_POSITION)
-        if before and (overlapping := versions_with_copies(batch)):
-            unseen = unseen.join(output.read(overlapping), _POSITION, "left_anti")
-        output.append(batch_id, decode(unseen, source), heads=heads)
+        rows = decode((without_copies(batch) if before else batch).dropDuplicates(_POSITION), source, beside)
+        if as_events:
+            numbered = with_sort_position(materialize(rows, "decoded"), ["log_offset", "partition_no"], count + 1)
+            output.append(batch_id, numbered.toDF(*schema.names), heads=heads, count=count + F.count("*"))
+        else:
+            output.append(batch_id, rows, heads=heads)
 
-    own_records = records.where(F.col("topic") == source.topic).drop("record_key")
     return for_each_batch(own_records, folder, output, process)
 
 
@@ -77,17 +110,15 @@ def _offsets(records: DataFrame, pick: Callable[[str], Column]) -> dict[str, int
     return dict(records.groupBy(F.col("partition_no").cast("string")).agg(pick("log_offset")).collect())
 
 
-def topic_events(records: DataFrame, source: EventSource) -> DataFrame:
-    """A stream of log records, each delivered once as from a broker, in the shape of the source's event table.
+def follow_topic(
+    records: DataFrame, folder: str, source: EventSource, build: Callable[[DataFrame], StreamJob]
+) -> StreamJob:
+    """Run the job that ``build`` makes on the events in a log, each once however often its record is delivered.
 
-    ``seq`` is made from the position and rises along each partition. A log keeps no time of arrival,
-    so ``arrival_time`` is the time of the batch that reads the record.
+    The events are kept in ``folder``; see :func:`ingest_topic` for their ``seq`` and ``arrival_time``.
     """
-    arrival = {
-        "seq": F.col("log_offset") * _MAX_PARTITIONS + F.col("partition_no"),
-        "arrival_time": F.current_timestamp(),
-    }
-    return decode(records, source).withColumns(arrival).select(*source.schema.names)
+    ingest = ingest_topic(records, folder, source, as_events=True)
+    return ingest.feeding(build(ingest.appended().select(*source.schema.names)))
 
 
 def count_records(records: DataFrame, source: EventSource, windows: Windows) -> DataFrame:

@@ -8,12 +8,13 @@ table operators order that stretch, and the position or the last row of each key
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.times import Duration
+from tideline.functions.times import Duration, instant
 from tideline.operators.changes import row_changes, window_changes
 from tideline.operators.dedup import latest_per_key
 from tideline.operators.filters import require
@@ -31,7 +32,8 @@ def sort_stream(stream: DataFrame, folder: str, delay: Duration | WatermarkRule,
 
     Each gets its ``wm`` on arrival and its ``sort_position``, from 1. Rows that arrive at or below
     the watermark have missed their place and go to the job's late table. To wait for every partition
-    of a topic, give a :class:`~tideline.streaming.rules.SlowestPartition` as the ``delay``.
+    of a topic, give a :class:`~tideline.streaming.rules.SlowestPartition` as the ``delay``. The job's result
+    then also has the rows that the check of the last second will release, which are not appended before its end.
     """
     if by != "event_time":
         raise UnsupportedStreamSort(
@@ -47,7 +49,12 @@ def sort_stream(stream: DataFrame, folder: str, delay: Duration | WatermarkRule,
         ordered = with_sort_position(buffer.release(batch, batch_id), first_position=written + 1)
         output.append(batch_id, ordered, written=written + F.count("*"))
 
-    return for_each_batch(rule.watch(stream), folder, output, process, reuse=True)
+    def result() -> DataFrame:
+        if (due := buffer.due_at_end()) is None:
+            return output.read()
+        return output.read().union(with_sort_position(due, first_position=output.notes().get("written", 0) + 1))
+
+    return replace(for_each_batch(rule.watch(stream), folder, output, process, reuse=True), result=result)
 
 
 class _Comparison:
@@ -64,33 +71,63 @@ class _Comparison:
         spark = stream.sparkSession
         self._order = order
         self._compare = compare
-        self._last_rows = KeyedTable(spark, f"{folder}/last-rows", keys, stream.schema)
+        self._last_rows = KeyedTable(spark, f"{folder}/last-rows", keys, stream.schema, for_lookups=True)
         self.output = AppendTable(spark, output_path(folder), compare(empty_table(spark, stream.schema)).schema)
 
     def process(self, stretch: DataFrame, batch_id: int) -> None:
-        last_rows = require(latest_per_key(stretch, self._last_rows.keys, self._order), *self._order)
+        last_rows = self._last_of(stretch)
+        compared = self._compared(stretch, last_rows, batch_id)
+        self._last_rows.upsert(batch_id, last_rows)
+        self.output.append(batch_id, compared)
+
+    def preview(self, stretch: DataFrame) -> DataFrame:
+        """What :meth:`process` would append next for ``stretch``."""
+        return self._compared(stretch, self._last_of(stretch), None)
+
+    def _last_of(self, stretch: DataFrame) -> DataFrame:
+        return require(latest_per_key(stretch, self._last_rows.keys, self._order), *self._order)
+
+    def _compared(self, stretch: DataFrame, last_rows: DataFrame, batch_id: int | None) -> DataFrame:
         stored = require(self._last_rows.with_stored(last_rows, batch_id, few_keys=True), "stored")
         carried = stored.select("stored.*", F.lit(True).alias("_is_carried"))
         compared = self._compare(stretch.unionByName(carried, allowMissingColumns=True))
-        self._last_rows.upsert(batch_id, last_rows)
-        self.output.append(batch_id, compared.where(F.isnull("_is_carried")).drop("_is_carried"))
+        return compared.where(F.isnull("_is_carried")).drop("_is_carried")
 
 
 def stream_row_changes(
-    stream: DataFrame, folder: str, delay: Duration | WatermarkRule, value: str, keys: Sequence[str] = ()
+    stream: DataFrame,
+    folder: str,
+    delay: Duration | WatermarkRule,
+    value: str,
+    keys: Sequence[str] = (),
+    released_by: str | None = None,
 ) -> StreamJob:
     """Append the rows with their :func:`row_changes` in event-time order, as the watermark passes them.
 
-    The last row of every key is kept for ever. Late rows go to the job's late table.
+    The last row of every key is kept for ever, and a batch looks up only its own keys. Late rows go to the
+    job's late table. ``released_by`` names a further column, for the watermark that released the row.
     """
     rule = as_rule(delay)
     buffer = HoldingBuffer(stream, folder, rule)
-    comparison = _Comparison(stream, folder, keys, EVENT_ORDER, lambda rows: row_changes(rows, value, keys))
+
+    def stamped(rows: DataFrame, watermark: int | None) -> DataFrame:
+        return rows.drop("wm").withColumns({released_by: instant(watermark)} if released_by else {})
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return row_changes(rows, value, keys)
+
+    comparison = _Comparison(stamped(stream, None), folder, keys, EVENT_ORDER, compare)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        comparison.process(buffer.release(batch, batch_id).drop("wm"), batch_id)
+        released = buffer.release(batch, batch_id)
+        comparison.process(stamped(released, buffer.watermark_after(batch_id)), batch_id)
+
+    def result() -> DataFrame:
+        if (due := buffer.due_at_end()) is None:
+            return comparison.output.read()
+        return comparison.output.read().union(comparison.preview(stamped(due, None)))
 
-    return for_each_batch(rule.watch(stream), folder, comparison.output, process, reuse=True)
+    return replace(for_each_batch(rule.watch(stream), folder, comparison.output, process, reuse=True), result=result)
 
 
 def stream_window_changes(

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from tideline.sources.loads import Loads
+from tideline.functions.times import Duration, to_millis
+from tideline.sources.files import Files
+from tideline.sources.loads import LOAD, Position, pending_loads
 from tideline.streaming.job import StreamJob
-from tideline.streaming.sinks import BatchSink
 
-_INBOX = "inbox"
+_INBOX, _PLANS = "inbox", "plans"
 
 
-class Replay(Loads):
-    """A file stream that gets one load per micro-batch, so that watermarks move as they did live.
+class Replay:
+    """A file stream with one micro-batch per ``period`` of ``arrival_time``, so that watermarks move as they did live.
 
-    Limiting the files per trigger would need a whole load in one file, written by one task.
+    The ``rows``, which need ``seq`` too, are divided in one pass and without a shuffle. Limiting the files per
+    trigger would need a whole load in one file, written by one task. Opening the same ``folder`` again adds the
+    rows that have arrived since; those of the period in which the last run ended become a batch of their own.
     """
 
+    def __init__(self, rows: DataFrame, folder: str, period: Duration = "1 hour"):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
+        self._files = Files(self._spark, folder)
+        plans = self._files.names(_PLANS)
+        self._plan = {"position": Position(), "next_batch": 0, "loads": {}}
+        if plans:
+            self._plan = self._files.read_json(f"{_PLANS}/{plans[-1]}")
+        self._stage_new_rows(rows, period)
+
     @property
     def stream(self) -> DataFrame:
         """The stream to build the job on."""
@@ -26,23 +37,47 @@ class Replay(Loads):
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._files.path(_INBOX))
 
+    def continues(self, batch_id: int) -> bool:
+        """Whether a batch is the rest of the period that the batch before it began."""
+        return self._plan["loads"][str(batch_id)]["continues"]
+
     def play(self, job: StreamJob) -> DataFrame:
         """Hand the remaining loads to a job on :attr:`stream`, one by one, and return its result.
 
-        Each batch delivers the next load as its last step. The source is not looking for files at that
-        moment, so it never sees part of a load, even where a folder cannot be renamed in one step.
+        Each batch delivers the next load as its last step, and the first is delivered while the job is stopped.
+        The source is not looking for files at those moments, so it never sees part of a load, even where a
+        folder cannot be renamed in one step.
         """
-        if not isinstance(job.sink, BatchSink):
-            raise ValueError("only a job that is built with for_each_batch can be replayed")
+        feeding = job.after_each_batch(lambda batch_id: self._deliver(batch_id + 1))
         self._deliver(0)
-        feeding = replace(job.sink, then=lambda batch_id: self._deliver(batch_id + 1))
-        query = replace(job, sink=feeding).start("0 seconds")
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        return job.result()
+        while True:
+            with feeding.running("0 seconds") as query:
+                query.processAllAvailable()
+            if not (waiting := self._waiting()):
+                return job.result()
+            self._deliver(min(waiting))
+
+    def _stage_new_rows(self, rows: DataFrame, period: Duration) -> None:
+        position, first_batch = Position(*self._plan["position"]), self._plan["next_batch"]
+        if not (pending := pending_loads(rows, position, period)):
+            return
+        staged = self._files.new_folder("loads")
+        numbered = rows.where(position.is_ahead()).withColumn(LOAD, position.load_number(period))
+        numbered.write.partitionBy(LOAD).parquet(staged.path)
+
+        # The last load that was delivered stays in the plan, because its batch may have to be repeated.
+        unfinished = min(self._waiting(), default=first_batch) - 1
+        loads = {batch: load for batch, load in self._plan["loads"].items() if int(batch) >= unfinished}
+        for batch_id, number in enumerate(pending, first_batch):
+            continues = position.arrival is not None and number == position.arrival // to_millis(period)
+            loads[str(batch_id)] = {"folder": f"{staged.name}/{LOAD}={number}", "continues": continues}
+        self._plan = {"position": pending[max(pending)], "next_batch": first_batch + len(pending), "loads": loads}
+        self._files.write_json(f"{_PLANS}/{first_batch:012d}.json", self._plan)
+
+    def _waiting(self) -> list[int]:
+        return [int(batch) for batch, load in self._plan["loads"].items() if self._files.exists(load["folder"])]
 
     def _deliver(self, batch_id: int) -> None:
-        if batch_id < len(self.numbers) and self._files.exists(load := self._name(self.numbers[batch_id])):
-            self._files.rename(load, f"{_INBOX}/{batch_id}")
+        load = self._plan["loads"].get(str(batch_id))
+        if load and self._files.exists(load["folder"]):
+            self._files.rename(load["folder"], f"{_INBOX}/{batch_id}")

@@ -1,45 +1,48 @@
 """Rules that decide, batch by batch, how far event time has advanced on a stream.
 
-Sorts, row comparisons and window aggregates all wait for a watermark, and each takes either rule.
+Sorts, row comparisons, joins and window aggregates all wait for a watermark, and each takes any rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, instant
+from tideline.functions.times import Duration, instant, latest_of, to_millis
 from tideline.operators.partitions import Standing, observe_partitions, with_topic_watermark
+from tideline.sources.scratch import materialize
 from tideline.streaming.partitions import with_heartbeat
 from tideline.streaming.watermarks import next_watermark
 
 # What a rule remembers between batches. "watermark" is in epoch milliseconds, and missing or None at first.
+# A rule may add "provisional": the watermark that will hold if no further row arrives.
 Progress = dict[str, Any]
 
+INPUT = "input"
+
 
 class WatermarkRule(Protocol):
     """Decides how far event time has advanced."""
 
     def watch(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches :meth:`advance` must be given."""
+        return stream
 
     def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
         """The batch's rows with ``wm``, their watermark on arrival, and the progress after the batch."""
 
 
 @dataclass(frozen=True)
-class BoundedDelay:
+class BoundedDelay(WatermarkRule):
     """After each batch, the watermark is the latest event time so far minus ``delay``."""
 
     delay: Duration
 
-    def watch(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
         watermark = before.get("watermark")
         reached = batch.agg(next_watermark(watermark, self.delay)).first()[0]
@@ -47,13 +50,32 @@ class BoundedDelay:
 
 
 @dataclass(frozen=True)
-class SlowestPartition:
+class SlowestInput(WatermarkRule):
+    """Each of the :func:`merged_inputs` has its own watermark, by its entry in ``delays``, and the lowest counts.
+
+    All are saved, where Spark keeps only the lowest over a restart. So the watermark also moves if only the
+    slower input has grown in the meantime. An input without any timed row holds it back.
+    """
+
+    delays: Mapping[str, Duration]
+
+    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
+        seen = dict(batch.groupBy(INPUT).agg(F.unix_millis(F.max("event_time"))).collect())
+        latest = {name: latest_of(before.get("latest", {}).get(name), seen.get(name)) for name in self.delays}
+        marks = [time - to_millis(self.delays[name]) for name, time in latest.items() if time is not None]
+        after = {"watermark": min(marks) if len(marks) == len(latest) else None, "latest": latest}
+        return batch.withColumn("wm", instant(before.get("watermark"))), after
+
+
+@dataclass(frozen=True)
+class SlowestPartition(WatermarkRule):
     """The watermark follows the slowest of the declared ``partitions`` that is not idle.
 
-    It is checked after every second of arrival time, also within a batch, so cutting batches at other
-    whole seconds gives the same result. An ``idle_timeout`` of 0 turns idleness off, and an empty
-    partition then holds everything back. With a ``heartbeat`` (see :func:`with_heartbeat`), the timeout
-    runs out even while the whole topic is silent. Rows need ``partition_no`` and ``arrival_time``.
+    It is checked after every second of arrival time, also within a batch. The check of the second in which
+    a batch ends is only provisional until the clock has passed it, so batches can be cut at any row.
+    An ``idle_timeout`` of 0 turns idleness off, and an empty partition then holds everything back. With a
+    ``heartbeat`` (see :func:`with_heartbeat`), the clock moves and the timeout runs out even while the whole
+    topic is silent. Rows need ``partition_no`` and ``arrival_time``.
     """
 
     delay: Duration
@@ -65,14 +87,56 @@ class SlowestPartition:
         return with_heartbeat(stream, self.heartbeat)
 
     def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
-        watermark = before.get("watermark")
         earlier = [Standing(*saved) for saved in before.get("standings", [])]
-        now = None if self.heartbeat is None else batch.agg(F.unix_millis(F.max("arrival_time"))).first()[0]
+        now = before.get("now")
+        if self.heartbeat is not None:
+            now = latest_of(now, batch.agg(F.unix_millis(F.max("arrival_time"))).first()[0])
         progress = observe_partitions(batch, self.partitions, earlier=earlier, now=now)
-        tagged, reached = with_topic_watermark(progress, self.delay, self.idle_timeout)
-        known = [mark for mark in (watermark, reached) if mark is not None]
-        after = {"watermark": max(known, default=None), "standings": progress.standings()}
-        return tagged.withColumn("wm", F.greatest("wm", instant(watermark))), after
+        unfinished, was_unfinished = progress.unfinished_check(), before.get("unfinished_check")
+        watermark, provisional = before.get("watermark"), before.get("provisional")
+        if None not in (was_unfinished, progress.first_arrival) and progress.first_arrival < was_unfinished:
+            # That second has more rows, so its check is made anew.
+            provisional = None
+        elif unfinished != was_unfinished:
+            watermark = latest_of(watermark, provisional)
+        tagged, final, settled = with_topic_watermark(progress, self.delay, self.idle_timeout)
+        after = {
+            "watermark": latest_of(watermark, settled),
+            "provisional": latest_of(watermark, provisional, final),
+            "unfinished_check": unfinished,
+            "standings": progress.standings(),
+            "now": now,
+        }
+        return materialize(tagged.withColumn("wm", F.greatest("wm", instant(watermark))), "tagged"), after
+
+
+@dataclass(frozen=True)
+class OnlyRows(WatermarkRule):
+    """Passes on the rows that meet a ``condition``, while all rows move the watermark of ``delay``.
+
+    Filtering the stream instead would hold the last rows of a quiet key until that key's next row.
+    """
+
+    condition: Column
+    delay: Duration | WatermarkRule
+
+    def watch(self, stream: DataFrame) -> DataFrame:
+        return as_rule(self.delay).watch(stream)
+
+    def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
+        tagged, after = as_rule(self.delay).advance(batch, before)
+        return tagged.where(self.condition), after
+
+
+def merged_inputs(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, each row with its stream's name as ``INPUT``. Columns that it lacks are null."""
+    named = [stream.withColumn(INPUT, F.lit(name)) for name, stream in streams.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def provisional_watermark(progress: Progress) -> int | None:
+    """The watermark that will hold if no further row arrives, if that is beyond the present one."""
+    return None if progress.get("provisional") == progress.get("watermark") else progress.get("provisional")
 
 
 def as_rule(delay: Duration | WatermarkRule) -> WatermarkRule:

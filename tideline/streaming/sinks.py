@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tideline.sources.datasets import stream_files
 from tideline.sources.schemas import EventSource
-from tideline.sources.scratch import scratch_scope
 from tideline.sources.tables import AppendTable, KeyedTable
-from tideline.streaming.job import StreamJob
+from tideline.streaming.job import BatchSink, StreamJob
 
 
 def output_path(folder: str) -> str:
@@ -36,6 +33,12 @@ def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     )
 
 
+def append_batches(stream: DataFrame, folder: str) -> StreamJob:
+    """Append a stream to an :class:`AppendTable`, from which other jobs can be fed batch by batch."""
+    output = AppendTable(stream.sparkSession, output_path(folder), stream.schema)
+    return for_each_batch(stream, folder, output, lambda batch, batch_id: output.append(batch_id, batch))
+
+
 def follow_table(
     spark: SparkSession, path: str, source: EventSource, folder: str, start: str = "earliest"
 ) -> StreamJob:
@@ -52,32 +55,6 @@ def upsert_to_table(stream: DataFrame, folder: str, keys: Sequence[str], segment
     return for_each_batch(stream, folder, table, lambda batch, batch_id: table.upsert(batch_id, batch), mode="update")
 
 
-@dataclass(frozen=True)
-class BatchSink:
-    """The sink of :func:`for_each_batch`. ``then`` is called with the id of each batch once it is stored."""
-
-    output: AppendTable | KeyedTable
-    process: Callable[[DataFrame, int], None]
-    reuse: bool
-    then: Callable[[int], None] | None = None
-
-    def __call__(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output.has(batch_id):
-            # Stateful operators upstream save their state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            try:
-                with scratch_scope():
-                    self.process(batch.persist() if self.reuse else batch, batch_id)
-            finally:
-                batch.unpersist()
-        if self.then:
-            self.then(batch_id)
-
-
 def for_each_batch(
     stream: DataFrame,
     folder: str,

@@ -3,12 +3,14 @@
 Spark's own watermark cannot be read from a query, and its stateful operators discard late rows
 silently, by the watermark of the batch before. These jobs therefore save the watermark with each
 batch's output. One micro-batch is one tick: its watermark is the latest event time of all earlier
-batches minus the delay.
+batches minus the delay. A job that is told ``same_tick`` of a batch lets it meet the watermark of the batch
+before, so that a tick may come in parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,16 @@ from pyspark.sql import functions as F
 from tideline.functions.times import Duration, add_millis, instant, interval_text, millis_between, plus, to_millis
 from tideline.operators.filters import require
 from tideline.operators.lateness import late_counts, split_late
-from tideline.operators.ordering import first_arrivals
+from tideline.operators.ordering import first_arrivals, with_sort_position
 from tideline.operators.watermarks import is_late
 from tideline.operators.windows import STREAM_CLOCK, STREAM_CLOCK_LEAD
-from tideline.sources.tables import AppendTable
+from tideline.sources.tables import AppendTable, KeyedTable, empty_table
 from tideline.streaming.job import StreamJob
 from tideline.streaming.sinks import for_each_batch, late_path, output_path
 
+# Whether the batch with an id continues the tick of the batch before it.
+SameTick = Callable[[int], bool]
+
 
 def declare_watermark(stream: DataFrame, delay: Duration) -> DataFrame:
     """The timed rows, with Spark's own watermark ``delay`` behind the latest, to go into ``aggregate_windows``."""
@@ -35,7 +40,12 @@ def next_watermark(watermark: int | None, delay: Duration) -> Column:
     return F.greatest(F.lit(watermark).cast("long"), F.unix_millis(F.max("event_time")) - to_millis(delay))
 
 
-def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
+def _met(before: dict[str, Any], batch_id: int, same_tick: SameTick | None) -> int | None:
+    """The watermark that a batch's rows meet. Each batch notes it as ``met``, and the one after as ``watermark``."""
+    return before.get("met" if same_tick and same_tick(batch_id) else "watermark")
+
+
+def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration, same_tick: SameTick | None = None) -> StreamJob:
     """Append every row, late ones too, with ``wm``, the watermark in force when it arrived.
 
     Rows are not shuffled. Input whose rows can be revised is refused when the job starts, because a
@@ -44,38 +54,42 @@ def tag_with_watermark(stream: DataFrame, folder: str, delay: Duration) -> Strea
     output = AppendTable(stream.sparkSession, output_path(folder), stream.withColumn("wm", instant(None)).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        watermark = output.notes(batch_id).get("watermark")
-        output.append(batch_id, batch.withColumn("wm", instant(watermark)), watermark=next_watermark(watermark, delay))
+        before = output.notes(batch_id)
+        met, reached = _met(before, batch_id, same_tick), next_watermark(before.get("watermark"), delay)
+        output.append(batch_id, batch.withColumn("wm", instant(met)), met=met, watermark=reached)
 
     return for_each_batch(stream, folder, output, process)
 
 
-def trace_watermark(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
+def trace_watermark(stream: DataFrame, folder: str, delay: Duration, same_tick: SameTick | None = None) -> StreamJob:
     """Append one row per batch, for monitoring: its ``row_count``, ``wm`` during it and ``next_wm`` after it.
 
     ``lag_ms`` is how far ``next_wm`` trails the batch's ``last_arrival``. It grows when a source stalls,
     and turns negative when a fast clock has pushed the watermark into the future.
     """
 
-    def summary(rows: DataFrame, watermark: int | None) -> DataFrame:
+    def summary(rows: DataFrame, met: int | None, watermark: int | None) -> DataFrame:
         return rows.agg(
             F.count("*").alias("row_count"),
             F.max("arrival_time").alias("last_arrival"),
-            instant(watermark).alias("wm"),
+            instant(met).alias("wm"),
             F.timestamp_millis(next_watermark(watermark, delay)).alias("next_wm"),
         ).withColumn("lag_ms", millis_between("next_wm", "last_arrival"))
 
-    output = AppendTable(stream.sparkSession, output_path(folder), summary(stream, None).schema)
+    output = AppendTable(stream.sparkSession, output_path(folder), summary(stream, None, None).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        watermark = output.notes(batch_id).get("watermark")
+        before = output.notes(batch_id)
+        met, watermark = _met(before, batch_id, same_tick), before.get("watermark")
         reached = F.coalesce(F.unix_millis(F.max("next_wm")), F.lit(watermark))
-        output.append(batch_id, summary(batch, watermark).where("row_count > 0"), watermark=reached)
+        output.append(batch_id, summary(batch, met, watermark).where("row_count > 0"), met=met, watermark=reached)
 
     return for_each_batch(stream.select("event_time", "arrival_time"), folder, output, process)
 
 
-def try_delays(stream: DataFrame, folder: str, delays: Sequence[Duration]) -> StreamJob:
+def try_delays(
+    stream: DataFrame, folder: str, delays: Sequence[Duration], same_tick: SameTick | None = None
+) -> StreamJob:
     """Append, per batch and ``delay_ms``, the batch's ``row_count`` and the ``late_count`` under that delay.
 
     All delays share one pass and one ``high_mark``, the latest event time up to the end of the batch.
@@ -85,8 +99,8 @@ def try_delays(stream: DataFrame, folder: str, delays: Sequence[Duration]) -> St
     if not candidates:
         raise ValueError("expected at least one delay")
 
-    def trials(rows: DataFrame, high_mark: int | None) -> DataFrame:
-        late = [F.count_if(is_late(add_millis(instant(high_mark), -delay))) for delay in candidates]
+    def trials(rows: DataFrame, met: int | None, high_mark: int | None) -> DataFrame:
+        late = [F.count_if(is_late(add_millis(instant(met), -delay))) for delay in candidates]
         summary = rows.agg(
             F.min("arrival_time").alias("first_arrival"),
             F.count("*").alias("row_count"),
@@ -95,17 +109,18 @@ def try_delays(stream: DataFrame, folder: str, delays: Sequence[Duration]) -> St
         )
         return summary.select("*", F.explode("late").alias("delay_ms", "late_count")).drop("late")
 
-    output = AppendTable(stream.sparkSession, output_path(folder), trials(stream, None).schema)
+    output = AppendTable(stream.sparkSession, output_path(folder), trials(stream, None, None).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        high_mark = output.notes(batch_id).get("high_mark")
+        before = output.notes(batch_id)
+        met, high_mark = _met(before, batch_id, same_tick), before.get("watermark")
         reached = F.coalesce(F.unix_millis(F.max("high_mark")), F.lit(high_mark))
-        output.append(batch_id, trials(batch, high_mark).where("row_count > 0"), high_mark=reached)
+        output.append(batch_id, trials(batch, met, high_mark).where("row_count > 0"), met=met, watermark=reached)
 
     return for_each_batch(stream.select("event_time", "arrival_time"), folder, output, process)
 
 
-def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJob:
+def divert_late_rows(stream: DataFrame, folder: str, delay: Duration, same_tick: SameTick | None = None) -> StreamJob:
     """Append the on-time rows with their ``wm``. The others go to the job's late table, with ``late_ms``."""
     spark = stream.sparkSession
     on_time_rows, late_rows = split_late(stream.withColumn("wm", instant(None)))
@@ -113,29 +128,32 @@ def divert_late_rows(stream: DataFrame, folder: str, delay: Duration) -> StreamJ
     diverted = AppendTable(spark, late_path(folder), late_rows.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        watermark = output.notes(batch_id).get("watermark")
-        on_time, late = split_late(batch.withColumn("wm", instant(watermark)))
+        before = output.notes(batch_id)
+        met = _met(before, batch_id, same_tick)
+        on_time, late = split_late(batch.withColumn("wm", instant(met)))
         diverted.append(batch_id, late)
-        output.append(batch_id, on_time, watermark=next_watermark(watermark, delay))
+        output.append(batch_id, on_time, met=met, watermark=next_watermark(before.get("watermark"), delay))
 
     return for_each_batch(stream, folder, output, process, reuse=True)
 
 
-def publish_late_totals(stream: DataFrame, folder: str, delay: Duration, limit: int | None = None) -> StreamJob:
-    """Append one row per batch: its ``first_arrival`` and the running ``total_events`` and ``late_events``.
+def publish_late_totals(
+    stream: DataFrame, folder: str, delay: Duration, limit: int | None = None, same_tick: SameTick | None = None
+) -> StreamJob:
+    """Append one row per batch: its ``first_arrival``, its ``wm`` and the running ``total_events`` and ``late_events``.
 
     With a ``limit``, only that many of the first rows to arrive are counted.
     """
     first_arrival = F.min("arrival_time").alias("first_arrival")
-    schema = stream.withColumn("wm", instant(None)).agg(first_arrival, *late_counts()).schema
+    schema = stream.withColumn("wm", instant(None)).agg(first_arrival, F.max("wm").alias("wm"), *late_counts()).schema
     output = AppendTable(stream.sparkSession, output_path(folder), schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = output.notes(batch_id)
         if limit is not None:
             batch = first_arrivals(batch, limit - before.get("total_events", 0))
-        tagged = batch.withColumn("wm", instant(before.get("watermark")))
-        arrival, rows, late, watermark = tagged.agg(
+        met = _met(before, batch_id, same_tick)
+        arrival, rows, late, watermark = batch.withColumn("wm", instant(met)).agg(
             F.unix_millis(first_arrival), *late_counts(), next_watermark(before.get("watermark"), delay)
         ).first()
         totals = {
@@ -144,8 +162,43 @@ def publish_late_totals(stream: DataFrame, folder: str, delay: Duration, limit:
         }
         published = batch.sparkSession.range(0, min(rows, 1), numPartitions=1).select(
             instant(arrival).alias("first_arrival"),
+            instant(met).alias("wm"),
             *[F.lit(total).cast("long").alias(name) for name, total in totals.items()],
         )
-        output.append(batch_id, published, watermark=watermark, **totals)
+        output.append(batch_id, published, met=met, watermark=watermark, **totals)
 
     return for_each_batch(stream, folder, output, process)
+
+
+def count_late_per_block(
+    stream: DataFrame,
+    folder: str,
+    delay: Duration,
+    block_rows: int,
+    limit: int | None = None,
+    same_tick: SameTick | None = None,
+) -> StreamJob:
+    """Keep the ``late_events`` among every ``block_rows`` rows in order of arrival, by ``block_no`` from 1.
+
+    A block without a late row has no row, so the table stays empty for as long as nothing is late. With a
+    ``limit``, only that many of the first rows are counted. A batch without late rows is not even sorted.
+    """
+    order = ["arrival_time", "seq"]
+    schema = stream.selectExpr("0L AS block_no", "0L AS late_events").schema
+    table = KeyedTable(stream.sparkSession, output_path(folder), ["block_no"], schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = table.notes(batch_id)
+        met, seen = _met(before, batch_id, same_tick), before.get("seen", 0)
+        tagged = batch.withColumn("wm", instant(met))
+        rows, late, watermark = tagged.agg(*late_counts(), next_watermark(before.get("watermark"), delay)).first()
+        counts = empty_table(batch.sparkSession, schema)
+        if late and (limit is None or seen < limit):
+            numbered = with_sort_position(tagged.select(*order, is_late().alias("is_late")), order, seen)
+            counted = numbered.where("is_late" if limit is None else f"is_late AND sort_position < {limit}")
+            added = counted.selectExpr(f"sort_position div {block_rows} + 1 AS block_no", "1L AS late_events")
+            begun = table.read(batch_id).where(F.col("block_no") == seen // block_rows + 1)
+            counts = added.union(begun).groupBy("block_no").agg(F.sum("late_events").alias("late_events"))
+        table.upsert(batch_id, counts, met=met, watermark=watermark, seen=seen + rows)
+
+    return for_each_batch(stream.select(*order, "event_time"), folder, table, process, reuse=True)

@@ -7,14 +7,15 @@ Where neither matters, use Spark's own window aggregate instead:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tideline.functions.times import Duration, instant
 from tideline.operators.watermarks import is_late
 from tideline.operators.windows import BOUNDS, Measure, Windows, assign_windows
 from tideline.sources.tables import AppendTable, SnapshotTable
-from tideline.streaming.rules import WatermarkRule, as_rule
+from tideline.streaming.rules import WatermarkRule, as_rule, provisional_watermark
 from tideline.streaming.sinks import for_each_batch, late_path, output_path
 
 
@@ -47,7 +48,15 @@ class WindowsWithLateOutput:
         self.late = AppendTable(spark, late_path(folder), windowed.schema)
         self.open = SnapshotTable(spark, f"{folder}/open", unfinished.schema)
         self.closed = AppendTable(spark, output_path(folder), unfinished.withColumns(self._results).schema)
-        self.job = for_each_batch(self._rule.watch(stream), folder, self.closed, self._process, reuse=True)
+        job = for_each_batch(self._rule.watch(stream), folder, self.closed, self._process, reuse=True)
+        self.job = replace(job, result=self._closed_at_end)
+
+    def closes_at_end(self) -> Column:
+        """Whether an ``open`` window will close if no further row arrives. The job's result has those too."""
+        return is_late(instant(provisional_watermark(self.open.notes())), "window_end")
+
+    def _closed_at_end(self) -> DataFrame:
+        return self.closed.read().union(self.open.read().where(self.closes_at_end()).withColumns(self._results))
 
     def _assign(self, tagged: DataFrame) -> DataFrame:
         return assign_windows(tagged, self._windows).drop("window_time")
