@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.frames import salted_join, store, texts_of
+from tideline.llm.frames import salted_join, store, stores_only_its_result, texts_of
 
 
+@stores_only_its_result
 def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
     """Group the documents whose texts are identical once each run of white space is one space.
 
@@ -44,7 +45,7 @@ def _normalised() -> Column:
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """The ``keep_id`` of each suspect. Those that differ from the first of their hash go round again."""
+    """The ``keep_id`` of each suspect. Those that differ from the first of their hash are regrouped."""
     settled = []
     while True:
         firsts = suspects.groupBy("hash").agg(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.session import fill_in
-from tideline.sources.scratch import scratch_path
+from tideline.sources.scratch import scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -37,6 +38,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def stores_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on ``docs`` return a stored table, and remove the scratch tables that it wrote on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(docs.sparkSession, operator.__name__)
+        with scratch_scope():
+            return save(operator(docs, *arguments, **options), path)
+
+    return run
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows without ``key``, and of rows that share one keep that with the greatest ``content``.
 

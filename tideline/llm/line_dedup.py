@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Batches, portions
-from tideline.llm.frames import store, texts_of
+from tideline.llm.frames import store, stores_only_its_result, texts_of
 from tideline.llm.occurrences import shared_occurrences
 
 
+@stores_only_its_result
 def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
     """Decide which lines of each document stay: ``doc_id``, ``n_lines``, ``n_dropped`` and a compressed ``bitmap``.
 

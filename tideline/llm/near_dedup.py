@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tideline.llm.chosen_path import ChosenPath
 from tideline.llm.components import smallest_reachable
-from tideline.llm.frames import salted_join, store, texts_of
+from tideline.llm.frames import salted_join, store, stores_only_its_result, texts_of
 
 # After so many steps down, a node that is still crowded is compared in full, block against block.
 _MAX_STEPS = 16
 
 
+@stores_only_its_result
 def near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """Group the documents that chains of similar pairs connect. See ``ChosenPath`` for similarity and recall.
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Batches, portions
 from tideline.llm.compact_windows import CANDIDATE_COLUMNS, FINDING_COLUMNS, WINDOW_COLUMNS, CompactWindows
-from tideline.llm.frames import salted_join, store, texts_of
+from tideline.llm.frames import salted_join, store, stores_only_its_result, texts_of
 from tideline.llm.occurrences import shared_occurrences
 from tideline.llm.words import split_words
 
 
+@stores_only_its_result
 def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()) -> DataFrame:
     """Find the spans of each document that repeat a document with a smaller id. ``CompactWindows`` defines a match.
 

@@ -20,6 +20,7 @@ from tideline.llm.character_lm import CharacterModel, is_not_letter, train_chara
 from tideline.llm.deobfuscation import restore
 from tideline.llm.frames import store, texts_of
 from tideline.llm.words import split_words
+from tideline.sources.scratch import scratch_scope
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _FITTING_STEPS = 20
@@ -46,18 +47,12 @@ def train_toxicity_model(
     """
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     characters = train_character_model(texts)
-    examples = _examples(texts, characters, labels, max_examples)
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    cues, holders = _telling_cues(examples, total, toxic, max_cues)
-
-    def list_cues(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            text, cue = _held_cues(batch["text"], cues)
-            held = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(batch))), cue.astype(np.int32))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "cues": held})
-
-    listed = examples.where("toxic").mapInArrow(list_cues, "doc_id long, cues array<int>").toArrow().sort_by("doc_id")
-    return ToxicityModel(characters, cues, *fit_noisy_or(listed["cues"].combine_chunks(), holders, total))
+    with scratch_scope():
+        examples = _examples(texts, characters, labels, max_examples)
+        total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+        cues, holders = _telling_cues(examples, total, toxic, max_cues)
+        chances, background = fit_noisy_or(_cue_lists(examples.where("toxic"), cues), holders, total)
+    return ToxicityModel(characters, cues, chances, background)
 
 
 def restored_text(text: Column | str, characters: CharacterModel) -> Column:
@@ -150,6 +145,19 @@ def _telling_cues(examples: DataFrame, total: int, toxic: int, limit: int) -> tu
     return chosen["cue"].to_numpy(), chosen["holders"].to_numpy()
 
 
+def _cue_lists(examples: DataFrame, cues: np.ndarray) -> pa.ListArray:
+    """The places in ``cues`` of those that each example holds."""
+
+    def list_cues(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            text, cue = _held_cues(batch["text"], cues)
+            held = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(batch))), cue.astype(np.int32))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "cues": held})
+
+    listed = examples.mapInArrow(list_cues, "doc_id long, cues array<int>").toArrow()
+    return listed.sort_by("doc_id")["cues"].combine_chunks()
+
+
 def _all_cues(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every cue, repeats included."""
     words = split_words(restored, is_not_letter)
