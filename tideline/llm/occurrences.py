@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from tideline.llm.arrays import Batches, run_heads
+from tideline.llm.arrays import Batches, bounds_of, ranges, run_heads
 from tideline.llm.frames import salted_join, store
 
 
@@ -22,42 +22,58 @@ def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     and position.
 
     Rows are range-partitioned by all three, so a frequent key spreads over as many tasks as it fills.
-    A key that lies inside one sorted batch is decided there. The two keys at the edges of a batch
-    may go on elsewhere; they are settled from at most ``min_documents`` witness rows per batch.
+    The sorted rows stream by in batches, and each run of one key becomes one row. A run inside a batch
+    is decided there. The two at its edges may go on elsewhere, and are settled with the others of their key.
     """
     order = ["key", "doc_id", "position"]
     rows = occurrences.select(*order, *(name for name in occurrences.columns if name not in order))
-    schema = StructType(list(rows.schema)).add("first", rows.drop("key").schema)
-    schema = schema.add("at_edge", "boolean").add("is_witness", "boolean").add("size", "long")
+    place = rows.drop("key").schema
+    schema = T.StructType([rows.schema["key"]]).add("first", place).add("places", T.ArrayType(place))
+    schema.add("witnesses", T.ArrayType(T.LongType()))
 
     def scan_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (_scan(batch, min_documents) for batch in batches if len(batch))
+        return (_runs(batch, min_documents) for batch in batches if len(batch))
 
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    scanned = store(ordered.mapInArrow(scan_runs, schema), "occurrences")
-    edges = scanned.where("at_edge")
-    totals = edges.where("is_witness").groupBy("key").agg(
-        F.count_distinct("doc_id").alias("documents"), F.min("first").alias("first"), F.sum("size").alias("size")
-    )
-    shared = store(totals.where(F.col("documents") >= min_documents), "edge-keys")
-    settled = salted_join(edges.select(*rows.columns), shared, "key", ["doc_id", "position"])
-    return scanned.where("NOT at_edge").select(*rows.columns, "first").union(settled.select(*rows.columns, "first"))
+    runs = store(ordered.mapInArrow(scan_runs, schema), "runs")
+    inner = runs.where("size(witnesses) = 0").drop("witnesses")
+    settled = inner.union(_settle(runs.where("size(witnesses) > 0"), min_documents))
+    return settled.select("key", F.inline("places"), "first")
 
 
-def _scan(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
-    """The rows of a sorted batch whose key is, or may yet prove to be, in enough documents."""
+def _runs(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
+    """The runs of a sorted batch that have enough documents or lie at an edge.
+
+    Only the latter have ``witnesses``: as many of their documents as it takes to show that there are enough.
+    """
     new_key = run_heads(batch["key"])
     new_document = new_key | run_heads(batch["doc_id"])
-    heads, run = np.flatnonzero(new_key), np.cumsum(new_key) - 1
-    sizes = np.diff(heads, append=len(batch))
-    seen = np.cumsum(new_document)
-    documents_so_far = seen - seen[heads][run] + 1
-    at_edge = (run == 0) | (run == len(heads) - 1)
-    rows = np.flatnonzero(at_edge | (documents_so_far[heads + sizes - 1] >= min_documents)[run])
-    return (
-        batch.take(rows)
-        .append_column("first", batch.drop_columns("key").take(heads[run[rows]]).to_struct_array())
-        .append_column("at_edge", pa.array(at_edge[rows]))
-        .append_column("is_witness", pa.array((new_document & (documents_so_far <= min_documents))[rows]))
-        .append_column("size", pa.array(np.where(new_key & at_edge, sizes[run], 0)[rows]))
+    bounds = np.append(np.flatnonzero(new_key), len(batch))
+    document_bounds = bounds_of(new_document)[bounds]
+    documents = np.diff(document_bounds)
+    at_edge = (bounds[:-1] == 0) | (bounds[1:] == len(batch))
+    kept = np.flatnonzero(at_edge | (documents >= min_documents))
+    sizes, witnesses = np.diff(bounds)[kept], (at_edge * np.minimum(documents, max(min_documents, 1)))[kept]
+    places = batch.drop_columns("key").to_struct_array()
+    witness_ids = batch["doc_id"].filter(new_document).take(ranges(document_bounds[kept], witnesses))
+    return pa.record_batch(
+        {
+            "key": batch["key"].take(bounds[kept]),
+            "first": places.take(bounds[kept]),
+            "places": pa.ListArray.from_arrays(bounds_of(sizes), places.take(ranges(bounds[kept], sizes))),
+            "witnesses": pa.ListArray.from_arrays(bounds_of(witnesses), witness_ids),
+        }
     )
+
+
+def _settle(edges: DataFrame, min_documents: int) -> DataFrame:
+    """The edge runs whose keys have enough documents in all, each with its key's true ``first``."""
+    witnesses = edges.select("key", "first", F.size("places").alias("size"), F.posexplode("witnesses"))
+    totals = witnesses.groupBy("key").agg(
+        F.count_distinct("col").alias("documents"),
+        F.min("first").alias("first"),
+        F.sum(F.when(F.col("pos") == 0, F.col("size"))).alias("size"),
+    )
+    shared = store(totals.where(F.col("documents") >= min_documents), "edge-keys")
+    runs = edges.select("key", F.col("first").alias("head"), "places")
+    return salted_join(runs, shared, "key", ["head"]).select("key", "first", "places")
