@@ -10,7 +10,7 @@ import pytest
 from tests.llm.support import with_clashing_columns
 from tests.support import frame, values
 from tideline.llm.hnsw import build_graph, search_graph
-from tideline.llm.neighbours import build_index, recall, scan_index, search_index
+from tideline.llm.neighbours import build_index, measured_recall, scan_index, search_index
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -26,16 +26,24 @@ def _points(kind: str, count: int) -> np.ndarray:
 @pytest.mark.parametrize("kind", ["scattered", "clustered"])
 def test_the_graph_finds_the_true_neighbours_with_a_narrow_beam(kind):
     queries, points = np.split(_points(kind, 3_300), [300])
-    neighbours = build_graph(points, degree=12, beam=64)
+    neighbours, _ = build_graph(points, degree=12, beam=64, recall=0.9)
     assert neighbours.shape == (3_000 * 24 + 250 * 12 + 20 * 12,)
     found, truth = search_graph(points, neighbours, 12, queries, beam=64), np.argsort(-queries @ points.T)[:, :5]
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(truth, found)]) > 0.95
 
 
+def test_a_sparse_graph_widens_its_beam_until_unseen_queries_reach_the_recall():
+    queries, points = np.split(_points("scattered", 3_300), [300])
+    neighbours, beam = build_graph(points, degree=4, beam=16, recall=0.95)
+    assert 64 < beam < 1_024
+    found, truth = search_graph(points, neighbours, 4, queries, beam), np.argsort(-queries @ points.T)[:, :10]
+    assert np.mean([np.isin(wanted, got) for wanted, got in zip(truth, found)]) > 0.93
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 17, 40])
 def test_a_small_graph_leads_to_all_its_nodes(count):
     points = _points("scattered", count)
-    [found] = search_graph(points, build_graph(points, degree=4, beam=8), 4, points[:1], beam=50)
+    [found] = search_graph(points, build_graph(points, degree=4, beam=8, recall=0.9)[0], 4, points[:1], beam=50)
     assert sorted(found[found >= 0]) == list(range(count))
 
 
@@ -52,7 +60,7 @@ def test_merged_shards_give_the_true_neighbours_with_exact_scores(spark, tmp_pat
     truth, found = scan_index(index, queries, 5), search_index(index, queries, 5)
     assert values(truth, "query_id", "rank", "vec_id") == [(10 * q, r + 1, n) for (q, r), n in np.ndenumerate(nearest)]
     assert all(math.isclose(score, cosines[query, other], abs_tol=1e-14) for query, _, other, score in values(found))
-    assert recall(found, truth) > 0.98
+    assert measured_recall(found, truth) > 0.98
 
 
 def test_copies_tie_to_the_smallest_ids_in_any_shard(spark):

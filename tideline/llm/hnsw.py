@@ -12,21 +12,24 @@ import numpy as np
 _AT_ONCE = 256
 _EXPANDED_PER_STEP = 4
 
+# The search beam is chosen among these, by the recall of so many neighbours of so many trial queries.
+_BEAMS = (64, 96, 128, 192, 256, 384, 512, 768, 1024, 2048)
+_TRIAL_NEIGHBOURS = 10
+_TRIAL_QUERIES = 128
 
-def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Insert the ``points`` in order, and return the neighbours of all layers, bottom layer first."""
+
+def build_graph(points: np.ndarray, degree: int, beam: int, recall: float) -> tuple[np.ndarray, int]:
+    """Insert the ``points`` in order. Returns the neighbours of all layers, bottom first, and the beam to search with.
+
+    That is the narrowest to reach ``recall`` against brute force, for the last points as queries before they go in.
+    """
     neighbours = np.full(sum(rows * slots for rows, slots in _layer_shapes(len(points), degree)), -1, np.int32)
-    layers, start = _layers(neighbours, len(points), degree), 1
-    while start < len(points):
-        new = np.arange(start, min(2 * start, start + _AT_ONCE, len(points)))
-        found = np.zeros((len(new), 1), np.int32)
-        for links in reversed(layers):
-            members = new[new < len(links)]
-            found = _search_layer(points, links, points[new], found, beam if len(members) else 1)
-            if len(members):
-                _connect(points, links, members, found[: len(members)], degree)
-        start += len(new)
-    return neighbours
+    layers = _layers(neighbours, len(points), degree)
+    known = len(points) - min(_TRIAL_QUERIES, max(len(points) - _BEAMS[0], 0) // 4)
+    _insert(points, layers, range(1, known), degree, beam)
+    search_beam = _narrowest_beam(points, neighbours, degree, known, recall) if known < len(points) else _BEAMS[0]
+    _insert(points, layers, range(known, len(points)), degree, beam)
+    return neighbours, search_beam
 
 
 def search_graph(points: np.ndarray, neighbours: np.ndarray, degree: int, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -42,6 +45,31 @@ def search_graph(points: np.ndarray, neighbours: np.ndarray, degree: int, querie
     return np.concatenate(results)
 
 
+def _insert(points: np.ndarray, layers: list[np.ndarray], nodes: range, degree: int, beam: int) -> None:
+    """Add ``nodes`` to a graph that has all earlier ones, never more at once than it has already."""
+    while nodes:
+        new = np.array(nodes[: min(nodes.start, _AT_ONCE)])
+        found = np.zeros((len(new), 1), np.int32)
+        for links in reversed(layers):
+            members = new[new < len(links)]
+            found = _search_layer(points, links, points[new], found, beam if len(members) else 1)
+            if len(members):
+                _connect(points, links, members, found[: len(members)], degree)
+        nodes = nodes[len(new) :]
+
+
+def _narrowest_beam(points: np.ndarray, neighbours: np.ndarray, degree: int, known: int, recall: float) -> int:
+    queries = points[known:]
+    nearness = queries @ points[:known].T
+    needed = np.partition(nearness, -_TRIAL_NEIGHBOURS, axis=1)[:, -_TRIAL_NEIGHBOURS, None]
+    for beam in _BEAMS[:-1]:
+        found = search_graph(points, neighbours, degree, queries, beam)
+        hits = ((np.take_along_axis(nearness, found, axis=1) >= needed) & (found >= 0)).sum(1)
+        if np.minimum(hits, _TRIAL_NEIGHBOURS).mean() >= recall * _TRIAL_NEIGHBOURS:
+            return beam
+    return _BEAMS[-1]
+
+
 def _layer_shapes(count: int, degree: int) -> list[tuple[int, int]]:
     shapes = [(count, 2 * degree)]
     while (count := count // degree) > 1:

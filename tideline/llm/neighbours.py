@@ -20,9 +20,17 @@ from tideline.llm.arrays import Batches, owners_of, ranges, run_slices, whole_ru
 from tideline.llm.frames import one_row_per_id, store
 from tideline.llm.hnsw import build_graph, search_graph
 
-_INDEX_COLUMNS = "shard int, width int, degree int, ids binary, id_bounds binary, vectors binary, neighbours binary"
+_INDEX_COLUMNS = (
+    "shard int, width int, degree int, beam int, ids binary, id_bounds binary, vectors binary, neighbours binary"
+)
 _QUERIES_PER_BLOCK = 256
 
+# Every query visits every shard, so shards are as large as a task can hold. Only to keep so many tasks busy
+# are they made smaller, down to so many rows.
+_SHARD_BYTES = 64 << 20
+_BUSY_TASKS = 64
+_FEWEST_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -34,10 +42,16 @@ class _Shard:
     points: np.ndarray
     neighbours: np.ndarray
     degree: int
+    beam: int
+
 
+def build_index(
+    vectors: DataFrame, shard_rows: int | None = None, degree: int = 16, beam: int = 100, recall: float = 0.98
+) -> DataFrame:
+    """Deal the vectors at random into shards, and build each shard's graph in its own task.
 
-def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 100) -> DataFrame:
-    """Deal the vectors at random into shards of about ``shard_rows``, and build each shard's graph in its own task.
+    A shard has about ``shard_rows`` vectors, by default up to 64 MB. A node has ``degree`` neighbours, chosen
+    from ``beam`` candidates. Each shard measures against brute force how wide a search must be to reach ``recall``.
 
     Returns a stored table with one row of flat arrays per shard and vector length, which can be saved and
     reloaded as Parquet. Equal vectors share a node, so that copies cannot crowd out a node's other neighbours.
@@ -49,34 +63,36 @@ def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16,
         for batch in whole_runs(batches, "width"):
             matrix = _matrix(batch)
             heads = np.flatnonzero(np.append(True, (matrix[1:] != matrix[:-1]).any(1)))
+            neighbours, search_beam = build_graph(_unit(matrix[heads]), degree, beam, recall)
             yield pa.record_batch(
                 {
                     "shard": batch["shard"][:1],
                     "width": batch["width"][:1],
                     "degree": pa.array([degree], pa.int32()),
+                    "beam": pa.array([search_beam], pa.int32()),
                     "ids": [batch["vec_id"].to_numpy().tobytes()],
                     "id_bounds": [np.append(heads, len(batch)).tobytes()],
                     "vectors": [matrix[heads].tobytes()],
-                    "neighbours": [build_graph(_unit(matrix[heads]).astype(np.float32), degree, beam).tobytes()],
+                    "neighbours": [neighbours.tobytes()],
                 }
             )
 
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
+    shards = _shard_count(vectors, shard_rows, degree)
     dealt = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     shuffled = dealt.repartitionById(shards, "shard").sortWithinPartitions("width", F.xxhash64("embedding"), "vec_id")
     return store(shuffled.mapInArrow(build_shard, _INDEX_COLUMNS), "vector-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, count: int, beam: int = 160) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, count: int, beam: int | None = None) -> DataFrame:
     """The ``count`` nearest rows found for each query, other than the row with its own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original vectors in double
-    precision. Ties go to the smaller id. A wider ``beam`` finds more of the true neighbours and takes longer.
+    precision. Ties go to the smaller id. A ``beam`` replaces the one that each shard has chosen for itself.
     """
 
     def walk(shard: _Shard, block: np.ndarray) -> np.ndarray:
-        targets = _unit(block).astype(np.float32)
-        return search_graph(shard.points, shard.neighbours, shard.degree, targets, max(beam, count + 1))
+        width = max(beam or shard.beam, 2 * count)
+        return search_graph(shard.points, shard.neighbours, shard.degree, _unit(block), width)
 
     return _search(index, queries, count, walk)
 
@@ -90,12 +106,20 @@ def scan_index(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     return _search(index, queries, count, compare_all)
 
 
-def recall(found: DataFrame, truth: DataFrame) -> float:
+def measured_recall(found: DataFrame, truth: DataFrame) -> float:
     """The share of the rows of ``scan_index`` that ``search_index`` found; 1 if there are none."""
     hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
+def _shard_count(vectors: DataFrame, shard_rows: int | None, degree: int) -> int:
+    rows, components = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("embedding")))).first()
+    if shard_rows:
+        return max(1, math.ceil(rows / shard_rows))
+    index_bytes = 8 * (components + rows * (degree + 2))
+    return math.ceil(max(1, index_bytes / _SHARD_BYTES, min(rows / _FEWEST_ROWS, _BUSY_TASKS)))
+
+
 def _search(
     index: DataFrame, queries: DataFrame, count: int, propose: Callable[[_Shard, np.ndarray], np.ndarray]
 ) -> DataFrame:
@@ -115,7 +139,7 @@ def _search(
             ids, matrix = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, row["width"])
             if row["degree"]:
                 id_bounds, links = np.frombuffer(row["id_bounds"], np.int64), np.frombuffer(row["neighbours"], np.int32)
-                shard = _Shard(ids, id_bounds, matrix, _unit(matrix).astype(np.float32), links, row["degree"])
+                shard = _Shard(ids, id_bounds, matrix, _unit(matrix), links, row["degree"], row["beam"])
             elif shard and shard.vectors.shape[1] == row["width"]:
                 yield _best_rows(shard, ids, matrix, propose(shard, matrix), count)
 
@@ -165,4 +189,4 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
