@@ -85,12 +85,14 @@ def unpack(packed: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.
     return values, (bounds - bounds[0]) // values.itemsize
 
 
-def portions(batches: Batches, column: str = "text", size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def portions(batches: Batches, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into portions with about ``size`` bytes of ``column``, which bounds a task's working arrays."""
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*np.flatnonzero(run_heads(starts // size)), len(batch)]):
             yield batch.slice(first, end - first)
+        # Spark keeps idle workers, and Arrow's allocator would keep their largest working set with them.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_runs(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,7 @@ def train_character_model(texts: DataFrame) -> CharacterModel:
     """Count the 5-grams of every run of letters in the column ``text``, which is valid UTF-8 and never null."""
 
     def count_grams(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, size=4 << 20):
+        for batch in portions(batches, size=2 << 20):
             yield from _count_grams(batch["text"]).to_batches()
 
     counted = texts.select("text").mapInArrow(count_grams, "gram int, count long")

@@ -7,13 +7,16 @@ from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tideline.session import fill_in
 from tideline.sources.scratch import scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 # The 4,096 largest keys of a join are salted, so any other key has less than 1/4,096 of the rows.
 _HOT_KEYS = 4096
@@ -50,6 +53,12 @@ def stores_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     return run
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A table of a few rows. It goes through Arrow, because a list would start Python workers on the executors."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows without ``key``, and of rows that share one keep that with the greatest ``content``.
 
@@ -62,10 +71,20 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return whole.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")).select("row.*")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after limiting the bytes that their session hands to Python at once, unless it has its own limit.
+
+    Spark's 10,000 rows are tens of megabytes of text, of which both sides hold several copies. The setting
+    stays, because ``rows`` may be computed at any later time.
+    """
+    fill_in(rows.sparkSession, _SMALL_BATCHES)
+    return rows
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """A corpus as the operators see it: a unique ``doc_id`` and a ``text`` that is never null."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return one_row_per_id(texts, "doc_id", "text")
+    return one_row_per_id(in_small_batches(texts), "doc_id", "text")
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -104,7 +123,8 @@ def range_number(value: Column, cuts: Sequence[int]) -> Column:
     def search_cuts(values: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(ordered, values.to_numpy(), "right"), pa.int32())
 
-    return search_cuts(value)
+    # A join on a column that may be null gets a filter, which would run the search again in a second worker.
+    return F.zeroifnull(search_cuts(value))
 
 
 def with_total_before(rows: DataFrame, name: str, value: Column, key: str, order: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import portions
-from tideline.llm.frames import one_row_per_id, range_number, store, with_total_before
+from tideline.llm.frames import in_small_batches, one_row_per_id, range_number, small_table, store, with_total_before
 from tideline.llm.words import split_words
 
 Source = str | None
@@ -34,7 +34,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
         return pa.chunked_array(counts, pa.int64()).combine_chunks()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("source").cast("string"))
-    unique = one_row_per_id(rows, "doc_id", "text")
+    unique = one_row_per_id(in_small_batches(rows), "doc_id", "text")
     return store(unique.select("doc_id", "source", count_words("text").alias("size")), "sizes")
 
 
@@ -95,9 +95,8 @@ def mix_sources(sizes: DataFrame, targets: Mapping[Source, float], block_size: i
     words, and sources without a target, have no rows. The result depends on the seed, not on partitioning.
     """
     spark = sizes.sparkSession
-    quotas = spark.createDataFrame(
-        [(source, round(target)) for source, target in targets.items() if round(target)], "name string, quota long"
-    )
+    rounded = [(source, round(target)) for source, target in targets.items() if round(target)]
+    quotas = small_table(spark, rounded, "name string, quota long")
     wanted = sizes.where("size > 0").join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("name")))
     supplies = wanted.groupBy("source", "quota").agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
     sources = supplies.orderBy("source").collect()
@@ -105,7 +104,7 @@ def mix_sources(sizes: DataFrame, targets: Mapping[Source, float], block_size: i
         (row.source, number, row.quota, -(-row.quota // row.words), math.isqrt(row.documents))
         for number, row in enumerate(sources)
     ]
-    plans = spark.createDataFrame(plan, "name string, source_no int, quota long, epochs int, buckets long")
+    plans = small_table(spark, plan, "name string, source_no int, quota long, epochs int, buckets long")
     parts = _cut_blocks(_shuffled_streams(sizes, plans, seed), block_size)
     schedule = source_schedule(spark, [-(-row.quota // block_size) for row in sources])
     return parts.join(schedule, ["source_no", "block"]).select(

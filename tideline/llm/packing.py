@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrays import Batches, bounds_of, columns, owners_of, pack, portions, ranges, whole_runs
-from tideline.llm.frames import store
+from tideline.llm.frames import in_small_batches, store
 from tideline.llm.tokenizing import Encoder
 
 
@@ -33,13 +33,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in portions(batches):
+        for batch in portions(batches, size=2 << 20):
             encoder = encoder or Encoder(definition)
             ids, bounds = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text.alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 

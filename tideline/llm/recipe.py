@@ -8,6 +8,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.frames import small_table
 from tideline.llm.mixing import capped_targets, document_sizes, mix_sources, source_sizes
 from tideline.llm.packing import cut_pieces
 from tideline.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -53,7 +54,7 @@ def words_taken(docs: DataFrame) -> DataFrame:
     targets = capped_targets(available, weights, sum(available.values()), MAX_EPOCHS)
     taken = mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("length").alias("taken"))
     planned = [(name, size, targets[name]) for name, size in available.items()]
-    sources = docs.sparkSession.createDataFrame(planned, "name string, source_size long, target double")
+    sources = small_table(docs.sparkSession, planned, "name string, source_size long, target double")
     return (
         sizes.join(taken, "doc_id", "left")
         .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
