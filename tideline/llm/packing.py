@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Batches, bounds_of, columns, owners_of, pack, portions, ranges, whole_runs
+from tideline.llm.arrays import Batches, bounds_of, columns, owners_of, pack, portions, ranges, run_slices, whole_runs
 from tideline.llm.frames import in_small_batches, store
 from tideline.llm.tokenizing import Encoder
 
@@ -132,10 +132,10 @@ def _place(items: DataFrame, capacity: int, group_size: int, nearly_full: float,
 
 
 def _pack_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame:
-    """Pack each group in a task of its own. Every item learns its ``bin``, its ``offset`` and the bin's ``fill``."""
+    """Pack each group by itself. Every item learns its ``bin``, its ``offset`` and the bin's ``fill``."""
 
     def pack_group(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for group in whole_runs(batches, "group"):
+        for group in (batch[run] for batch in whole_runs(batches, "group") for run in run_slices(batch["group"])):
             item, length = columns(group, "item", "length")
             bins, offsets = best_fit(length.tolist(), capacity)
             fill = np.bincount(bins, length).astype(np.int64)[bins]
@@ -143,7 +143,8 @@ def _pack_groups(items: DataFrame, groups: int, capacity: int) -> DataFrame:
                 {"group": group["group"], "item": item, "bin": item[bins], "offset": offsets, "fill": fill}
             )
 
-    ordered = items.repartitionById(groups, "group").sortWithinPartitions(F.desc("length"), F.hash("item"), "item")
+    tasks = min(groups, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = items.repartitionById(tasks, "group").sortWithinPartitions("group", F.desc("length"), F.xxhash64("item"))
     return ordered.mapInArrow(pack_group, "group int, item long, bin long, offset long, fill long")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideline.llm.arrays import Batches, portions
-from tideline.llm.frames import one_row_per_id, range_number, salted_join, store
+from tideline.llm.frames import in_small_batches, one_row_per_id, range_number, salted_join, store
 from tideline.llm.warc_records import DamagedArchive, Page, info_record, page_record, read_pages
 from tideline.sources.files import Files
 
@@ -69,7 +69,7 @@ def write_warc(
         raise FileExistsError(f"{folder} already holds an archive")
     url, html = F.make_valid_utf8(F.col("url").cast("string")), F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), html.cast("binary").alias("payload"))
-    rows = one_row_per_id(rows, "page_id", "payload")
+    rows = one_row_per_id(in_small_batches(rows), "page_id", "payload")
     digests = rows.select("page_id", F.length("payload").alias("bytes"), F.sha2("payload", 256).alias("digest"))
     digests = store(digests, "payload-digests")
     cuts = _shard_cuts(digests, shard_bytes, min_shards)
@@ -115,7 +115,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch([list(values) for values in zip(*pages)], schema=schema)
 
     manifest = read_manifest(spark, folder)
-    records = manifest.repartition(max(1, manifest.count())).mapInArrow(read_files, _PAGE_COLUMNS)
+    records = manifest.repartition(min(manifest.count(), _MAX_SHARDS) or 1).mapInArrow(read_files, _PAGE_COLUMNS)
     return records.withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
 
 
@@ -135,8 +135,10 @@ def _shard_cuts(digests: DataFrame, shard_bytes: int, min_shards: int) -> list[i
     weight = F.col("bytes").cast("long") + _HEADER_BYTES
     total = digests.agg(F.sum(weight)).first()[0] or 0
     shards = min(max(math.ceil(total / shard_bytes), min_shards), _MAX_SHARDS)
-    uniform = (F.shiftrightunsigned(F.xxhash64("page_id"), 11) + 1) / 2**53
-    sample = digests.orderBy(-F.log(uniform) / weight, "page_id").limit(shards * _SAMPLES_PER_SHARD)
+    wanted = shards * _SAMPLES_PER_SHARD
+    draw = -F.log((F.shiftrightunsigned(F.xxhash64("page_id"), 11) + 1) / 2**53) / weight
+    # About four times the wanted pages pass this filter, so that the task which picks the lowest gets few.
+    sample = digests.where(draw * total < 4 * wanted).orderBy(draw, "page_id").limit(wanted)
     ids = sorted(sample.select("page_id").toArrow()["page_id"].to_pylist())
     return ids[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
 
