@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tideline.operators.offsets import POSITION
 from tideline.operators.scans import position
 from tideline.operators.slicing import slice_events
+from tideline.sources.loads import Position, pending_loads
 from tideline.sources.records import VALID, encode, route, validate
 from tideline.sources.schemas import EventSource
 from tideline.sources.scratch import materialize, scratch_scope
@@ -21,27 +22,25 @@ from tideline.sources.topics import FileTopic
 def publish_table(rows: DataFrame, source: EventSource, partitions: Sequence[int], path: str) -> FileTopic:
     """Append ``rows`` to the log at ``path``, in which each partition's offsets count from 0 in ``seq`` order.
 
-    ``seq`` is stored beside each record, and only rows above the highest one in the log are added. So a failed
-    run can be repeated, and a later one adds what has arrived since. A partition is numbered by many tasks,
-    however hot it is.
+    ``seq`` is stored beside each record. A failed run can be repeated, and a later one adds only the rows that have
+    arrived since. A partition is numbered by many tasks, however hot it is.
     """
     schema = encode(rows, source, partitions, keep=["seq"]).schema
-    log = AppendTable(rows.sparkSession, path, schema)
-    before = log.notes().get("ends", {})
-    if before:
-        rows = rows.where(F.col("seq") > max(seq for _, seq in before.values()))
-
-    def ends(written: DataFrame) -> dict[str, list[int]]:
-        """Each partition's next offset and highest ``seq``."""
-        reached = written.groupBy("partition_no").agg(F.max("log_offset") + 1, F.max("seq")).collect()
-        return before | {str(partition): end for partition, *end in reached}
-
-    routed = rows.withColumn("partition_no", route(source, partitions))
-    numbered = slice_events(routed, ["seq"], ["partition_no"]).scan(place=position())
-    start = F.from_json(F.lit(json.dumps(before)), "map<string, array<long>>")[F.col("partition_no").cast("string")][0]
-    records = encode(numbered, source, partitions, keep=["seq", "place"])
-    records = records.withColumn("log_offset", F.zeroifnull(start) + F.col("place") - 1).drop("place")
-    log.append(max(log.commits.versions, default=-1) + 1, records, ends=ends)
+    log = AppendTable(rows.sparkSession, path, schema, divided_by="partition_no")
+    published, ends = Position(*log.notes().get("position", ())), log.notes().get("ends", {})
+
+    def next_offsets(written: DataFrame) -> dict[str, int]:
+        reached = written.groupBy(F.col("partition_no").cast("string")).agg(F.max("log_offset") + 1)
+        return ends | dict(reached.collect())
+
+    if pending := pending_loads(rows, published, "1 day"):
+        routed = rows.where(published.is_ahead()).withColumn("partition_no", route(source, partitions))
+        numbered = slice_events(routed, ["seq"], ["partition_no"]).scan(place=position())
+        start = F.from_json(F.lit(json.dumps(ends)), "map<string, long>")[F.col("partition_no").cast("string")]
+        records = encode(numbered, source, partitions, keep=["seq", "place"])
+        records = records.withColumn("log_offset", F.zeroifnull(start) + F.col("place") - 1).drop("place")
+        version = max(log.commits.versions, default=-1) + 1
+        log.append(version, records, position=pending[max(pending)], ends=next_offsets)
     return FileTopic(path, source.topic, schema)
 
 

@@ -27,9 +27,11 @@ _STAGED = "_staged"
 _READABLE_VERSIONS = 3
 _VERSION, _DELETED, _SEGMENT, _KEY_HASH = "_version", "_deleted", "segment", "_key_hash"
 
-# A table for lookups has Parquet pages of few rows, and up to so many keys at once are looked up page by page.
+# A table for lookups has Parquet pages of few rows. Up to so many keys at once are looked up page by page,
+# unless the table is so small that they would fall into most of its pages.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 _MAX_LOOKUPS = 1000
+_BYTES_PER_LOOKUP = 8192
 
 # For each segment of a keyed table, the version folders that hold a layer of it.
 _Layers = dict[str, list[str]]
@@ -127,16 +129,23 @@ class AppendTable(_VersionedTable):
     """A table that holds the rows of all its versions, one ``batch=<version>`` directory for each that has any.
 
     Rows are written out of sight and then renamed into place. So the table is an ordinary partitioned
-    Parquet dataset, which any engine can read and the next job can follow as a stream.
+    Parquet dataset, which any engine can read and the next job can follow as a stream. If it is ``divided_by``
+    a column, each version has a ``part=<value>`` directory per value; the column stays in the files too.
     """
 
     _STAGING_FOLDER = _STAGED
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | None = None, divided_by: str | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self._layout = {} if divided_by is None else {"part": F.col(divided_by)}
+
     def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` as ``version``. A note may be an aggregate ``Column`` or a function of the written rows."""
         if not self._is_new(version):
             return
-        folder = self._stage(version, rows)
+        folder = self._stage(version, rows.withColumns(self._layout), *self._layout)
         written = self._move_into_place(folder, version, rows.schema)
         if aggregates := [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]:
             notes |= written.agg(*aggregates).first().asDict()
@@ -149,7 +158,7 @@ class AppendTable(_VersionedTable):
             return self._scan(list(filter(self._files.exists, map("batch={}".format, versions))), self.schema)
         if (last := self.last_version()) is None:
             return empty_table(self._spark, self.schema)
-        version = F.regexp_extract("_metadata.file_path", r"batch=(-?\d+)/[^/]+$", 1).cast("long")
+        version = F.regexp_extract("_metadata.file_path", r".*/batch=(-?\d+)/", 1).cast("long")
         return self._scan([""], self.schema).where(version <= last).select(*self.schema.names)
 
     def stream(self) -> DataFrame:
@@ -261,7 +270,7 @@ class KeyedTable(_VersionedTable):
             return rows.withColumn("stored", F.lit(None).cast(self.schema))
 
         current = F.when(~F.col(_DELETED), F.struct(*self.schema.names))
-        found = self._scan_layers(layers, self._pages_of(rows) if few_keys and self._for_lookups else None)
+        found = self._scan_layers(layers, self._pages_of(rows, layers) if few_keys and self._for_lookups else None)
         stored = found.select(*self.keys, _VERSION, current.alias("stored"))
         if few_keys and self.keys:
             key = F.struct(*self.keys)
@@ -302,13 +311,14 @@ class KeyedTable(_VersionedTable):
             is_needed = ~F.col(_DELETED) | F.lit(any(layers[segment] for segment in merging))
             self._add_layer(layers, version, self._newest(merging).where(is_needed))
 
-    def _pages_of(self, rows: DataFrame) -> Column | None:
+    def _pages_of(self, rows: DataFrame, layers: _Layers) -> Column | None:
         """A filter that Parquet's page index can apply for the keys of ``rows``; None if they are too many.
 
         It is a chain of equalities, because for a list Parquet reads all pages between its least and greatest.
         """
-        hashes = rows.select(F.xxhash64(*self.keys)).limit(_MAX_LOOKUPS + 1).collect()
-        if len(hashes) > _MAX_LOOKUPS:
+        size = sum(self._files.size(f"{name}/{segment}") for segment, stack in layers.items() for name in stack)
+        most = min(_MAX_LOOKUPS, size // _BYTES_PER_LOOKUP)
+        if not most or len(hashes := rows.select(F.xxhash64(*self.keys)).take(most + 1)) > most:
             return None
         return F.expr(" OR ".join(f"{_KEY_HASH} = {value}L" for (value,) in hashes) or "false")
 

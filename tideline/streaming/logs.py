@@ -45,7 +45,9 @@ def log_events(
     very same events, and offsets stay as they are however many logs the events pass through.
     """
     records = encode(events, source, partitions, keep=_ARRIVAL)
-    return append_batches(records, folder) if limit is None else copy_first_arrivals(records, folder, limit)
+    if limit is None:
+        return append_batches(records, folder, divided_by="partition_no")
+    return copy_first_arrivals(records, folder, limit, divided_by="partition_no")
 
 
 def logged_events(writer: StreamJob, source: EventSource) -> DataFrame:

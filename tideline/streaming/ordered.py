@@ -163,9 +163,9 @@ def stream_top_per_window(
     return for_each_batch(closed, folder, output, process)
 
 
-def copy_first_arrivals(stream: DataFrame, folder: str, count: int) -> StreamJob:
+def copy_first_arrivals(stream: DataFrame, folder: str, count: int, divided_by: str | None = None) -> StreamJob:
     """Append the first ``count`` rows to arrive and no more. Unlike ``limit``, a rerun picks the same rows."""
-    output = AppendTable(stream.sparkSession, output_path(folder), stream.schema)
+    output = AppendTable(stream.sparkSession, output_path(folder), stream.schema, divided_by)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         written = output.notes(batch_id).get("written", 0)

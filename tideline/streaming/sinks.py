@@ -33,9 +33,9 @@ def append_to_table(stream: DataFrame, folder: str) -> StreamJob:
     )
 
 
-def append_batches(stream: DataFrame, folder: str) -> StreamJob:
+def append_batches(stream: DataFrame, folder: str, divided_by: str | None = None) -> StreamJob:
     """Append a stream to an :class:`AppendTable`, from which other jobs can be fed batch by batch."""
-    output = AppendTable(stream.sparkSession, output_path(folder), stream.schema)
+    output = AppendTable(stream.sparkSession, output_path(folder), stream.schema, divided_by)
     return for_each_batch(stream, folder, output, lambda batch, batch_id: output.append(batch_id, batch))
 
 
