@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.support import assert_same, physical_plan, run_ahead, run_sql, settings
+from tideline.operators.slicing import MIN_ROWS_SETTING
 from tideline.plans import catalog, sql_definition
 from tideline.sources.datasets import read_table
 from tideline.sources.records import decode, validate
@@ -125,3 +126,29 @@ def result_as_if_large(request, spark, awkward_dir):
 )
 def test_results_are_the_same_with_the_joins_of_a_large_input(result_as_if_large, awkward_dir, name):
     assert_same(result_as_if_large(name=name), run_sql(awkward_dir, sql_definition(QUERIES[name])))
+
+
+@pytest.fixture(scope="module")
+def result_in_one_slice(request, spark, awkward_dir):
+    def run(name: str):
+        session = spark.newSession()
+        with settings(session, {MIN_ROWS_SETTING: "50000"}), scratch_scope():
+            return QUERIES[name](session, awkward_dir).toArrow()
+
+    yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "idle_partition_periods",
+        "idle_timeout_outcomes",
+        "idle_timeout_watermarks",
+        "late_clicks_by_partition",
+        "partition_watermarks",
+        "stream_click_conversions",
+        "stream_sort_with_idle_timeout",
+    ],
+)
+def test_results_are_the_same_with_the_single_slice_of_a_small_batch(result_in_one_slice, awkward_dir, name):
+    assert_same(result_in_one_slice(name=name), run_sql(awkward_dir, sql_definition(QUERIES[name])))

@@ -28,10 +28,10 @@ SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.tideline.slice.minRows"
 MAX_ROWS_SETTING = "spark.tideline.slice.maxRows"
 
-_DEFAULT_MIN_ROWS = 2_000
+_DEFAULT_MIN_ROWS = 50_000
 _DEFAULT_MAX_ROWS = 2_000_000
 _MAX_SLICES = 65_536
-_SHUFFLE_WORTH_SLICES = 50
+_SHORTEST_CUT_SERIES = 50
 _SAMPLES_PER_SLICE = 256
 _MAX_SAMPLES = 32 * _MAX_SLICES
 _SERIES_SLICE_MILLIS = 600_000
@@ -136,8 +136,8 @@ class _SingleSlice(SlicedRows):
 
 
 def fits_single_slice(spark: SparkSession, row_count: int) -> bool:
-    """Whether so many rows are too few to be worth a shuffle."""
-    return row_count <= _SHUFFLE_WORTH_SLICES * int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    """Whether a series of so many rows is too short to be worth cutting."""
+    return row_count < _SHORTEST_CUT_SERIES or row_count <= _min_rows(spark)
 
 
 def single_slice(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> SlicedRows:
@@ -184,12 +184,15 @@ def _is_instant(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, T.TimestampType)
 
 
+def _min_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+
+
 def _slice_count(spark: SparkSession, row_count: int) -> int:
     """Enough slices to keep every shuffle task busy and every slice small."""
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(row_count / max_rows, min(tasks, row_count / min_rows), 1)
+    wanted = max(row_count / max_rows, min(tasks, row_count / _min_rows(spark)), 1)
     return min(math.ceil(wanted), _MAX_SLICES)
 
 

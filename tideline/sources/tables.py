@@ -292,8 +292,7 @@ class KeyedTable(_VersionedTable):
         rows = rows.withColumn(_SEGMENT, F.lit(0) if self._segment is None else self._segment)
         if self._for_lookups:
             hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
-            ranges = hashed.withColumn("_range", F.shiftright(_KEY_HASH, 58)).hint("rebalance", _SEGMENT, "_range")
-            rows = ranges.drop("_range").sortWithinPartitions(_SEGMENT, _KEY_HASH)
+            rows = _by_hash_range(hashed).sortWithinPartitions(_SEGMENT, _KEY_HASH)
         folder = self._stage(version, rows, _SEGMENT, **(_SMALL_PAGES if self._for_lookups else {}))
         for name in self._files.names(folder):
             layers.setdefault(name, []).append(folder)
@@ -338,6 +337,14 @@ class KeyedTable(_VersionedTable):
         return newest.where(F.isnotnull("_row")).select(*columns)
 
 
+def _by_hash_range(hashed: DataFrame) -> DataFrame:
+    """Bring near hashes together. Rebalancing also splits large ranges, but stateful streams run without it."""
+    ranged = hashed.withColumn("_range", F.shiftright(_KEY_HASH, 58))
+    if hashed.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return ranged.hint("rebalance", _SEGMENT, "_range").drop("_range")
+    return ranged.repartition(_SEGMENT, "_range").drop("_range")
+
+
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the content of the :class:`SnapshotTable` at ``path`` and return it as written."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)

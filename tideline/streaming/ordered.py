@@ -20,6 +20,7 @@ from tideline.operators.dedup import latest_per_key
 from tideline.operators.filters import require
 from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
 from tideline.operators.windows import top_per_window
+from tideline.sources.scratch import materialize
 from tideline.sources.tables import AppendTable, KeyedTable, empty_table
 from tideline.streaming.buffer import HoldingBuffer
 from tideline.streaming.job import StreamJob
@@ -90,6 +91,9 @@ class _Comparison:
     def _compared(self, stretch: DataFrame, last_rows: DataFrame, batch_id: int | None) -> DataFrame:
         stored = require(self._last_rows.with_stored(last_rows, batch_id, few_keys=True), "stored")
         carried = stored.select("stored.*", F.lit(True).alias("_is_carried"))
+        if self._last_rows.last_version(batch_id) is not None:
+            # The comparison reads its input several times.
+            carried = materialize(carried, "carried")
         compared = self._compare(stretch.unionByName(carried, allowMissingColumns=True))
         return compared.where(F.isnull("_is_carried")).drop("_is_carried")
 
