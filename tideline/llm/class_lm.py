@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -65,9 +66,8 @@ def train_class_model(docs: DataFrame, classes: int = 64, clustered_words: int =
     texts = texts_of(docs).select("text")
     counted = texts.mapInArrow(count_words, "word binary, count long")
     vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    distinct_words, singletons = vocabulary.agg(F.count("*"), F.count_if(F.col("count") == 1)).first()
-    top = vocabulary.where(F.length("word") <= _CARRIED_WORD_BYTES).orderBy(F.desc("count"), "word").limit(_CARRIED_WORDS)
-    frequent = pa.record_batch([column.combine_chunks() for column in top.toArrow()], ["word", "count"])
+    words_by_level = dict(vocabulary.groupBy(F.length(F.bin("count")) - 1).count().collect())
+    frequent = _most_frequent(vocabulary, words_by_level)
     singly = pa.concat_arrays([frequent["word"][:clustered_words]])
     units = 1 + len(singly) + _ENDINGS
 
@@ -78,7 +78,8 @@ def train_class_model(docs: DataFrame, classes: int = 64, clustered_words: int =
 
     contexts = merge_contexts(texts.mapInArrow(count_neighbours, CONTEXT_COLUMNS), units)
     assigned, bigrams = exchange_classes(contexts, units, classes, steps)
-    return ClassModel(vocabulary, frequent, len(singly), assigned, bigrams, distinct_words, singletons)
+    distinct_words = sum(words_by_level.values())
+    return ClassModel(vocabulary, frequent, len(singly), assigned, bigrams, distinct_words, words_by_level.get(0, 0))
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -150,6 +151,16 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _most_frequent(vocabulary: DataFrame, words_by_level: dict[int, int]) -> pa.RecordBatch:
+    """The words that tasks carry. Level ``n`` has the counts from ``2**n``; only the levels needed are sorted."""
+    levels = sorted(words_by_level, reverse=True)
+    at_or_above = accumulate(words_by_level[level] for level in levels)
+    lowest = next((level for level, words in zip(levels, at_or_above) if words >= _CARRIED_WORDS), 0)
+    eligible = vocabulary.where((F.col("count") >= 2**lowest) & (F.length("word") <= _CARRIED_WORD_BYTES))
+    top = eligible.orderBy(F.desc("count"), "word").limit(_CARRIED_WORDS).toArrow()
+    return pa.record_batch([column.combine_chunks() for column in top], ["word", "count"])
+
+
 def _unit_sequence(words: Words, rank: np.ndarray, clustered: int) -> np.ndarray:
     """The units of all texts in a row, with the border unit before, between and after them."""
     length = np.minimum(words.ends - words.starts, _ENDING_BYTES)
