@@ -13,6 +13,8 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,17 @@ from tideline.llm.arrays import Batches, bounds_of, find, mix, owners_of, portio
 from tideline.llm.frames import store, texts_of
 from tideline.llm.word_classes import CONTEXT_COLUMNS, count_contexts, exchange_classes, merge_contexts
 from tideline.llm.words import Words, split_words
+from tideline.sources.scratch import scratch_scope
 
 _ENDING_BYTES = 2
 _ENDINGS = 1024
 _TRANSITION_PSEUDOCOUNT = 0.5
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 8 << 20
 
-# Tasks carry the counts of at most this many words of at most this length, 12 MB. All others are joined.
+# A longer word is known by its 128-bit digest. So the counts that tasks carry, of this many words, fit in 12 MB.
+# All other words are joined; each has under 1/262,144 of the training tokens, so none is a hot key.
+_LONGEST_WORD = 32
 _CARRIED_WORDS = 1 << 18
-_CARRIED_WORD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ def train_class_model(docs: DataFrame, classes: int = 64, clustered_words: int =
 
     def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, size=_PORTION_BYTES):
-            yield pa.record_batch(split_words(batch["text"]).strings().value_counts().flatten(), ["word", "count"])
+            yield pa.record_batch(_spellings(split_words(batch["text"])).value_counts().flatten(), ["word", "count"])
 
     texts = texts_of(docs).select("text")
     counted = texts.mapInArrow(count_words, "word binary, count long")
@@ -74,10 +78,11 @@ def train_class_model(docs: DataFrame, classes: int = 64, clustered_words: int =
     def count_neighbours(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, size=_PORTION_BYTES):
             words = split_words(batch["text"])
-            yield count_contexts(_unit_sequence(words, find(words.strings(), singly), len(singly)), units)
+            yield count_contexts(_unit_sequence(words, find(_spellings(words), singly), len(singly)), units)
 
-    contexts = merge_contexts(texts.mapInArrow(count_neighbours, CONTEXT_COLUMNS), units)
-    assigned, bigrams = exchange_classes(contexts, units, classes, steps)
+    with scratch_scope():
+        contexts = merge_contexts(texts.mapInArrow(count_neighbours, CONTEXT_COLUMNS), units)
+        assigned, bigrams = exchange_classes(contexts, units, classes, steps)
     distinct_words = sum(words_by_level.values())
     return ClassModel(vocabulary, frequent, len(singly), assigned, bigrams, distinct_words, words_by_level.get(0, 0))
 
@@ -106,7 +111,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         counts = frequent["count"].to_numpy()
         for batch in portions(batches, size=_PORTION_BYTES):
             words = split_words(batch["text"])
-            strings = words.strings()
+            strings = _spellings(words)
             rank = find(strings, frequent["word"])
             sequence = classes[_unit_sequence(words, rank, clustered)]
             steps = np.bincount(owners_of(words.counts + 1), np.log10(per_count[sequence[:-1], sequence[1:]]))
@@ -156,9 +161,15 @@ def _most_frequent(vocabulary: DataFrame, words_by_level: dict[int, int]) -> pa.
     levels = sorted(words_by_level, reverse=True)
     at_or_above = accumulate(words_by_level[level] for level in levels)
     lowest = next((level for level, words in zip(levels, at_or_above) if words >= _CARRIED_WORDS), 0)
-    eligible = vocabulary.where((F.col("count") >= 2**lowest) & (F.length("word") <= _CARRIED_WORD_BYTES))
-    top = eligible.orderBy(F.desc("count"), "word").limit(_CARRIED_WORDS).toArrow()
-    return pa.record_batch([column.combine_chunks() for column in top], ["word", "count"])
+    top = vocabulary.where(F.col("count") >= 2**lowest).orderBy(F.desc("count"), "word").limit(_CARRIED_WORDS)
+    return pa.record_batch([column.combine_chunks() for column in top.toArrow()], ["word", "count"])
+
+
+def _spellings(words: Words) -> pa.Array:
+    """The bytes of each word; for a long one, a space, which no word holds, and its digest."""
+    strings, is_long = words.strings(), words.ends - words.starts > _LONGEST_WORD
+    digests = [b" " + xxhash.xxh3_128_digest(word) for word in strings.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(strings, is_long, pa.array(digests)) if digests else strings
 
 
 def _unit_sequence(words: Words, rank: np.ndarray, clustered: int) -> np.ndarray:
