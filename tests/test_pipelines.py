@@ -91,6 +91,19 @@ def test_each_batch_passes_down_a_chain_by_itself_with_any_seq(spark, clicks, fo
     assert values(pipelines.disorder_and_count(one_by_one, folder).drain(), "total_events") == [(1,), (2,), (3,)]
 
 
+def test_followers_list_no_history_and_cannot_join_later(clicks, folder, tmp_path):
+    def chain(follower: str):
+        first = append_batches(clicks.stream(), folder)
+        return first.feeding(append_to_table(first.appended(), f"{folder}/{follower}"))
+
+    for time in (1, 2):
+        clicks.add(_events(time))
+        assert chain("next").drain().count() == time
+    assert list((tmp_path / "job/output/_staged/outbox").iterdir()) == []
+    with pytest.raises(ValueError, match="has missed batches"):
+        chain("newcomer")
+
+
 def test_only_appended_batches_can_be_followed_and_a_chain_is_not_one_query(clicks, folder):
     with pytest.raises(ValueError, match="can be followed"):
         append_to_table(clicks.stream(), folder).appended()

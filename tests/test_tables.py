@@ -129,16 +129,17 @@ def test_a_large_layer_is_not_rewritten_for_small_changes_and_deletions_outlive_
     assert values(table.read().where("key < 6")) == [(0, "5")]
 
 
-def test_a_hundred_keys_are_found_among_a_million_by_reading_few_rows(spark, tmp_path):
+@pytest.mark.parametrize("keys", [100, 1_000])
+def test_few_keys_are_found_among_a_million_by_reading_about_a_page_each(spark, tmp_path, keys):
     stored = spark.range(10**6).selectExpr("nullif(id, 0) AS key", "id AS value")
     KeyedTable(spark, str(tmp_path), ["key"], for_lookups=True).upsert(0, stored)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        asked = spark.range(0, 10**6, 10**4).selectExpr("nullif(id, 0) AS key")
+        asked = spark.range(0, 10**6, 10**6 // keys).selectExpr("nullif(id, 0) AS key")
         found = open_table(spark, str(tmp_path)).with_stored(asked, few_keys=True).select("stored.value")
-        assert sorted(found.collect()) == [(value,) for value in range(0, 10**6, 10**4)]
+        assert sorted(found.collect()) == [(value,) for value in range(0, 10**6, 10**6 // keys)]
     leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
     [scan] = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
-    assert 100 <= scan.metrics().apply("numOutputRows").value() < 50_000
+    assert keys <= scan.metrics().apply("numOutputRows").value() < 500 * keys
 
 
 def test_opening_a_table_lists_few_commits_however_many_there_were(spark, tmp_path, monkeypatch):

@@ -23,7 +23,7 @@ from tideline.sources.commits import COMMITS, VERSION_FOLDER, Commits, version_o
 from tideline.sources.files import Files, OwnFolder
 from tideline.sources.scratch import materialize
 
-_STAGED = "_staged"
+_STAGED, _OUTBOX = "_staged", "_staged/outbox"
 _READABLE_VERSIONS = 3
 _VERSION, _DELETED, _SEGMENT, _KEY_HASH = "_version", "_deleted", "segment", "_key_hash"
 
@@ -140,6 +140,7 @@ class AppendTable(_VersionedTable):
     ):
         super().__init__(spark, path, schema)
         self._layout = {} if divided_by is None else {"part": F.col(divided_by)}
+        self._landing = ""
 
     def append(self, version: int, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` as ``version``. A note may be an aggregate ``Column`` or a function of the written rows."""
@@ -161,14 +162,23 @@ class AppendTable(_VersionedTable):
         version = F.regexp_extract("_metadata.file_path", r".*/batch=(-?\d+)/", 1).cast("long")
         return self._scan([""], self.schema).where(version <= last).select(*self.schema.names)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, which can be started before the first version is written."""
-        self._staging.make_folder()
-        return self._spark.readStream.schema(self.schema).parquet(self._files.root, recursiveFileLookup=True)
+    def use_outbox(self) -> None:
+        """From now on, let each version wait in the :meth:`outbox` until it is released into the table."""
+        self._landing = f"{_OUTBOX}/"
+
+    def outbox(self) -> DataFrame:
+        """New versions as a stream. Unlike a stream of the whole table, it has only one version's files to list."""
+        self._files.make_folder(_OUTBOX)
+        return self._spark.readStream.schema(self.schema).parquet(self._files.path(_OUTBOX), recursiveFileLookup=True)
+
+    def release(self, version: int) -> None:
+        """Move a version that all readers of the outbox are done with to its place."""
+        if self._files.exists(waiting := f"{_OUTBOX}/batch={version}"):
+            self._files.rename(waiting, f"batch={version}")
 
     def _move_into_place(self, folder: str, version: int, schema: T.StructType) -> DataFrame:
         """An earlier attempt may have died between its rename and its commit. Its rows are out, so they stay."""
-        staged, place = f"{_STAGED}/{folder}", f"batch={version}"
+        staged, place = f"{_STAGED}/{folder}", f"{self._landing}batch={version}"
         is_one_file = len(self._files.names(staged)) <= 1
         if self._files.exists(place):
             if self._scan([place], schema).count() != self._scan([staged], schema).count():

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tideline.functions.times import Duration, interval_text
 from tideline.session import fill_in, streaming_defaults
+from tideline.sources.files import Files
 from tideline.sources.scratch import scratch_scope
 from tideline.sources.tables import AppendTable, KeyedTable
 
@@ -79,16 +80,19 @@ class StreamJob:
 
     def appended(self) -> DataFrame:
         """The rows that this job appends, as a stream for the jobs that it is :meth:`feeding`."""
-        if not (isinstance(self.sink, BatchSink) and isinstance(self.sink.output, AppendTable)):
-            raise ValueError("only a job that appends with for_each_batch can be followed")
-        return self.sink.output.stream()
+        return self._appended_table().outbox()
 
     def feeding(self, *followers: StreamJob) -> StreamJob:
         """This job together with others that read what it has :meth:`appended`. Its result is that of the last.
 
         Each has its own checkpoint. A batch ends only once all followers have taken it in, so it passes down
-        a chain whole and by itself, and no job runs ahead of the next.
+        a chain whole and by itself, and no job runs ahead of the next. Followers must be there from the first batch.
         """
+        table = self._appended_table()
+        for job in followers:
+            if table.commits.versions and not Files(self.stream.sparkSession, job.folder).exists("checkpoint"):
+                raise ValueError(f"{job.folder} has missed batches of {self.folder}; let it read that job's output")
+        table.use_outbox()
         return replace(self, followers=followers, result=followers[-1].result)
 
     def after_each_batch(self, step: Callable[[int], None]) -> StreamJob:
@@ -103,12 +107,16 @@ class StreamJob:
         with ExitStack() as started:
             following = [started.enter_context(job.running("0 seconds")) for job in self.followers]
 
-            def let_followers_catch_up(batch_id: int | None = None) -> None:
+            def let_followers_catch_up() -> None:
                 for query in following:
                     query.processAllAvailable()
 
+            def hand_on(batch_id: int) -> None:
+                let_followers_catch_up()
+                self._appended_table().release(batch_id)
+
             let_followers_catch_up()
-            alone = replace(self.after_each_batch(let_followers_catch_up), followers=()) if following else self
+            alone = replace(self.after_each_batch(hand_on), followers=()) if following else self
             own = alone.start(interval)
             started.callback(own.stop)
             yield own
@@ -142,6 +150,11 @@ class StreamJob:
         self.run()
         return self.result()
 
+    def _appended_table(self) -> AppendTable:
+        if not (isinstance(self.sink, BatchSink) and isinstance(self.sink.output, AppendTable)):
+            raise ValueError("only a job that appends with for_each_batch can be followed")
+        return self.sink.output
+
     def _report(self, query: StreamingQuery) -> None:
         if _log.isEnabledFor(logging.INFO) and (last := query.lastProgress):
             _log.info("%s: batch %d, %d rows, %d ms", self.folder, last.batchId, last.numInputRows, last.batchDuration)
