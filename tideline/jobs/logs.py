@@ -30,17 +30,18 @@ def publish_table(rows: DataFrame, source: EventSource, partitions: Sequence[int
     published, ends = Position(*log.notes().get("position", ())), log.notes().get("ends", {})
 
     def next_offsets(written: DataFrame) -> dict[str, int]:
-        reached = written.groupBy(F.col("partition_no").cast("string")).agg(F.max("log_offset") + 1)
-        return ends | dict(reached.collect())
+        added = written.groupBy(F.col("partition_no").cast("string")).agg(F.max("log_offset") + 1)
+        return ends | dict(added.collect())
 
-    if pending := pending_loads(rows, published, "1 day"):
+    *_, reached = published, *pending_loads(rows, published, "1 day").values()
+    if reached != published or not log.commits.versions:
         routed = rows.where(published.is_ahead()).withColumn("partition_no", route(source, partitions))
         numbered = slice_events(routed, ["seq"], ["partition_no"]).scan(place=position())
         start = F.from_json(F.lit(json.dumps(ends)), "map<string, long>")[F.col("partition_no").cast("string")]
         records = encode(numbered, source, partitions, keep=["seq", "place"])
         records = records.withColumn("log_offset", F.zeroifnull(start) + F.col("place") - 1).drop("place")
         version = max(log.commits.versions, default=-1) + 1
-        log.append(version, records, position=pending[max(pending)], ends=next_offsets)
+        log.append(version, records, position=reached, ends=next_offsets)
     return FileTopic(path, source.topic, schema)
 
 
