@@ -17,7 +17,7 @@ from tideline.operators import scans
 from tideline.operators.asof import join_latest
 from tideline.operators.ordering import EVENT_ORDER, UnsupportedStreamSort, first_arrivals, with_sort_position
 from tideline.operators.runs import sessions, value_runs
-from tideline.operators.slicing import MAX_ROWS_SETTING, slice_events, slice_series
+from tideline.operators.slicing import MAX_ROWS_SETTING, MIN_ROWS_SETTING, slice_events, slice_series
 from tideline.operators.smoothing import exponential_average
 from tideline.sources.datasets import read_stream
 from tideline.sources.schemas import CLICKS
@@ -91,6 +91,52 @@ def test_scans_of_raw_rows_with_tied_and_null_times(spark):
     assert values(scanned) == _scanned_by_hand(rows)
 
 
+@pytest.mark.parametrize("max_rows", ["1", "19"])
+@pytest.mark.parametrize("name", ["previous", "following"])
+def test_a_neighbour_is_found_across_cuts_without_a_join(spark, name, max_rows):
+    rows = _random_rows(Random(7).choices([None, 5, 5, 5.001, -60, *range(4)], k=60))
+    place = 4 + list(_all_scans()).index(name)
+    with settings(spark, {MAX_ROWS_SETTING: max_rows}):
+        scanned = slice_events(frame(spark, SCHEMA, rows), EVENT_ORDER, ["key"]).scan(found=_all_scans()[name])
+    assert values(scanned) == [(*row[:4], row[place]) for row in _scanned_by_hand(rows)]
+    assert "Join" not in scanned._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_keys_that_differ_only_in_where_their_null_is_keep_their_own_neighbours(spark):
+    rows = spark.range(100).selectExpr("id AS seq", "if(id % 2 = 0, 1, NULL) AS a", "if(id % 2 = 1, 1, NULL) AS b")
+    scanned = slice_events(rows, ["seq"], ["a", "b"]).scan(before=scans.previous("seq"))
+    assert values(scanned, "seq", "before") == [(0, None), (1, None), *zip(range(2, 100), range(98))]
+
+
+def test_neighbours_are_found_in_the_order_of_texts_that_are_not_utf8(spark):
+    # Deliberately corrupted text, made up for the test.
+    rows = spark.range(100).selectExpr("id AS seq", "concat(string(X'FF'), id + 100) AS text")
+    scanned = slice_events(rows, ["text"]).scan(before=scans.previous("seq"))
+    assert values(scanned, "seq", "before") == [(0, None), *zip(range(1, 100), range(99))]
+
+
+def test_finding_the_previous_row_reads_the_input_twice(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(200, numPartitions=2).mapInArrow(count_rows, "id long")
+    assert len(values(slice_events(rows, ["id"]).scan(before=scans.previous("id")))) == 200
+    assert rows_read.value == 400
+
+
+def test_slices_are_sized_from_a_thin_sample(spark):
+    rows = spark.range(400_000).selectExpr("id AS seq", "if(id % 3 = 0, -1, id % 5000) AS key")
+    with settings(spark, {MIN_ROWS_SETTING: "50000", MAX_ROWS_SETTING: "50000"}):
+        scanned = slice_events(rows, ["seq"], ["key"]).scan(before=scans.previous("seq"))
+    tasks = values(scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("before")))
+    assert max(count for _, count, _ in tasks) < 65_000
+    assert sum(followers for _, _, followers in tasks) == 400_000 - 5_001
+
+
 def test_scans_of_a_series_over_many_calendar_slices(spark):
     rows = _random_rows(Random(2).sample(range(-9_000, 9_000, 60), 200))
     scanned = slice_series(frame(spark, SCHEMA, rows), "event_time", ["key"]).scan(**_all_scans())

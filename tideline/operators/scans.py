@@ -38,13 +38,15 @@ class Scan:
 
     ``within`` is its value counting only the row's own slice. ``summary`` reduces a slice to one
     value, given the sort key. ``carry`` turns the summaries of the other slices into what a slice
-    inherits, and ``combine`` joins a row's own value with that.
+    inherits, and ``combine`` joins a row's own value with that. ``neighbour`` is -1 or 1 if the column
+    needs nothing but the row just before or just after.
     """
 
     within: Callable[[Ordering], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, Ordering], Column]
     combine: Callable[[Column, Column], Column]
+    neighbour: int | None = None
 
 
 def so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
@@ -52,7 +54,8 @@ def so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
-def _neighbour(value: Column | str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Scan:
+def _neighbour(value: Column | str, step: int) -> Scan:
+    shift, edge = (F.lag, F.max_by) if step < 0 else (F.lead, F.min_by)
     # The struct keeps a neighbour whose value is null apart from no neighbour at all.
     boxed = F.named_struct(F.lit("value"), value)
     return Scan(
@@ -60,17 +63,18 @@ def _neighbour(value: Column | str, shift: Callable[..., Column], edge: Callable
         summary=lambda sort_key: edge(boxed, sort_key),
         carry=lambda summary, slices: shift(summary).over(slices.forward),
         combine=lambda own, carried: F.coalesce(own, carried)["value"],
+        neighbour=step,
     )
 
 
 def previous(value: Column | str) -> Scan:
     """``value`` in the row just before; null in the first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    return _neighbour(value, -1)
 
 
 def following(value: Column | str) -> Scan:
     """``value`` in the row just after; null in the last row."""
-    return _neighbour(value, F.lead, F.min_by)
+    return _neighbour(value, 1)
 
 
 def last_known(value: Column) -> Scan:

@@ -37,6 +37,7 @@ _MAX_SAMPLES = 32 * _MAX_SLICES
 _SERIES_SLICE_MILLIS = 600_000
 _KEY_HASH = "_key_hash"
 _SORT_KEY = "_sort_key"
+_SIDE = "_side"
 
 
 @dataclass(frozen=True)
@@ -108,10 +109,29 @@ class SlicedRows:
 
 @dataclass(frozen=True)
 class _EvenSlices(SlicedRows):
-    """``count`` slices of about equal size, one per task. ``is_cut`` selects the keys that a cut passes through."""
+    """``count`` slices of about equal size, one per task. ``is_cut`` selects the keys that a cut passes through.
+
+    ``is_border`` selects the row at each cut. It is None where the cuts may not name their rows exactly.
+    """
 
     count: int
     is_cut: Column
+    is_border: Column | None
+
+    def scan(self, **scans: Scan) -> DataFrame:
+        """The rows with one more column per scan.
+
+        Scans of one neighbour need no summaries. The row at a cut goes to the slices on both sides, so that
+        any two neighbours meet in one of them, and only the copy that has met its own neighbour is kept.
+        """
+        neighbours = {scan.neighbour for scan in scans.values()}
+        if self.is_border is None or neighbours not in ({-1}, {1}):
+            return super().scan(**scans)
+        (kept_side,), side = neighbours, F.col(_SIDE)
+        copied = self.rows.withColumn(_SIDE, F.explode_outer(F.when(self.is_border, F.lit([-1, 1]))))
+        overlapping = copied.withColumn(SLICE, F.col(SLICE) + F.least(side, F.lit(0)))
+        scanned = self._scan_within(overlapping.repartitionById(self.count, SLICE), scans)
+        return _inherit_nothing(scanned.where(side.isNull() | (side == kept_side)), scans).drop(SLICE, _SIDE)
 
     def spread(self) -> DataFrame:
         return self.rows.repartitionById(self.count, SLICE)
@@ -132,7 +152,11 @@ class _SingleSlice(SlicedRows):
         return self.rows.coalesce(1)
 
     def _inherit(self, local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        return local.withColumns({name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()})
+        return _inherit_nothing(local, scans)
+
+
+def _inherit_nothing(local: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    return local.withColumns({name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()})
 
 
 def fits_single_slice(spark: SparkSession, row_count: int) -> bool:
@@ -160,19 +184,25 @@ def slice_series(rows: DataFrame, time: str, keys: Sequence[str] = ()) -> Sliced
 def slice_events(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> SlicedRows:
     """Cut raw rows into slices of about equal size, through hot keys and tied times alike.
 
-    The cuts are quantiles of a sample of the sort key, which costs two narrow passes over ``rows``.
+    The cuts are quantiles of a sample of the sort key, which costs one narrow pass over ``rows``.
     The sample decides only how even the slices are, never the result. Unlike the bounds of
     ``repartitionByRange``, the cuts are literals in the plan. Every branch of the plan and every
     retried task therefore agrees on a row's slice, and the rows need not be saved in between. They
     must only be the same each time that they are computed.
     """
     _check_table(rows)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    # The hash skips nulls, so without the flags (null, 1) and (1, null) would be one key.
+    key_hash = F.xxhash64(*keys, *map(F.isnull, keys)) if keys else F.lit(0)
     place = [F.unix_micros(name).alias(name) if _is_instant(rows, name) else name for name in order]
-    keyed = rows.withColumns({_SORT_KEY: F.struct(key_hash.alias(_KEY_HASH), *place), SLICE: F.lit(0)})
-    cuts = _sample_cuts(keyed.select(_SORT_KEY))
-    sliced = _count_cuts_below(keyed, [text for _, text in cuts]).drop(_SORT_KEY)
-    return _EvenSlices(sliced, keys, order, len(cuts) + 1, key_hash.isin(sorted({cut_key for cut_key, _ in cuts})))
+    sort_key = F.struct(key_hash.alias(_KEY_HASH), *place)
+    keyed = rows.withColumns({_SORT_KEY: sort_key, SLICE: F.lit(0)})
+    key_type = keyed.schema[_SORT_KEY].dataType
+    hash_by_cut = _sample_cuts(keyed.select(_SORT_KEY))
+    cuts, is_cut = list(hash_by_cut), key_hash.isin(sorted(set(hash_by_cut.values())))
+    # Only integers are sure to come back from JSON unchanged.
+    is_exact = all(isinstance(field.dataType, T.IntegralType) for field in key_type)
+    is_border = (sort_key == F.get(_cut_array(cuts, key_type), F.col(SLICE) - 1)) if is_exact else None
+    return _EvenSlices(_count_cuts_below(keyed, cuts).drop(_SORT_KEY), keys, order, len(cuts) + 1, is_cut, is_border)
 
 
 def _check_table(rows: DataFrame) -> None:
@@ -188,33 +218,51 @@ def _min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
 
 
-def _slice_count(spark: SparkSession, row_count: int) -> int:
+def _max_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
+
+
+def _slice_count(spark: SparkSession, row_count: float) -> int:
     """Enough slices to keep every shuffle task busy and every slice small."""
-    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(row_count / max_rows, min(tasks, row_count / _min_rows(spark)), 1)
+    wanted = max(row_count / _max_rows(spark), min(tasks, row_count / _min_rows(spark)), 1)
     return min(math.ceil(wanted), _MAX_SLICES)
 
 
-def _sample_cuts(sort_keys: DataFrame) -> list[tuple[int, str]]:
-    """The key hash and JSON text of the sort keys at which the second and later slices begin."""
-    row_count = sort_keys.count()
-    slices = _slice_count(sort_keys.sparkSession, row_count)
-    if slices == 1:
-        return []
+def _sample_cuts(sort_keys: DataFrame) -> dict[str, int]:
+    """The sort keys at which the second and later slices begin, in order and as JSON, each with its key hash.
+
+    One pass draws enough keys for the smallest slices allowed, one in 200 by default. They stay on the
+    executors, where their number tells how many slices are needed, and the cuts are drawn from them.
+    """
+    spark = sort_keys.sparkSession
+    share = min(_SAMPLES_PER_SLICE / min(_min_rows(spark), _max_rows(spark)), 1.0)
+    drawn = sort_keys.sample(share, seed=1).persist()
+    try:
+        drawn_count = drawn.count()
+        slices = _slice_count(spark, drawn_count / share)
+        return _quantiles(drawn, drawn_count, slices) if slices > 1 else {}
+    finally:
+        drawn.unpersist()
+
+
+def _quantiles(sort_keys: DataFrame, row_count: int, slices: int) -> dict[str, int]:
     # One task sorts the sample, whose size is capped whatever the size of the table.
     fraction = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES, row_count) / row_count
     sample = sort_keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
     evenly_spaced = f"transform(sequence(1, {slices - 1}), n -> keys[int(n / {slices} * size(keys))])"
     cuts = sample.where("size(keys) > 0").selectExpr(f"explode({evenly_spaced}) AS cut")
-    return [tuple(row) for row in cuts.selectExpr(f"cut.{_KEY_HASH}", "to_json(cut)").collect()]
+    return dict(cuts.selectExpr("to_json(cut)", f"cut.{_KEY_HASH}").collect())
+
+
+def _cut_array(cuts: Sequence[str], key_type: T.DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(key_type))
 
 
 def _count_cuts_below(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Set ``SLICE`` by binary search: each step compares the sort key with one cut and yields one bit."""
-    cut_type = T.ArrayType(keyed.schema[_SORT_KEY].dataType)
+    key_type = keyed.schema[_SORT_KEY].dataType
     for bit in reversed(range(len(cuts).bit_length())):
-        candidates = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        cut = F.get(F.from_json(F.lit(f"[{candidates}]"), cut_type), SLICE)
+        cut = F.get(_cut_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type), SLICE)
         keyed = keyed.withColumn("_cut", cut).withColumn(SLICE, F.expr(f"2 * {SLICE} + if({_SORT_KEY} >= _cut, 1, 0)"))
     return keyed.drop("_cut")
