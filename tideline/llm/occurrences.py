@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.llm.arrays import Batches, bounds_of, ranges, run_heads
+from tideline.llm.arrays import Batches, bounds_of, owners_of, ranges, run_heads
 from tideline.llm.frames import salted_join, store
 
+# Spark reads 4,096 rows of a table at once however long their lists are, so a row lists at most so many places.
+_PLACES_PER_ROW = 128
+
 
 def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences whose ``key`` is found in at least ``min_documents`` documents.
@@ -22,7 +25,7 @@ def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     and position.
 
     Rows are range-partitioned by all three, so a frequent key spreads over as many tasks as it fills.
-    The sorted rows stream by in batches, and each run of one key becomes one row. A run inside a batch
+    The sorted rows stream by in batches, and each run of one key is stored as short lists. A run inside a batch
     is decided there. The two at its edges may go on elsewhere, and are settled with the others of their key.
     """
     order = ["key", "doc_id", "position"]
@@ -42,9 +45,9 @@ def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _runs(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
-    """The runs of a sorted batch that have enough documents or lie at an edge.
+    """The runs of a sorted batch that have enough documents or lie at an edge, a long one in several rows.
 
-    Only the latter have ``witnesses``: as many of their documents as it takes to show that there are enough.
+    Only edge runs have ``witnesses``: as many of their documents as it takes to show that there are enough.
     """
     new_key = run_heads(batch["key"])
     new_document = new_key | run_heads(batch["doc_id"])
@@ -52,15 +55,18 @@ def _runs(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
     document_bounds = bounds_of(new_document)[bounds]
     documents = np.diff(document_bounds)
     at_edge = (bounds[:-1] == 0) | (bounds[1:] == len(batch))
-    kept = np.flatnonzero(at_edge | (documents >= min_documents))
-    sizes, witnesses = np.diff(bounds)[kept], (at_edge * np.minimum(documents, max(min_documents, 1)))[kept]
+    row_counts = -(-np.diff(bounds) // _PLACES_PER_ROW) * (at_edge | (documents >= min_documents))
+    kept = owners_of(row_counts)
+    starts = bounds[kept] + _PLACES_PER_ROW * ranges(0, row_counts)
+    sizes = np.minimum(bounds[kept + 1] - starts, _PLACES_PER_ROW)
+    witnesses = (at_edge * np.minimum(documents, max(min_documents, 1)))[kept]
     places = batch.drop_columns("key").to_struct_array()
     witness_ids = batch["doc_id"].filter(new_document).take(ranges(document_bounds[kept], witnesses))
     return pa.record_batch(
         {
             "key": batch["key"].take(bounds[kept]),
             "first": places.take(bounds[kept]),
-            "places": pa.ListArray.from_arrays(bounds_of(sizes), places.take(ranges(bounds[kept], sizes))),
+            "places": pa.ListArray.from_arrays(bounds_of(sizes), places.take(ranges(starts, sizes))),
             "witnesses": pa.ListArray.from_arrays(bounds_of(witnesses), witness_ids),
         }
     )
