@@ -75,6 +75,23 @@ def test_earlier_fragments_cannot_hide_a_verbatim_repeat(spark):
     assert found == [(doc_id, 20, 80, 196, 1.0) for doc_id in range(197, 496)]
 
 
+def test_earlier_phrases_cannot_hide_an_edited_repeat(spark):
+    random, phrases, originals, copies = Random(5), [], [], []
+    for number in range(30):
+        passage, place = prose(random, 70), random.randrange(25, 45)
+        phrases += [prose(random, 25) + passage[start : start + 12] + prose(random, 25) for start in range(59)]
+        removed, added = [(1, 1), (1, 0), (0, 1)][number % 3]
+        changed = passage[:place] + prose(random, added) + passage[place + removed :]
+        originals.append(prose(random, 20) + passage + prose(random, 20))
+        copies.append(prose(random, number) + changed + prose(random, 10))
+    found = values(repeated_passages(corpus(spark, _texts(phrases + originals + copies))))
+    sources = enumerate(copies, start=len(phrases))
+    assert [span[:4] for span in found] == [
+        (source + 30, source - len(phrases), len(copy) - 10, source) for source, copy in sources
+    ]
+    assert all(0.8 <= span[4] < 1 for span in found)
+
+
 def test_all_verbatim_repeats_are_covered_and_nothing_without_a_similar_source(spark):
     random, search, documents = Random(4), CompactWindows(min_words=16, shingle_words=2, threshold=0.75), []
     for _ in range(40):

@@ -14,6 +14,7 @@ from tideline.llm.arrays import (
     Batches,
     bounds_of,
     columns,
+    distinct,
     find,
     mix,
     owners_of,
@@ -23,11 +24,15 @@ from tideline.llm.arrays import (
     run_heads,
     whole_runs,
 )
-from tideline.llm.words import split_words
+from tideline.llm.words import Words, split_words
 
 WINDOW_COLUMNS = "key long, doc_id long, position int, last int, end int"
 CANDIDATE_COLUMNS = "doc_id long, position int, end int, source_id long, source_position int, source_end int"
-FINDING_COLUMNS = "doc_id long, start_word long, end_word long, source_id long, similarity double, key binary"
+FINDING_COLUMNS = (
+    "doc_id long, start_word long, end_word long, source_id long, similarity double, key binary, "
+    "anchor struct<key: long, position: int, end: int>"
+)
+_ANCHOR = pa.struct({"key": pa.int64(), "position": pa.int32(), "end": pa.int32()})
 
 # The low bits of a window's key say which hash function made it.
 _LANE_BITS = 63
@@ -94,13 +99,13 @@ class CompactWindows:
         """Sweep each document's shared windows in order, and give the byte ranges that are worth verifying.
 
         A range has a source where enough windows overlap whose first occurrences overlap too, in one earlier
-        document. A range without a source is contested: all its min-hashes occur elsewhere, and too few of
-        them occur here first for a later copy to be sure of being led here.
+        document. A range without a source is contested: enough of its min-hashes occur elsewhere for a match, and
+        some of them occur there first, so that a later copy cannot be sure of being led here.
         """
         for batch in whole_runs(batches, "doc_id"):
             key, doc, position, last, end = columns(batch, "key", "doc_id", "position", "last", "end")
             firsts = pa.RecordBatch.from_struct_array(batch["first"])
-            source, source_position, source_last, source_end = columns(firsts, "doc_id", "position", "last", "end")
+            source, source_position, source_last = columns(firsts, "doc_id", "position", "last")
             document = np.cumsum(run_heads(doc))
 
             # Where each window begins, the latest window of every hash function.
@@ -115,37 +120,26 @@ class CompactWindows:
                 agrees = cites & (sources == sources[lane]) & (starts <= starts[lane]) & (lasts >= starts[lane])
                 agreed[latest[agrees & (agrees.sum(0) >= self.min_shared)]] = True
 
-            rows = np.flatnonzero(agreed)
-            rows = rows[np.lexsort((source_position[rows], source[rows], document[rows]))]
-            pair = np.cumsum(run_heads(document[rows]) | run_heads(source[rows]))
-            stretch = np.cumsum(_island_heads(pair, source_position[rows], source_end[rows]))
-            rows = rows[np.lexsort((position[rows], stretch))]
-            heads = np.flatnonzero(_island_heads(stretch, position[rows], end[rows]))
-            cited = pa.record_batch(
-                {
-                    "doc_id": doc[rows[heads]],
-                    "position": position[rows[heads]],
-                    "end": np.maximum.reduceat(end[rows], heads),
-                    "source_id": source[rows[heads]],
-                    "source_position": np.minimum.reduceat(source_position[rows], heads),
-                    "source_end": np.maximum.reduceat(source_end[rows], heads),
-                }
-            )
+            cited = _cited_ranges(batch.filter(agreed))
             yield cited
 
             is_first = (source == doc) & (source_position == position)
-            rows = np.flatnonzero(is_open.all(0) & (is_first[latest].sum(0) < self.min_shared))
-            reach = end[latest[:, rows]].min(0)
+            rows = np.flatnonzero((is_open.sum(0) >= self.min_shared) & (is_open & ~is_first[latest]).any(0))
+            reach = np.sort(end[latest[:, rows]] * is_open[:, rows], axis=0)[-self.min_shared]
             heads = np.flatnonzero(_island_heads(document[rows], position[rows], reach))
-            contested = [doc[rows[heads]], position[rows[heads]], np.maximum.reduceat(reach, heads)]
-            no_source = [pa.nulls(len(heads), field.type) for field in list(cited.schema)[3:]]
-            yield pa.record_batch(contested + no_source, schema=cited.schema)
+            ends = np.maximum.reduceat(reach, heads)
+            yield _padded(cited.schema, doc_id=doc[rows[heads]], position=position[rows[heads]], end=ends)
+
+    def join_anchors(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The byte ranges to verify around each document's anchors, all of which an earlier document has too."""
+        return map(_cited_ranges, whole_runs(batches, "doc_id"))
 
     def verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Check each text's ``candidates`` against the ``excerpt`` of their sources.
 
-        Yields the matching spans, and a 128-bit ``key`` for each contested passage that is not known to be a
-        verbatim copy. Joining those keys finds the copies that first occurrences in third documents have hidden.
+        Yields the matching spans, and two more ways to each contested passage that is not known to be a verbatim
+        copy, for the copies that first occurrences in third documents have hidden: its 128-bit ``key`` leads to
+        the verbatim ones, and an ``anchor`` in either half to the edited ones.
         """
         for batch in portions(batches):
             words = split_words(batch["text"])
@@ -170,6 +164,7 @@ class CompactWindows:
                     "source_id": candidates["source_id"].take(cited[match]),
                     "similarity": similarity,
                     "key": pa.nulls(len(match), pa.binary()),
+                    "anchor": pa.nulls(len(match), _ANCHOR),
                 }
             )
             yield spans
@@ -179,10 +174,30 @@ class CompactWindows:
             in_doubt[places[verbatim]] = False
             starts = np.flatnonzero(in_doubt)
             text = np.searchsorted(bounds, starts, "right") - 1
-            keys = np.column_stack([self._fingerprints(tokens, starts, factor) for factor in (GOLDEN, _SCRAMBLE)])
-            unknown = [pa.nulls(len(starts), field.type) for field in list(spans.schema)[2:5]]
-            packed = pack(keys, 2 * np.arange(len(starts) + 1))
-            yield pa.record_batch([batch["doc_id"].take(text), starts - bounds[text], *unknown, packed], spans.schema)
+            keys = [self._fingerprints(tokens, starts, self.span, factor) for factor in (GOLDEN, _SCRAMBLE)]
+            packed = pack(np.column_stack(keys), 2 * np.arange(len(starts) + 1))
+            yield _padded(spans.schema, doc_id=batch["doc_id"].take(text), start_word=starts - bounds[text], key=packed)
+
+            text, anchors = self._anchors(words, tokens, bounds, starts)
+            yield _padded(spans.schema, doc_id=batch["doc_id"].take(text), anchor=anchors)
+
+    def _anchors(self, words: Words, tokens: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple:
+        """The text of each anchor of the passages at ``starts``, and its key with the bytes of the passages around it.
+
+        An edit leaves one half of a passage intact. A half's anchor is its min-hash over runs of two thirds of its
+        tokens, 18 words by default: unlike a shingle, too long to recur by chance however large the corpus is.
+        """
+        half = max(1, self.min_words // 2 - self.shingle_words + 1)
+        length = max(1, 2 * half // 3)
+        runs = distinct(np.concatenate([starts, starts + self.span - half]))[:, None] + np.arange(half - length + 1)
+        chosen = distinct(runs[:, 0] + self._fingerprints(tokens, runs, length).argmin(1))
+        text = np.searchsorted(bounds, chosen, "right") - 1
+        word, origin = words.bounds[text] + chosen - bounds[text], words.text_starts[text]
+        first = np.maximum(word + length - self.span, words.bounds[text])
+        last = np.minimum(word + self.min_words, words.bounds[text + 1]) - 1
+        key = self._fingerprints(tokens, chosen, length).view(np.int64)
+        around = [(offsets - origin).astype(np.int32) for offsets in (words.starts[first], words.ends[last])]
+        return text, pa.StructArray.from_arrays([key, *around], fields=list(_ANCHOR))
 
     def _align(self, own: np.ndarray, own_bounds: np.ndarray, theirs: np.ndarray, their_bounds: np.ndarray) -> tuple:
         """Match the passages in each segment of ``own`` tokens with those in the same segment of ``theirs``.
@@ -200,7 +215,8 @@ class CompactWindows:
         first, last = shared[shared_before[starts]], shared[shared_before[starts + self.span] - 1]
         segment = segment[starts]
 
-        is_verbatim = find(self._fingerprints(own, starts), self._fingerprints(theirs, their_starts)) >= 0
+        known = self._fingerprints(theirs, their_starts, self.span)
+        is_verbatim = find(self._fingerprints(own, starts, self.span), known) >= 0
         aligned = partner[first] - (first - starts)
         opposite = np.clip(aligned, their_bounds[segment], their_bounds[segment + 1] - self.span)
         similarity, edited = np.ones(len(starts)), np.flatnonzero(~is_verbatim)
@@ -222,10 +238,12 @@ class CompactWindows:
         lowest = np.minimum.reduceat(np.where(overhangs, highest[span], similarity), heads)
         return starts[is_verbatim], segment[rows[heads]][long], begin[long], stop[long], lowest[long]
 
-    def _fingerprints(self, tokens: np.ndarray, starts: np.ndarray, factor: np.uint64 = GOLDEN) -> np.ndarray:
-        """A hash of all the words of the passages at ``starts``."""
-        hashes = np.zeros(len(starts), np.uint64)
-        for offset in [*range(0, self.span - 1, self.shingle_words), self.span - 1]:
+    def _fingerprints(
+        self, tokens: np.ndarray, starts: np.ndarray, length: int, factor: np.uint64 = GOLDEN
+    ) -> np.ndarray:
+        """A hash of all the words of the ``length`` tokens from each of ``starts``."""
+        hashes = np.zeros(starts.shape, np.uint64)
+        for offset in [*range(0, length - 1, self.shingle_words), length - 1]:
             hashes *= factor
             hashes += tokens[offset:][starts]
         return hashes
@@ -252,6 +270,34 @@ def cartesian_windows(ranks: np.ndarray, bounds: np.ndarray, span: int) -> np.nd
     return np.concatenate(levels, axis=1)
 
 
+def _cited_ranges(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Unite the windows of a document that touch both in their own text and where they occur ``first``."""
+    doc, position, end = columns(windows, "doc_id", "position", "end")
+    firsts = pa.RecordBatch.from_struct_array(windows["first"])
+    source, source_position, source_end = columns(firsts, "doc_id", "position", "end")
+    rows = np.lexsort((source_position, source, doc))
+    pair = np.cumsum(run_heads(doc[rows]) | run_heads(source[rows]))
+    stretch = np.cumsum(_island_heads(pair, source_position[rows], source_end[rows]))
+    rows = rows[np.lexsort((position[rows], stretch))]
+    heads = np.flatnonzero(_island_heads(stretch, position[rows], end[rows]))
+    return pa.record_batch(
+        {
+            "doc_id": doc[rows[heads]],
+            "position": position[rows[heads]],
+            "end": np.maximum.reduceat(end[rows], heads),
+            "source_id": source[rows[heads]],
+            "source_position": np.minimum.reduceat(source_position[rows], heads),
+            "source_end": np.maximum.reduceat(source_end[rows], heads),
+        }
+    )
+
+
+def _padded(schema: pa.Schema, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows of documents with the ``given`` columns, and nulls in the others of the ``schema``."""
+    size = len(given["doc_id"])
+    return pa.record_batch([given.get(field.name, pa.nulls(size, field.type)) for field in schema], schema=schema)
+
+
 def _island_heads(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of some intervals, sorted by group number and start, touch no earlier one of their group."""
     apart = groups.astype(np.int64) << 32

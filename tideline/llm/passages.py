@@ -24,8 +24,9 @@ def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()
     smallest id that a part of the span was verified against) and ``similarity`` (the lowest of its passages).
 
     Each window is joined with the first window of equal min-hash, so the work is linear however often a
-    passage repeats. Every verbatim repeat of a passage is found, by fingerprints where first windows lead
-    astray. An edited repeat is found if enough of its min-hashes occur first in its source.
+    passage repeats. Where first windows may lead astray, as common phrases do in a large corpus, fingerprints find
+    every verbatim repeat, and anchors of 18 words the edited ones. So an edited repeat that shares enough min-hashes
+    with its source stays hidden only if yet earlier documents quote that much of it wherever it has an anchor.
 
     Words are compared with A-Z in lower case. Repeats within one document, first occurrences, and null, empty or
     short texts give no rows. Of equal texts, the smallest id is the source. Rows without an id are left out and
@@ -33,17 +34,23 @@ def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()
     """
     texts = texts_of(docs)
     windows = shared_occurrences(texts.mapInArrow(search.cut, WINDOW_COLUMNS), min_documents=2)
-    in_order = windows.repartition("doc_id").sortWithinPartitions("doc_id", "position")
-    candidates = store(in_order.mapInArrow(search.join_intervals, CANDIDATE_COLUMNS), "candidates")
+    candidates = store(_by_document(windows).mapInArrow(search.join_intervals, CANDIDATE_COLUMNS), "candidates")
+    texts = _involved_texts(candidates, texts)
     findings = store(_with_texts(candidates, texts).mapInArrow(search.verify, FINDING_COLUMNS), "findings")
 
+    anchors = shared_occurrences(findings.where("anchor IS NOT NULL").select("doc_id", "anchor.*"), min_documents=2)
+    repeats = _by_document(anchors.where("doc_id != first.doc_id"))
+    anchored = store(repeats.mapInArrow(search.join_anchors, CANDIDATE_COLUMNS), "candidates")
+    edited = _with_texts(anchored, _involved_texts(anchored, texts)).mapInArrow(search.verify, FINDING_COLUMNS)
+
     contested = findings.where("key IS NOT NULL").select("key", "doc_id", F.col("start_word").alias("position"))
     hidden = (
         shared_occurrences(contested, min_documents=2)
         .where("doc_id != first.doc_id")
         .select("doc_id", "position", F.col("position") + search.min_words, "first.doc_id", F.lit(1.0))
     )
-    return _merge_spans(findings.where("key IS NULL").drop("key").union(hidden))
+    verified = findings.union(store(edited, "findings")).where("source_id IS NOT NULL").drop("key", "anchor")
+    return _merge_spans(verified.union(hidden))
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -64,12 +71,21 @@ def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return marked.mapInArrow(cut_out, "doc_id long, text string")
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per document with candidates: its ``text``, and its ``candidates`` with excerpts of their sources."""
+def _by_document(windows: DataFrame) -> DataFrame:
+    return windows.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+
+
+def _involved_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table of the texts on either side of the ``candidates``, with how often each is cited as ``size``."""
     cited = candidates.where("source_id IS NOT NULL")
     mentions = candidates.select("doc_id", F.lit(0).alias("citations")).union(cited.select("source_id", F.lit(1)))
     needed = mentions.groupBy("doc_id").agg(F.sum("citations").alias("size"))
-    involved = store(texts.join(needed, "doc_id"), "involved-texts")
+    return store(texts.select("doc_id", "text").join(needed, "doc_id"), "involved-texts")
+
+
+def _with_texts(candidates: DataFrame, involved: DataFrame) -> DataFrame:
+    """One row per document with candidates: its ``text``, and its ``candidates`` with excerpts of their sources."""
+    cited = candidates.where("source_id IS NOT NULL")
     sources = involved.where("size > 0").withColumnRenamed("doc_id", "source_id")
     excerpt = F.expr("substring(binary(text), source_position + 1, source_end - source_position)")
     quoted = salted_join(cited, sources, "source_id").withColumn("excerpt", excerpt)
