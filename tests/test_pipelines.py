@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Inbox, values
@@ -104,6 +106,36 @@ def test_followers_list_no_history_and_cannot_join_later(clicks, folder, tmp_pat
         chain("newcomer")
 
 
+def test_no_follower_runs_while_a_batch_leaves_the_outbox(spark, clicks, folder, monkeypatch):
+    first, active = append_batches(clicks.stream(), folder), []
+    release = first.sink.output.release
+
+    def watched_release(version: int) -> None:
+        active.append(len(spark.streams.active))
+        release(version)
+
+    monkeypatch.setattr(first.sink.output, "release", watched_release)
+    clicks.add(_events(1))
+    assert first.feeding(append_to_table(first.appended(), f"{folder}/next")).drain().count() == 1
+    assert active == [1]
+
+
+def test_a_follower_reads_its_other_input_while_the_leader_is_silent(spark, clicks, folder, tmp_path):
+    first = append_batches(clicks.stream(), folder)
+    (beats := tmp_path / "beats").mkdir()
+    both = first.appended().select("seq").union(spark.readStream.schema("id long").parquet(str(beats)))
+    chain = first.feeding(append_batches(both, f"{folder}/next"))
+    clicks.add(_events(1))
+    with chain.running("0 seconds") as leader:
+        leader.processAllAvailable()
+        pq.write_table(pa.table({"id": [7]}), tmp_path / "beat.parquet")
+        (tmp_path / "beat.parquet").rename(beats / "beat.parquet")
+        (follower,) = (query for query in spark.streams.active if query.id != leader.id)
+        follower.processAllAvailable()
+    assert chain.result().count() == 2
+    assert spark.streams.active == []
+
+
 def test_only_appended_batches_can_be_followed_and_a_chain_is_not_one_query(clicks, folder):
     with pytest.raises(ValueError, match="can be followed"):
         append_to_table(clicks.stream(), folder).appended()

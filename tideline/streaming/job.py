@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,15 @@ class BatchSink:
     process: Callable[[DataFrame, int], None]
     reuse: bool
     then: Sequence[Callable[[int], None]] = ()
+    storing: Lock = field(default_factory=Lock, compare=False, repr=False)
 
     def __call__(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
+        return stream.writeStream.foreachBatch(self._store_alone)
+
+    def _store_alone(self, batch: DataFrame, batch_id: int) -> None:
+        """Stopping a query does not interrupt Python, so a restarted one waits for the batch that was under way."""
+        with self.storing:
+            self._store(batch, batch_id)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.has(batch_id):
@@ -104,19 +111,17 @@ class StreamJob:
     @contextmanager
     def running(self, interval: Duration | None = None) -> Iterator[StreamingQuery]:
         """:meth:`start` the job and its followers, and stop them all on leaving the block."""
-        with ExitStack() as started:
-            following = [started.enter_context(job.running("0 seconds")) for job in self.followers]
-
-            def let_followers_catch_up() -> None:
-                for query in following:
-                    query.processAllAvailable()
+        followers = _Followers(self.followers)
 
-            def hand_on(batch_id: int) -> None:
-                let_followers_catch_up()
+        def hand_on(batch_id: int) -> None:
+            with followers.paused():
                 self._appended_table().release(batch_id)
 
-            let_followers_catch_up()
-            alone = replace(self.after_each_batch(hand_on), followers=()) if following else self
+        with ExitStack() as started:
+            started.callback(followers.stop)
+            followers.start()
+            followers.catch_up()
+            alone = replace(self.after_each_batch(hand_on), followers=()) if self.followers else self
             own = alone.start(interval)
             started.callback(own.stop)
             yield own
@@ -158,3 +163,35 @@ class StreamJob:
     def _report(self, query: StreamingQuery) -> None:
         if _log.isEnabledFor(logging.INFO) and (last := query.lastProgress):
             _log.info("%s: batch %d, %d rows, %d ms", self.folder, last.batchId, last.numInputRows, last.batchDuration)
+
+
+class _Followers:
+    """The running queries of the jobs that read another's outbox."""
+
+    def __init__(self, jobs: Sequence[StreamJob]):
+        self._jobs = jobs
+        self._queries: list[StreamingQuery] = []
+        self._started = ExitStack()
+        self._changing = Lock()
+
+    def start(self) -> None:
+        self._queries = [self._started.enter_context(job.running("0 seconds")) for job in self._jobs]
+
+    def stop(self) -> None:
+        with self._changing:
+            self._started.close()
+
+    def catch_up(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError("a follower was stopped; the batch stays in the outbox until the next start")
+
+    @contextmanager
+    def paused(self) -> Iterator[None]:
+        """Catch up, and stay stopped within the block: a query fails if a folder goes while it lists its input."""
+        with self._changing:
+            self.catch_up()
+            self._started.close()
+            yield
+            self.start()
