@@ -58,6 +58,16 @@ def test_a_family_larger_than_a_leaf_loses_no_link(spark, monkeypatch, max_steps
     assert values(near_duplicates(corpus(spark, texts), ChosenPath(0.85, leaf_size=32))) == _expected(texts, "0.85")
 
 
+def test_copies_that_resemble_only_their_original_stay_with_it_in_deep_trees(spark):
+    random, families = Random(4), []
+    for _ in range(4):
+        # A copy shares 171 of 201 shingles with its original, which comes last and so is never a pivot.
+        original = prose(random, 190)
+        families.append([*(edited(random, original, random.sample(range(5, 185, 5), 3)) for _ in range(150)), original])
+    texts = dict(enumerate(" ".join(words) for family in families for words in family))
+    assert values(near_duplicates(corpus(spark, texts), ChosenPath(0.85, leaf_size=16))) == _expected(texts, "0.85")
+
+
 @pytest.mark.parametrize("recall", [0.5, 0.9, 0.999])
 def test_pairs_at_the_threshold_share_a_node_as_often_as_asked(recall):
     random, join, pairs = Random(3), ChosenPath(0.8, recall=recall), 1_000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -31,6 +32,18 @@ def _verbatim(texts: dict, length: int) -> set[tuple[int, int]]:
     return _covered(spans)
 
 
+def _with_similar_source(documents: list[list[str]]) -> set[int]:
+    """The documents with a passage that is similar to one of an earlier document, by comparing all that overlap."""
+    whole = [shingles_of(words) for words in documents]
+    passages = [[shingles_of(words[start : start + 50]) for start in range(len(words) - 49)] for words in documents]
+    return {
+        later
+        for earlier, later in combinations(range(len(documents)), 2)
+        if len(whole[earlier] & whole[later]) >= 0.8 * 46
+        and any(len(one & other) >= 0.8 * len(one | other) for one in passages[earlier] for other in passages[later])
+    }
+
+
 @pytest.mark.parametrize("vocabulary", [1, 3, 10**4])
 def test_windows_hold_each_passage_once_and_equal_passages_get_equal_keys(vocabulary):
     random, search = Random(1), CompactWindows(min_words=12, shingle_words=3, hashes=2, min_shared=1)
@@ -92,6 +105,31 @@ def test_earlier_phrases_cannot_hide_an_edited_repeat(spark):
     assert all(0.8 <= span[4] < 1 for span in found)
 
 
+def test_earlier_boilerplate_cannot_hide_an_edited_repeat(spark):
+    random, fragments, originals, copies = Random(6), [], [], []
+    for length in [25, 30, 35, 40] * 5:
+        passage = prose(random, 60)
+        for start in [*range(0, 61 - length, 5)] * 3:
+            fragments.append(prose(random, 30) + passage[start : start + length] + prose(random, 30))
+        originals.append(prose(random, 20) + passage + prose(random, 20))
+        copies.append(prose(random, 10) + edited(random, passage, [30]) + prose(random, 10))
+    documents = fragments + originals + copies
+    found = values(repeated_passages(corpus(spark, _texts(documents))))
+    assert found == [(source + 20, 10, 70, source, 41 / 51) for source in range(len(fragments), len(fragments) + 20)]
+    assert {span[0] for span in found} == _with_similar_source(documents)
+
+
+def test_an_edited_repeat_is_found_among_many_holders_that_just_fail(spark):
+    random = Random(7)
+    passage = prose(random, 50)
+    # Each decoy has a twin, so that none of its tokens is its own and it stays a holder to be tried.
+    decoys = [prose(random, 6) + passage[3:47] + prose(random, 6) for _ in range(60)]
+    ends = [prose(random, 6) + part + prose(random, 6) for part in (passage[:44], passage[6:])]
+    documents = [*(ends + decoys) * 2, passage, edited(random, passage, [25])]
+    found = values(repeated_passages(corpus(spark, _texts(documents))))
+    assert found[-1] == (len(documents) - 1, 0, 50, len(documents) - 2, 41 / 51)
+
+
 def test_all_verbatim_repeats_are_covered_and_nothing_without_a_similar_source(spark):
     random, search, documents = Random(4), CompactWindows(min_words=16, shingle_words=2, threshold=0.75), []
     for _ in range(40):

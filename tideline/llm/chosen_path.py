@@ -27,9 +27,10 @@ from tideline.llm.arrays import (
 )
 from tideline.llm.words import split_words
 
+PLANNED_STEPS = 2
+
 _MINHASHES = 128
 _LEVELS_PER_STEP = 4
-_PLANNED_LEVELS = 8
 _BYTES_PER_WEIGHT = 8192
 _MATRIX_CELLS = 1 << 22
 
@@ -40,9 +41,8 @@ class ChosenPath:
 
     Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at
     least ``threshold``. Enough trees are grown that a pair exactly at the threshold is found with the
-    probability ``recall``, provided that its nodes are small after eight levels; more similar pairs are
-    found more surely. A node is small if it has at most ``leaf_size`` documents, where a long one counts
-    once per 8 KB.
+    probability ``recall``, however deep they get; more similar pairs are found more surely. A node is a leaf
+    if it has at most ``leaf_size`` documents, where a long one counts once per 8 KB.
     """
 
     threshold: float = 0.8
@@ -59,15 +59,20 @@ class ChosenPath:
         return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 10))
 
     def trees(self) -> int:
-        """How many independent trees reach the target recall."""
-        agreeing = np.arange(self.min_agreement(), _MINHASHES + 1)
-        fewest, chance_of_more = divmod(1 / self.threshold, 1)
-        together = np.ones(len(agreeing))
-        for _ in range(_PLANNED_LEVELS):
-            parted = 1 - agreeing / _MINHASHES * together
-            together = 1 - parted**fewest * (1 - chance_of_more + chance_of_more * parted)
-        chances = self._agreement_chances()[agreeing]
-        return next(trees for trees in count(1) if chances @ (1 - (1 - together) ** trees) >= self.recall)
+        """How many independent trees reach the target recall, if their nodes end within the planned steps."""
+        parted = self._parted(PLANNED_STEPS)
+        return next(trees for trees in count(1) if self._found(parted**trees) > self.recall)
+
+    def extra_trees(self, steps: int) -> int:
+        """How many more trees, of ``steps`` steps, the documents need whose nodes outlast the planned steps.
+
+        A pair that the first trees part only after those steps has both its documents among them. So it is
+        missed only if every extra tree parts it too.
+        """
+        parted = self._parted(steps)
+        early = self._parted(PLANNED_STEPS) ** self.trees()
+        late = parted ** self.trees() - early
+        return next(trees for trees in count() if self._found(early + late * parted**trees) >= self.recall)
 
     def sketch(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Each text's number of shingles, a 128-bit digest of their set, its min-hashes and its weight in a node."""
@@ -143,6 +148,19 @@ class ChosenPath:
             hashes, bounds = split_words(part["text"]).shingles(self.shingle_words)
             yield from (distinct(hashes[start:end]) for start, end in pairwise(bounds))
 
+    def _parted(self, steps: int) -> np.ndarray:
+        """For each number of equal min-hashes, the chance that a pair shares no node of a tree after ``steps``."""
+        fewest, chance_of_more = divmod(1 / self.threshold, 1)
+        parted = np.zeros(_MINHASHES + 1)
+        for _ in range(steps * _LEVELS_PER_STEP):
+            in_child = 1 - np.arange(_MINHASHES + 1) / _MINHASHES * (1 - parted)
+            parted = in_child**fewest * (1 - chance_of_more + chance_of_more * in_child)
+        return parted
+
+    def _found(self, parted: np.ndarray) -> float:
+        """The chance that a pair at the threshold passes the screen and is not ``parted``."""
+        return (self._agreement_chances() * (1 - parted))[self.min_agreement() :].sum()
+
     def _agreement_chances(self) -> np.ndarray:
         """The distribution of the number of equal min-hashes of a pair at the threshold."""
         same, total = self.threshold, _MINHASHES

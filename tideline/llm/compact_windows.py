@@ -22,17 +22,18 @@ from tideline.llm.arrays import (
     portions,
     ranges,
     run_heads,
+    unpack,
     whole_runs,
 )
 from tideline.llm.words import Words, split_words
 
 WINDOW_COLUMNS = "key long, doc_id long, position int, last int, end int"
 CANDIDATE_COLUMNS = "doc_id long, position int, end int, source_id long, source_position int, source_end int"
-FINDING_COLUMNS = (
-    "doc_id long, start_word long, end_word long, source_id long, similarity double, key binary, "
-    "anchor struct<key: long, position: int, end: int>"
+FINDING_COLUMNS = "doc_id long, start_word long, end_word long, source_id long, similarity double, tokens array<long>"
+LEAD_COLUMNS = (
+    "doc_id long, key long, set_size int, max_partner int, position int, end int, "
+    "start_word long, end_word long, fingerprint binary"
 )
-_ANCHOR = pa.struct({"key": pa.int64(), "position": pa.int32(), "end": pa.int32()})
 
 # The low bits of a window's key say which hash function made it.
 _LANE_BITS = 63
@@ -41,6 +42,8 @@ _LOW_BITS = np.uint64(2**32 - 1)
 _SCRAMBLE = np.uint64(0x9E3779B1)
 _UNSCRAMBLE = np.uint64(pow(0x9E3779B1, -1, 2**32))
 _COMPARED_AT_ONCE = 1 << 14
+# Keeps rounding from ruling out a pair that is exactly at the threshold.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -131,15 +134,14 @@ class CompactWindows:
             yield _padded(cited.schema, doc_id=doc[rows[heads]], position=position[rows[heads]], end=ends)
 
     def join_anchors(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The byte ranges to verify around each document's anchors, all of which an earlier document has too."""
+        """The byte ranges to verify around each document's anchors, each paired with an earlier holder as ``first``."""
         return map(_cited_ranges, whole_runs(batches, "doc_id"))
 
     def verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Check each text's ``candidates`` against the ``excerpt`` of their sources.
 
-        Yields the matching spans, and two more ways to each contested passage that is not known to be a verbatim
-        copy, for the copies that first occurrences in third documents have hidden: its 128-bit ``key`` leads to
-        the verbatim ones, and an ``anchor`` in either half to the edited ones.
+        Yields the matching spans, and the ``tokens`` of each stretch of contested passages that are not known to
+        be verbatim copies. Among those lie the matches that first occurrences in third documents have hidden.
         """
         for batch in portions(batches):
             words = split_words(batch["text"])
@@ -163,8 +165,7 @@ class CompactWindows:
                     "end_word": first_word[cited[match]] + stop,
                     "source_id": candidates["source_id"].take(cited[match]),
                     "similarity": similarity,
-                    "key": pa.nulls(len(match), pa.binary()),
-                    "anchor": pa.nulls(len(match), _ANCHOR),
+                    "tokens": pa.nulls(len(match), pa.list_(pa.int64())),
                 }
             )
             yield spans
@@ -172,32 +173,112 @@ class CompactWindows:
             in_doubt = np.zeros(len(tokens), bool)
             in_doubt[ranges(first_token[~has_source], sizes[~has_source] - self.span + 1)] = True
             in_doubt[places[verbatim]] = False
-            starts = np.flatnonzero(in_doubt)
-            text = np.searchsorted(bounds, starts, "right") - 1
-            keys = [self._fingerprints(tokens, starts, self.span, factor) for factor in (GOLDEN, _SCRAMBLE)]
-            packed = pack(np.column_stack(keys), 2 * np.arange(len(starts) + 1))
-            yield _padded(spans.schema, doc_id=batch["doc_id"].take(text), start_word=starts - bounds[text], key=packed)
+            places = self._places(np.flatnonzero(in_doubt))
+            text = np.searchsorted(bounds, places, "right") - 1
+            heads = np.flatnonzero(run_heads(text) | run_heads(places - np.arange(len(places))))
+            stretches = pa.ListArray.from_arrays(np.append(heads, len(places)), tokens[places].view(np.int64))
+            ids, start_word = batch["doc_id"].take(text[heads]), places[heads] - bounds[text[heads]]
+            yield _padded(spans.schema, doc_id=ids, start_word=start_word, tokens=stretches)
+
+    def leads(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The ways to each text's contested passages, given the ``positions`` of the tokens that other texts share.
+
+        ``origins`` has the first document of each such token. A passage of shared tokens only gives a 128-bit
+        ``fingerprint``, which leads to its verbatim copies. The other rows are anchors, which lead to the edited
+        ones: a token as ``key``, the bytes to compare, and the words that an earlier document could match, if any.
+        """
+        for batch in portions(batches):
+            words = split_words(batch["text"])
+            tokens, bounds = words.shingles(self.shingle_words)
+            text, ids = owners_of(np.diff(bounds)), batch["doc_id"].to_numpy()
+            positions, listed = unpack(batch["positions"], np.int32)
+            places = np.repeat(bounds[:-1], np.diff(listed)) + positions
+            is_shared, origins = np.zeros(len(tokens), bool), ids[text]
+            is_shared[places], origins[places] = True, unpack(batch["origins"], np.int64)[0]
+
+            own = tokens + text.astype(np.uint64)
+            is_unique = ~is_shared & (find(own, own) == np.arange(len(own)))
+            starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - self.span + 1, 0))
+            starts = starts[self._counts(is_unique, starts) <= (1 - self.threshold) * self.span + _SLACK]
+            starts = starts[self._matchable(is_shared, text, starts)[1] > 0]
+            if not len(starts):
+                continue
+            begin, stop = self._matchable(origins < ids[text], text, starts)
+
+            passage, *traits = self._prefixes(tokens, is_shared, origins, starts)
+            traits = np.stack([text[starts[passage]], *traits, stop[passage] > 0])
+            order = np.lexsort((passage, *traits))
+            passage, traits = passage[order], traits[:, order]
+            kind = np.cumsum(np.any([run_heads(trait) for trait in traits], axis=0))
+            heads = np.flatnonzero(_island_heads(kind, starts[passage], starts[passage] + self.span))
+            owner, key, set_size, max_partner, seeks = traits[:, heads]
+            # A match may need the passages that overlap it to make up a span, so those are compared too.
+            word = starts[passage] + (words.bounds - bounds)[traits[0]]
+            first = np.maximum(word[heads] - self.min_words, words.bounds[owner])
+            last = np.minimum(np.maximum.reduceat(word, heads) + 2 * self.min_words, words.bounds[owner + 1]) - 1
+            anchors = pa.record_batch(
+                {
+                    "doc_id": ids[owner],
+                    "key": key,
+                    "set_size": set_size.astype(np.int32),
+                    "max_partner": max_partner.astype(np.int32),
+                    "position": (words.starts[first] - words.text_starts[owner]).astype(np.int32),
+                    "end": (words.ends[last] - words.text_starts[owner]).astype(np.int32),
+                    "start_word": pa.array(np.minimum.reduceat(begin[passage], heads) - bounds[owner], mask=seeks == 0),
+                    "end_word": pa.array(np.maximum.reduceat(stop[passage], heads) - bounds[owner], mask=seeks == 0),
+                    "fingerprint": pa.nulls(len(heads), pa.binary()),
+                }
+            )
+            yield anchors
 
-            text, anchors = self._anchors(words, tokens, bounds, starts)
-            yield _padded(spans.schema, doc_id=batch["doc_id"].take(text), anchor=anchors)
+            starts = starts[self._counts(is_shared, starts) == self.span]
+            keys = [self._fingerprints(tokens, starts, self.span, factor) for factor in (GOLDEN, _SCRAMBLE)]
+            owner, packed = text[starts], pack(np.column_stack(keys), 2 * np.arange(len(starts) + 1))
+            yield _padded(anchors.schema, doc_id=ids[owner], start_word=starts - bounds[owner], fingerprint=packed)
 
-    def _anchors(self, words: Words, tokens: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple:
-        """The text of each anchor of the passages at ``starts``, and its key with the bytes of the passages around it.
+    def _prefixes(
+        self, tokens: np.ndarray, is_shared: np.ndarray, origins: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """The tokens that can be the first that a passage has in common with a match (Xiao et al., 2008).
 
-        An edit leaves one half of a passage intact. A half's anchor is its min-hash over runs of two thirds of its
-        tokens, 18 words by default: unlike a shingle, too long to recur by chance however large the corpus is.
+        All passages order their tokens alike, the rare ones first: those of one document, then those that enter the
+        corpus last. Returns the passage, the token, the size of the passage's set, and the size of the largest set
+        that reaches the threshold without the tokens before it. Two passages that match agree on one such token.
         """
-        half = max(1, self.min_words // 2 - self.shingle_words + 1)
-        length = max(1, 2 * half // 3)
-        runs = distinct(np.concatenate([starts, starts + self.span - half]))[:, None] + np.arange(half - length + 1)
-        chosen = distinct(runs[:, 0] + self._fingerprints(tokens, runs, length).argmin(1))
-        text = np.searchsorted(bounds, chosen, "right") - 1
-        word, origin = words.bounds[text] + chosen - bounds[text], words.text_starts[text]
-        first = np.maximum(word + length - self.span, words.bounds[text])
-        last = np.minimum(word + self.min_words, words.bounds[text + 1]) - 1
-        key = self._fingerprints(tokens, chosen, length).view(np.int64)
-        around = [(offsets - origin).astype(np.int32) for offsets in (words.starts[first], words.ends[last])]
-        return text, pa.StructArray.from_arrays([key, *around], fields=list(_ANCHOR))
+        places = self._places(starts)
+        places = places[np.lexsort((tokens[places], ~origins[places], is_shared[places]))]
+        is_new, ranks = run_heads(tokens[places]), np.zeros(len(tokens), np.int32)
+        ranks[places], ranked, found = np.cumsum(is_new) - 1, places[is_new], []
+        for skipped in range(0, len(starts), _COMPARED_AT_ONCE):
+            ordered = np.sort(sliding_window_view(ranks, self.span)[starts[skipped : skipped + _COMPARED_AT_ONCE]])
+            counts = np.diff(ordered, prepend=-1) > 0
+            rest = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]
+            row, column = np.nonzero(counts & (rest >= self.threshold * rest[:, :1] - _SLACK))
+            place, size = ranked[ordered[row, column]], rest[row, 0]
+            largest = np.minimum(rest[row, column] * (1 + 1 / self.threshold) - size + _SLACK, self.span)
+            prefixes = np.stack([skipped + row, tokens[place].view(np.int64), size, largest.astype(np.int64)])
+            found.append(prefixes[:, is_shared[place]])
+        return np.concatenate(found, axis=1)
+
+    def _matchable(self, usable: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where each passage's words begin and stop when trimmed to ``usable`` tokens, or zeros if it gives no span."""
+        places, before = np.flatnonzero(usable), bounds_of(usable)
+        rows = np.flatnonzero(self._counts(usable, starts))
+        begin, stop = places[before[starts[rows]]], places[before[starts[rows] + self.span] - 1] + self.shingle_words
+        is_head = _island_heads(text[begin], begin, stop)
+        lengths = np.maximum.reduceat(stop, np.flatnonzero(is_head)) - begin[is_head]
+        trimmed = np.zeros((2, len(starts)), np.int64)
+        trimmed[:, rows] = np.stack([begin, stop]) * (lengths >= self.min_words)[np.cumsum(is_head) - 1]
+        return trimmed
+
+    def _counts(self, marked: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many tokens of each passage are ``marked``."""
+        before = bounds_of(marked)
+        return before[starts + self.span] - before[starts]
+
+    def _places(self, starts: np.ndarray) -> np.ndarray:
+        """The place of every token in the passages at the ascending ``starts``, once each."""
+        return ranges(starts, np.minimum(np.diff(starts, append=starts[-1:] + self.span), self.span))
 
     def _align(self, own: np.ndarray, own_bounds: np.ndarray, theirs: np.ndarray, their_bounds: np.ndarray) -> tuple:
         """Match the passages in each segment of ``own`` tokens with those in the same segment of ``theirs``.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.chosen_path import ChosenPath
+from tideline.llm.chosen_path import PLANNED_STEPS, ChosenPath
 from tideline.llm.components import smallest_reachable
 from tideline.llm.frames import salted_join, store, stores_only_its_result, texts_of
 
@@ -48,7 +48,23 @@ def near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFra
 
 
 def _links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> Iterator[DataFrame]:
-    """Walk down all trees at once, and yield tables of links that connect what the similar pairs connect.
+    """Yield tables of links that connect what the similar pairs connect.
+
+    Every level parts some similar pairs. So the documents whose nodes go deeper than planned get more trees,
+    as many as the depth calls for. These go no deeper than the first did, which keeps their number sufficient.
+    """
+    first = range(1, join.trees() + 1)
+    branched = yield from _walk(sets, texts, join, first, _MAX_STEPS)
+    steps = len(branched) + 1
+    if steps > PLANNED_STEPS and (extra := join.extra_trees(steps)):
+        deep = store(sets.join(branched[PLANNED_STEPS - 1], "doc_id", "left_semi"), "deep-sets")
+        yield from _walk(deep, texts, join, range(first.stop, first.stop + extra), steps)
+
+
+def _walk(
+    sets: DataFrame, texts: DataFrame, join: ChosenPath, trees: range, max_steps: int
+) -> Generator[DataFrame, None, list[DataFrame]]:
+    """Walk down all ``trees`` at once and yield their links. Returns the documents that went on after each step.
 
     A crowded node is usually a family of copies, which branching would hardly ever part. So its members are
     first compared with one pivot. Those connected to it are settled. If few are left, they are compared with
@@ -56,25 +72,28 @@ def _links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> Iterator[Data
     """
     block_size = join.leaf_size // 2
     signatures = sets.select("doc_id", "signature")
-    growing = sets.select("doc_id", "weight", "signature", F.expr(f"sequence(1L, {join.trees()})").alias("nodes"))
-    for step in range(1, _MAX_STEPS + 1):
+    roots = F.expr(f"sequence({trees[0]}L, {trees[-1]}L)")
+    growing, branched = sets.select("doc_id", "weight", "signature", roots.alias("nodes")), []
+    for step in range(1, max_steps + 1):
         members = _shared_nodes(growing.mapInArrow(join.branch, "doc_id long, weight int, node long"))
         crowded = members.where(F.col("load") > join.leaf_size).select("node", "doc_id", "weight", "pivot")
         leaves = members.where(F.col("load") <= join.leaf_size).select("node", "doc_id", F.lit(False).alias("settled"))
         if crowded.isEmpty():
             yield _compare(leaves, signatures, texts, join)
-            return
+            break
         texts = store(texts.join(members.select("doc_id").distinct(), "doc_id"), "member-texts")
         links = _compare(leaves.union(_pivot_blocks(crowded, block_size)), signatures, texts, join)
         yield links
         unfinished = _unfinished_nodes(crowded, links, block_size)
-        ends_here = (F.col("loose_blocks") == 1) | F.lit(step == _MAX_STEPS)
+        ends_here = (F.col("loose_blocks") == 1) | F.lit(step == max_steps)
         if not unfinished.where(ends_here).isEmpty():
             yield _compare(_block_pairs(unfinished.where(ends_here)), signatures, texts, join)
         if unfinished.where(~ends_here).isEmpty():
-            return
+            break
         paths = unfinished.where(~ends_here).groupBy("doc_id", "weight").agg(F.collect_list("node").alias("nodes"))
         growing = paths.join(signatures, "doc_id")
+        branched.append(paths.select("doc_id"))
+    return branched
 
 
 def _shared_nodes(paths: DataFrame) -> DataFrame:

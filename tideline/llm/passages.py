@@ -9,12 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.llm.arrays import Batches, portions
-from tideline.llm.compact_windows import CANDIDATE_COLUMNS, FINDING_COLUMNS, WINDOW_COLUMNS, CompactWindows
+from tideline.llm.arrays import Batches, columns, pack, portions, run_heads, whole_runs
+from tideline.llm.compact_windows import (
+    CANDIDATE_COLUMNS,
+    FINDING_COLUMNS,
+    LEAD_COLUMNS,
+    WINDOW_COLUMNS,
+    CompactWindows,
+)
 from tideline.llm.frames import salted_join, store, stores_only_its_result, texts_of
 from tideline.llm.occurrences import shared_occurrences
 from tideline.llm.words import split_words
 
+# An anchor meets about so many holders of its token at first, and so many times more in each further pass.
+_FIRST_HOLDERS = 8
+_WIDENING = 16
+_HOLDERS_PER_ROW = 8
+
 
 @stores_only_its_result
 def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()) -> DataFrame:
@@ -23,10 +34,10 @@ def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()
     Returns disjoint spans: ``doc_id``, ``start_word`` (from 0), ``end_word`` (exclusive), ``source_doc_id`` (the
     smallest id that a part of the span was verified against) and ``similarity`` (the lowest of its passages).
 
-    Each window is joined with the first window of equal min-hash, so the work is linear however often a
-    passage repeats. Where first windows may lead astray, as common phrases do in a large corpus, fingerprints find
-    every verbatim repeat, and anchors of 18 words the edited ones. So an edited repeat that shares enough min-hashes
-    with its source stays hidden only if yet earlier documents quote that much of it wherever it has an anchor.
+    Each window is first joined with the first window of equal min-hash, which settles most repeats in linear work.
+    Where first windows may lead astray, as common phrases do in a large corpus, fingerprints find every verbatim
+    repeat. A passage that is still not covered then meets every earlier one that has enough in common with it,
+    until one matches. So no third document can hide a repeat that shares enough min-hashes with its source.
 
     Words are compared with A-Z in lower case. Repeats within one document, first occurrences, and null, empty or
     short texts give no rows. Of equal texts, the smallest id is the source. Rows without an id are left out and
@@ -38,19 +49,15 @@ def repeated_passages(docs: DataFrame, search: CompactWindows = CompactWindows()
     texts = _involved_texts(candidates, texts)
     findings = store(_with_texts(candidates, texts).mapInArrow(search.verify, FINDING_COLUMNS), "findings")
 
-    anchors = shared_occurrences(findings.where("anchor IS NOT NULL").select("doc_id", "anchor.*"), min_documents=2)
-    repeats = _by_document(anchors.where("doc_id != first.doc_id"))
-    anchored = store(repeats.mapInArrow(search.join_anchors, CANDIDATE_COLUMNS), "candidates")
-    edited = _with_texts(anchored, _involved_texts(anchored, texts)).mapInArrow(search.verify, FINDING_COLUMNS)
-
-    contested = findings.where("key IS NOT NULL").select("key", "doc_id", F.col("start_word").alias("position"))
+    leads = store(texts.join(_shared_tokens(findings), "doc_id").mapInArrow(search.leads, LEAD_COLUMNS), "leads")
+    whole = leads.where("fingerprint IS NOT NULL").selectExpr("fingerprint AS key", "doc_id", "start_word AS position")
     hidden = (
-        shared_occurrences(contested, min_documents=2)
+        shared_occurrences(whole, min_documents=2)
         .where("doc_id != first.doc_id")
         .select("doc_id", "position", F.col("position") + search.min_words, "first.doc_id", F.lit(1.0))
     )
-    verified = findings.union(store(edited, "findings")).where("source_id IS NOT NULL").drop("key", "anchor")
-    return _merge_spans(verified.union(hidden))
+    spans = store(_merge_spans(_verified(findings).union(hidden)), "spans")
+    return _with_edited_spans(spans, leads.where("key IS NOT NULL").drop("fingerprint"), texts, search)
 
 
 def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -71,6 +78,57 @@ def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return marked.mapInArrow(cut_out, "doc_id long, text string")
 
 
+def _shared_tokens(findings: DataFrame) -> DataFrame:
+    """Per document, the ``positions`` of the contested tokens that others share, and the first holder of each."""
+
+    def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, "doc_id"):
+            doc, positions, origins = columns(batch, "doc_id", "position", "origin")
+            bounds = np.append(np.flatnonzero(run_heads(doc)), len(doc))
+            yield pa.record_batch(
+                {"doc_id": doc[bounds[:-1]], "positions": pack(positions, bounds), "origins": pack(origins, bounds)}
+            )
+
+    tokens = findings.select("doc_id", "start_word", F.posexplode("tokens"))
+    tokens = tokens.selectExpr("col AS key", "doc_id", "int(start_word + pos) AS position")
+    shared = shared_occurrences(tokens, min_documents=2).selectExpr("doc_id", "position", "first.doc_id AS origin")
+    return _by_document(shared).mapInArrow(gather, "doc_id long, positions binary, origins binary")
+
+
+def _with_edited_spans(spans: DataFrame, anchors: DataFrame, texts: DataFrame, search: CompactWindows) -> DataFrame:
+    """Add what the ``anchors`` lead to. Each meets ever more holders, until its words are covered or none is left.
+
+    The holders of a token take turns: the earliest first, the others in a fixed random order, which needs no
+    sort of a frequent token. Copies of one template are thus covered early, and never expanded into all pairs.
+    """
+    keys = anchors.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("earliest"))
+    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "size"))
+    anchors = store(salted_join(anchors, store(keys.where("size > 1"), "keys"), "key"), "anchors")
+    held = F.struct("doc_id", "position", "end", "set_size", "max_partner").alias("first")
+    can_match = "first.doc_id < doc_id AND first.set_size <= max_partner AND set_size <= first.max_partner"
+    waiting, tried, reach = anchors.where("start_word IS NOT NULL AND doc_id > earliest"), 0, _FIRST_HOLDERS
+    while not (waiting := store(_uncovered(waiting.where(F.col("size") > tried), spans), "waiting")).isEmpty():
+        holders = anchors.where(turn.between(tried, reach - 1)).select("key", held)
+        pairs = waiting.join(holders, "key").where(can_match).select("doc_id", "position", "end", "first")
+        candidates = store(_by_document(pairs).mapInArrow(search.join_anchors, CANDIDATE_COLUMNS), "candidates")
+        if not candidates.isEmpty():
+            quoted = _with_texts(candidates, _involved_texts(candidates, texts), parts=-(-reach // _HOLDERS_PER_ROW))
+            edited = _verified(quoted.mapInArrow(search.verify, FINDING_COLUMNS))
+            spans = store(_merge_spans(spans.union(edited)), "spans")
+        tried, reach = reach, reach * _WIDENING
+    return spans
+
+
+def _uncovered(anchors: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``anchors`` whose words do not all lie in one of the merged ``spans``."""
+    covers = spans.selectExpr("doc_id AS covered_id", "start_word AS low", "end_word AS high")
+    return anchors.join(covers, F.expr("doc_id = covered_id AND low <= start_word AND end_word <= high"), "left_anti")
+
+
+def _verified(findings: DataFrame) -> DataFrame:
+    return findings.where("source_id IS NOT NULL").drop("tokens")
+
+
 def _by_document(windows: DataFrame) -> DataFrame:
     return windows.repartition("doc_id").sortWithinPartitions("doc_id", "position")
 
@@ -83,18 +141,18 @@ def _involved_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return store(texts.select("doc_id", "text").join(needed, "doc_id"), "involved-texts")
 
 
-def _with_texts(candidates: DataFrame, involved: DataFrame) -> DataFrame:
-    """One row per document with candidates: its ``text``, and its ``candidates`` with excerpts of their sources."""
+def _with_texts(candidates: DataFrame, involved: DataFrame, parts: int = 1) -> DataFrame:
+    """Each document's ``text``, and its ``candidates`` with excerpts of their sources, in at most ``parts`` rows."""
     cited = candidates.where("source_id IS NOT NULL")
     sources = involved.where("size > 0").withColumnRenamed("doc_id", "source_id")
     excerpt = F.expr("substring(binary(text), source_position + 1, source_end - source_position)")
     quoted = salted_join(cited, sources, "source_id").withColumn("excerpt", excerpt)
     listed = (
         quoted.unionByName(candidates.where("source_id IS NULL"), allowMissingColumns=True)
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.pmod(F.xxhash64("source_id"), F.lit(parts)).alias("part"))
         .agg(F.collect_list(F.struct("position", "end", "source_id", "excerpt")).alias("candidates"))
     )
-    return involved.select("doc_id", "text").join(listed, "doc_id")
+    return involved.select("doc_id", "text").join(listed.drop("part"), "doc_id")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
