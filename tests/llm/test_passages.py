@@ -119,6 +119,14 @@ def test_earlier_boilerplate_cannot_hide_an_edited_repeat(spark):
     assert {span[0] for span in found} == _with_similar_source(documents)
 
 
+def test_a_hidden_edited_repeat_merges_with_the_verbatim_one_beside_it(spark):
+    random = Random(8)
+    quoted, passage = prose(random, 55), prose(random, 60)
+    fragments = [prose(random, 30) + passage[start : start + 40] + prose(random, 30) for start in range(0, 21, 5)]
+    documents = [quoted, *fragments, passage, quoted + edited(random, passage, [30])]
+    assert values(repeated_passages(corpus(spark, _texts(documents)))) == [(7, 0, 115, 0, 41 / 51)]
+
+
 def test_an_edited_repeat_is_found_among_many_holders_that_just_fail(spark):
     random = Random(7)
     passage = prose(random, 50)

@@ -114,7 +114,8 @@ def _with_edited_spans(spans: DataFrame, anchors: DataFrame, texts: DataFrame, s
         if not candidates.isEmpty():
             quoted = _with_texts(candidates, _involved_texts(candidates, texts), parts=-(-reach // _HOLDERS_PER_ROW))
             edited = _verified(quoted.mapInArrow(search.verify, FINDING_COLUMNS))
-            spans = store(_merge_spans(spans.union(edited)), "spans")
+            known = spans.withColumnRenamed("source_doc_id", "source_id")
+            spans = store(_merge_spans(known.unionByName(edited)), "spans")
         tried, reach = reach, reach * _WIDENING
     return spans
 
