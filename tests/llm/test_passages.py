@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -12,6 +12,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, TINY_BATCHES, corpus, dirty_corpus, edited, prose, shingles_of, words_of
 from tests.support import settings, values
 from tideline.llm.compact_windows import CompactWindows
+from tideline.llm.frames import store
 from tideline.llm.passages import remove_passages, repeated_passages
 
 
@@ -44,6 +45,21 @@ def _with_similar_source(documents: list[list[str]]) -> set[int]:
     }
 
 
+def _similar_words(documents: list[list[str]]) -> set[tuple[int, int]]:
+    """The words in runs of 50 or more that match one earlier document, by comparing all pairs of passages."""
+    tokens = [[tuple(words[start : start + 5]) for start in range(len(words) - 4)] for words in documents]
+    passages, spans = [[set(own[start : start + 46]) for start in range(len(own) - 45)] for own in tokens], []
+    for earlier, later in combinations(range(len(documents)), 2):
+        matched = np.zeros(len(documents[later]) + 1, bool)
+        for (start, one), other in product(enumerate(passages[later]), passages[earlier]):
+            if len(one & other) >= 0.8 * len(one | other):
+                shared = [place for place in range(start, start + 46) if tokens[later][place] in other]
+                matched[shared[0] : shared[-1] + 5] = True
+        runs = np.flatnonzero(np.diff(matched, prepend=False)).reshape(-1, 2)
+        spans += [(later, begin, stop) for begin, stop in runs if stop - begin >= 50]
+    return _covered(spans)
+
+
 @pytest.mark.parametrize("vocabulary", [1, 3, 10**4])
 def test_windows_hold_each_passage_once_and_equal_passages_get_equal_keys(vocabulary):
     random, search = Random(1), CompactWindows(min_words=12, shingle_words=3, hashes=2, min_shared=1)
@@ -138,6 +154,43 @@ def test_an_edited_repeat_is_found_among_many_holders_that_just_fail(spark):
     assert found[-1] == (len(documents) - 1, 0, 50, len(documents) - 2, 41 / 51)
 
 
+def test_holders_of_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    def counting(rows, label):
+        table = store(rows, label)
+        if label == "candidates":
+            compared.append(table.where("source_id IS NOT NULL").count())
+        return table
+
+    monkeypatch.setattr("tideline.llm.passages.store", counting)
+    random, compared = Random(9), []
+    passage, openings = prose(random, 60), [prose(random, 20) for _ in range(200)]
+    # Each opening also leads into the first words of the passage in an earlier document, which is no match.
+    fragments = [prose(random, 30) + opening + passage[:25] + prose(random, 30) for opening in openings]
+    holders = [opening + passage + prose(random, 20) for opening in openings]
+    found = values(repeated_passages(corpus(spark, _texts(fragments + holders))))
+    assert found == [(doc_id, 20, 80, 200, 1.0) for doc_id in range(201, 400)]
+    assert sum(compared) < 10 * len(holders)
+
+
+def test_a_family_with_shared_edits_loses_no_word_of_all_pairs(spark):
+    random, family = Random(10), []
+    original, spare = prose(random, 80), prose(random, 80)
+    for _ in range(40):
+        places = random.sample(range(80), 3)
+        family.append([(spare if place in places else original)[place] for place in range(80)])
+    found = values(repeated_passages(corpus(spark, _texts(family)), CompactWindows(min_shared=1)))
+    assert _covered(found) == _similar_words(family)
+
+
+def test_a_phrase_that_the_source_repeats_does_not_misalign_an_edited_repeat():
+    random = Random(11)
+    passage = prose(random, 50)
+    text, source = " ".join(edited(random, passage, [25])), " ".join(passage[:5] + prose(random, 20) + passage)
+    candidate = {"position": 0, "end": len(text), "source_id": 0, "excerpt": source.encode()}
+    spans, _ = CompactWindows().verify([pa.record_batch({"doc_id": [1], "text": [text], "candidates": [[candidate]]})])
+    assert [tuple(span.values()) for span in spans.to_pylist()] == [(1, 0, 50, 0, 41 / 51, None)]
+
+
 def test_all_verbatim_repeats_are_covered_and_nothing_without_a_similar_source(spark):
     random, search, documents = Random(4), CompactWindows(min_words=16, shingle_words=2, threshold=0.75), []
     for _ in range(40):

@@ -14,7 +14,6 @@ from tideline.llm.arrays import (
     Batches,
     bounds_of,
     columns,
-    distinct,
     find,
     mix,
     owners_of,
@@ -183,9 +182,10 @@ class CompactWindows:
     def leads(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The ways to each text's contested passages, given the ``positions`` of the tokens that other texts share.
 
-        ``origins`` has the first document of each such token. A passage of shared tokens only gives a 128-bit
-        ``fingerprint``, which leads to its verbatim copies. The other rows are anchors, which lead to the edited
-        ones: a token as ``key``, the bytes to compare, and the words that an earlier document could match, if any.
+        ``sizes`` says how often each such token occurs, and ``origins`` has its first document. A passage of shared
+        tokens only gives a 128-bit ``fingerprint``, which leads to its verbatim copies. The other rows are anchors,
+        which lead to the edited ones: a token as ``key``, the bytes to compare, and the words to seek among its
+        earlier holders, if any.
         """
         for batch in portions(batches):
             words = split_words(batch["text"])
@@ -193,40 +193,47 @@ class CompactWindows:
             text, ids = owners_of(np.diff(bounds)), batch["doc_id"].to_numpy()
             positions, listed = unpack(batch["positions"], np.int32)
             places = np.repeat(bounds[:-1], np.diff(listed)) + positions
-            is_shared, origins = np.zeros(len(tokens), bool), ids[text]
-            is_shared[places], origins[places] = True, unpack(batch["origins"], np.int64)[0]
+            sizes, origins = np.zeros(len(tokens), np.int64), ids[text]
+            sizes[places], origins[places] = (unpack(batch[name], np.int64)[0] for name in ("sizes", "origins"))
+            is_shared = sizes > 0
 
             own = tokens + text.astype(np.uint64)
             is_unique = ~is_shared & (find(own, own) == np.arange(len(own)))
             starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - self.span + 1, 0))
             starts = starts[self._counts(is_unique, starts) <= (1 - self.threshold) * self.span + _SLACK]
-            starts = starts[self._matchable(is_shared, text, starts)[1] > 0]
+            starts = self._matchable(is_shared, text, starts)
             if not len(starts):
                 continue
-            begin, stop = self._matchable(origins < ids[text], text, starts)
-
-            passage, *traits = self._prefixes(tokens, is_shared, origins, starts)
-            traits = np.stack([text[starts[passage]], *traits, stop[passage] > 0])
-            order = np.lexsort((passage, *traits))
-            passage, traits = passage[order], traits[:, order]
-            kind = np.cumsum(np.any([run_heads(trait) for trait in traits], axis=0))
-            heads = np.flatnonzero(_island_heads(kind, starts[passage], starts[passage] + self.span))
-            owner, key, set_size, max_partner, seeks = traits[:, heads]
-            # A match may need the passages that overlap it to make up a span, so those are compared too.
-            word = starts[passage] + (words.bounds - bounds)[traits[0]]
-            first = np.maximum(word[heads] - self.min_words, words.bounds[owner])
-            last = np.minimum(np.maximum.reduceat(word, heads) + 2 * self.min_words, words.bounds[owner + 1]) - 1
+
+            # All passages order their tokens alike, the rare ones first.
+            places = self._places(starts)
+            places = places[np.lexsort((tokens[places], sizes[places]))]
+            is_new, ranks = run_heads(tokens[places]), np.zeros(len(tokens), np.int64)
+            ranks[places], ranked = np.cumsum(is_new) - 1, places[is_new]
+            prefixes = self._united(np.concatenate([*self._prefixes(ranks, text, starts)], axis=1))
+            rank, set_size, max_partner, owner, first, last, begin, stop = prefixes[:, is_shared[ranked[prefixes[0]]]]
+
+            # Leaves room for the last words of each text, and a gap before the next.
+            apart = owner * self.shingle_words
+            level = np.where(origins[ranked[rank]] < ids[owner], rank + len(ranked) * (max_partner >= set_size), -1)
+            begin, stop = self._reach(begin + apart, stop + apart, level) - bounds[owner] - apart
+            is_idle = stop - begin < self.min_words
+
+            # A match may need the passages around it to make up a span, so those are compared too.
+            margin, shift = self.min_words + int((1 - self.threshold) * self.span), (words.bounds - bounds)[owner]
+            first = np.maximum(first + shift - margin, words.bounds[owner])
+            last = np.minimum(last + shift + self.min_words + margin, words.bounds[owner + 1]) - 1
             anchors = pa.record_batch(
                 {
                     "doc_id": ids[owner],
-                    "key": key,
+                    "key": tokens[ranked[rank]].view(np.int64),
                     "set_size": set_size.astype(np.int32),
                     "max_partner": max_partner.astype(np.int32),
                     "position": (words.starts[first] - words.text_starts[owner]).astype(np.int32),
                     "end": (words.ends[last] - words.text_starts[owner]).astype(np.int32),
-                    "start_word": pa.array(np.minimum.reduceat(begin[passage], heads) - bounds[owner], mask=seeks == 0),
-                    "end_word": pa.array(np.maximum.reduceat(stop[passage], heads) - bounds[owner], mask=seeks == 0),
-                    "fingerprint": pa.nulls(len(heads), pa.binary()),
+                    "start_word": pa.array(begin, mask=is_idle),
+                    "end_word": pa.array(stop, mask=is_idle),
+                    "fingerprint": pa.nulls(len(owner), pa.binary()),
                 }
             )
             yield anchors
@@ -236,40 +243,66 @@ class CompactWindows:
             owner, packed = text[starts], pack(np.column_stack(keys), 2 * np.arange(len(starts) + 1))
             yield _padded(anchors.schema, doc_id=ids[owner], start_word=starts - bounds[owner], fingerprint=packed)
 
-    def _prefixes(
-        self, tokens: np.ndarray, is_shared: np.ndarray, origins: np.ndarray, starts: np.ndarray
-    ) -> np.ndarray:
-        """The tokens that can be the first that a passage has in common with a match (Xiao et al., 2008).
+    def _prefixes(self, ranks: np.ndarray, text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The tokens that can be the first by rank that a passage has in common with a match (Xiao et al., 2008).
 
-        All passages order their tokens alike, the rare ones first: those of one document, then those that enter the
-        corpus last. Returns the passage, the token, the size of the passage's set, and the size of the largest set
-        that reaches the threshold without the tokens before it. Two passages that match agree on one such token.
+        Two passages that match agree on one such token. Yields its rank, the size of the passage's set, and the
+        size of the largest set that reaches the threshold without the tokens before it. Then follow the text,
+        the first and last passage, and where their words begin and stop without those tokens.
         """
-        places = self._places(starts)
-        places = places[np.lexsort((tokens[places], ~origins[places], is_shared[places]))]
-        is_new, ranks = run_heads(tokens[places]), np.zeros(len(tokens), np.int32)
-        ranks[places], ranked, found = np.cumsum(is_new) - 1, places[is_new], []
         for skipped in range(0, len(starts), _COMPARED_AT_ONCE):
-            ordered = np.sort(sliding_window_view(ranks, self.span)[starts[skipped : skipped + _COMPARED_AT_ONCE]])
-            counts = np.diff(ordered, prepend=-1) > 0
-            rest = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]
+            passages = starts[skipped : skipped + _COMPARED_AT_ONCE]
+            ordered = np.sort(sliding_window_view(ranks, self.span)[passages] << 32 | np.arange(self.span))
+            ordered, offsets = (ordered >> 32).astype(np.int32), ordered.astype(np.int32)[:, ::-1]
+            counts = np.diff(ordered, prepend=np.int32(-1)) > 0
+            rest = np.cumsum(counts[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
             row, column = np.nonzero(counts & (rest >= self.threshold * rest[:, :1] - _SLACK))
-            place, size = ranked[ordered[row, column]], rest[row, 0]
+            start, size = passages[row], rest[row, 0]
             largest = np.minimum(rest[row, column] * (1 + 1 / self.threshold) - size + _SLACK, self.span)
-            prefixes = np.stack([skipped + row, tokens[place].view(np.int64), size, largest.astype(np.int64)])
-            found.append(prefixes[:, is_shared[place]])
-        return np.concatenate(found, axis=1)
+            begin = start + np.minimum.accumulate(offsets, axis=1)[row, ~column]
+            stop = start + np.maximum.accumulate(offsets, axis=1)[row, ~column] + self.shingle_words
+            traits = [ordered[row, column], size, largest.astype(np.int64), text[start]]
+            yield self._united(np.stack([*traits, start, start, begin, stop]))
+
+    def _united(self, prefixes: np.ndarray) -> np.ndarray:
+        """Unite the equal ``prefixes`` of overlapping passages, given in the order of those passages."""
+        rank, set_size, max_partner = prefixes[:3]
+        kind = (rank * (self.span + 1) + set_size) * (self.span + 1) + max_partner
+        order = np.argsort(kind, kind="stable")
+        text, first, last, begin, stop = prefixes[3:].take(order, axis=1)
+        groups = np.cumsum(run_heads(kind[order]) | run_heads(text))
+        heads = np.flatnonzero(_island_heads(groups, first, last + self.span))
+        last, stop = np.maximum.reduceat(last, heads), np.maximum.reduceat(stop, heads)
+        return np.stack([*prefixes[:5, order[heads]], last, np.minimum.reduceat(begin, heads), stop])
+
+    def _reach(self, begin: np.ndarray, stop: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Where the words that each anchor answers for begin and stop. At a negative ``level`` there are none.
+
+        Any ``min_words`` words of a span lie in matches of some anchors, and the one of the lowest level answers
+        for them. So each anchor's words grow by less than that, over those of anchors of at least its level.
+        With frequent tokens on high levels, their many holders are not tried for what needs a rare token too.
+        """
+        rows, reach = np.flatnonzero(level >= 0), np.zeros((2, len(level)), np.int64)
+        highest = np.full(stop.max(initial=0) + 1, -1)
+        begin, stop, level = begin[rows], stop[rows], level[rows]
+        for skipped in range(0, len(rows), _COMPARED_AT_ONCE):
+            some = slice(skipped, skipped + _COMPARED_AT_ONCE)
+            lengths = stop[some] - begin[some]
+            np.maximum.at(highest, ranges(begin[some], lengths), np.repeat(level[some], lengths))
+        for _ in range(self.min_words - 1):
+            begin -= (begin > 0) & (highest[begin - 1] >= level)
+            stop += highest[stop] >= level
+        reach[:, rows] = begin, stop
+        return reach
 
     def _matchable(self, usable: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Where each passage's words begin and stop when trimmed to ``usable`` tokens, or zeros if it gives no span."""
+        """The ``starts`` of the passages that can be part of a span when all are trimmed to ``usable`` tokens."""
         places, before = np.flatnonzero(usable), bounds_of(usable)
-        rows = np.flatnonzero(self._counts(usable, starts))
-        begin, stop = places[before[starts[rows]]], places[before[starts[rows] + self.span] - 1] + self.shingle_words
+        starts = starts[self._counts(usable, starts) > 0]
+        begin, stop = places[before[starts]], places[before[starts + self.span] - 1] + self.shingle_words
         is_head = _island_heads(text[begin], begin, stop)
         lengths = np.maximum.reduceat(stop, np.flatnonzero(is_head)) - begin[is_head]
-        trimmed = np.zeros((2, len(starts)), np.int64)
-        trimmed[:, rows] = np.stack([begin, stop]) * (lengths >= self.min_words)[np.cumsum(is_head) - 1]
-        return trimmed
+        return starts[(lengths >= self.min_words)[np.cumsum(is_head) - 1]]
 
     def _counts(self, marked: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """How many tokens of each passage are ``marked``."""
@@ -298,13 +331,11 @@ class CompactWindows:
 
         known = self._fingerprints(theirs, their_starts, self.span)
         is_verbatim = find(self._fingerprints(own, starts, self.span), known) >= 0
-        aligned = partner[first] - (first - starts)
-        opposite = np.clip(aligned, their_bounds[segment], their_bounds[segment + 1] - self.span)
+        limits = np.stack([their_bounds[segment], their_bounds[segment + 1] - self.span])
         similarity, edited = np.ones(len(starts)), np.flatnonzero(~is_verbatim)
         for skipped in range(0, len(edited), _COMPARED_AT_ONCE):
             rows = edited[skipped : skipped + _COMPARED_AT_ONCE]
-            ours = sliding_window_view(own, self.span)[starts[rows]]
-            similarity[rows] = _jaccard(ours, sliding_window_view(theirs, self.span)[opposite[rows]])
+            similarity[rows] = self._similarities(own, theirs, partner, starts[rows], limits[:, rows])
 
         rows = np.flatnonzero(similarity >= self.threshold)
         origin = own_bounds[segment[rows]]
@@ -319,6 +350,22 @@ class CompactWindows:
         lowest = np.minimum.reduceat(np.where(overhangs, highest[span], similarity), heads)
         return starts[is_verbatim], segment[rows[heads]][long], begin[long], stop[long], lowest[long]
 
+    def _similarities(
+        self, own: np.ndarray, theirs: np.ndarray, partner: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """Line each passage up with ``theirs`` by the ``partner`` of one token after another, until it matches.
+
+        Most tokens agree on the place, which is tried once. A phrase that ``theirs`` repeat may lead elsewhere.
+        """
+        own, theirs = sliding_window_view(own, self.span), sliding_window_view(theirs, self.span)
+        similarity, tried = np.zeros(len(starts)), np.full(len(starts), -1)
+        for offset in range(self.span):
+            place = partner[starts + offset]
+            opposite = np.clip(place - offset, *limits)
+            rows = np.flatnonzero((similarity < self.threshold) & (place >= 0) & (opposite != tried))
+            similarity[rows], tried[rows] = _jaccard(own[starts[rows]], theirs[opposite[rows]]), opposite[rows]
+        return similarity
+
     def _fingerprints(
         self, tokens: np.ndarray, starts: np.ndarray, length: int, factor: np.uint64 = GOLDEN
     ) -> np.ndarray:

@@ -17,12 +17,12 @@ from tideline.llm.frames import salted_join, store
 _PLACES_PER_ROW = 128
 
 
-def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
+def shared_occurrences(occurrences: DataFrame, min_documents: int, with_size: bool = False) -> DataFrame:
     """The occurrences whose ``key`` is found in at least ``min_documents`` documents.
 
     An occurrence has a fixed-width ``key``, a ``doc_id``, a ``position`` and any other columns, none of
     them null. Each gains the struct ``first``: the columns of its key's first occurrence by document
-    and position.
+    and position. ``with_size`` adds ``size``, the number of its key's occurrences.
 
     Rows are range-partitioned by all three, so a frequent key spreads over as many tasks as it fills.
     The sorted rows stream by in batches, and each run of one key is stored as short lists. A run inside a batch
@@ -32,7 +32,7 @@ def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     rows = occurrences.select(*order, *(name for name in occurrences.columns if name not in order))
     place = rows.drop("key").schema
     schema = T.StructType([rows.schema["key"]]).add("first", place).add("places", T.ArrayType(place))
-    schema.add("witnesses", T.ArrayType(T.LongType()))
+    schema.add("size", T.LongType()).add("witnesses", T.ArrayType(T.LongType()))
 
     def scan_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_runs(batch, min_documents) for batch in batches if len(batch))
@@ -41,7 +41,7 @@ def shared_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     runs = store(ordered.mapInArrow(scan_runs, schema), "runs")
     inner = runs.where("size(witnesses) = 0").drop("witnesses")
     settled = inner.union(_settle(runs.where("size(witnesses) > 0"), min_documents))
-    return settled.select("key", F.inline("places"), "first")
+    return settled.select("key", F.inline("places"), "first", *(["size"] if with_size else []))
 
 
 def _runs(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
@@ -67,6 +67,7 @@ def _runs(batch: pa.RecordBatch, min_documents: int) -> pa.RecordBatch:
             "key": batch["key"].take(bounds[kept]),
             "first": places.take(bounds[kept]),
             "places": pa.ListArray.from_arrays(bounds_of(sizes), places.take(ranges(starts, sizes))),
+            "size": np.diff(bounds)[kept],
             "witnesses": pa.ListArray.from_arrays(bounds_of(witnesses), witness_ids),
         }
     )
@@ -82,4 +83,4 @@ def _settle(edges: DataFrame, min_documents: int) -> DataFrame:
     )
     shared = store(totals.where(F.col("documents") >= min_documents), "edge-keys")
     runs = edges.select("key", F.col("first").alias("head"), "places")
-    return salted_join(runs, shared, "key", ["head"]).select("key", "first", "places")
+    return salted_join(runs, shared, "key", ["head"]).select("key", "first", "places", "size")

@@ -79,20 +79,20 @@ def remove_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _shared_tokens(findings: DataFrame) -> DataFrame:
-    """Per document, the ``positions`` of the contested tokens that others share, and the first holder of each."""
+    """Per document, the ``positions`` of the contested tokens that others share, as ``leads`` takes them."""
 
     def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "doc_id"):
-            doc, positions, origins = columns(batch, "doc_id", "position", "origin")
+            doc, *details = columns(batch, "doc_id", "position", "size", "origin")
             bounds = np.append(np.flatnonzero(run_heads(doc)), len(doc))
-            yield pa.record_batch(
-                {"doc_id": doc[bounds[:-1]], "positions": pack(positions, bounds), "origins": pack(origins, bounds)}
-            )
+            packed = [pack(detail, bounds) for detail in details]
+            yield pa.record_batch([doc[bounds[:-1]], *packed], ["doc_id", "positions", "sizes", "origins"])
 
     tokens = findings.select("doc_id", "start_word", F.posexplode("tokens"))
     tokens = tokens.selectExpr("col AS key", "doc_id", "int(start_word + pos) AS position")
-    shared = shared_occurrences(tokens, min_documents=2).selectExpr("doc_id", "position", "first.doc_id AS origin")
-    return _by_document(shared).mapInArrow(gather, "doc_id long, positions binary, origins binary")
+    shared = shared_occurrences(tokens, min_documents=2, with_size=True)
+    shared = shared.selectExpr("doc_id", "position", "size", "first.doc_id AS origin")
+    return _by_document(shared).mapInArrow(gather, "doc_id long, positions binary, sizes binary, origins binary")
 
 
 def _with_edited_spans(spans: DataFrame, anchors: DataFrame, texts: DataFrame, search: CompactWindows) -> DataFrame:
@@ -101,15 +101,12 @@ def _with_edited_spans(spans: DataFrame, anchors: DataFrame, texts: DataFrame, s
     The holders of a token take turns: the earliest first, the others in a fixed random order, which needs no
     sort of a frequent token. Copies of one template are thus covered early, and never expanded into all pairs.
     """
-    keys = anchors.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("earliest"))
-    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "size"))
-    anchors = store(salted_join(anchors, store(keys.where("size > 1"), "keys"), "key"), "anchors")
-    held = F.struct("doc_id", "position", "end", "set_size", "max_partner").alias("first")
-    can_match = "first.doc_id < doc_id AND first.set_size <= max_partner AND set_size <= first.max_partner"
-    waiting, tried, reach = anchors.where("start_word IS NOT NULL AND doc_id > earliest"), 0, _FIRST_HOLDERS
-    while not (waiting := store(_uncovered(waiting.where(F.col("size") > tried), spans), "waiting")).isEmpty():
-        holders = anchors.where(turn.between(tried, reach - 1)).select("key", held)
-        pairs = waiting.join(holders, "key").where(can_match).select("doc_id", "position", "end", "first")
+    waiting, holders = _queues(anchors, spans)
+    involved = waiting.select("doc_id").union(holders.select("first.doc_id")).distinct()
+    texts, tried, reach = store(texts.select("doc_id", "text").join(involved, "doc_id"), "texts"), 0, _FIRST_HOLDERS
+    while not waiting.isEmpty():
+        pairs = waiting.join(holders.where(F.col("turn").between(tried, reach - 1)), "queue")
+        pairs = pairs.where("first.doc_id < doc_id").select("doc_id", "position", "end", "first")
         candidates = store(_by_document(pairs).mapInArrow(search.join_anchors, CANDIDATE_COLUMNS), "candidates")
         if not candidates.isEmpty():
             quoted = _with_texts(candidates, _involved_texts(candidates, texts), parts=-(-reach // _HOLDERS_PER_ROW))
@@ -117,9 +114,32 @@ def _with_edited_spans(spans: DataFrame, anchors: DataFrame, texts: DataFrame, s
             known = spans.withColumnRenamed("source_doc_id", "source_id")
             spans = store(_merge_spans(known.unionByName(edited)), "spans")
         tried, reach = reach, reach * _WIDENING
+        waiting = store(_uncovered(waiting.where(F.col("size") > tried), spans), "waiting")
     return spans
 
 
+def _queues(anchors: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors with uncovered words, once for each ``queue`` that could match them, and the holders in those.
+
+    A queue has the ``size`` holders of a token that are alike in their sizes, so it is ruled out as a whole.
+    """
+    traits = ["key", "set_size", "max_partner"]
+    queue = F.xxhash64(*traits).alias("queue")
+    queues = anchors.groupBy(*traits).agg(F.count("*").alias("size"), F.min("doc_id").alias("earliest"))
+    queues = queues.select("key", queue, "size", "earliest", F.struct("set_size", "max_partner").alias("held"))
+    waiting = (
+        _uncovered(anchors.where("start_word IS NOT NULL"), spans)
+        .join(queues, "key")
+        .where("earliest < doc_id AND held.set_size <= max_partner AND set_size <= held.max_partner")
+    )
+    waiting = store(waiting.drop("held", *traits), "waiting")
+    awaited = store(waiting.select("queue", "size", "earliest").distinct(), "queues")
+    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "size"))
+    holders = salted_join(anchors.select(queue, "doc_id", "position", "end"), awaited, "queue")
+    held = F.struct("doc_id", "position", "end").alias("first")
+    return waiting, store(holders.select("queue", turn.alias("turn"), held), "holders")
+
+
 def _uncovered(anchors: DataFrame, spans: DataFrame) -> DataFrame:
     """The ``anchors`` whose words do not all lie in one of the merged ``spans``."""
     covers = spans.selectExpr("doc_id AS covered_id", "start_word AS low", "end_word AS high")
