@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Generator, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,31 +46,35 @@ def near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFra
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def _links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> Iterator[DataFrame]:
-    """Yield tables of links that connect what the similar pairs connect.
+def _links(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> list[DataFrame]:
+    """Tables of links that connect what the similar pairs connect.
 
     Every level parts some similar pairs. So the documents whose nodes go deeper than planned get more trees,
     as many as the depth calls for. These go no deeper than the first did, which keeps their number sufficient.
     """
     first = range(1, join.trees() + 1)
-    branched = yield from _walk(sets, texts, join, first, _MAX_STEPS)
+    links, branched = _walk(sets, texts, join, first, _MAX_STEPS)
     steps = len(branched) + 1
     if steps > PLANNED_STEPS and (extra := join.extra_trees(steps)):
-        deep = store(sets.join(branched[PLANNED_STEPS - 1], "doc_id", "left_semi"), "deep-sets")
-        yield from _walk(deep, texts, join, range(first.stop, first.stop + extra), steps)
+        deep = store(sets.join(branched[PLANNED_STEPS - 1].select("doc_id"), "doc_id", "left_semi"), "deep-sets")
+        links += _walk(deep, texts, join, range(first.stop, first.stop + extra), steps)[0]
+        roots = smallest_reachable(reduce(DataFrame.union, links))
+        strays = _stray_blocks(branched[0], roots, join.leaf_size // 2)
+        return [roots, _compare(strays, sets.select("doc_id", "signature"), texts, join)]
+    return links
 
 
 def _walk(
     sets: DataFrame, texts: DataFrame, join: ChosenPath, trees: range, max_steps: int
-) -> Generator[DataFrame, None, list[DataFrame]]:
-    """Walk down all ``trees`` at once and yield their links. Returns the documents that went on after each step.
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Walk down all ``trees`` at once. Returns their links, and the members of the nodes that branched at each step.
 
     A crowded node is usually a family of copies, which branching would hardly ever part. So its members are
     first compared with one pivot. Those connected to it are settled. If few are left, they are compared with
     all members, which ends the node; only otherwise does it branch.
     """
     block_size = join.leaf_size // 2
-    signatures = sets.select("doc_id", "signature")
+    signatures, found = sets.select("doc_id", "signature"), []
     roots = F.expr(f"sequence({trees[0]}L, {trees[-1]}L)")
     growing, branched = sets.select("doc_id", "weight", "signature", roots.alias("nodes")), []
     for step in range(1, max_steps + 1):
@@ -79,21 +82,29 @@ def _walk(
         crowded = members.where(F.col("load") > join.leaf_size).select("node", "doc_id", "weight", "pivot")
         leaves = members.where(F.col("load") <= join.leaf_size).select("node", "doc_id", F.lit(False).alias("settled"))
         if crowded.isEmpty():
-            yield _compare(leaves, signatures, texts, join)
+            found.append(_compare(leaves, signatures, texts, join))
             break
         texts = store(texts.join(members.select("doc_id").distinct(), "doc_id"), "member-texts")
         links = _compare(leaves.union(_pivot_blocks(crowded, block_size)), signatures, texts, join)
-        yield links
+        found.append(links)
         unfinished = _unfinished_nodes(crowded, links, block_size)
         ends_here = (F.col("loose_blocks") == 1) | F.lit(step == max_steps)
         if not unfinished.where(ends_here).isEmpty():
-            yield _compare(_block_pairs(unfinished.where(ends_here)), signatures, texts, join)
+            found.append(_compare(_block_pairs(unfinished.where(ends_here)), signatures, texts, join))
         if unfinished.where(~ends_here).isEmpty():
             break
         paths = unfinished.where(~ends_here).groupBy("doc_id", "weight").agg(F.collect_list("node").alias("nodes"))
         growing = paths.join(signatures, "doc_id")
-        branched.append(paths.select("doc_id"))
-    return branched
+        branched.append(unfinished.where(~ends_here).select("node", "doc_id", "weight"))
+    return found, branched
+
+
+def _stray_blocks(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """Leaves that pair all ``members`` of a crowded node with the few that deep trees left outside its group."""
+    rooted = members.join(roots, "doc_id", "left")
+    nodes = rooted.groupBy("node").agg(F.count("*").alias("size"), F.min(F.coalesce("root", "doc_id")).alias("pivot"))
+    unfinished = _unfinished_nodes(salted_join(members, store(nodes, "nodes"), "node"), roots, block_size)
+    return _block_pairs(unfinished.where("loose_blocks = 1"))
 
 
 def _shared_nodes(paths: DataFrame) -> DataFrame:
