@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -106,6 +107,17 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """``rows``, adding their number to ``reads`` each time that they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema.toNullable())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
