@@ -12,11 +12,14 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.session import is_local
+from tideline.session import fill_in, is_local
 from tideline.sources.files import Files, OwnFolder
 
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("open_scope", default=None)
 
+# How much Parquet buffers for one open file, by default.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 @cache
 def _local_root() -> str:
@@ -65,3 +68,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_divided(rows: DataFrame, label: str, by: str, parts: int) -> DataFrame:
+    """Like :func:`materialize`, but a filter on the column ``by`` reads only the files of the values that it keeps.
+
+    ``by`` should have a few values, ``parts`` at most. A task keeps a file open for each, where Spark would sort
+    its rows by them first. Together those files buffer no more than a single one does.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    # Spark goes back to sorting as soon as it reaches this number.
+    filled = fill_in(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)})
+    try:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES // parts).parquet(path, partitionBy=by)
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

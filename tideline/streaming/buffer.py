@@ -7,6 +7,7 @@ ever stored, so a backlog of any size goes straight through, and nothing is grou
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tideline.functions.times import instant
 from tideline.operators.filters import require
@@ -15,6 +16,9 @@ from tideline.sources.tables import AppendTable, SnapshotTable
 from tideline.streaming.rules import WatermarkRule, provisional_watermark
 from tideline.streaming.sinks import late_path
 
+_FATE = "_fate"
+_FATES = ("late", "due", "early")
+
 
 class HoldingBuffer:
     """The waiting rows of the job in ``folder``, and the table of rows that came too late to be ordered."""
@@ -28,11 +32,14 @@ class HoldingBuffer:
     def release(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch and return the rows that are now due, with ``wm``. Rows without a time are skipped."""
         tagged, progress = self._rule.advance(batch, self._held.notes(batch_id))
-        late, due = is_late(), is_late(instant(progress["watermark"]))
-        self._late.append(batch_id, tagged.where(late))
-        waiting = require(tagged, "event_time").where(~late).unionByName(self._held.read(batch_id))
-        self._held.replace(waiting.where(~due), batch_id, **progress)
-        return waiting.where(due)
+        is_due = is_late(instant(progress["watermark"]))
+        fate = F.when(is_late(), "late").when(is_due, "due").otherwise("early")
+        judged = self._rule.reusable(require(tagged, "event_time").withColumn(_FATE, fate), _FATE, len(_FATES))
+        late, due, early = (judged.where(F.col(_FATE) == name).drop(_FATE) for name in _FATES)
+        held = self._held.read(batch_id)
+        self._late.append(batch_id, late)
+        self._held.replace(early.unionByName(held.where(~is_due)), batch_id, **progress)
+        return due.unionByName(held.where(is_due))
 
     def watermark_after(self, batch_id: int) -> int | None:
         """The watermark, in epoch milliseconds, that released the rows of a batch."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.times import Duration, instant, latest_of, to_millis
 from tideline.operators.partitions import Standing, observe_partitions, with_topic_watermark
-from tideline.sources.scratch import materialize
+from tideline.sources.scratch import materialize, materialize_divided
 from tideline.streaming.partitions import with_heartbeat
 from tideline.streaming.watermarks import next_watermark
 
@@ -36,6 +36,13 @@ class WatermarkRule(Protocol):
     def advance(self, batch: DataFrame, before: Progress) -> tuple[DataFrame, Progress]:
         """The batch's rows with ``wm``, their watermark on arrival, and the progress after the batch."""
 
+    def reusable(self, tagged: DataFrame, divided_by: str | None = None, parts: int = 1) -> DataFrame:
+        """Rows of :meth:`advance`, ready to be read several times. Most rules leave that to the batch's cache.
+
+        Name a column ``divided_by`` if each read wants only one of its values, of which there are ``parts``.
+        """
+        return tagged
+
 
 @dataclass(frozen=True)
 class BoundedDelay(WatermarkRule):
@@ -107,7 +114,13 @@ class SlowestPartition(WatermarkRule):
             "standings": progress.standings(),
             "now": now,
         }
-        return materialize(tagged.withColumn("wm", F.greatest("wm", instant(watermark))), "tagged"), after
+        return tagged.withColumn("wm", F.greatest("wm", instant(watermark))), after
+
+    def reusable(self, tagged: DataFrame, divided_by: str | None = None, parts: int = 1) -> DataFrame:
+        # Every read would repeat the join that gives the rows their watermark.
+        if divided_by is None:
+            return materialize(tagged, "tagged")
+        return materialize_divided(tagged, "tagged", divided_by, parts)
 
 
 @dataclass(frozen=True)
@@ -127,6 +140,9 @@ class OnlyRows(WatermarkRule):
         tagged, after = as_rule(self.delay).advance(batch, before)
         return tagged.where(self.condition), after
 
+    def reusable(self, tagged: DataFrame, divided_by: str | None = None, parts: int = 1) -> DataFrame:
+        return as_rule(self.delay).reusable(tagged, divided_by, parts)
+
 
 def merged_inputs(**streams: DataFrame) -> DataFrame:
     """Several streams as one, each row with its stream's name as ``INPUT``. Columns that it lacks are null."""

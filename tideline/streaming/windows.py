@@ -63,7 +63,7 @@ class WindowsWithLateOutput:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         tagged, progress = self._rule.advance(batch, self.open.notes(batch_id))
-        windowed = self._assign(tagged)
+        windowed = self._assign(self._rule.reusable(tagged))
         was_closed, is_closed = is_late("wm", "window_end"), is_late(instant(progress["watermark"]), "window_end")
         self.late.append(batch_id, windowed.where(was_closed))
 
