Count the orders after a click in one backward scan

Symptom: stream_click_conversions read every click twice in each pass, and shuffled and sorted it again to bring the two ends of its span together.
Evidence: 1.3 million clicks and 0.8 million orders cost 17 cache scans, 8 sorts and 152 MB of shuffle, 67 MB of it only to regroup the clicks by seq.
Fix: count_following lets each order add 1 at its time and take it back one span earlier, so a click reads its count in place; whole rows are regrouped only if a look at seq alone finds a repeat.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 552 s, shuffle 1.57 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 5.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 2211 -> 1760 s, shuffle 9.32 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 38.35 -> 31.57 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 754 -> 531 s, shuffle 1.50 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 5.17 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import Duration, millis_between, plus, to_millis
+from tideline.functions.times import Duration, millis_between, minus, to_millis
 from tideline.operators.filters import require
-from tideline.operators.scans import last_known, remaining_min, running_sum
+from tideline.operators.scans import last_known, remaining_min, remaining_sum
 from tideline.operators.slicing import slice_events
 
 
@@ -35,21 +35,33 @@ def count_following(left: DataFrame, right: DataFrame, key: str, within: Duratio
     """Add, for the right rows of the same ``key`` from a timed row's ``event_time`` until ``within`` after it:
 
     ``match_count``, and ``first_match``, the ``event_time`` and ``seq`` of the earliest. The start of the span counts
-    and its end does not. Null keys match nothing. Each row is put into its key's sequence of right rows at both
-    ends of its span, and the count is the difference of two running counts.
+    and its end does not. Null keys match nothing. Left rows that share a ``seq`` become one, with their counts added.
+
+    Each key's sequence is scanned once, back in time. A right row adds 1 at its own time and takes that back
+    ``within`` earlier, so the sum at a left row is its count.
     """
-    row = F.struct(*left.columns).alias("row")
-    starts = left.select(key, "seq", "event_time", F.lit(-1).alias("sign"), row)
-    ends = require(left, key).select(key, "seq", plus("event_time", within).alias("event_time"), F.lit(1).alias("sign"))
-    candidates = require(right, key, "event_time").select(key, "seq", "event_time", F.lit(1).alias("weight"))
-    merged = starts.unionByName(ends, allowMissingColumns=True).unionByName(candidates, allowMissingColumns=True)
-    # The ends of spans have a null weight, so they sort before the candidates of the same instant.
-    scanned = slice_events(merged, ["event_time", "weight", "seq"], [key]).scan(
-        passed=running_sum("weight"), coming=remaining_min(F.when(F.isnotnull("weight"), F.struct("event_time", "seq")))
+    # A span is measured from the start of its row's millisecond, so the whole of that millisecond is too early.
+    too_early = minus("event_time", within) + F.expr("INTERVAL 999 MICROSECONDS")
+    is_candidate = F.col("_weight") == 1
+    steps = (
+        require(right, key, "event_time")
+        .select(key, "seq", "event_time", F.explode(F.lit([1, -1])).alias("_weight"))
+        .withColumn("event_time", F.when(is_candidate, F.col("event_time")).otherwise(too_early))
     )
-    spans = require(scanned, "sign").groupBy("seq").agg(
-        F.any_value("row", True).alias("row"),
-        F.sum(F.col("sign") * F.col("passed")).alias("match_count"),
-        F.min("coming").alias("coming"),
+    merged = left.unionByName(steps, allowMissingColumns=True)
+    # Left rows have a null weight, so they sort before the steps of the same instant.
+    scanned = slice_events(merged, ["event_time", "_weight", "seq"], [key]).scan(
+        _count=remaining_sum("_weight"), _coming=remaining_min(F.when(is_candidate, F.struct("event_time", "seq")))
     )
-    return spans.select("row.*", "match_count", F.when(F.col("match_count") > 0, F.col("coming")).alias("first_match"))
+    spans = scanned.where(F.isnull("_weight")).select(F.struct(*left.columns).alias("row"), "_count", "_coming")
+    if _repeats_a_seq(left):
+        spans = spans.groupBy("row.seq").agg(
+            F.any_value("row").alias("row"), F.sum("_count").alias("_count"), F.min("_coming").alias("_coming")
+        )
+    first_match = F.when(F.col("_count") > 0, F.col("_coming"))
+    return spans.select("row.*", F.col("_count").alias("match_count"), first_match.alias("first_match"))
+
+
+def _repeats_a_seq(rows: DataFrame) -> bool:
+    """Whether some ``seq`` comes twice. This shuffles one column, where merging the repeats shuffles whole rows."""
+    return not rows.groupBy("seq").count().where("count > 1").isEmpty()

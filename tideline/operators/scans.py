@@ -8,7 +8,7 @@ many tasks and still get exactly what one window over the whole sequence would g
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -107,6 +107,15 @@ def running_sum(value: Column | str) -> Scan:
     return _counting_on(lambda rows: F.sum(value).over(so_far(rows.forward)), F.sum(value))
 
 
+def remaining_sum(value: Column | str) -> Scan:
+    """The sum of ``value`` in this row and all later ones, null counting 0."""
+    return replace(
+        running_sum(value),
+        within=lambda rows: F.sum(value).over(so_far(rows.backward)),
+        carry=lambda summary, slices: F.sum(summary).over(so_far(slices.backward, False)),
+    )
+
+
 def total(value: Column | str) -> Scan:
     """The sum of ``value`` over the whole sequence, null counting 0."""
     return Scan(
