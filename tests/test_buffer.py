@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import frame, values
+from tests.support import Inbox, counted, frame, values
 from tideline.sources.schemas import KEYED_CLICKS
 from tideline.sources.scratch import scratch_scope
 from tideline.sources.tables import AppendTable, SnapshotTable, read_result
 from tideline.streaming.buffer import HoldingBuffer
+from tideline.streaming.ordered import sort_stream
 from tideline.streaming.rules import SlowestPartition
 from tideline.streaming.sinks import late_path
 
@@ -56,3 +57,15 @@ def test_repeats_are_kept_and_only_rows_without_a_time_are_skipped(spark, releas
     assert values(release(3, (6, 5, 30), (7, 6, None)), "seq", "wm") == [(4, 5), (4, 5)]
     assert held() == [(6, 30)]
     assert values(read_result(spark, late_path(str(tmp_path))), "seq", "event_time", "wm") == [(3, 5, 5), (3, 5, 5)]
+
+
+def test_a_sort_goes_on_numbering_without_reading_its_output_back(spark, tmp_path, monkeypatch):
+    reads, move = spark.sparkContext.accumulator(0), AppendTable._move_into_place
+    monkeypatch.setattr(AppendTable, "_move_into_place", lambda *args: counted(move(*args), reads))
+    inbox = Inbox(spark, tmp_path / "clicks", KEYED_CLICKS.schema)
+    job = sort_stream(inbox.stream(), str(tmp_path / "job"), "5 seconds")
+    for batch in ([], [(1, 0, None)], [(2, 1, 1), (2, 1, 1), (3, 2, 10)], [(4, 3, 11)], [], [(5, 4, 30)]):
+        inbox.add(_clicks(*batch))
+        job.run()
+    assert values(job.result(), "sort_position", "seq") == [(1, 2), (2, 2), (3, 3), (4, 4)]
+    assert reads.value == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,9 @@ def sort_stream(stream: DataFrame, folder: str, delay: Duration | WatermarkRule,
     def process(batch: DataFrame, batch_id: int) -> None:
         written = output.notes(batch_id).get("written", 0)
         ordered = with_sort_position(buffer.release(batch, batch_id), first_position=written + 1)
-        output.append(batch_id, ordered, written=written + F.count("*"))
+        added = Observation()
+        counted = ordered.observe(added, F.count("*").alias("row_count"))
+        output.append(batch_id, counted, written=lambda _: written + added.get["row_count"])
 
     def result() -> DataFrame:
         if (due := buffer.due_at_end()) is None:
